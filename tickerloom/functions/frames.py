@@ -42,12 +42,12 @@ def frame(schema: int, texts: Sequence[str]) -> Column:
 
 def _varint(number: str) -> str:
     """The bytes of the shortest varint, low bits first; the top bit says that another byte follows."""
-    parts = []
+    big_endian, cases = "0", []
     for index in range(_LENGTH_BYTES):
         rest = f"shiftright({number}, {7 * index})"
-        byte = f"unhex(hex(IF({rest} > 127, 128, 0) + ({rest} & 127)))"
-        parts.append(f"IF({rest} > 0, {byte}, X'')" if index else byte)
-    return ", ".join(parts)
+        cases.append(f"WHEN {rest} < 128 THEN {big_endian} + {rest}")
+        big_endian = f"({big_endian} + 128 + ({rest} & 127)) * 256"
+    return f"unhex(hex(CASE {' '.join(cases)} END))"
 
 
 def with_strings(messages: DataFrame, value: str, names: Sequence[str]) -> DataFrame:

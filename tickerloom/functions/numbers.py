@@ -37,6 +37,11 @@ def grouped_digits(number: str) -> Column:
     return F.expr(f"format_number({number} - {number} % 1, 0)")
 
 
+def percent_text(number: str) -> Column:
+    """A percentage with two decimals, or one if the second is zero: ``66.67``, ``62.5``, ``100.0``."""
+    return F.expr(f"regexp_replace(string(cast({number} AS decimal(5, 2))), '0$', '')")
+
+
 def correlation(left: str, right: str) -> Column:
     """Aggregate: Pearson correlation of two non-null columns, null if either is constant."""
     return F.expr(

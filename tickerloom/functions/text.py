@@ -26,21 +26,18 @@ def character_class(characters: Iterable[str]) -> str:
     return "[" + "".join(f"\\x{{{ord(character):x}}}" for character in sorted(set(characters))) + "]"
 
 
-def pieces(text: str, alphabet: str, longest: int, keep_tag: bool = False) -> Column:
+def pieces(text: str, alphabet: str, longest: int, keep_lead: bool = False) -> Column:
     """The pieces of a text that could be symbols, left to right.
 
     A piece is what lies between two spaces, after its last ``$`` if it has one. Only pieces of at most
     ``longest`` characters from ``alphabet`` are returned, so ordinary words are never materialized.
-    With ``keep_tag`` a piece that followed a ``$`` starts with it.
+    With ``keep_lead`` each piece starts with the space or ``$`` that it follows.
     """
     if not alphabet:
         return F.array().cast("array<string>")
-    letter = character_class(alphabet)
-    # Matching the first letter before looking behind it lets the regex engine skip most positions at once.
-    pattern = rf"(?s){letter}(?<![^ $].){letter}{{0,{longest - 1}}}+(?![^ ])"
-    if keep_tag:
-        pattern = rf"\$?{pattern}"
-    return F.regexp_extract_all(without_final_terminator(text), F.lit(pattern), 0)
+    pattern = f"[ $]({character_class(alphabet)}{{1,{longest}}}+)(?![^ ])"
+    spaced = F.concat(F.lit(" "), without_final_terminator(text))
+    return F.regexp_extract_all(spaced, F.lit(pattern), 0 if keep_lead else 1)
 
 
 def words(text: str, limit: int | None = None) -> Column:

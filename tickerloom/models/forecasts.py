@@ -116,18 +116,18 @@ def train_direction_model(
     """Estimate the chance that a ticker's next close is higher, for the days from ``test_from`` on.
 
     The logistic regression is saved as ``output/model``; ``output/metrics`` has its accuracy beside that of
-    always answering as most training days did. With no history to learn from, the chance is one half.
+    always answering as most training days did. Without both rises and falls to learn from, the chance is constant.
     """
     tools = PostEnricher.load(spark, listing, sentiment)
     mentions = current_mentions(FORUM_POSTS.read(spark, posts), tools.dictionary, tools.scorer)
     cases = materialize(direction_cases(mentions, current_bars(PRICE_BARS.read(spark, bars))))
     training = cases.where(F.col("next_date") < test_from).selectExpr("features", "double(rose) AS label")
     test = cases.where(F.col("date") >= test_from)
-    share_up = training.selectExpr("avg(label)").first()[0]
-    if share_up is None:
-        share_up, test = 0.5, test.withColumn("chance", F.lit(0.5))
+    share_up, varied = training.selectExpr("nvl(avg(label), 0.5D)", "min(label) < max(label)").first()
+    if not varied:
+        test = test.withColumn("chance", F.lit(share_up))
     else:
-        model = LogisticRegression(family="binomial", regParam=0.01, maxIter=50).fit(_as_binary(training))
+        model = LogisticRegression(regParam=0.01, maxIter=50).fit(training)
         model.save(f"{output}/model")
         test = model.transform(test).withColumn("chance", F.get(vector_to_array(F.col("probability")), 1))
     forecasts = test.selectExpr(*BAR_KEY, "rose", "round(chance, 6) AS chance_of_rise", "chance > 0.5 AS predicted")
@@ -136,8 +136,3 @@ def train_direction_model(
     )
     _report(spark, output, hits)
     return forecasts
-
-
-def _as_binary(training: DataFrame) -> DataFrame:
-    """Declare two classes, so that a history in which prices only fell still gives a two-class model."""
-    return training.withMetadata("label", {"ml_attr": {"type": "binary"}})

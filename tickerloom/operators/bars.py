@@ -99,6 +99,26 @@ def fill_business_days(bars: DataFrame) -> DataFrame:
     )
 
 
+def rescalings(fetches: DataFrame, min_bars: int = 5, min_change: float = 0.1) -> DataFrame:
+    """Fetches that restated at least ``min_bars`` earlier closes by one common ``ratio``, as a stock split does.
+
+    Indicator rows stored before such a fetch are on the old scale unless their period is computed again.
+    """
+    earlier = F.lag("close").over(Window.partitionBy(*BAR_KEY).orderBy("fetched_at"))
+    return (
+        fetches.select(*BAR_KEY, "fetched_at", finite("close").alias("close"))
+        .where("close > 0")
+        # Each distinct close counts from its first fetch, so refetching a bar adds nothing to the window.
+        .groupBy(*BAR_KEY, "close")
+        .agg(F.min("fetched_at").alias("fetched_at"))
+        .withColumn("ratio", F.round(earlier / F.col("close"), 2))
+        .where(f"abs(ratio - 1) >= {min_change}D")
+        .groupBy("ticker", "fetched_at", "ratio")
+        .agg(F.count("*").alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .where(f"bars >= {min_bars:d}")
+    )
+
+
 def inspect_bars(fetches: DataFrame) -> DataFrame:
     """The current bars with how often they came (``raw_rows``, ``fetches``) and a flag for each fault."""
     counted = current_bars(fetches, F.count("*").alias("raw_rows"), F.count_distinct("fetched_at").alias("fetches"))

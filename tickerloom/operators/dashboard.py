@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_text
 from tickerloom.functions.literals import sql_in
-from tickerloom.functions.numbers import grouped_digits, nearest_thousandth
+from tickerloom.functions.numbers import grouped_digits, nearest_thousandth, percent_text
 from tickerloom.operators.bars import BAR_VALUES
 from tickerloom.operators.indicators import INDICATOR_COLUMNS
 from tickerloom.operators.keyed import first_per_key, with_sum_before
 from tickerloom.operators.mentions import mention_counts
 from tickerloom.operators.messages import MISSING
-from tickerloom.operators.profiles import FIELD_KEY, field_value
+from tickerloom.operators.profiles import FIELD_KEY, as_records, field_value
 
 # The counts and amounts that are shown as whole numbers with thousands separators.
 GROUPED_FIELDS = {
@@ -56,8 +56,7 @@ def ticker_list(mentions: DataFrame) -> DataFrame:
 
 def _sentiment_line(text: str) -> Column:
     """Such as ``Positive, 66.67 %`` or ``Neutral, 100.0 %``; empty for a text without a score."""
-    percent = f"regexp_replace(string(cast({text}_score AS decimal(5, 2))), '0$', '')"
-    return F.expr(f"nvl({text}_label || ', ' || {percent} || ' %', '')")
+    return F.nvl(F.concat(f"{text}_label", F.lit(", "), percent_text(f"{text}_score"), F.lit(" %")), F.lit(""))
 
 
 def cards(scored_mentions: DataFrame) -> DataFrame:
@@ -78,21 +77,31 @@ def cards(scored_mentions: DataFrame) -> DataFrame:
 
 def fact_table(stored: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per stored symbol and label of its kind, with the value rounded or formatted for display."""
-    # Every stored profile has a quoteType, so that field lists each kind's symbols once.
-    symbols = stored.where("field = 'quoteType'").select("kind", "symbol")
+    return _format_facts(as_records(stored), labels)
+
+
+def shown_facts(stored: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each symbol's one fact table: the stock's if it is stored as one, otherwise the fund's."""
+    return _format_facts(_stock_first(as_records(stored)), labels)
+
+
+def _stock_first(per_kind: DataFrame) -> DataFrame:
+    return first_per_key(per_kind, ["symbol"], [F.expr("kind != 'stock'")])
+
+
+def _format_facts(records: DataFrame, labels: DataFrame) -> DataFrame:
     grouped = " OR ".join(f"(kind = '{kind}' AND {sql_in('field', names)})" for kind, names in GROUPED_FIELDS.items())
     as_digits = F.when(F.col("is_grouped"), F.nvl(grouped_digits("rounded"), F.lit("")))
-    as_date = F.expr("nvl2(date_value, printf('%02d/%02d/%04d', day(date_value), month(date_value), year(date_value)), NULL)")
     return (
-        symbols.join(labels, "kind")
-        .join(stored, list(FIELD_KEY), "left")
-        .selectExpr("*", "round(num_value, 2) AS rounded", f"{grouped} AS is_grouped")
+        records.join(labels, "kind")
+        .selectExpr("* EXCEPT (cells)", "cells[field] AS cell", f"{grouped} AS is_grouped")
+        .selectExpr("*", "round(cell.num_value, 2) AS rounded")
         .select(
             *FIELD_KEY,
             "ordinal",
             "label",
             F.expr("IF(is_grouped, NULL, rounded) AS num_value"),
-            F.coalesce("text_value", as_date, as_digits).alias("shown"),
+            F.coalesce("cell.text_value", F.date_format("cell.date_value", "dd/MM/yyyy"), as_digits).alias("shown"),
         )
     )
 
@@ -110,7 +119,7 @@ def summaries(stored: DataFrame) -> DataFrame:
             )
         )
     )
-    return first_per_key(per_kind, ["symbol"], [F.expr("kind != 'stock'")])
+    return _stock_first(per_kind)
 
 
 def chart_series(indicators: DataFrame, hidden_dates: Sequence[date] = ()) -> DataFrame:

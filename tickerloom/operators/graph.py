@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tickerloom.runtime import materialize
@@ -12,6 +12,16 @@ from tickerloom.runtime import materialize
 # Far more than convergence takes; reaching it is an error, never a result.
 MAX_STEPS = 500
 
+# Gathered while a conjugate-gradient step is saved. They give both the step's length and the size of the
+# next residual, so one pass per step is enough.
+_STEP_SUMS = (
+    "max(abs(residual)) AS worst",
+    "sum(residual * residual / diagonal) AS size",
+    "sum(direction * value) AS curvature",
+    "sum(residual * value / diagonal) AS overlap",
+    "sum(value * value / diagonal) AS spread",
+)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For an undirected graph given as two columns: each ``node`` with the least node of its ``component``.
@@ -59,23 +69,20 @@ def solve_symmetric(nodes: DataFrame, off_diagonal: Callable[[DataFrame], DataFr
     a vector of (``node``, ``value``) rows, and may return several rows per node, which are summed. The
     result has the same two columns, and no equation is off by more than ``tolerance``.
     """
+    if nodes.isEmpty():
+        return nodes.selectExpr("node", "0D AS value")
     state = nodes.selectExpr("node", "double(diagonal) AS diagonal", "0D AS x", "1D AS residual", "1 / diagonal AS direction")
     for _ in range(MAX_STEPS):
         own = state.selectExpr("*", "diagonal * direction AS value")
         others = off_diagonal(state.selectExpr("node", "direction AS value"))
+        measured = Observation()
         state = materialize(
             own.unionByName(others, allowMissingColumns=True)
             .groupBy("node")
             .agg(*(F.expr(f"sum({column}) AS {column}") for column in own.columns[1:]))
+            .observe(measured, *map(F.expr, _STEP_SUMS))
         )
-        # These sums give both the step and the size of the next residual, so one pass per step is enough.
-        sums = state.selectExpr(
-            "nvl(max(abs(residual)), 0) AS worst",
-            "sum(residual * residual / diagonal) AS size",
-            "sum(direction * value) AS curvature",
-            "sum(residual * value / diagonal) AS overlap",
-            "sum(value * value / diagonal) AS spread",
-        ).first()
+        sums = Row(**measured.get)
         if sums.worst <= tolerance:
             return state.selectExpr("node", "x AS value")
         step = sums.size / sums.curvature

@@ -43,6 +43,14 @@ def with_max_before(rows: DataFrame, key: Sequence[str], order: Order, value: Co
     return rows.withColumn(name, F.greatest(in_slice, F.col("_carried"))).drop("_slice", "_carried")
 
 
+def in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut the ordered rows into slices of about equal size, numbered by ``_slice``.
+
+    The cuts come from a sample and could differ next time, so the result is saved before anything uses it.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
 def _before(
     rows: DataFrame, key: Sequence[str], order: Order, aggregate: Column, merge: Column
 ) -> tuple[DataFrame, Column]:
@@ -52,8 +60,7 @@ def _before(
     to (``_carried``), from a table with one row per key and slice. The returned column is the aggregate
     over the earlier rows of its own slice. Keys must not be null.
     """
-    # Slice bounds come from a sample, so both uses below must read one saved result.
-    sliced = materialize(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = in_slices(rows, [*key, *order])
     earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*key, "_slice")

@@ -82,12 +82,9 @@ def _resolve_candidates(posts: DataFrame, dictionary: SymbolDictionary) -> DataF
     )
     return (
         dictionary.flag_listed(exploded)
-        .groupBy("id")
-        .agg(
-            *(F.expr(f"any_value({column}, true) AS {column}") for column in others),
-            F.expr("sort_array(collect_list(IF(listed, struct(_place, ticker), NULL))).ticker AS _found"),
-        )
-        .selectExpr("* EXCEPT (_found)", "array_distinct(_found) AS cashtags", "size(_found) AS occurrences")
+        .selectExpr("*", "collect_list(IF(listed, struct(_place, ticker), NULL)) OVER (PARTITION BY id) AS _found")
+        .where("nvl(_place, 0) = 0")
+        .selectExpr("id", *others, "array_distinct(sort_array(_found).ticker) AS cashtags", "size(_found) AS occurrences")
     )
 
 
@@ -148,11 +145,11 @@ def coverage_gaps(mentions: DataFrame, bars: DataFrame, accepted_profiles: DataF
 def dictionary_audit(fetches: DataFrame, dictionary: SymbolDictionary, min_posts: int = 10) -> DataFrame:
     """Find ``$TAGS`` that the listing lacks, and listed symbols that under a quarter of their posts tag."""
     alphabet, longest = dictionary.alphabet + string.ascii_uppercase, max(dictionary.longest, LONGEST_TAG)
-    found = F.concat(*(pieces(text, alphabet, longest, keep_tag=True) for text in ("title", "selftext")))
+    found = F.concat(*(pieces(text, alphabet, longest, keep_lead=True) for text in ("title", "selftext")))
     tokens = (
         current_posts(fetches.withColumn("found", F.array_distinct(found)))
         .selectExpr("id", "explode(found) AS piece")
-        .groupBy("id", F.expr("trim(LEADING '$' FROM piece) AS ticker"))
+        .groupBy("id", F.expr("substring(piece, 2) AS ticker"))
         .agg(F.expr("bool_or(startswith(piece, '$')) AS tagged"))
         .groupBy("ticker")
         .agg(F.count("*").alias("seen_in"), F.count_if("tagged").alias("tagged_posts"))

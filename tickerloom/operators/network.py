@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.graph import connected_components, solve_symmetric
-from tickerloom.runtime import materialize
+from tickerloom.runtime import broadcast_if_few, materialize
 
 # Baskets are cut into blocks of this many tickers, so that no row yields more than its square in pairs.
 BLOCK_SIZE = 64
 
 
 def baskets(mentions: DataFrame) -> DataFrame:
-    """Each distinct set of ``tickers`` (sorted) with its number of ``posts``, computed once.
+    """Each distinct set of ``tickers`` (sorted) with its number of ``posts`` and an id, ``basket``, computed once.
 
     A watch list that is reposted a million times is one row from here on.
     """
@@ -22,6 +22,7 @@ def baskets(mentions: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(ticker)) AS tickers"))
         .groupBy("tickers")
         .agg(F.count("*").alias("posts"))
+        .withColumn("basket", F.monotonically_increasing_id())
     )
 
 
@@ -103,10 +104,7 @@ def centrality(sets: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     part, so each step is linear in the mentions. With ``flow`` = rank / strength the PageRank equations
     are symmetric, and conjugate gradients solve them in far fewer steps than repeated multiplication.
     """
-    members = materialize(
-        sets.selectExpr("*", "unhex(md5(array_join(tickers, ' '))) AS basket")
-        .selectExpr("basket", "posts", "size(tickers) - 1 AS others", "explode(tickers) AS node")
-    )
+    members = sets.selectExpr("basket", "posts", "size(tickers) - 1 AS others", "explode(tickers) AS node")
     strengths = materialize(members.groupBy("node").agg(F.expr("sum(posts * others) AS strength")))
     tickers, isolated = strengths.selectExpr("count(*)", "count_if(strength = 0)").first()
     # A ticker without neighbors shares its rank with all, so all start from the same base: an isolated one's rank.
@@ -115,7 +113,7 @@ def centrality(sets: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     def received(flows: DataFrame) -> DataFrame:
         return (
             members.where("others > 0")
-            .join(flows, "node")
+            .join(broadcast_if_few(flows, tickers), "node")
             .selectExpr("node", f"{-damping}D * posts * (sum(value) OVER (PARTITION BY basket) - value) AS value")
         )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import TIME_FILTERS, within_time_filter
 from tickerloom.operators.keyed import latest_per_key, top_per_key
 from tickerloom.operators.sentiment import Scorer, score_texts
-from tickerloom.operators.versions import dated_versions
+from tickerloom.operators.versions import Versioning
 
 
 def current_posts(fetches: DataFrame) -> DataFrame:
@@ -60,7 +60,5 @@ def sentiment_by_post(fetches: DataFrame, scorer: Scorer) -> DataFrame:
 
 def edit_history(fetches: DataFrame) -> DataFrame:
     """Dated versions of each post's title, body and author."""
-    versions = dated_versions(
-        distinct_fetches(fetches), ["id"], ["fetched_at"], ["title", "selftext", "author"], last=["score"]
-    )
-    return versions.withColumnsRenamed({"observations": "fetches", "score": "last_score"})
+    versioning = Versioning(key=["id"], order=["fetched_at"], tracked=["title", "selftext", "author"], last=["score"])
+    return versioning(fetches).withColumnsRenamed({"observations": "fetches", "score": "last_score"})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from tickerloom.functions.literals import sql_string
-from tickerloom.operators.profiles import FIELD_VALUES, KINDS
+from tickerloom.operators.profiles import KINDS, as_records
 
 # Column types from narrow to wide; a field gets the widest that any of its values needs. The first entry
 # is for a field that has had no value yet.
@@ -66,9 +66,10 @@ def wide_schema(widths: Widths, existing: StructType | None = None) -> StructTyp
 
 def to_wide(stored: DataFrame, schema: StructType) -> DataFrame:
     """Spread the current fields of one kind over the columns of a ``wide_schema``."""
-    cells = F.expr(f"map_from_entries(collect_list(struct(field, struct({', '.join(FIELD_VALUES)})))) AS cells")
     values = [
         _AS_TYPE[column.dataType.simpleString()].format(cell=f"cells[{sql_string(column.metadata['field'])}]")
         for column in schema.fields[1:]
     ]
-    return stored.groupBy("symbol").agg(cells).selectExpr("symbol", *values).toDF(*schema.names).to(schema)
+    return as_records(stored).select(
+        *(F.expr(value).alias(column.name, metadata=column.metadata) for value, column in zip(["symbol", *values], schema))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import DAY_MICROS
 from tickerloom.operators.keyed import with_sum_before
 from tickerloom.operators.profiles import HAS_VALUE, RECORD_ORDER, field_value, only_fields
-from tickerloom.operators.versions import dated_versions
+from tickerloom.operators.versions import Versioning
 from tickerloom.runtime import materialize
 
 UNKNOWN_SECTOR = "Unknown"
@@ -46,8 +46,8 @@ def schema_drift(fields: DataFrame, quiet_days: int = 60) -> DataFrame:
 
 def change_history(fields: DataFrame, names: Sequence[str] = VERSIONED_FIELDS) -> DataFrame:
     """Dated versions of some text fields of every stock."""
-    values = only_fields(fields, "stock", names).withColumnRenamed("text_value", "value")
-    versions = dated_versions(values, ["symbol", "field"], RECORD_ORDER, ["value"])
+    values = only_fields(fields, "stock", names).selectExpr("symbol", "field", *RECORD_ORDER, "text_value AS value")
+    versions = Versioning(key=["symbol", "field"], order=RECORD_ORDER, tracked=["value"])(materialize(values))
     return versions.selectExpr("symbol", "field", "version", "value", "valid_from", "valid_to", "observations AS records")
 
 

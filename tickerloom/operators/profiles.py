@@ -128,6 +128,12 @@ def field_value(name: str, value: str) -> Column:
     return F.expr(f"max({value}) FILTER (WHERE field = {sql_string(name)})")
 
 
+def as_records(stored: DataFrame) -> DataFrame:
+    """One row per kind and symbol, with ``cells``: a map from each of its current fields to the three values."""
+    cell = f"struct(field, struct({', '.join(FIELD_VALUES)}))"
+    return stored.groupBy("kind", "symbol").agg(F.expr(f"map_from_entries(collect_list({cell})) AS cells"))
+
+
 def stored_kinds(stored: DataFrame) -> DataFrame:
     """The ``kind`` under which each symbol is shown: a stock if it is stored as one, otherwise a fund."""
     return stored.groupBy("symbol").agg(F.expr("IF(bool_or(kind = 'stock'), 'stock', 'etf') AS kind"))

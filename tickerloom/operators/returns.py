@@ -111,18 +111,19 @@ def pair_return_correlation(pairs: DataFrame, bars: DataFrame, min_days: int = 3
     Returns travel as one array per ticker and year, indexed by the day of the year, so the joins move
     one row per pair and year instead of one per pair and day.
     """
+    skipped = F.least(F.datediff("date", F.lag("date").over(by_date())), F.dayofyear("date")) - 1
     years = (
         daily_returns(bars)
-        .where("change IS NOT NULL")
+        .withColumn("skipped", skipped)
+        .withColumn("days", F.expr("array_append(array_repeat(double(NULL), skipped), change)"))
         .groupBy("ticker", F.year("date").alias("year"))
-        .agg(F.expr("map_from_entries(collect_list(struct(dayofyear(date), change))) AS by_day"))
-        .selectExpr("ticker", "year", "transform(sequence(1, 366), day -> by_day[day]) AS changes")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(date, days))).days) AS changes"))
     )
     return (
         pairs.join(years.toDF("ticker_a", "year", "a"), "ticker_a")
         .join(years.toDF("ticker_b", "year", "b"), ["ticker_b", "year"])
         .selectExpr("ticker_a", "ticker_b", "together", "b", "posexplode(a) AS (day, change_a)")
-        .withColumn("change_b", F.expr("b[day]"))
+        .withColumn("change_b", F.expr("get(b, day)"))
         .where("change_a IS NOT NULL AND change_b IS NOT NULL")
         .groupBy("ticker_a", "ticker_b", "together")
         .agg(F.count("*").alias("days"), correlation("change_a", "change_b").alias("correlation"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.literals import sql_in
+from tickerloom.functions.numbers import percent_text
 from tickerloom.functions.text import words
 
 EMPTY_TEXT = "Empty Text"
@@ -33,6 +34,17 @@ def score_texts(rows: DataFrame, scorer: Scorer, *texts: str) -> DataFrame:
     return rows
 
 
+def as_sentiment_sets(rows: DataFrame, *texts: str) -> DataFrame:
+    """Fold each text's label and score into ``<name>_sentiment``, for stores that keep them as a set of strings.
+
+    Sets are sorted, so the score comes first: ``["66.67", "Positive"]``, or just ``["Empty Text"]``.
+    """
+    for text in texts:
+        both = F.array_compact(F.array(percent_text(f"{text}_score"), f"{text}_label"))
+        rows = rows.withColumn(f"{text}_sentiment", both).drop(f"{text}_label", f"{text}_score")
+    return rows
+
+
 class WordListScorer:
     """Counts a text's positive and negative words. The score is the share of the larger count."""
 

@@ -3,92 +3,104 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.runtime import materialize
+from tickerloom.operators.keyed import in_slices
+from tickerloom.runtime import broadcast_if_few, materialize
 
+# A key with more rows than this is too large for one task.
+MAX_ROWS_PER_TASK = 100_000
 
-def dated_versions(
-    observations: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    tracked: Sequence[str],
-    last: Sequence[str] = (),
-) -> DataFrame:
-    """Turn each key's observations into one row per run of equal ``tracked`` values.
 
-    ``order`` starts with the time of the observation and is unique within a key. The result has the key,
-    ``version`` (from 1), ``valid_from``, ``valid_to`` (null for the current version), ``observations``,
-    the tracked columns, and the ``last`` columns as the version's last observation had them.
+@dataclass(frozen=True)
+class Versioning:
+    """Turns each key's observations into one row per run of equal ``tracked`` values.
 
-    A much-observed key is never read by one task: runs are found in even slices of the ordered rows and
-    then stitched together from a summary with one row per key and slice.
+    ``order`` starts with the time of the observation; rows that are equal in key and order are copies.
+    The result has the key, ``version`` (from 1), ``valid_from``, ``valid_to`` (null for the current
+    version), ``observations``, the tracked columns, and the ``last`` columns of the version's last row.
     """
-    runs = _runs_in_slices(observations, key, order, tracked, last)
-    numbered = runs.join(_slice_links(runs, key), [*key, "_slice"]).selectExpr(
-        "* EXCEPT (valid_to)", "int(_versions_before + _run) AS version", "nvl(valid_to, _next_slice_from) AS valid_to"
-    )
-    return (
-        numbered.groupBy(*key, "version")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "_slice").alias("valid_to"),
-            F.sum("observations").alias("observations"),
-            F.any_value("_state").alias("_state"),
-            *(F.max_by(column, "_slice").alias(column) for column in last),
-        )
-        .select(*key, "version", "valid_from", "valid_to", "observations", "_state.*", *last)
-    )
 
+    key: Sequence[str]
+    order: Sequence[str]
+    tracked: Sequence[str]
+    last: Sequence[str] = ()
+    max_rows_per_task: int = MAX_ROWS_PER_TASK
 
-def _runs_in_slices(
-    observations: DataFrame, key: Sequence[str], order: Sequence[str], tracked: Sequence[str], last: Sequence[str]
-) -> DataFrame:
-    # Slice bounds come from a sample, so the slices are saved before anything depends on them.
-    sliced = materialize(
-        observations.select(*key, *order, *last, F.struct(*tracked).alias("_state"))
-        .repartitionByRange(*key, *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    in_order = Window.partitionBy(*key, "_slice").orderBy(*order)
-    return (
-        sliced.select(
-            "*",
-            F.lag("_state").over(in_order).alias("_previous"),
-            F.lead(order[0]).over(in_order).alias("_next_time"),
-            F.row_number().over(in_order).alias("_row"),
-        )
-        .withColumn("_run", F.expr("count_if(_state IS DISTINCT FROM _previous)").over(in_order))
-        .groupBy(*key, "_slice", "_run")
-        .agg(
-            F.min(order[0]).alias("valid_from"),
-            F.max_by("_next_time", "_row").alias("valid_to"),
-            F.count("*").alias("observations"),
-            F.any_value("_state").alias("_state"),
-            *(F.max_by(column, "_row").alias(column) for column in last),
-        )
-    )
+    def __call__(self, observations: DataFrame) -> DataFrame:
+        """Ordinary keys take one shuffle. A count on the key columns finds those that must be split up."""
+        key = list(self.key)
+        rows = observations.select(*key, *self.order, *self.last, F.struct(*self.tracked).alias("_state"))
+        crowded = materialize(rows.groupBy(*key).count().where(F.col("count") > self.max_rows_per_task).drop("count"))
+        crowded_keys = crowded.count()
+        if not crowded_keys:
+            versions = self._whole(rows)
+        else:
+            crowded = broadcast_if_few(crowded, crowded_keys)
+            versions = self._whole(rows.join(crowded, key, "left_anti"))
+            versions = versions.unionByName(self._stitched(rows.join(crowded, key, "left_semi")))
+        return versions.select(*key, "version", "valid_from", "valid_to", "observations", "_state.*", *self.last)
 
+    def _whole(self, rows: DataFrame) -> DataFrame:
+        return self._runs(rows.repartition(*self.key).dropDuplicates([*self.key, *self.order]), self.key)
 
-def _slice_links(runs: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key and slice: how many versions ended before its first run, and when the next slice starts."""
-    by_slice = Window.partitionBy(*key).orderBy("_slice")
-    continues = F.col("_first").eqNullSafe(F.lag("_last").over(by_slice)).cast("int")
-    return (
-        runs.groupBy(*key, "_slice")
-        .agg(
-            F.count("*").alias("_runs"),
-            F.min("valid_from").alias("_from"),
-            F.min_by("_state", "_run").alias("_first"),
-            F.max_by("_state", "_run").alias("_last"),
+    def _runs(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The versions within each group, which one task reads."""
+        in_order = Window.partitionBy(*group).orderBy(*self.order)
+        return (
+            rows.select(
+                "*",
+                F.lag("_state").over(in_order).alias("_previous"),
+                F.lead(self.order[0]).over(in_order).alias("_next_time"),
+                F.row_number().over(in_order).alias("_row"),
+            )
+            .withColumn("version", F.expr("count_if(_state IS DISTINCT FROM _previous)").over(in_order).cast("int"))
+            .groupBy(*group, "version")
+            .agg(
+                F.min(self.order[0]).alias("valid_from"),
+                F.max_by("_next_time", "_row").alias("valid_to"),
+                F.count("*").alias("observations"),
+                F.any_value("_state").alias("_state"),
+                *(F.max_by(column, "_row").alias(column) for column in self.last),
+            )
         )
-        .withColumn("_started", F.col("_runs") - continues)
-        .select(
-            *key,
-            "_slice",
-            (F.sum("_started").over(by_slice) - F.col("_runs")).alias("_versions_before"),
-            F.lead("_from").over(by_slice).alias("_next_slice_from"),
+
+    def _stitched(self, rows: DataFrame) -> DataFrame:
+        """Find versions in even slices of the ordered rows, then renumber them and join those that a cut divides."""
+        distinct = rows.dropDuplicates([*self.key, *self.order])
+        runs = self._runs(in_slices(distinct, [*self.key, *self.order]), [*self.key, "_slice"])
+        return (
+            runs.join(self._slice_links(runs), [*self.key, "_slice"])
+            .groupBy(*self.key, F.expr("int(_versions_before + version) AS version"))
+            .agg(
+                F.min("valid_from").alias("valid_from"),
+                F.expr("max_by(nvl(valid_to, _next_slice_from), _slice) AS valid_to"),
+                F.sum("observations").alias("observations"),
+                F.any_value("_state").alias("_state"),
+                *(F.max_by(column, "_slice").alias(column) for column in self.last),
+            )
+        )
+
+    def _slice_links(self, runs: DataFrame) -> DataFrame:
+        """Per key and slice: how many versions ended before its first run, and when the next slice starts."""
+        by_slice = Window.partitionBy(*self.key).orderBy("_slice")
+        continues = F.col("_first").eqNullSafe(F.lag("_last").over(by_slice)).cast("int")
+        return (
+            runs.groupBy(*self.key, "_slice")
+            .agg(
+                F.count("*").alias("_runs"),
+                F.min("valid_from").alias("_from"),
+                F.min_by("_state", "version").alias("_first"),
+                F.max_by("_state", "version").alias("_last"),
+            )
+            .withColumn("_started", F.col("_runs") - continues)
+            .select(
+                *self.key,
+                "_slice",
+                (F.sum("_started").over(by_slice) - F.col("_runs")).alias("_versions_before"),
+                F.lead("_from").over(by_slice).alias("_next_slice_from"),
+            )
         )
-    )

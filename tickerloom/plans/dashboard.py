@@ -8,9 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.dashboard import cards, chart_series, fact_table, page_index, summaries, ticker_list
+from tickerloom.operators.dashboard import cards, chart_series, page_index, shown_facts, summaries, ticker_list
 from tickerloom.operators.mentions import mentioned_tickers, stored_mentions
-from tickerloom.operators.profiles import stored_kinds
 from tickerloom.runtime import materialize, run_together
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import FACT_LABELS
@@ -32,10 +31,6 @@ def publish_dashboard(spark: SparkSession, *, store: str, labels: str, output: s
     tickers = materialize(mentioned_tickers(mentions))
     fields = tables.profile_fields.read(only=tickers.toDF("symbol"))
 
-    def facts() -> DataFrame:
-        shown = fields.join(stored_kinds(fields), ["symbol", "kind"], "left_semi")
-        return fact_table(shown, FACT_LABELS.read(spark, labels))
-
     def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         # Ranges of the whole key keep a ticker's rows together, yet spread a crowded ticker over several files.
         rows = build().withColumnRenamed("symbol", "ticker").repartitionByRange(*VIEW_KEYS[name])
@@ -45,7 +40,7 @@ def publish_dashboard(spark: SparkSession, *, store: str, labels: str, output: s
         "tickers": lambda: ticker_list(mentions),
         "cards": lambda: cards(mentions),
         "summaries": lambda: summaries(fields),
-        "facts": facts,
+        "facts": lambda: shown_facts(fields, FACT_LABELS.read(spark, labels)),
         "charts": lambda: chart_series(tables.indicators.read(only=tickers).withColumn("exact_close", F.col("close"))),
     }
     views = dict(zip(builders, run_together(spark, *(partial(publish, *view) for view in builders.items()))))

@@ -38,6 +38,29 @@ FROM posts JOIN moods USING (id)
 LEFT JOIN (SELECT id, list(ticker ORDER BY ticker) AS tags FROM mentions GROUP BY id) USING (id)
 """
 
+POSTS_INCREMENTAL_JOB = f"""
+WITH RECURSIVE {DECODED},
+assigned AS (
+    SELECT msg_partition, msg_offset, id, (l.msg_time, msg_offset, msg_partition) AS place,
+           1 + (max(l.msg_time) OVER so_far >= TIMESTAMPTZ '2024-07-01 00:00:00+00')::INT
+             + (max(l.msg_time) OVER so_far >= TIMESTAMPTZ '2025-01-01 00:00:00+00')::INT AS run
+    FROM post_log l LEFT JOIN decoded USING (msg_partition, msg_offset)
+    WINDOW so_far AS (PARTITION BY msg_partition ORDER BY msg_offset)
+),
+offers AS (
+    SELECT run, max(place) AS best,
+           max(max(place)) OVER (PARTITION BY id ORDER BY run ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING) AS held
+    FROM assigned WHERE id IS NOT NULL GROUP BY id, run
+)
+SELECT run_no, (SELECT count(*) FROM assigned WHERE run = run_no) AS messages,
+       (SELECT count(*) FROM assigned WHERE run = run_no AND id IS NULL) AS rejected,
+       (SELECT count(*) FROM offers WHERE run = run_no AND held IS NULL) AS inserted,
+       (SELECT count(*) FROM offers WHERE run = run_no AND best > held) AS updated,
+       (SELECT count(*) FROM offers WHERE run = run_no AND best < held) AS stale,
+       (SELECT count(DISTINCT id) FROM assigned WHERE run <= run_no) AS stored_posts
+FROM (VALUES (1), (2), (3)) runs(run_no)
+"""
+
 TICKER_INFO_JOB = f"""
 WITH {MENTIONS}, {FIELDS},
 filled AS (FROM stored WHERE num_value IS NOT NULL OR text_value IS NOT NULL OR date_value IS NOT NULL)

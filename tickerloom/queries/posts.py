@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import mentions, posts
 from tickerloom.operators.dashboard import cards, ticker_list
-from tickerloom.operators.sentiment import Scorer, evaluate_scorer, score_texts
+from tickerloom.operators.sentiment import Scorer, as_sentiment_sets, evaluate_scorer
 from tickerloom.plans.listing import load_listing
 from tickerloom.plans.merges import merge_fetched_posts
 from tickerloom.queries import inputs
@@ -51,6 +51,11 @@ def post_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer | None = N
     return posts.sentiment_by_post(FORUM_POSTS.load(spark, data_dir), scorer or inputs.word_scorer(spark, data_dir))
 
 
+def post_sentiment_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's sentiment as the sets of strings that an export to a wide-column store writes."""
+    return as_sentiment_sets(post_sentiment(spark, data_dir), "title", "selftext")
+
+
 def post_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's card for every ticker and post."""
     return cards(inputs.scored_mentions(spark, data_dir, "title", "selftext"))

@@ -38,6 +38,13 @@ FROM mentions GROUP BY ALL HAVING bool_or(ticker = 'ZORQ')
 
 POST_SENTIMENT = f"WITH {POSTS}, {MOODS} SELECT * EXCLUDE (fetched_at) FROM moods"
 
+POST_SENTIMENT_SETS = f"""
+WITH {POSTS}, {MOODS}
+SELECT id, list_sort(list_distinct([title_label, title_score::VARCHAR])) AS title_sentiment,
+       list_sort(list_distinct([selftext_label, selftext_score::VARCHAR])) AS selftext_sentiment
+FROM moods
+"""
+
 POST_CARDS = f"""
 WITH {SCORED_MENTIONS}
 SELECT ticker, id, coalesce(title, '') AS title, coalesce(title_label || ', ' || title_score || ' %', '') AS title_line,

@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.operators.bars import period_summaries
+from tickerloom.operators.bars import fill_business_days, period_summaries, price_history, rescalings
+from tickerloom.operators.mentions import mentioned_tickers
 from tickerloom.operators.price_statistics import iso_week_candles, preset_ranges, trailing_range
 from tickerloom.operators.returns import return_risk
 from tickerloom.plans.merges import merge_bars
@@ -34,6 +35,17 @@ def business_day_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.series(spark, data_dir)
 
 
+def mentioned_price_history(spark: SparkSession, data_dir: str, period: str = "1y") -> DataFrame:
+    """One period of filled bars for every mentioned ticker, including those too short for indicators."""
+    tickers = mentioned_tickers(inputs.mentions(spark, data_dir))
+    return fill_business_days(price_history(PRICE_BARS.load(spark, data_dir), period, tickers))
+
+
+def bars_split_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches that rescaled a ticker's history."""
+    return rescalings(PRICE_BARS.load(spark, data_dir))
+
+
 def bars_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, restatements, gaps and impossible bars per ticker."""
     return check_bars(spark, bars=PRICE_BARS.location(data_dir), output=scratch_location(spark, "quality"))

@@ -1,6 +1,6 @@
 """The price reports in DuckDB SQL."""
 
-from tickerloom.queries.inputs_sql import BARS, FIRST_LOAD, LATEST_BAR, RETURNS, SERIES
+from tickerloom.queries.inputs_sql import BARS, FIRST_LOAD, LAST_YEAR_BARS, LATEST_BAR, MENTIONS, RETURNS, SERIES
 
 BARS_UPSERT = f"""
 WITH {BARS}, held AS (SELECT * FROM clean_fetches WHERE {FIRST_LOAD} {LATEST_BAR})
@@ -26,6 +26,20 @@ GROUP BY ticker, period
 
 BUSINESS_DAY_FILL = f"WITH {BARS}, {SERIES} SELECT * FROM series"
 
+MENTIONED_PRICE_HISTORY = f"""
+WITH {MENTIONS}, {LAST_YEAR_BARS}, {SERIES} SELECT * FROM series WHERE ticker IN (SELECT ticker FROM mentions)
+"""
+
+BARS_SPLIT_EVENTS = """
+WITH closes AS (
+    SELECT ticker, date, close, min(fetched_at) AS since FROM price_bars WHERE close > 0 AND isfinite(close) GROUP BY ALL
+)
+SELECT n.ticker, n.since AS fetched_at, round(o.close / n.close, 2) AS ratio, count(*) AS bars,
+       min(n.date) AS first_date, max(n.date) AS last_date
+FROM closes n ASOF JOIN closes o ON n.ticker = o.ticker AND n.date = o.date AND n.since > o.since
+WHERE abs(ratio - 1) >= 0.1 GROUP BY 1, 2, 3 HAVING count(*) >= 5
+"""
+
 BARS_QUALITY_REPORT = f"""
 WITH {BARS},
 raw AS (SELECT ticker, date, count(*) AS n, count(DISTINCT fetched_at) AS fetches FROM price_bars GROUP BY ALL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.dashboard import fact_table, summaries
+from tickerloom.operators.dashboard import fact_table, shown_facts, summaries
 from tickerloom.operators.profile_reports import change_history, compare_sectors, schema_drift
 from tickerloom.plans.profiles import merge_profiles, split_profiles
 from tickerloom.queries import inputs
@@ -61,6 +61,11 @@ def etf_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _facts(spark, data_dir, "etf")
 
 
+def ticker_fact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that each ticker's page shows: the stock's if it is stored as one, otherwise the fund's."""
+    return shown_facts(inputs.stored_fields(spark, data_dir), FACT_LABELS.load(spark, data_dir))
+
+
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and description of every stock and fund."""
     return summaries(inputs.stored_fields(spark, data_dir))

@@ -26,6 +26,8 @@ STOCK_FACT_TABLE = f"WITH {FIELDS}, {FACTS} SELECT * EXCLUDE (kind) FROM facts W
 
 ETF_FACT_TABLE = f"WITH {FIELDS}, {FACTS} SELECT * EXCLUDE (kind) FROM facts WHERE kind = 'etf'"
 
+TICKER_FACT_SHEET = f"WITH {FIELDS}, {FACTS}, {SUMMARIES} SELECT * FROM facts SEMI JOIN summaries USING (kind, symbol)"
+
 TICKER_SUMMARY = f"WITH {FIELDS}, {SUMMARIES} SELECT * FROM summaries"
 
 PROFILE_CHANGE_HISTORY = f"""

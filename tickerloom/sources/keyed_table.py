@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickerloom.operators.keyed import first_per_key
 from tickerloom.sources import files
@@ -68,12 +68,7 @@ class KeyedTable:
     def create(self, schema: StructType | None = None) -> None:
         """Create the empty table, with its key marked in the column metadata, unless it exists."""
         if not self.exists():
-            empty = self._empty(schema or self.schema)
-            marked = [
-                StructField(field.name, field.dataType, metadata={**field.metadata, "key": field.name in self.key})
-                for field in empty.schema
-            ]
-            self._commit(empty.to(StructType(marked)), first=_DEFINITION)
+            self._commit(self._empty(schema or self.schema), first=_DEFINITION)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes don't affect the returned frame.
@@ -151,7 +146,13 @@ class KeyedTable:
     def _empty(self, schema: str | StructType | None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"No table at {self.location}")
-        return self.spark.range(0).select().where("false").to(self._struct(schema))
+        columns = [
+            F.expr(f"cast(NULL AS {field.dataType.simpleString()})").alias(
+                field.name, metadata={**field.metadata, "key": field.name in self.key}
+            )
+            for field in self._struct(schema)
+        ]
+        return self.spark.range(0).select(*columns).where("false")
 
     @staticmethod
     def _struct(schema: str | StructType) -> StructType:
