@@ -19,23 +19,10 @@ from tickerloom.models.pretrained import ClassifierScorer, OnnxClassifier
 from tickerloom.models.sentiment import SentimentModel, train_sentiment_model
 from tickerloom.operators.sentiment import score_texts
 from tickerloom.queries import models as reports
-from tickerloom.queries.inputs_sql import BARS, MENTIONS, RETURNS
+from tickerloom.queries.models_sql import BEHAVIOR_FEATURES, RANGE_CASES
 from tickerloom.queries.posts import post_sentiment
 from tickerloom.sources.tables import LABELED_SENTENCES, PRICE_BARS
 
-RANGE_CASES = f"""
-WITH {BARS}
-SELECT ticker, date, lead((high - low) / close) OVER w AS actual FROM bars WHERE close > 0 AND high >= low
-WINDOW w AS (PARTITION BY ticker ORDER BY date) QUALIFY row_number() OVER w >= 20 AND date >= DATE '2024-10-01'
-"""
-BEHAVIOR = f"""
-WITH {MENTIONS}, {RETURNS}
-SELECT ticker, stddev_samp(change) * sqrt(252) AS volatility,
-       (SELECT log10(1 + coalesce(avg(volume), 0)) FROM bars b WHERE b.ticker = r.ticker AND volume >= 0) AS log_volume,
-       (SELECT log10(1 + count(*)) FROM mentions m WHERE m.ticker = r.ticker) AS log_posts
-FROM returns r GROUP BY ticker HAVING count(change) >= 30
-"""
-
 
 def _metrics(store):
     return store.table("metrics", ["cases"]).read().first()
@@ -108,7 +95,7 @@ def test_an_exported_model_gets_the_inputs_it_names():
 
 def test_clusters_are_converged_tight_and_repeatable(spark, sample_dir):
     result = reports.ticker_behavior_clusters(spark, sample_dir)
-    assert_same_rows(result.drop("cluster").toArrow(), run_sql(BEHAVIOR, sample_dir))
+    assert_same_rows(result.drop("cluster").toArrow(), run_sql(BEHAVIOR_FEATURES, sample_dir))
     assert sorted(cluster_tickers(result.drop("cluster").repartition(5)).collect()) == sorted(result.collect())
     rows = result.toPandas()
     points = ((rows[list(FEATURES)] - rows[list(FEATURES)].mean()) / rows[list(FEATURES)].std(ddof=0)).to_numpy()

@@ -6,9 +6,9 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +44,20 @@ DIRECTION_FEATURES = (
 )
 
 
-def _vector(features: Sequence[str]) -> Column:
-    """A feature vector in which a missing value is 0 and none is extreme enough to overflow the fit."""
+def _inputs(features: Sequence[str]) -> Column:
+    """The features as an array in which a missing value is 0 and none is extreme enough to overflow the fit."""
     bounded = (f"greatest(-1e3, least(1e3, nvl({feature}, 0D)))" for feature in features)
-    return array_to_vector(F.expr(f"array({', '.join(bounded)})")).alias("features")
+    return F.expr(f"array({', '.join(bounded)}) AS inputs")
+
+
+def _examples(cases: DataFrame, label: str) -> DataFrame:
+    return cases.select(array_to_vector(F.col("inputs")).alias("features"), F.expr(f"{label} AS label"))
+
+
+def _margin(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A linear model's output as plain arithmetic, which stays in generated code."""
+    terms = (f"{weight!r}D * inputs[{index}]" for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    return F.expr(" + ".join(terms)) + model.intercept
 
 
 def _report(spark: SparkSession, output: str, metrics: DataFrame) -> None:
@@ -68,7 +78,7 @@ def range_cases(bars: DataFrame) -> DataFrame:
             *(f"ln({mean} + {RANGE_FLOOR}) AS mean_{size}" for size, mean in means.items()),
         )
         .where(f"seen >= {max(RANGE_WINDOWS)}")
-        .select("*", _vector([f"mean_{size}" for size in RANGE_WINDOWS]))
+        .select("*", _inputs([f"mean_{size}" for size in RANGE_WINDOWS]))
     )
 
 
@@ -85,10 +95,10 @@ def train_range_model(spark: SparkSession, *, bars: str, test_from: date, output
     if median is None:
         test = test.withColumn("prediction", F.col(f"mean_{max(RANGE_WINDOWS)}"))
     else:
-        labeled = training.withColumn("label", F.expr(f"least(ln(actual + {RANGE_FLOOR}), 1e3)"))
-        model = LinearRegression(solver="normal", regParam=1e-6).fit(labeled)
+        examples = _examples(training, f"least(ln(actual + {RANGE_FLOOR}), 1e3)")
+        model = LinearRegression(solver="normal", regParam=1e-6).fit(examples)
         model.save(f"{output}/model")
-        test = model.transform(test)
+        test = test.withColumn("prediction", _margin(model))
     # Rounding hides the last bits, which depend on the order in which tasks finished.
     predicted = f"round(greatest(0D, exp(least(prediction, 700)) - {RANGE_FLOOR}), 9) AS predicted"
     forecasts = test.selectExpr(*BAR_KEY, "actual", predicted)
@@ -106,7 +116,7 @@ def direction_cases(scored_mentions: DataFrame, bars: DataFrame) -> DataFrame:
         *BAR_KEY,
         F.expr(f"lead(date) OVER ({_BY_DATE}) AS next_date"),
         F.expr(f"lead(close) OVER ({_BY_DATE}) > close AS rose"),
-        _vector(DIRECTION_FEATURES),
+        _inputs(DIRECTION_FEATURES),
     )
 
 
@@ -121,7 +131,7 @@ def train_direction_model(
     tools = PostEnricher.load(spark, listing, sentiment)
     mentions = current_mentions(FORUM_POSTS.read(spark, posts), tools.dictionary, tools.scorer)
     cases = materialize(direction_cases(mentions, current_bars(PRICE_BARS.read(spark, bars))))
-    training = cases.where(F.col("next_date") < test_from).selectExpr("features", "double(rose) AS label")
+    training = _examples(cases.where(F.col("next_date") < test_from), "double(rose)")
     test = cases.where(F.col("date") >= test_from)
     share_up, varied = training.selectExpr("nvl(avg(label), 0.5D)", "min(label) < max(label)").first()
     if not varied:
@@ -129,7 +139,7 @@ def train_direction_model(
     else:
         model = LogisticRegression(regParam=0.01, maxIter=50).fit(training)
         model.save(f"{output}/model")
-        test = model.transform(test).withColumn("chance", F.get(vector_to_array(F.col("probability")), 1))
+        test = test.withColumn("chance", 1 / (1 + F.exp(-_margin(model))))
     forecasts = test.selectExpr(*BAR_KEY, "rose", "round(chance, 6) AS chance_of_rise", "chance > 0.5 AS predicted")
     hits = forecasts.selectExpr(
         "count(rose) AS cases", "avg(int(rose = predicted)) AS accuracy", f"avg(int(rose = {share_up > 0.5})) AS baseline_accuracy"

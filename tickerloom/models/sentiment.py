@@ -62,11 +62,12 @@ class SentimentModel:
         worded = rows.withColumn("_words", words(f"nvl({text}, '')", MAX_WORDS))
         return (
             self.pipeline.transform(worded)
-            .withColumn("_odds", vector_to_array(F.col("_odds")))
+            # Rounding hides the last bits, which depend on the order of equally frequent words.
+            .withColumn("_odds", F.transform(vector_to_array(F.col("_odds")), lambda odds: F.rint(odds * 1e9) / 1e9))
             .selectExpr(
                 *rows.columns,
                 f"element_at({_RATINGS}, int(array_position(_odds, array_max(_odds)))) AS predicted",
-                "array_max(_odds) AS confidence",
+                "greatest(array_max(_odds), 1 / size(_odds)) AS confidence",
             )
         )
 

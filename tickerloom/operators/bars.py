@@ -60,10 +60,10 @@ def _in_period(period: str, end: Column) -> Column:
 
 def price_history(fetches: DataFrame, period: str, tickers: DataFrame | None = None) -> DataFrame:
     """The current bars of one period up to the newest date, for all tickers or the given ones."""
-    kept = _in_period(period, run_date(fetches))
+    bars = current_bars(fetches)
     if tickers is not None:
-        fetches = fetches.join(tickers, "ticker", "left_semi")
-    return current_bars(fetches).withColumn("_kept", kept).where("_kept").drop("_kept")
+        bars = bars.join(tickers, "ticker", "left_semi")
+    return bars.withColumn("_kept", _in_period(period, run_date(fetches))).where("_kept").drop("_kept")
 
 
 def period_summaries(fetches: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.runtime import materialize
@@ -12,8 +12,8 @@ from tickerloom.runtime import materialize
 # Far more than convergence takes; reaching it is an error, never a result.
 MAX_STEPS = 500
 
-# Gathered while a conjugate-gradient step is saved. They give both the step's length and the size of the
-# next residual, so one pass per step is enough.
+# These give both a conjugate-gradient step's length and the size of the next residual, so one pass per step
+# is enough. They are not an Observation, because in Spark 4.1 that breaks ML models in the same session.
 _STEP_SUMS = (
     "max(abs(residual)) AS worst",
     "sum(residual * residual / diagonal) AS size",
@@ -75,14 +75,12 @@ def solve_symmetric(nodes: DataFrame, off_diagonal: Callable[[DataFrame], DataFr
     for _ in range(MAX_STEPS):
         own = state.selectExpr("*", "diagonal * direction AS value")
         others = off_diagonal(state.selectExpr("node", "direction AS value"))
-        measured = Observation()
         state = materialize(
             own.unionByName(others, allowMissingColumns=True)
             .groupBy("node")
             .agg(*(F.expr(f"sum({column}) AS {column}") for column in own.columns[1:]))
-            .observe(measured, *map(F.expr, _STEP_SUMS))
         )
-        sums = Row(**measured.get)
+        sums = state.selectExpr(*_STEP_SUMS).first()
         if sums.worst <= tolerance:
             return state.selectExpr("node", "x AS value")
         step = sums.size / sums.curvature

@@ -82,9 +82,12 @@ def _resolve_candidates(posts: DataFrame, dictionary: SymbolDictionary) -> DataF
     )
     return (
         dictionary.flag_listed(exploded)
-        .selectExpr("*", "collect_list(IF(listed, struct(_place, ticker), NULL)) OVER (PARTITION BY id) AS _found")
-        .where("nvl(_place, 0) = 0")
-        .selectExpr("id", *others, "array_distinct(sort_array(_found).ticker) AS cashtags", "size(_found) AS occurrences")
+        .groupBy("id")
+        .agg(
+            *(F.expr(f"any_value({column}, true) AS {column}") for column in others),
+            F.expr("sort_array(collect_list(IF(listed, struct(_place, ticker), NULL))).ticker AS _found"),
+        )
+        .selectExpr("* EXCEPT (_found)", "array_distinct(_found) AS cashtags", "size(_found) AS occurrences")
     )
 
 
@@ -146,23 +149,21 @@ def dictionary_audit(fetches: DataFrame, dictionary: SymbolDictionary, min_posts
     """Find ``$TAGS`` that the listing lacks, and listed symbols that under a quarter of their posts tag."""
     alphabet, longest = dictionary.alphabet + string.ascii_uppercase, max(dictionary.longest, LONGEST_TAG)
     found = F.concat(*(pieces(text, alphabet, longest, keep_lead=True) for text in ("title", "selftext")))
-    tokens = (
+    found_in_posts = (
         current_posts(fetches.withColumn("found", F.array_distinct(found)))
         .selectExpr("id", "explode(found) AS piece")
         .groupBy("id", F.expr("substring(piece, 2) AS ticker"))
         .agg(F.expr("bool_or(startswith(piece, '$')) AS tagged"))
-        .groupBy("ticker")
-        .agg(F.count("*").alias("seen_in"), F.count_if("tagged").alias("tagged_posts"))
     )
     return (
-        dictionary.flag_listed(tokens)
-        .where(rf"listed OR (tagged_posts > 0 AND ticker RLIKE r'\A[A-Z]{{1,{LONGEST_TAG}}}\z')")
+        dictionary.flag_listed(found_in_posts)
+        .where(rf"listed OR (tagged AND ticker RLIKE r'\A[A-Z]{{1,{LONGEST_TAG}}}\z')")
+        .groupBy(F.col("ticker").alias("token"), "listed")
+        .agg(F.count("*").alias("posts"), F.count_if("tagged").alias("tagged_posts"))
         .selectExpr(
-            "ticker AS token",
-            "IF(listed, seen_in, tagged_posts) AS posts",
-            "tagged_posts",
+            "* EXCEPT (listed)",
             f"""CASE WHEN listed IS NULL THEN 'unlisted'
-                     WHEN seen_in >= {min_posts:d} AND 4 * tagged_posts < seen_in THEN 'ambiguous'
+                     WHEN posts >= {min_posts:d} AND 4 * tagged_posts < posts THEN 'ambiguous'
                      ELSE 'ok' END AS verdict""",
         )
     )

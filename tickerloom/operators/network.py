@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.graph import connected_components, solve_symmetric
+from tickerloom.operators.keyed import top_per_key
 from tickerloom.runtime import broadcast_if_few, materialize
 
 # Baskets are cut into blocks of this many tickers, so that no row yields more than its square in pairs.
 BLOCK_SIZE = 64
+# Baskets wider than this are thinned out before any pair is formed.
+WIDE_BASKET = 256
 
 
 def baskets(mentions: DataFrame) -> DataFrame:
@@ -59,11 +62,46 @@ def _pair_counts(sets: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def co_mentions(sets: DataFrame, min_together: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
+def _candidate_counts(sets: DataFrame, min_together: int, block_size: int, wide_basket: int) -> DataFrame:
+    """Exact counts for every pair that can reach ``min_together``, without pairing up a huge list for nothing.
+
+    This is prefix filtering. Each ticker sits out its widest baskets, as long as these are fewer than
+    ``min_together`` posts. Any pair that is frequent enough still meets in another basket, and the
+    baskets sat out are then looked up for just the pairs that met.
+    """
+    is_wide = f"size(tickers) > {wide_basket:d} AND posts < {min_together:d}"
+    wide = sets.where(is_wide).selectExpr("basket", "posts", "size(tickers) AS width", "explode(tickers) AS ticker")
+    if wide.isEmpty():
+        return _pair_counts(sets, block_size)
+
+    sat_out = (
+        top_per_key(wide, ["ticker"], [F.desc("width"), "basket"], min_together - 1)
+        .selectExpr("*", "sum(posts) OVER (PARTITION BY ticker ORDER BY rank) AS so_far")
+        .where(f"so_far < {min_together:d}")
+    )
+    thinned = (
+        wide.join(sat_out, ["basket", "ticker"], "left_anti")
+        .groupBy("basket", "posts")
+        .agg(F.expr("sort_array(collect_list(ticker)) AS tickers"))
+    )
+    met = materialize(_pair_counts(sets.where(f"NOT ({is_wide})").unionByName(thinned), block_size))
+    missed = (
+        met.selectExpr("*", "stack(2, ticker_a, ticker_b, ticker_b, ticker_a) AS (ticker, partner)")
+        .join(sat_out, "ticker")
+        .join(wide.selectExpr("basket", "ticker AS partner"), ["basket", "partner"], "left_semi")
+        .dropDuplicates(["ticker_a", "ticker_b", "basket"])
+        .select("ticker_a", "ticker_b", "posts")
+    )
+    return met.union(missed).groupBy("ticker_a", "ticker_b").agg(F.sum("together").alias("together"))
+
+
+def co_mentions(
+    sets: DataFrame, min_together: int = 3, block_size: int = BLOCK_SIZE, wide_basket: int = WIDE_BASKET
+) -> DataFrame:
     """The pairs that at least ``min_together`` posts share, with their Jaccard index and lift."""
     posts = _posts_per_ticker(sets)
     return (
-        _pair_counts(sets, block_size)
+        _candidate_counts(sets, min_together, block_size, wide_basket)
         .where(f"together >= {min_together:d}")
         .join(posts.toDF("ticker_a", "posts_a"), "ticker_a")
         .join(posts.toDF("ticker_b", "posts_b"), "ticker_b")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tickerloom.functions.literals import sql_in
 from tickerloom.functions.numbers import percent_text
 from tickerloom.functions.text import words
+from tickerloom.runtime import materialize
 
 EMPTY_TEXT = "Empty Text"
 # The input length of the language models that the word list stands in for.
 MAX_WORDS = 512
-# A longer word list is joined instead of being written into the plan.
+# A longer word list is joined instead of being written into the plan, which works on batches only.
 MAX_INLINE_WORDS = 20_000
 RATINGS = ("negative", "neutral", "positive")
 
@@ -86,7 +87,8 @@ class WordListScorer:
             .groupBy("_digest")
             .agg(F.expr("count_if(polarity > 0) AS _up"), F.expr("count_if(polarity < 0) AS _down"))
         )
-        return rows.select("*", digest).join(counts, "_digest", "left")
+        # With both sides plain shuffles, adaptive execution can split the partition of a much-repeated text.
+        return rows.select("*", digest).join(materialize(counts), "_digest", "left")
 
 
 def usable_sentences(sentences: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from tickerloom.functions.text import pieces
 # A dictionary estimated to need more memory than this is joined by shuffle instead of being broadcast.
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 48
+# That shuffle spreads each ticker over this many partitions, which adaptive execution can split further.
+SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,7 @@ class SymbolDictionary:
     symbols: DataFrame
     alphabet: str
     longest: int
+    fits_broadcast: bool
 
     @classmethod
     def from_listing(cls, listing: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> SymbolDictionary:
@@ -40,20 +43,26 @@ class SymbolDictionary:
             )
             .first()
         )
-        symbols = symbols.distinct()
-        return cls(F.broadcast(symbols) if shape.size <= max_broadcast_bytes else symbols, shape.alphabet, shape.longest)
+        return cls(symbols, shape.alphabet, shape.longest, shape.size <= max_broadcast_bytes)
 
     def candidates(self, text: str) -> Column:
         """The pieces of a text column that have the shape of a symbol, left to right."""
         return pieces(text, self.alphabet, self.longest)
 
     def keep_listed(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``ticker`` is listed."""
-        return rows.join(self.symbols, "ticker", "left_semi")
+        """Of rows with a post ``id`` and a ``ticker``, those whose ticker is listed."""
+        return self._join(rows, self.symbols, "left_semi")
 
     def flag_listed(self, rows: DataFrame) -> DataFrame:
-        """All rows, with ``listed`` true where their ``ticker`` is listed and null elsewhere."""
-        return rows.join(self.symbols.withColumn("listed", F.lit(True)), "ticker", "left")
+        """All such rows, with ``listed`` true where the ticker is listed and null elsewhere."""
+        return self._join(rows, self.symbols.distinct().withColumn("listed", F.lit(True)), "left")
+
+    def _join(self, rows: DataFrame, symbols: DataFrame, how: str) -> DataFrame:
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(symbols), "ticker", how)
+        copies = symbols.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+        salted = rows.selectExpr("*", f"pmod(hash(id), {SALTS}) AS _salt")
+        return salted.join(copies, ["ticker", "_salt"], how).drop("_salt")
 
 
 def symbol_table(listing: DataFrame) -> DataFrame:

@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from tickerloom.functions import frames
 from tickerloom.operators.keyed import with_max_before
 from tickerloom.operators.messages import POST_FIELDS
+from tickerloom.runtime import broadcast_if_few, materialize
 
 POST_SUBJECT = "post_log-value"
 
 
 def replay_from(log: DataFrame, start: datetime) -> DataFrame:
     """Every partition from its first message at or after ``start``, as a consumer that seeks by time sees it."""
-    starts = (
+    starts = materialize(
         log.where(F.col("msg_time") >= start).groupBy("msg_partition").agg(F.min("msg_offset").alias("start_offset"))
     )
-    # One row per topic partition, however many messages there are.
+    partitions, lowest = starts.selectExpr("count(*)", "min(start_offset)").first()
     return (
-        log.join(F.broadcast(starts), "msg_partition")
+        # The plain comparison lets the scan skip the segments before every start.
+        log.where(F.col("msg_offset") >= F.lit(lowest))
+        .join(broadcast_if_few(starts, partitions), "msg_partition")
         .where("msg_offset >= start_offset")
         .select("msg_partition", "msg_offset", "start_offset", "msg_time", "msg_key", "msg_value")
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tickerloom.operators.keyed import in_slices
 from tickerloom.runtime import broadcast_if_few, materialize
 
-# A key with more rows than this is too large for one task.
-MAX_ROWS_PER_TASK = 100_000
+# A key with more rows than this is not left to one task.
+MAX_ROWS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)

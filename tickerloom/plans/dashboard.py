@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.dashboard import cards, chart_series, page_index, shown_facts, summaries, ticker_list
-from tickerloom.operators.mentions import mentioned_tickers, stored_mentions
-from tickerloom.runtime import materialize, run_together
+from tickerloom.operators.mentions import stored_mentions
+from tickerloom.runtime import run_together
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import FACT_LABELS
 
@@ -28,23 +25,23 @@ def publish_dashboard(spark: SparkSession, *, store: str, labels: str, output: s
     """Replace the views of every mentioned ticker from the store's tables, and return an index of the pages."""
     tables, target = Store(spark, store), Store(spark, output)
     mentions = stored_mentions(tables.read_posts())
-    tickers = materialize(mentioned_tickers(mentions))
-    fields = tables.profile_fields.read(only=tickers.toDF("symbol"))
-
-    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        # Ranges of the whole key keep a ticker's rows together, yet spread a crowded ticker over several files.
-        rows = build().withColumnRenamed("symbol", "ticker").repartitionByRange(*VIEW_KEYS[name])
-        return target.table(name, VIEW_KEYS[name]).replace(rows)
-
-    builders = {
-        "tickers": lambda: ticker_list(mentions),
-        "cards": lambda: cards(mentions),
-        "summaries": lambda: summaries(fields),
-        "facts": lambda: shown_facts(fields, FACT_LABELS.read(spark, labels)),
-        "charts": lambda: chart_series(tables.indicators.read(only=tickers).withColumn("exact_close", F.col("close"))),
-    }
-    views = dict(zip(builders, run_together(spark, *(partial(publish, *view) for view in builders.items()))))
-    return page_index(views["tickers"], views["summaries"], views["facts"], views["charts"])
+    tickers = _publish(target, "tickers", ticker_list(mentions))
+    fields = tables.profile_fields.read(only=tickers.selectExpr("ticker AS symbol"))
+    indicators = tables.indicators.read(only=tickers.select("ticker"))
+    _, descriptions, facts, charts = run_together(
+        spark,
+        lambda: _publish(target, "cards", cards(mentions)),
+        lambda: _publish(target, "summaries", summaries(fields)),
+        lambda: _publish(target, "facts", shown_facts(fields, FACT_LABELS.read(spark, labels))),
+        lambda: _publish(target, "charts", chart_series(indicators.withColumn("exact_close", F.col("close")))),
+    )
+    return page_index(tickers, descriptions, facts, charts)
+
+
+def _publish(target: Store, view: str, rows: DataFrame) -> DataFrame:
+    # Ranges of the whole key keep a ticker's rows together, yet spread a crowded ticker over several files.
+    ranged = rows.withColumnRenamed("symbol", "ticker").repartitionByRange(*VIEW_KEYS[view])
+    return target.table(view, VIEW_KEYS[view]).replace(ranged)
 
 
 def look_up(spark: SparkSession, *, output: str, view: str, ticker: str) -> DataFrame:

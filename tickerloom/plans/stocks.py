@@ -9,7 +9,7 @@ from tickerloom.operators.indicators import indicator_table
 from tickerloom.operators.mentions import current_mentions, mentioned_tickers, stored_mentions
 from tickerloom.operators.symbols import SymbolDictionary
 from tickerloom.plans.profiles import load_ticker_profiles, merge_profiles, profiles_of
-from tickerloom.runtime import materialize, run_together
+from tickerloom.runtime import run_together, save_lookup
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS, PRICE_BARS, TICKER_PROFILES
 
@@ -56,4 +56,4 @@ def tickers_to_load(store: Store, posts: str | None, listing: str | None) -> Dat
     else:
         dictionary = SymbolDictionary.from_listing(LISTED_SYMBOLS.read(store.spark, listing))
         mentions = current_mentions(FORUM_POSTS.read(store.spark, posts), dictionary)
-    return materialize(mentioned_tickers(mentions))
+    return save_lookup(mentioned_tickers(mentions))

@@ -43,6 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_lookup(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: Spark then knows the real size when it plans a join with the rows."""
+    location = scratch_location(rows.sparkSession, "lookup")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known ``count`` allows it. Otherwise joins shuffle them."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows

@@ -21,8 +21,10 @@ from pyspark.sql.types import StructType
 from tickerloom.operators.keyed import first_per_key
 from tickerloom.sources import files
 
-# Beyond this many folders, an upsert merges them.
+# An upsert merges the folders when there are more than this many, or when the later ones hold more than
+# the oldest and at least this many bytes.
 MAX_FOLDERS = 16
+MIN_MERGE_BYTES = 1 << 30
 _FOLDER_NAME = re.compile(r"commit-(\d+)-from-(\d+)")
 
 
@@ -82,11 +84,7 @@ class KeyedTable:
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Merge in a batch with at most one row per key, and return it as written. Creates a missing table."""
         written = self._commit(batch)
-        live = self._live()
-        if len(live) > MAX_FOLDERS:
-            # The oldest folder is rewritten only once the others outweigh it, which keeps the total work linear.
-            oldest, *others = [files.size_of(self.spark, self._folder(commit)) for commit in live]
-            self._merge(live[1:] if oldest > sum(others) else live)
+        self._merge_if_due(self._live())
         return written
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -130,6 +128,13 @@ class KeyedTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _merge_if_due(self, live: Sequence[Commit]) -> None:
+        """The oldest folder is rewritten only once the others outweigh it, so small batches never cost a large table."""
+        if len(live) > 1:
+            oldest, *others = [files.size_of(self.spark, self._folder(commit)) for commit in live]
+            if len(live) > MAX_FOLDERS or sum(others) >= max(oldest, MIN_MERGE_BYTES):
+                self._merge(live if sum(others) >= oldest else live[1:])
+
     def _merge(self, commits: Sequence[Commit]) -> None:
         parts = [self.spark.read.parquet(self._folder(commit)) for commit in commits]
         self._commit(self._winners(parts), first=commits[0].first)

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Keeps a stream from taking a whole backlog as its first batch.
+DEFAULT_BATCH_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -26,6 +29,11 @@ class InputTable:
         """Read the table from a folder of input tables."""
         return self.read(spark, self.location(data_dir))
 
+    def stream(self, spark: SparkSession, folder: str, batch_size: int | None = None) -> DataFrame:
+        """The files that arrive under a folder as a stream, at most ``batch_size`` files at a time."""
+        limit = {"maxFilesPerTrigger": batch_size} if batch_size else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
+        return spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit).parquet(folder)
+
 
 FORUM_POSTS = InputTable(
     "forum_posts",

@@ -39,8 +39,7 @@ class FileTopic:
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The messages as a stream, at most ``batch_size`` files at a time."""
-        reader = self.spark.readStream.schema(POST_LOG.schema).option("recursiveFileLookup", True)
-        return (reader.option("maxFilesPerTrigger", batch_size) if batch_size else reader).parquet(self.location)
+        return POST_LOG.stream(self.spark, self.location, batch_size)
 
     def restore(self, messages: DataFrame) -> None:
         """Add messages that have their partitions and offsets already, such as a copy of another log."""

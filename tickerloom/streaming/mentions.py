@@ -15,7 +15,7 @@ from tickerloom.plans.posts import PostEnricher
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS
-from tickerloom.streaming.feeds import read_feed, start_batches
+from tickerloom.streaming.feeds import first_deliveries, start_batches
 
 
 def daily_mentions(store: Store) -> KeyedTable:
@@ -35,10 +35,9 @@ def stream_mention_counts(
 ) -> StreamingQuery:
     """Keep daily post counts per ticker. A post counts once, for every ticker that any of its fetches mentions."""
     dictionary = SymbolDictionary.from_listing(LISTED_SYMBOLS.read(spark, listing))
+    mentions = mentions_in(FORUM_POSTS.stream(spark, posts, batch_size), dictionary, "title", "selftext")
     counts = (
-        mentions_in(read_feed(spark, FORUM_POSTS, posts, batch_size), dictionary, "title", "selftext")
-        .select("ticker", utc_day("created_utc").alias("day"), "id")
-        .dropDuplicates()
+        first_deliveries(mentions.select("ticker", utc_day("created_utc").alias("day"), "id"))
         .groupBy("ticker", "day")
         .agg(F.count("*").alias("posts"))
     )
@@ -64,12 +63,13 @@ def stream_mood(
 ) -> StreamingQuery:
     """Keep each ticker's mood over 24-hour windows that start every six hours. An edited title is a new headline."""
     tools = PostEnricher.load(spark, listing, sentiment)
-    mentions = mentions_in(read_feed(spark, FORUM_POSTS, posts, batch_size), tools.dictionary, "title")
+    mentions = mentions_in(FORUM_POSTS.stream(spark, posts, batch_size), tools.dictionary, "title")
+    # The state keeps a digest of each title, not its text.
+    headlines = score_texts(mentions, tools.scorer, "title").selectExpr(
+        "ticker", "id", "created_utc", "unhex(sha2(title, 256)) AS headline", "title_label"
+    )
     windows = (
-        score_texts(mentions, tools.scorer, "title")
-        # The state keeps a digest of each title, not its text.
-        .selectExpr("ticker", "id", "created_utc", "unhex(sha2(title, 256)) AS headline", "title_label")
-        .dropDuplicates(["ticker", "id", "created_utc", "headline"])
+        first_deliveries(headlines)
         .groupBy("ticker", F.window("created_utc", "24 hours", "6 hours"))
         .agg(F.count("*").alias("headlines"), *title_counts("Positive", "Negative"))
         .selectExpr("*", "window.start AS window_start", "(positive - negative) / headlines AS net_sentiment")

@@ -16,7 +16,7 @@ from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import FORUM_POSTS
 from tickerloom.sources.topic import open_topic
-from tickerloom.streaming.feeds import read_feed, start_batches
+from tickerloom.streaming.feeds import first_deliveries, start_batches
 
 # Posts of one author that are at most half an hour apart belong to one burst.
 BURST_GAP_MICROS = HOUR_MICROS // 2
@@ -64,7 +64,7 @@ def stream_first_states(
         )
 
     on_time = within_time_filter("created_utc", "fetched_at", "day")
-    fetches = read_feed(spark, FORUM_POSTS, posts, batch_size).withColumn("on_time", on_time)
+    fetches = FORUM_POSTS.stream(spark, posts, batch_size).withColumn("on_time", on_time)
     return start_batches(fetches, handle, checkpoint, interval)
 
 
@@ -91,11 +91,9 @@ def stream_bursts(
     slots then takes at most 48 rows per author and day, even for a bot that writes a third of all posts.
     """
     activity = _author_activity(Store(spark, store))
+    signed = FORUM_POSTS.stream(spark, posts, batch_size).where("author IS NOT NULL")
     slots = (
-        read_feed(spark, FORUM_POSTS, posts, batch_size)
-        .where("author IS NOT NULL")
-        .select("author", "id", "created_utc")
-        .dropDuplicates()
+        first_deliveries(signed.select("author", "id", "created_utc"))
         .groupBy("author", F.expr(f"floor(unix_micros(created_utc) / {BURST_GAP_MICROS}) AS slot"))
         .agg(F.min("created_utc").alias("first_post"), F.max("created_utc").alias("last_post"), F.count("*").alias("posts"))
     )
