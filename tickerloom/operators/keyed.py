@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.runtime import materialize
+from tickerloom.runtime import materialize, shuffle_partitions
 
 Order = Sequence[str | Column]
 
@@ -33,14 +33,34 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 def with_sum_before(rows: DataFrame, key: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over the key's earlier rows, 0 for its first. ``key`` may be empty."""
-    rows, in_slice = _before(rows, key, order, F.sum(value), F.sum("_slice_total"))
-    return rows.withColumn(name, F.zeroifnull(in_slice) + F.zeroifnull("_carried")).drop("_slice", "_carried")
+    return _with_running(rows.withColumn(name, value), key, order, name, F.sum).fillna(0, [name])
 
 
 def with_max_before(rows: DataFrame, key: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the greatest ``value`` among the key's earlier rows, null if they have none."""
-    rows, in_slice = _before(rows, key, order, F.max(value), F.max("_slice_total"))
-    return rows.withColumn(name, F.greatest(in_slice, F.col("_carried"))).drop("_slice", "_carried")
+    return _with_running(rows.withColumn(name, value), key, order, name, F.max)
+
+
+def _with_running(
+    rows: DataFrame, key: Sequence[str], order: Order, name: str, aggregate: Callable[[str], Column]
+) -> DataFrame:
+    """Replace column ``name`` by its aggregate over the key's earlier rows, without one task reading a whole key.
+
+    The rows are cut into even, ordered slices. Each key's part of a slice is then led by an extra row that
+    carries what its earlier slices come to, so a window within the slice gives the whole answer.
+    """
+
+    def before(group: Sequence[str], *by: str | Column) -> Column:
+        return aggregate(name).over(Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1))
+
+    sliced, part = in_slices(rows, [*key, *order]), [*key, "_slice"]
+    carried = sliced.groupBy(*part).agg(aggregate(name).alias(name)).withColumn(name, before(key, "_slice"))
+    return (
+        task_per_slice(sliced.withColumn("_real", F.lit(True)).unionByName(carried, allowMissingColumns=True))
+        .withColumn(name, before(part, F.asc_nulls_first("_real"), *order))
+        .where("_real")
+        .drop("_slice", "_real")
+    )
 
 
 def in_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -51,21 +71,6 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
 
 
-def _before(
-    rows: DataFrame, key: Sequence[str], order: Order, aggregate: Column, merge: Column
-) -> tuple[DataFrame, Column]:
-    """Prepare a running aggregate that no single task has to compute for a whole key.
-
-    The rows are cut into even, ordered slices. Each row learns what the earlier slices of its key add up
-    to (``_carried``), from a table with one row per key and slice. The returned column is the aggregate
-    over the earlier rows of its own slice. Keys must not be null.
-    """
-    sliced = in_slices(rows, [*key, *order])
-    earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*key, "_slice")
-        .agg(aggregate.alias("_slice_total"))
-        .select(*key, "_slice", merge.over(earlier_slices).alias("_carried"))
-    )
-    earlier_rows = Window.partitionBy(*key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.join(carried, [*key, "_slice"]), aggregate.over(earlier_rows)
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for a window over slices. Hashing would give some tasks several slices and others none."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")

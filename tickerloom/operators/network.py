@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.graph import connected_components, solve_symmetric
 from tickerloom.operators.keyed import top_per_key
-from tickerloom.runtime import broadcast_if_few, materialize
+from tickerloom.runtime import broadcast_if_few, materialize, shuffle_partitions
 
 # Baskets are cut into blocks of this many tickers, so that no row yields more than its square in pairs.
 BLOCK_SIZE = 64
@@ -44,14 +44,13 @@ def _pair_counts(sets: DataFrame, block_size: int) -> DataFrame:
         return f"slice(tickers, {index} * {block_size} + 1, {block_size})"
 
     last = f"int((size(tickers) - 1) DIV {block_size})"
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
         sets.where("size(tickers) > 1")
         .selectExpr("*", f"explode(sequence(0, {last})) AS i")
         .selectExpr("*", f"explode(sequence(i, {last})) AS j")
         .selectExpr("posts", f"{block('i')} AS firsts", f"{block('j')} AS seconds")
         # A fixed number of tasks, because adaptive execution would size them by the small tiles, not by their pairs.
-        .repartition(tasks, "firsts", "seconds")
+        .repartition(shuffle_partitions(sets.sparkSession), "firsts", "seconds")
     )
     return (
         tiles.selectExpr("posts", "seconds", "explode(firsts) AS ticker_a")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.operators.keyed import in_slices
+from tickerloom.operators.keyed import in_slices, task_per_slice
 from tickerloom.runtime import broadcast_if_few, materialize
 
 # A key with more rows than this is not left to one task.
@@ -71,7 +71,7 @@ class Versioning:
     def _stitched(self, rows: DataFrame) -> DataFrame:
         """Find versions in even slices of the ordered rows, then renumber them and join those that a cut divides."""
         distinct = rows.dropDuplicates([*self.key, *self.order])
-        runs = self._runs(in_slices(distinct, [*self.key, *self.order]), [*self.key, "_slice"])
+        runs = self._runs(task_per_slice(in_slices(distinct, [*self.key, *self.order])), [*self.key, "_slice"])
         return (
             runs.join(self._slice_links(runs), [*self.key, "_slice"])
             .groupBy(*self.key, F.expr("int(_versions_before + version) AS version"))
