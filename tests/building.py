@@ -75,7 +75,9 @@ def fetch(post: str, fetched: str = "2024-03-01 12:00", created: str = "2024-03-
 def bar(ticker: str, day: date, close: float | None, fetched: str = "2024-11-01", **columns) -> dict:
     """A row of ``price_bars`` whose other prices lie around the close."""
     around = {} if close is None else {"open": close, "high": close + 1, "low": close - 1}
-    return {"ticker": ticker, "date": day, "close": close, "volume": 100.0, "fetched_at": at(fetched), **around, **columns}
+    return {
+        "ticker": ticker, "date": day, "close": close, "volume": 100.0, "fetched_at": at(fetched), **around, **columns
+    }
 
 
 def varint(number: int) -> bytes:
@@ -92,4 +94,6 @@ def post_bytes(schema_id: int = 9, **texts: str | bytes) -> bytes:
 
 def message(partition: int, offset: int, time: str, value: bytes | None) -> dict:
     """A row of ``post_log``."""
-    return {"msg_partition": partition, "msg_offset": offset, "msg_time": at(time), "msg_key": b"key", "msg_value": value}
+    return {
+        "msg_partition": partition, "msg_offset": offset, "msg_time": at(time), "msg_key": b"key", "msg_value": value
+    }

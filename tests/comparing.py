@@ -39,7 +39,9 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
     """Rows ordered by their exact columns, with timestamps as numbers so that time zones play no part."""
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
-    return sorted(pa.table(columns, table.column_names).to_pylist(), key=lambda row: [repr(row[name]) for name in exact])
+    return sorted(
+        pa.table(columns, table.column_names).to_pylist(), key=lambda row: [repr(row[name]) for name in exact]
+    )
 
 
 def _equal(got: object, wanted: object, tolerance: float) -> bool:

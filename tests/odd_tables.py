@@ -14,7 +14,8 @@ RARE = ["zq", "É", "Q😀", "Q\N{FULLWIDTH TILDE}", "[X]", "B\\'", "^{}", "LONG
 CHAIN = [f"C{number:02d}" for number in range(24)]
 WATCHED = [f"W{number}" for number in range(80)]
 UNMATCHABLE = [None, "", " ", "Q WI", "$Q", "${x}"]
-NEAR_MISSES = ["QV,", "(QV)", "qv", "QV\t", "QVxB", "$A$QV", "$$QV", "x$QV", "$", "$NOPE", "NOPE", "$TOOLONG", "QV\xa0A"]
+NEAR_MISSES = ["QV,", "(QV)", "qv", "QV\t", "QVxB", "QV\xa0A"]
+TAGS = ["$A$QV", "$$QV", "x$QV", "$", "$NOPE", "NOPE", "$TOOLONG"]
 WORDS = {"good": 1, "great": 2, "bad": -1, "weak": -3, "plain": 0, "it's": 1, "UP": 1, "": 1, "${env:X}": -1}
 FILLER = ["good", "GOOD!", "great", "bad", "Bad-bad", "wea\N{KELVIN SIGN}", "plain", "up", "it's", "égood", "the", ""]
 ENDINGS = ["", "", "", "\n", "\r\n", "\r", "\x85", "\N{LINE SEPARATOR}", "\N{PARAGRAPH SEPARATOR}", "\n\n", "\n\r", " "]
@@ -43,7 +44,7 @@ def odd_tables() -> dict[str, list[dict]]:
 def _text(random: Random) -> str | None:
     if random.random() < 0.15:
         return random.choice([None, "", " ", "\n", "T\n\n", "plain " * 510 + "bad good good good QV"])
-    pool = 3 * COMMON + [f"${symbol}" for symbol in COMMON[:3]] + RARE + NEAR_MISSES + 3 * FILLER
+    pool = 3 * COMMON + [f"${symbol}" for symbol in COMMON[:3]] + RARE + NEAR_MISSES + TAGS + 3 * FILLER
     return " ".join(random.choices(pool, k=random.randint(1, 6))) + random.choice(ENDINGS)
 
 
@@ -65,18 +66,26 @@ def _forum_posts(random: Random) -> list[dict]:
                 post |= {"title": None, "selftext": fixed[399 - number]}
             counts = [None, -3, 0, 1, 7, 7, 2**31 - 1]
             state = {"fetched_at": created + timedelta(hours=hours), "forum": random.choice(["one", "One", ""])}
-            state |= {"score": random.choice(counts), "num_comments": random.choice(counts), "url": random.choice([None, "u"])}
+            state |= {
+                "score": random.choice(counts), "num_comments": random.choice(counts), "url": random.choice([None, "u"])
+            }
             rows += [post | state] * random.choice([1, 1, 1, 3])
     start = at("2024-06-01")
     for minute in range(300):
         edit = {"title": ["QV good", "QV good", None, ""][minute // 40 % 4], "score": random.choice([None, minute])}
-        rows.append({"id": "hot", "fetched_at": start + timedelta(minutes=minute), "created_utc": start, "forum": "one", **edit})
+        rows.append(
+            {"id": "hot", "fetched_at": start + timedelta(minutes=minute), "created_utc": start, "forum": "one", **edit}
+        )
     ancient = at("1969-12-31 23:59:59.5")
-    return [*rows, {"id": "old", "fetched_at": ancient, "created_utc": ancient, "forum": "one", "title": "QV", "author": "bot"}]
+    return [
+        *rows,
+        {"id": "old", "fetched_at": ancient, "created_utc": ancient, "forum": "one", "title": "QV", "author": "bot"},
+    ]
 
 
 def _post_log(random: Random) -> list[dict]:
-    numbers = ["7", " -7 ", "+7", "007", "None", "", "12.0", "1,024", "2147483647", "2147483648", "7\n", "\t7", "٧", "-"]
+    numbers = ["7", " -7 ", "+7", "007", "None", "", "12.0", "1,024"]
+    numbers += ["2147483647", "2147483648", "7\n", "\t7", "٧", "-"]
     times = ["1703804400.0", " 5 ", "5.", ".5", "-5", "1e9", "253402300799.9", "253402300800", "9" * 30, "0.999", "5\n"]
     links = ["/r/x/comments/1/", "/r//c", "/r", "", "/r/", "a/b/C"]
     whole = post_bytes(id="cut", title="QV")
@@ -84,11 +93,16 @@ def _post_log(random: Random) -> list[dict]:
     values += [whole[:size] for size in (6, 9, len(whole) - 1)]
     values += [post_bytes(id="x", title=bad) for bad in (b"\xff", b"\xc0\x80", b"\xed\xa0\x80", b"\xe2\x82")]
     # The length of the id as a negative, padded, huge and endless varint.
-    lengths = [b"\x05", b"\x86\x00", b"\x86" + b"\x80" * 8 + b"\0", b"\x86\x80\x80\x80\x80\x01", b"\xfe\xff\xff\xff\x0f"]
+    lengths = [b"\x05", b"\x86\x00", b"\x86" + b"\x80" * 8 + b"\0"]
+    lengths += [b"\x86\x80\x80\x80\x80\x01", b"\xfe\xff\xff\xff\x0f"]
     values += [whole[:5] + length + whole[6:] for length in [*lengths, b"\xff" * 12]]
     for _ in range(250):
         texts = {"id": f"p{random.randint(0, 90)}", "title": _text(random) or "", "selftext": _text(random) or "None"}
-        texts |= {"score": random.choice(numbers), "num_comments": random.choice(numbers), "url": "\0" * random.choice([0, 9000])}
+        texts |= {
+            "score": random.choice(numbers),
+            "num_comments": random.choice(numbers),
+            "url": "\0" * random.choice([0, 9000]),
+        }
         texts |= {"created_utc": random.choice(times), "permalink": random.choice(links)}
         values += [post_bytes(random.choice([1, 9, 5, 2**32 - 1]), **texts) for _ in range(random.choice([1, 1, 2]))]
     random.shuffle(values)
@@ -107,12 +121,16 @@ def _post_log(random: Random) -> list[dict]:
 def _schema_versions() -> list[dict]:
     versions = [("post_log-value", 1, 1), ("post_log-value", 2, 9), ("post_log-value", 9, 1), ("post_log-value", 10, 9)]
     versions += [("POST_LOG-value", 11, 5), ("other", 1, 2**32 - 1)]
-    return [{"subject": name, "version": version, "schema_id": number, "schema_text": f"v{version}"} for name, version, number in versions]
+    return [
+        {"subject": name, "version": version, "schema_id": number, "schema_text": f"v{version}"}
+        for name, version, number in versions
+    ]
 
 
 def _listed_symbols(random: Random) -> list[dict]:
     names = [None, "", " ", 'a "b", c', "back\\", '\\"', "two\nlines", "two\r\nlines", "#1", "null", "Zeta", "éta"]
-    dates = [None, "", "null", "2020-02-29", "2021-02-29", "2020-1-2", " 2020-01-02", "2020-01-02\n", "1582-10-10", "0000-01-01"]
+    dates = [None, "", "null", "2020-02-29", "2021-02-29"]
+    dates += ["2020-1-2", " 2020-01-02", "2020-01-02\n", "1582-10-10", "0000-01-01"]
     return [
         {
             "symbol": symbol,
@@ -129,25 +147,37 @@ def _listed_symbols(random: Random) -> list[dict]:
 
 def _price_bars(random: Random) -> list[dict]:
     every_day = [date(2024, 1, 1) + timedelta(offset) for offset in range(456)]
-    histories = {symbol: [day for day in every_day if random.random() < (0.9 if day.weekday() < 5 else 0.1)] for symbol in COMMON}
+    histories = {
+        symbol: [day for day in every_day if random.random() < (0.9 if day.weekday() < 5 else 0.1)] for symbol in COMMON
+    }
     histories["QV"] = [day for day in histories["QV"] if day.month != 9]
     histories["ZORQ"] = sorted({*histories["ZORQ"], date(2025, 3, 31)})
-    histories |= {"zq": weekdays(date(2025, 1, 1), 33), "É": weekdays(date(2024, 12, 2), 34), "[X]": [date(2024, 11, 30)]}
-    histories |= {"FLAT": weekdays(date(2024, 9, 2), 120), "ENDED": weekdays(date(2023, 1, 2), 60), "^{}": [date(2024, 9, 23)]}
+    histories |= {
+        "zq": weekdays(date(2025, 1, 1), 33), "É": weekdays(date(2024, 12, 2), 34), "[X]": [date(2024, 11, 30)]
+    }
+    histories |= {
+        "FLAT": weekdays(date(2024, 9, 2), 120), "ENDED": weekdays(date(2023, 1, 2), 60), "^{}": [date(2024, 9, 23)]
+    }
     rows = []
     for ticker, days in histories.items():
         price = 20.1
         for day in days:
             price *= 1 if ticker == "FLAT" else math.exp(random.gauss(0, 0.03))
             for hours in random.sample([12, 23, 2000], random.choice([1, 1, 2])):
-                values = {"open": price * 0.99, "high": price * 1.02, "low": price * 0.98, "close": price, "volume": 1e6}
+                values = {
+                    "open": price * 0.99, "high": price * 1.02, "low": price * 0.98, "close": price, "volume": 1e6
+                }
                 if ticker in COMMON and random.random() < 0.1:
-                    values[random.choice(list(values))] = random.choice([None, math.nan, math.inf, -math.inf, 0.0, -1.0])
+                    values[random.choice(list(values))] = random.choice(
+                        [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
+                    )
                 fetched = at(day.isoformat()) + timedelta(hours=hours)
                 rows += [{"ticker": ticker, "date": day, "fetched_at": fetched, **values}] * random.choice([1, 1, 1, 2])
     split = {row["date"]: row for row in rows if row["ticker"] == "ENDED"}.values()
     rows += [row | {"close": row["close"] / 3, "fetched_at": at("2024-12-01")} for row in split]
-    return rows + [{"ticker": "LONGSYMBOL", "date": day, "fetched_at": at("2024-12-01")} for day in every_day[300:400:9]]
+    return rows + [
+        {"ticker": "LONGSYMBOL", "date": day, "fetched_at": at("2024-12-01")} for day in every_day[300:400:9]
+    ]
 
 
 def _ticker_profiles(random: Random) -> list[dict]:
@@ -161,8 +191,10 @@ def _ticker_profiles(random: Random) -> list[dict]:
     choices |= {"exDividendDate": epochs, "52WeekChange": ["0.5", "null"], "WeekChange52": ["7"], "unset": ["null"]}
     choices |= {"edge": ["2147483647", "-2147483648"], "beyond": ["2147483648", "1e40"]}
     stock = '{"quoteType": "EQUITY"'
-    answers = [None, "", "Too many requests", "[]", "null", "5", '"text"', "{}", stock, stock + "} x", stock + "}]", stock + ",}"]
-    answers += [stock + "}, {}", stock + '} {"a": 1}', stock + ', "a": NaN}', stock + ', "a": 1, "a": 1}', f" \n{stock}}}\t"]
+    answers = [None, "", "Too many requests", "[]", "null", "5", '"text"', "{}"]
+    answers += [stock, stock + "} x", stock + "}]", stock + ",}"]
+    answers += [stock + "}, {}", stock + '} {"a": 1}', stock + ', "a": NaN}']
+    answers += [stock + ', "a": 1, "a": 1}', f" \n{stock}}}\t"]
     answers += [stock + ', "fax": [{"a": 1, "a": 2}]}', stock + ', "a": []}', stock + ', "phone": {}}', f"[{stock}}}]"]
     answers += [json.dumps({"quoteType": kind}) for kind in ("equity", "ETF ", None, 1, ["ETF"], {"a": 1})]
     for _ in range(150):
@@ -173,7 +205,12 @@ def _ticker_profiles(random: Random) -> list[dict]:
     times = ["2024-02-29", "2024-03-10 12:00", "2024-04-29", "2024-11-30", "2024-12-01", "2025-02-28"]
     symbols = 3 * COMMON + RARE[:-1] + CHAIN + ["UNMENTIONED"]
     rows = [
-        {"fetch_id": number * 37 % 211 - 5, "symbol": random.choice(symbols), "fetched_at": at(random.choice(times)), "info": info}
+        {
+            "fetch_id": number * 37 % 211 - 5,
+            "symbol": random.choice(symbols),
+            "fetched_at": at(random.choice(times)),
+            "info": info,
+        }
         for number, info in enumerate(answers)
     ]
     rows.append({"fetch_id": 2**40, "symbol": "QV", "fetched_at": at("2025-01-01"), "info": stock + ', "late": 1}'})

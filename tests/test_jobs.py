@@ -27,12 +27,17 @@ def _lookups(data_dir):
 
 def test_posts_outlive_the_topic_and_older_messages_change_nothing(spark, odd_dir, store, tmp_path):
     broken = message(1, 0, "2024-01-01", b"broken")
-    first = [message(0, 0, "2024-01-02", post_bytes(id="a", title="QV good")), message(0, 1, "2024-01-02", post_bytes(id="b"))]
+    first = [
+        message(0, 0, "2024-01-02", post_bytes(id="a", title="QV good")),
+        message(0, 1, "2024-01-02", post_bytes(id="b")),
+    ]
     second = [message(0, 2, "2024-01-01", post_bytes(id="a", title="stale"))]
     for name, messages in {"first": first, "second": second}.items():
         topic = write_rows(POST_LOG, [*messages, broken], tmp_path / name)
         posts = run_posts_job(spark, topic=topic, store=store.location, **_lookups(odd_dir))
-    assert sorted((row.id, row.title, row.cashtags) for row in posts.collect()) == [("a", "QV good", ["QV"]), ("b", "None", [])]
+    assert sorted(
+        (row.id, row.title, row.cashtags) for row in posts.collect()
+    ) == [("a", "QV good", ["QV"]), ("b", "None", [])]
     assert rows_of(store.rejected_messages.read()) == [broken | {"reason": "bad_magic"}]
 
     export_table(spark, store=store.location, table="posts", connector="orc", options=[f"path={tmp_path}/export"])
@@ -99,7 +104,9 @@ def test_published_views_can_be_looked_up_and_are_replaced(spark, store, tmp_pat
         tmp_path / "data",
         listed_symbols=[{"symbol": "QV"}, {"symbol": "ZZ"}],
         price_bars=[bar("QV", day, 5.0) for day in reversed(days)],
-        ticker_profiles=[{"fetch_id": 1, "symbol": "QV", "fetched_at": at("2024-01-01"), "info": '{"quoteType": "ETF"}'}],
+        ticker_profiles=[
+            {"fetch_id": 1, "symbol": "QV", "fetched_at": at("2024-01-01"), "info": '{"quoteType": "ETF"}'}
+        ],
         fact_labels=[{"kind": "etf", "ordinal": 1, "field": "totalAssets", "label": "Assets"}],
     )
     output = str(tmp_path / "views")
@@ -131,7 +138,9 @@ def test_statistics_are_replaced_and_written_in_order(spark, store, tmp_path):
         rows = [bar(ticker, date(2024, month, 1), 1.0) for ticker in tickers for month in (2, 1)]
         run_statistics_job(spark, bars=write_rows(PRICE_BARS, rows, tmp_path / tickers[0]), output=store.location)
     monthly = store.table("monthly_extremes", ["ticker"]).read().selectExpr("input_file_name()", "ticker", "period_no")
-    assert [row[1:] for row in sorted(monthly.collect(), key=lambda row: row[0])] == [("A", 1), ("A", 2), ("B", 1), ("B", 2)]
+    assert [
+        row[1:] for row in sorted(monthly.collect(), key=lambda row: row[0])
+    ] == [("A", 1), ("A", 2), ("B", 1), ("B", 2)]
 
 
 def test_faulty_bars_go_to_a_side_table(spark, store, tmp_path):
@@ -150,5 +159,7 @@ def test_a_downloaded_listing_keeps_na_and_sets_blank_symbols_aside(spark, store
     ]
     (tmp_path / "listing.csv").write_bytes("\r\n".join(lines).encode())
     symbols = load_listing(spark, csv=str(tmp_path / "listing.csv"), store=store.location)
-    assert [tuple(row) for row in symbols.collect()] == [("NA", 1, 'Nano "A", Inc', False, True, date(2020, 1, 2), None)]
+    assert [tuple(row) for row in symbols.collect()] == [
+        ("NA", 1, 'Nano "A", Inc', False, True, date(2020, 1, 2), None)
+    ]
     assert [row.name for row in store.table("rejected_listings", ["name"]).read().collect()] == ["Nameless"]

@@ -60,7 +60,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
 
 def test_files_without_a_success_marker_are_not_read(spark, table):
     table.upsert(_rows(spark, ("a", 1, "kept")))
-    unmarked = _rows(spark, ("a", 2, "half written")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer = _rows(spark, ("a", 2, "half written")).write
+    unmarked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{table.location}/commit-00000002-from-00000002")
     assert _content(table) == [("a", 1, "kept")]
 

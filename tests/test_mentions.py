@@ -52,7 +52,9 @@ def test_random_texts_match_a_search_for_every_symbol(cluster_like, max_broadcas
     texts = {"".join(random.choices("AAABBb.  $\n\r\x85", k=random.randint(0, 12))) for _ in range(5000)}
     search = re.compile(f"(?<![^ $])(?:{'|'.join(map(re.escape, symbols))})(?= |(?:\r\n|[\n\r\x85])?\\Z)")
     dictionary = _dictionary(cluster_like, symbols, max_broadcast_bytes=max_broadcast_bytes)
-    assert _cashtags(cluster_like, texts, dictionary) == {text: list(dict.fromkeys(search.findall(text))) for text in texts}
+    assert _cashtags(cluster_like, texts, dictionary) == {
+        text: list(dict.fromkeys(search.findall(text))) for text in texts
+    }
 
 
 def test_an_empty_listing_finds_nothing(spark):
@@ -92,7 +94,9 @@ def test_the_word_limit_can_be_lifted(spark):
 
 def test_a_word_list_too_long_to_inline_gives_the_same_scores(cluster_like, odd_dir):
     joined = WordListScorer(SENTIMENT_WORDS.load(cluster_like, odd_dir), max_inline_words=2)
-    assert_same_rows(post_sentiment(cluster_like, odd_dir, joined).toArrow(), post_sentiment(cluster_like, odd_dir).toArrow())
+    assert_same_rows(
+        post_sentiment(cluster_like, odd_dir, joined).toArrow(), post_sentiment(cluster_like, odd_dir).toArrow()
+    )
 
 
 def test_any_function_can_be_the_scorer(spark, odd_dir):

@@ -72,7 +72,9 @@ def test_produced_messages_equal_a_hand_encoding(cluster_like, odd_dir):
     produced = rows_of(posts_produce_job(cluster_like, odd_dir))
     assert len(produced) == len(expected)
     assert {(row["id"], row["fetched_at"]): (row["msg_key"], row["msg_value"]) for row in produced} == expected
-    assert len({(row["msg_key"], row["msg_partition"]) for row in produced}) == len({row["msg_key"] for row in produced})
+    assert len(
+        {(row["msg_key"], row["msg_partition"]) for row in produced}
+    ) == len({row["msg_key"] for row in produced})
     partitions = defaultdict(list)
     for row in sorted(produced, key=lambda row: (row["fetched_at"], row["msg_offset"])):
         partitions[row["msg_partition"]].append(row["msg_offset"])

@@ -32,7 +32,9 @@ def _metrics(store):
 def test_the_sentiment_model_beats_the_commonest_label(spark, data_root, store, scale, margin):
     location = LABELED_SENTENCES.location(str(data_root / scale))
     predictions = train_sentiment_model(spark, sentences=location, output=store.location).toPandas()
-    rated = pq.read_table(location).to_pandas().query("sentence.str.len() > 0 and label in ('negative', 'neutral', 'positive')")
+    rated = pq.read_table(location).to_pandas().query(
+        "sentence.str.len() > 0 and label in ('negative', 'neutral', 'positive')"
+    )
     accuracy = (predictions.predicted == predictions.label).mean()
     baseline = (predictions.label == rated[~rated.held_out].label.mode()[0]).mean()
     assert sorted(predictions.sentence_id) == sorted(rated[rated.held_out].sentence_id)
@@ -73,7 +75,9 @@ def test_a_python_classifier_is_loaded_once_per_task_and_sees_no_empty_text(clus
 
     texts = cluster_like.range(1000, numPartitions=2).selectExpr("array('ab', 'no!', '', NULL)[id % 4] AS text")
     answers = set(map(tuple, score_texts(texts, ClassifierScorer(load), "text").collect()))
-    assert answers == {("ab", "Positive", 50), ("no!", "Negative", 33.33), ("", "Empty Text", None), (None, "Empty Text", None)}
+    assert answers == {
+        ("ab", "Positive", 50), ("no!", "Negative", 33.33), ("", "Empty Text", None), (None, "Empty Text", None)
+    }
     assert loads.value == 2
 
 
@@ -143,7 +147,9 @@ def test_the_direction_model_finds_a_mood_that_foretells_the_next_day(spark, tmp
         fetches.append(fetch(str(day), created=f"{day} 10:00", title="QV good" if rises else "QV bad"))
         close *= 1.01 if rises else 0.99
     words = [{"word": "good", "polarity": 1}, {"word": "bad", "polarity": -1}]
-    data_dir = write_tables(tmp_path, price_bars=bars, forum_posts=fetches, listed_symbols=[{"symbol": "QV"}], sentiment_words=words)
+    data_dir = write_tables(
+        tmp_path, price_bars=bars, forum_posts=fetches, listed_symbols=[{"symbol": "QV"}], sentiment_words=words
+    )
     tested = reports.next_day_direction_model(spark, data_dir).toPandas().dropna()
     assert len(tested) > 50 and (tested.predicted == tested.rose).mean() > 0.9
 
@@ -151,6 +157,8 @@ def test_the_direction_model_finds_a_mood_that_foretells_the_next_day(spark, tmp
 @pytest.mark.parametrize("first_day", [date(2024, 6, 3), date(2024, 10, 1)])
 def test_forecasts_from_a_flat_history_or_none(spark, tmp_path, first_day):
     bars = [bar("QV", day, 10.0) for day in weekdays(first_day, 120)]
-    data_dir = write_tables(tmp_path, price_bars=bars, forum_posts=[fetch("a", title="QV")], listed_symbols=[{"symbol": "QV"}])
+    data_dir = write_tables(
+        tmp_path, price_bars=bars, forum_posts=[fetch("a", title="QV")], listed_symbols=[{"symbol": "QV"}]
+    )
     assert {row.predicted for row in reports.next_day_range_model(spark, data_dir).collect()} == {0.2}
     assert {row.predicted for row in reports.next_day_direction_model(spark, data_dir).collect()} == {False}

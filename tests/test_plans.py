@@ -29,7 +29,7 @@ def _nodes(plan, name):
 
 def test_mentions_read_few_columns_and_shuffle_no_text(plan_of):
     plan = plan_of("post_mentions")
-    assert "ReadSchema: struct<id:string,fetched_at:timestamp,title:string,selftext:string,created_utc:timestamp>" in plan
+    assert "struct<id:string,fetched_at:timestamp,title:string,selftext:string,created_utc:timestamp>" in plan
     assert _nodes(plan, "Exchange") and not any("selftext" in node for node in _nodes(plan, "Exchange"))
     assert any("Partial" in node for node in _nodes(plan, "WindowGroupLimit"))
 

@@ -95,7 +95,9 @@ def test_the_end_of_december_in_calendar_and_iso_weeks(spark):
 def test_a_high_leaves_the_trailing_range_after_363_days(spark):
     closes = {date(2023, 1, 1): 9.0, date(2023, 12, 30): 2.0, date(2023, 12, 31): 3.0}
     ranges = trailing_range(_bars(spark, [bar("QV", day, close) for day, close in closes.items()]))
-    assert [(row.high_52w, row.new_high) for row in ranges.orderBy("date").collect()] == [(9, False), (9, False), (3, True)]
+    assert [
+        (row.high_52w, row.new_high) for row in ranges.orderBy("date").collect()
+    ] == [(9, False), (9, False), (3, True)]
 
 
 def test_a_split_is_told_from_a_single_correction(spark):

@@ -29,7 +29,9 @@ def test_fetched_quotes_feed_the_stocks_job_and_failures_stay_with_their_ticker(
     locations |= {"posts": FORUM_POSTS.location(data_dir), "listing": LISTED_SYMBOLS.location(data_dir)}
 
     site = tmp_path.as_uri()
-    report = fetch_quotes(spark, history_url=site + "/{ticker}-{period}.json", profile_url=site + "/{ticker}.json", **locations)
+    report = fetch_quotes(
+        spark, history_url=site + "/{ticker}-{period}.json", profile_url=site + "/{ticker}.json", **locations
+    )
     assert {row.ticker: (row.bar_count, row.history_error, row.profile_error) for row in report.collect()} == {
         "Q#V": (40, None, None),
         "GONE": (0, "not found", "not found"),

@@ -38,7 +38,13 @@ def test_on_odd_tables(cluster_like, odd_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_run_job", "posts_incremental_job", "sentiment_scorer_evaluation", "ticker_communities", "stream_indicators"],
+    [
+        "daily_run_job",
+        "posts_incremental_job",
+        "sentiment_scorer_evaluation",
+        "ticker_communities",
+        "stream_indicators",
+    ],
 )
 def test_on_empty_tables(spark, tmp_path, name):
     _check(spark, name, write_tables(tmp_path))

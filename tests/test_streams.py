@@ -43,7 +43,9 @@ JOBS = {
         "posts listing sentiment",
         lambda store: mentions.mood_windows(store).read(),
     ),
-    "STREAM_INDICATORS": (market.stream_latest_indicators, "bars", lambda store: market.latest_indicators(store).read()),
+    "STREAM_INDICATORS": (
+        market.stream_latest_indicators, "bars", lambda store: market.latest_indicators(store).read()
+    ),
     "STREAM_MENTION_BAR_JOIN": (
         market.stream_priced_mentions,
         "posts bars listing",

@@ -142,7 +142,9 @@ def train_direction_model(
         test = test.withColumn("chance", 1 / (1 + F.exp(-_margin(model))))
     forecasts = test.selectExpr(*BAR_KEY, "rose", "round(chance, 6) AS chance_of_rise", "chance > 0.5 AS predicted")
     hits = forecasts.selectExpr(
-        "count(rose) AS cases", "avg(int(rose = predicted)) AS accuracy", f"avg(int(rose = {share_up > 0.5})) AS baseline_accuracy"
+        "count(rose) AS cases",
+        "avg(int(rose = predicted)) AS accuracy",
+        f"avg(int(rose = {share_up > 0.5})) AS baseline_accuracy",
     )
     _report(spark, output, hits)
     return forecasts

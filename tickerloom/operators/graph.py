@@ -59,7 +59,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node either only has higher neighbors, or just one neighbor."""
     ends = links.selectExpr("stack(2, node, true, lower, false) AS (node, is_higher)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_higher) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_higher) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def solve_symmetric(nodes: DataFrame, off_diagonal: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
@@ -71,7 +72,9 @@ def solve_symmetric(nodes: DataFrame, off_diagonal: Callable[[DataFrame], DataFr
     """
     if nodes.isEmpty():
         return nodes.selectExpr("node", "0D AS value")
-    state = nodes.selectExpr("node", "double(diagonal) AS diagonal", "0D AS x", "1D AS residual", "1 / diagonal AS direction")
+    state = nodes.selectExpr(
+        "node", "double(diagonal) AS diagonal", "0D AS x", "1D AS residual", "1 / diagonal AS direction"
+    )
     for _ in range(MAX_STEPS):
         own = state.selectExpr("*", "diagonal * direction AS value")
         others = off_diagonal(state.selectExpr("node", "direction AS value"))

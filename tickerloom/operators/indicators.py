@@ -125,7 +125,9 @@ def with_indicators(series: DataFrame, *indicators: Indicator) -> DataFrame:
     smoothers = {name: smoother for indicator in indicators for name, smoother in indicator.smoothed.items()}
     rows = (
         series.selectExpr("*", "close IS NULL AS unpriced")
-        .selectExpr("*", f"row_number() OVER ({_SERIES}) - 1 AS position", f"lag(close) OVER ({_SERIES}) AS previous_close")
+        .selectExpr(
+            "*", f"row_number() OVER ({_SERIES}) - 1 AS position", f"lag(close) OVER ({_SERIES}) AS previous_close"
+        )
         .selectExpr("*", *inputs)
     )
     if smoothers:

@@ -46,7 +46,9 @@ def current_mentions(
         "array_distinct(concat(array_except(_title, _body), _title, _body)) AS _candidates",
     ).selectExpr("* EXCEPT (_candidates)", "posexplode_outer(_candidates) AS (_place, ticker)")
     return dictionary.keep_listed(exploded).selectExpr(
-        "* EXCEPT (_place, _titled, _title_only)", "_place < _titled AS in_title", "_place >= _title_only AS in_selftext"
+        "* EXCEPT (_place, _titled, _title_only)",
+        "_place < _titled AS in_title",
+        "_place >= _title_only AS in_selftext",
     )
 
 

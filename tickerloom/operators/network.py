@@ -130,7 +130,9 @@ def communities(sets: DataFrame, min_together: int = 3, one_in: int = 20) -> Dat
     return (
         _posts_per_ticker(sets)
         .join(components.join(sizes, "community").join(degrees, "ticker"), "ticker", "left")
-        .selectExpr("ticker", "nvl(community, ticker) AS community", "nvl(members, 1) AS members", "nvl(count, 0) AS links")
+        .selectExpr(
+            "ticker", "nvl(community, ticker) AS community", "nvl(members, 1) AS members", "nvl(count, 0) AS links"
+        )
     )
 
 
@@ -154,7 +156,9 @@ def centrality(sets: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             .selectExpr("node", f"{-damping}D * posts * (sum(value) OVER (PARTITION BY basket) - value) AS value")
         )
 
-    flows = solve_symmetric(strengths.where("strength > 0").selectExpr("node", "strength AS diagonal"), received, tolerance)
+    flows = solve_symmetric(
+        strengths.where("strength > 0").selectExpr("node", "strength AS diagonal"), received, tolerance
+    )
     return strengths.join(flows, "node", "left").select(
         F.col("node").alias("ticker"), "strength", (F.expr("nvl(strength * value, 1)") * base).alias("centrality")
     )

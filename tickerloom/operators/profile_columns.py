@@ -71,5 +71,8 @@ def to_wide(stored: DataFrame, schema: StructType) -> DataFrame:
         for column in schema.fields[1:]
     ]
     return as_records(stored).select(
-        *(F.expr(value).alias(column.name, metadata=column.metadata) for value, column in zip(["symbol", *values], schema))
+        *(
+            F.expr(value).alias(column.name, metadata=column.metadata)
+            for value, column in zip(["symbol", *values], schema)
+        )
     )

@@ -48,7 +48,9 @@ def change_history(fields: DataFrame, names: Sequence[str] = VERSIONED_FIELDS) -
     """Dated versions of some text fields of every stock."""
     values = only_fields(fields, "stock", names).selectExpr("symbol", "field", *RECORD_ORDER, "text_value AS value")
     versions = Versioning(key=["symbol", "field"], order=RECORD_ORDER, tracked=["value"])(materialize(values))
-    return versions.selectExpr("symbol", "field", "version", "value", "valid_from", "valid_to", "observations AS records")
+    return versions.selectExpr(
+        "symbol", "field", "version", "value", "valid_from", "valid_to", "observations AS records"
+    )
 
 
 def compare_sectors(stored: DataFrame) -> DataFrame:

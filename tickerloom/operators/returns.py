@@ -41,7 +41,9 @@ def return_risk(bars: DataFrame) -> DataFrame:
             F.expr("max_by(close, date) / min_by(close, date) - 1 AS total_return"),
             F.expr(f"{VOLATILITY} AS volatility"),
             F.expr("max(drawdown) AS max_drawdown"),
-            F.expr("IF(min(paired) < max(paired), try_divide(covar_pop(change, paired), var_pop(paired)), NULL) AS beta"),
+            F.expr(
+                "IF(min(paired) < max(paired), try_divide(covar_pop(change, paired), var_pop(paired)), NULL) AS beta"
+            ),
         )
     )
 
@@ -53,7 +55,8 @@ def with_forward_returns(mentions: DataFrame, bars: DataFrame, horizons: Sequenc
     equi-join that Spark can split when one ticker and day is crowded.
     """
     ahead = [
-        (F.lead("close", horizon).over(by_date()) / F.col("close") - 1).alias(f"return_{horizon}") for horizon in horizons
+        (F.lead("close", horizon).over(by_date()) / F.col("close") - 1).alias(f"return_{horizon}")
+        for horizon in horizons
     ]
     last_day = F.least(F.lead("date").over(by_date()), F.date_add("date", MAX_DAYS_APART))
     entries = (

@@ -99,7 +99,9 @@ def schema_usage(log: DataFrame, registry: DataFrame, subject: str = POST_SUBJEC
     used = (
         log.where(frames.is_framed("msg_value"))
         .groupBy(frames.schema_id("msg_value").alias("schema_id"))
-        .agg(F.count("*").alias("messages"), F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time"))
+        .agg(
+            F.count("*").alias("messages"), F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time")
+        )
     )
     registered = (
         registry.where(F.col("subject") == subject)

@@ -74,7 +74,9 @@ def backfill_posts(spark: SparkSession, *, posts: str, listing: str, sentiment:
     tables = Store(spark, store)
     # A fetch ranks like a message of the same time that precedes every real offset.
     current = current_posts(FORUM_POSTS.read(spark, posts)).selectExpr(
-        "*", "forum AS subreddit", f"struct(fetched_at AS msg_time, -1L AS msg_offset, -1 AS msg_partition) AS {POSITION}"
+        "*",
+        "forum AS subreddit",
+        f"struct(fetched_at AS msg_time, -1L AS msg_offset, -1 AS msg_partition) AS {POSITION}",
     )
     tables.posts.upsert(PostEnricher.load(spark, listing, sentiment)(current))
     return tables.read_posts()

@@ -28,8 +28,8 @@ def fetch_quotes(
     Returns a report per ticker. A failed request is recorded for its ticker and stops no other. A rerun
     appends newer fetches of the same rows, which the jobs that read these folders expect.
     """
-    tables = Store(spark, store)
-    asked = fetch_answers(tickers_to_load(tables, posts, listing), QuoteService(history_url, profile_url), period, connections)
+    tables, service = Store(spark, store), QuoteService(history_url, profile_url)
+    asked = fetch_answers(tickers_to_load(tables, posts, listing), service, period, connections)
     answers = tables.table("quote_answers", ["ticker"]).replace(asked)
     run_together(
         spark,

@@ -28,7 +28,9 @@ def daily_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices, indicators, attention and mood per mentioned ticker and weekday."""
     panel = attention.daily_panel(inputs.scored_mentions(spark, data_dir, "title"), inputs.bars(spark, data_dir))
-    return panel.select("ticker", "date", "close", "volume", "rsi", "macd_hist", "posts", "positive", "negative", "posts_5d")
+    return panel.select(
+        "ticker", "date", "close", "volume", "rsi", "macd_hist", "posts", "positive", "negative", "posts_5d"
+    )
 
 
 def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ SELECT * FROM (
 
 _DAILY = f"""{SCORED_MENTIONS},
 daily AS (
-    SELECT ticker, day, count(*) AS posts, count(DISTINCT author) AS authors, coalesce(sum(score), 0)::BIGINT AS total_score,
+    SELECT ticker, day, count(*) AS posts, count(DISTINCT author) AS authors,
+           coalesce(sum(score), 0)::BIGINT AS total_score,
            count(*) FILTER (title_label = 'Positive') AS positive, count(*) FILTER (title_label = 'Neutral') AS neutral,
            count(*) FILTER (title_label = 'Negative') AS negative, (positive - negative) / count(*) AS net_sentiment
     FROM scored GROUP BY ticker, day
@@ -24,7 +25,9 @@ DAILY_TICKER_SENTIMENT = f"WITH {_DAILY} SELECT * FROM daily"
 
 TICKER_DAILY_PANEL = f"""
 WITH {SCORED_MENTIONS}, {BARS}, {INDICATORS},
-talk AS (SELECT ticker, id, title_label, day + CASE isodow(day) WHEN 6 THEN 2 WHEN 7 THEN 1 ELSE 0 END AS date FROM scored)
+talk AS (
+    SELECT ticker, id, title_label, day + CASE isodow(day) WHEN 6 THEN 2 WHEN 7 THEN 1 ELSE 0 END AS date FROM scored
+)
 SELECT ticker, date, close, volume, rsi, macd_hist, count(id) AS posts,
        count(*) FILTER (title_label = 'Positive') AS positive, count(*) FILTER (title_label = 'Negative') AS negative,
        (sum(count(id)) OVER (PARTITION BY ticker ORDER BY date ROWS 4 PRECEDING))::BIGINT AS posts_5d
@@ -51,7 +54,8 @@ newest AS (
 SELECT *, rank() OVER (ORDER BY posts_30d DESC) AS buzz_rank FROM (
     SELECT ticker, date, close, rsi,
            CASE WHEN rsi > 70 THEN 'overbought' WHEN rsi < 30 THEN 'oversold' WHEN rsi >= 30 THEN 'neutral' END AS zone,
-           100 * atr / nullif(close, 0) AS atr_pct, close / nullif(ema_200, 0) - 1 AS ema_200_gap, today - date > 7 AS stale,
+           100 * atr / nullif(close, 0) AS atr_pct, close / nullif(ema_200, 0) - 1 AS ema_200_gap,
+           today - date > 7 AS stale,
            (SELECT count(*) FROM mentions m WHERE m.ticker = n.ticker AND today - m.day BETWEEN 0 AND 29) AS posts_30d
     FROM newest n
 )
@@ -60,15 +64,18 @@ SELECT *, rank() OVER (ORDER BY posts_30d DESC) AS buzz_rank FROM (
 _OUTCOMES = f"""{RETURNS},
 entry_bars AS (
     SELECT m.ticker, m.day, max(r.n) AS n
-    FROM (SELECT DISTINCT ticker, day FROM mentions) m JOIN returns r ON r.ticker = m.ticker AND m.day - r.date BETWEEN 1 AND 7
+    FROM (SELECT DISTINCT ticker, day FROM mentions) m
+    JOIN returns r ON r.ticker = m.ticker AND m.day - r.date BETWEEN 1 AND 7
     GROUP BY ALL
 ),
 outcomes AS (
     SELECT m.ticker, m.id, e.date AS entry_date, e.close AS entry_close, a.close / e.close - 1 AS return_1,
            b.close / e.close - 1 AS return_5, c.close / e.close - 1 AS return_20
     FROM mentions m LEFT JOIN entry_bars x USING (ticker, day)
-    LEFT JOIN returns e ON e.ticker = m.ticker AND e.n = x.n LEFT JOIN returns a ON a.ticker = m.ticker AND a.n = x.n + 1
-    LEFT JOIN returns b ON b.ticker = m.ticker AND b.n = x.n + 5 LEFT JOIN returns c ON c.ticker = m.ticker AND c.n = x.n + 20
+    LEFT JOIN returns e ON e.ticker = m.ticker AND e.n = x.n
+    LEFT JOIN returns a ON a.ticker = m.ticker AND a.n = x.n + 1
+    LEFT JOIN returns b ON b.ticker = m.ticker AND b.n = x.n + 5
+    LEFT JOIN returns c ON c.ticker = m.ticker AND c.n = x.n + 20
 )"""
 
 MENTION_FORWARD_RETURNS = f"WITH {MENTIONS}, {_OUTCOMES} SELECT * FROM outcomes"
@@ -76,8 +83,10 @@ MENTION_FORWARD_RETURNS = f"WITH {MENTIONS}, {_OUTCOMES} SELECT * FROM outcomes"
 SENTIMENT_RETURN_CORRELATION = f"""
 WITH {_DAILY}, {RETURNS}
 SELECT d.ticker, count(*) AS days,
-       if(count(DISTINCT net_sentiment) > 1 AND count(DISTINCT change) > 1, corr(net_sentiment, change), NULL) AS sentiment_corr,
-       if(count(DISTINCT d.posts) > 1 AND count(DISTINCT abs(change)) > 1, corr(d.posts, abs(change)), NULL) AS attention_corr
+       if(count(DISTINCT net_sentiment) > 1 AND count(DISTINCT change) > 1, corr(net_sentiment, change),
+          NULL) AS sentiment_corr,
+       if(count(DISTINCT d.posts) > 1 AND count(DISTINCT abs(change)) > 1, corr(d.posts, abs(change)),
+          NULL) AS attention_corr
 FROM daily d ASOF JOIN returns r ON d.ticker = r.ticker AND d.day < r.date
 WHERE r.date - d.day <= 7 AND change IS NOT NULL GROUP BY d.ticker HAVING count(*) >= 10
 """

@@ -36,7 +36,9 @@ FROM (SELECT ticker, (SELECT count(*) FROM bars b WHERE b.ticker = t.ticker) AS
 INDICATORS_UPSERT = f"""
 WITH first_run AS (
     WITH {CLEAN_FETCHES}, seen AS (SELECT * FROM clean_fetches WHERE {FIRST_LOAD}),
-    bars AS (SELECT * FROM seen WHERE date >= (SELECT max(date) - INTERVAL 12 MONTH FROM seen) {LATEST_BAR}), {INDICATORS}
+    bars AS (
+        SELECT * FROM seen WHERE date >= (SELECT max(date) - INTERVAL 12 MONTH FROM seen) {LATEST_BAR}
+    ), {INDICATORS}
     SELECT *, 1 AS run_no FROM indicators
 ),
 second_run AS (WITH {LAST_YEAR_BARS}, {INDICATORS} SELECT *, 2 AS run_no FROM indicators)

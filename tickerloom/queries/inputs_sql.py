@@ -114,7 +114,9 @@ LATEST_BAR = "QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetc
 BARS = f"{CLEAN_FETCHES}, bars AS (SELECT * FROM clean_fetches {LATEST_BAR})"
 
 LAST_YEAR_BARS = f"""{CLEAN_FETCHES},
-bars AS (SELECT * FROM clean_fetches WHERE date >= (SELECT max(date) - INTERVAL 12 MONTH FROM price_bars) {LATEST_BAR})"""
+bars AS (
+    SELECT * FROM clean_fetches WHERE date >= (SELECT max(date) - INTERVAL 12 MONTH FROM price_bars) {LATEST_BAR}
+)"""
 
 # Needs bars.
 SERIES = """
@@ -192,15 +194,18 @@ answers AS (
     FROM (SELECT DISTINCT * FROM ticker_profiles)
 ),
 kinds AS (
-    SELECT *, CASE json_extract(body, '$.quoteType')::VARCHAR WHEN '"EQUITY"' THEN 'stock' WHEN '"ETF"' THEN 'etf' END AS kind
+    SELECT *, CASE json_extract(body, '$.quoteType')::VARCHAR WHEN '"EQUITY"' THEN 'stock'
+         WHEN '"ETF"' THEN 'etf' END AS kind
     FROM answers
 ),
 entries AS (
     SELECT fetch_id, e.key, e.value, e.type FROM kinds, json_each(body) e
-    WHERE NOT list_contains(if(kind = 'stock', ['companyOfficers', 'address2', 'fax'], ['phone', 'trailingPegRatio']), e.key)
+    WHERE NOT list_contains(if(kind = 'stock', ['companyOfficers', 'address2', 'fax'], ['phone', 'trailingPegRatio']),
+                            e.key)
 ),
 repeated_keys AS (
-    SELECT fetch_id FROM kinds, json_tree(body) t WHERE t.key IS NOT NULL GROUP BY fetch_id, t.parent, t.key HAVING count(*) > 1
+    SELECT fetch_id FROM kinds, json_tree(body) t WHERE t.key IS NOT NULL
+    GROUP BY fetch_id, t.parent, t.key HAVING count(*) > 1
 ),
 reasons AS (
     SELECT fetch_id, symbol, fetched_at, kind,
@@ -216,7 +221,8 @@ routes AS (SELECT * EXCLUDE (kind), if(reason IS NULL, kind, 'rejected') AS rout
 # Gives fields, and stored with each symbol's current values.
 FIELDS = f"""{ROUTES},
 fields AS (
-    SELECT fetch_id, if(kind = 'stock' AND key = '52WeekChange', 'WeekChange52', key) AS field, symbol, kind, fetched_at,
+    SELECT fetch_id, if(kind = 'stock' AND key = '52WeekChange', 'WeekChange52', key) AS field, symbol, kind,
+           fetched_at,
            CASE WHEN type = 'BOOLEAN' THEN (value::VARCHAR = 'true')::INT::DOUBLE
                 WHEN is_epoch OR NOT isfinite(number) THEN NULL
                 ELSE coalesce(round(try_cast(value::VARCHAR AS DECIMAL(38, 18)), 3)::VARCHAR::DOUBLE, number)
@@ -231,7 +237,8 @@ fields AS (
     QUALIFY row_number() OVER (PARTITION BY fetch_id, field ORDER BY key) = 1
 ),
 stored AS (
-    SELECT * FROM fields WHERE kind = 'stock' OR num_value IS NOT NULL OR text_value IS NOT NULL OR date_value IS NOT NULL
+    SELECT * FROM fields
+    WHERE kind = 'stock' OR num_value IS NOT NULL OR text_value IS NOT NULL OR date_value IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY kind, symbol, field ORDER BY fetched_at DESC, fetch_id DESC) = 1
 )"""
 

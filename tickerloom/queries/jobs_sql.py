@@ -68,7 +68,8 @@ SELECT ticker, count(*) FILTER (route = 'stock') AS stock_records, count(*) FILT
        count(*) FILTER (route = 'rejected') AS rejected_records,
        (SELECT count(*) FROM filled f WHERE f.symbol = ticker AND kind = 'stock') AS stock_fields,
        (SELECT count(*) FROM filled f WHERE f.symbol = ticker AND kind = 'etf') AS etf_fields,
-       CASE WHEN count(route) = 0 THEN 'missing' WHEN bool_and(route = 'rejected') THEN 'rejected' ELSE 'loaded' END AS outcome
+       CASE WHEN count(route) = 0 THEN 'missing' WHEN bool_and(route = 'rejected') THEN 'rejected'
+            ELSE 'loaded' END AS outcome
 FROM (SELECT DISTINCT ticker FROM mentions) LEFT JOIN routes ON symbol = ticker GROUP BY ticker
 """
 
@@ -88,7 +89,8 @@ GROUP BY ALL
 DASHBOARD_PUBLISH_JOB = f"""
 WITH {MENTIONS}, {LAST_YEAR_BARS}, {INDICATORS}, {FIELDS}, {FACTS}, {SUMMARIES},
 charts AS (
-    SELECT ticker, count(*) AS n, max(date) AS last_date, last(close ORDER BY date) AS last_close FROM indicators GROUP BY 1
+    SELECT ticker, count(*) AS n, max(date) AS last_date, last(close ORDER BY date) AS last_close FROM indicators
+    GROUP BY 1
 )
 SELECT ticker, row_number() OVER (ORDER BY ticker) AS position, t.posts, kind, short_name,
        (SELECT count(*) FROM facts f
@@ -103,7 +105,8 @@ WITH RECURSIVE {DECODED},
 messages AS (
     SELECT * EXCLUDE (schema_id) FROM decoded
     UNION ALL
-    SELECT 0, 9223372036854775807, fetched_at, id, coalesce(title, 'None'), coalesce(selftext, 'None'), '', '', '', '', '', ''
+    SELECT 0, 9223372036854775807, fetched_at, id, coalesce(title, 'None'), coalesce(selftext, 'None'), '', '', '', '',
+           '', ''
     FROM forum_posts
     WHERE id <> '' AND created_utc BETWEEN fetched_at - INTERVAL 24 HOUR AND fetched_at
       AND 'post_log-value' IN (SELECT subject FROM schema_versions)
@@ -114,7 +117,8 @@ talk AS (
     FROM mentions JOIN moods USING (id) GROUP BY ticker
 ),
 newest AS (
-    SELECT *, count(*) OVER (PARTITION BY ticker) AS n FROM indicators QUALIFY date = max(date) OVER (PARTITION BY ticker)
+    SELECT *, count(*) OVER (PARTITION BY ticker) AS n FROM indicators
+    QUALIFY date = max(date) OVER (PARTITION BY ticker)
 )
 SELECT talk.*, kind, coalesce(n, 0) AS indicator_rows, date AS last_date, close, rsi, macd_hist
 FROM talk LEFT JOIN newest USING (ticker) LEFT JOIN summaries ON symbol = talk.ticker

@@ -19,7 +19,8 @@ FROM pairs
 COMENTION_RETURN_CORRELATION = f"""
 WITH {_PAIRS}, {RETURNS}
 SELECT ticker_a, ticker_b, together, count(*) AS days,
-       if(min(a.change) < max(a.change) AND min(b.change) < max(b.change), corr(a.change, b.change), NULL) AS correlation
+       if(min(a.change) < max(a.change) AND min(b.change) < max(b.change), corr(a.change, b.change),
+          NULL) AS correlation
 FROM pairs JOIN returns a ON a.ticker = ticker_a JOIN returns b ON b.ticker = ticker_b AND b.date = a.date
 WHERE a.change IS NOT NULL AND b.change IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 30
 """

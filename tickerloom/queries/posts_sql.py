@@ -17,7 +17,10 @@ POST_MENTIONS = f"WITH {MENTIONS} SELECT ticker, id, created_utc, in_title, in_s
 
 POST_CASHTAGS = f"""
 WITH {MENTIONS},
-found AS (SELECT id, piece, min([part, place]) AS first_at, count(*) AS n FROM pieces JOIN symbols ON piece = symbol GROUP BY ALL)
+found AS (
+    SELECT id, piece, min([part, place]) AS first_at, count(*) AS n FROM pieces JOIN symbols ON piece = symbol
+    GROUP BY ALL
+)
 SELECT id, coalesce(list(piece ORDER BY first_at) FILTER (piece IS NOT NULL), []) AS cashtags,
        coalesce(sum(n), 0)::INT AS occurrences
 FROM posts LEFT JOIN found USING (id) GROUP BY id
@@ -26,7 +29,8 @@ FROM posts LEFT JOIN found USING (id) GROUP BY id
 TICKER_DROPDOWN = f"""
 WITH {MENTIONS}
 SELECT ticker, count(*) AS posts, min(dense) AS position, min(entry) AS first_entry, min(dense) = 1 AS is_default
-FROM (SELECT ticker, dense_rank() OVER (ORDER BY ticker) AS dense, row_number() OVER (ORDER BY ticker) AS entry FROM mentions)
+FROM (SELECT ticker, dense_rank() OVER (ORDER BY ticker) AS dense, row_number() OVER (ORDER BY ticker) AS entry
+      FROM mentions)
 GROUP BY ticker
 """
 
@@ -71,7 +75,8 @@ FROM posts JOIN starts ON since IS NULL OR created_utc >= since QUALIFY rank <=
 TOP_POSTS_PER_TICKER = f"""
 WITH {MENTIONS}
 SELECT ticker,
-       (row_number() OVER (PARTITION BY ticker ORDER BY score DESC NULLS LAST, num_comments DESC NULLS LAST, id))::INT AS rank,
+       (row_number() OVER (PARTITION BY ticker ORDER BY score DESC NULLS LAST, num_comments DESC NULLS LAST,
+                           id))::INT AS rank,
        id, score, num_comments, title
 FROM mentions QUALIFY rank <= 5
 """
@@ -92,7 +97,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM forum_posts)
 ),
 numbered AS (SELECT *, (sum(changed::INT) OVER (PARTITION BY id ORDER BY fetched_at))::INT AS version FROM marked)
-SELECT id, version, min(fetched_at) AS valid_from, lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to,
+SELECT id, version, min(fetched_at) AS valid_from,
+       lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to,
        count(*) AS fetches, title, selftext, author, last(score ORDER BY fetched_at) AS last_score
 FROM numbered GROUP BY id, version, title, selftext, author
 """
@@ -101,7 +107,8 @@ CASHTAG_DICTIONARY_AUDIT = f"""
 WITH {MENTIONS}
 SELECT piece AS token, count(DISTINCT id) AS posts, count(DISTINCT id) FILTER (tagged) AS tagged_posts,
        CASE WHEN symbol IS NULL THEN 'unlisted'
-            WHEN count(DISTINCT id) >= 10 AND tagged_posts < count(DISTINCT id) / 4 THEN 'ambiguous' ELSE 'ok' END AS verdict
+            WHEN count(DISTINCT id) >= 10 AND tagged_posts < count(DISTINCT id) / 4 THEN 'ambiguous'
+                 ELSE 'ok' END AS verdict
 FROM pieces LEFT JOIN symbols ON piece = symbol
 WHERE symbol IS NOT NULL OR (tagged AND regexp_full_match(piece, '[A-Z]{{1,6}}'))
 GROUP BY piece, symbol
@@ -109,7 +116,9 @@ GROUP BY piece, symbol
 
 SENTIMENT_SCORER_EVALUATION = f"""
 WITH ratings(rating) AS (VALUES ('negative'), ('neutral'), ('positive')),
-to_score AS (SELECT sentence AS text, label AS rated FROM labeled_sentences WHERE sentence <> '' AND label IN (FROM ratings)),
+to_score AS (
+    SELECT sentence AS text, label AS rated FROM labeled_sentences WHERE sentence <> '' AND label IN (FROM ratings)
+),
 {TONES},
 guesses AS (SELECT rated, lower(label) AS guess FROM to_score JOIN tones USING (text))
 SELECT rating AS label, count(*) FILTER (rated = rating) AS actual, count(*) FILTER (guess = rating) AS predicted,

@@ -5,7 +5,8 @@ from tickerloom.queries.inputs_sql import BARS, FIRST_LOAD, LAST_YEAR_BARS, LATE
 BARS_UPSERT = f"""
 WITH {BARS}, held AS (SELECT * FROM clean_fetches WHERE {FIRST_LOAD} {LATEST_BAR})
 SELECT b.*, CASE WHEN h.fetched_at IS NULL THEN 'inserted' WHEN h.fetched_at = b.fetched_at THEN 'kept'
-                 WHEN [b.open, b.high, b.low, b.close, b.volume] IS DISTINCT FROM [h.open, h.high, h.low, h.close, h.volume]
+                 WHEN [b.open, b.high, b.low, b.close, b.volume]
+                      IS DISTINCT FROM [h.open, h.high, h.low, h.close, h.volume]
                  THEN 'restated' ELSE 'confirmed' END AS action
 FROM bars b LEFT JOIN held h USING (ticker, date)
 """
@@ -16,11 +17,14 @@ periods(period, months, newest) AS (
     VALUES ('1d', NULL, 1), ('5d', NULL, 5), ('1mo', 1, NULL), ('3mo', 3, NULL), ('6mo', 6, NULL), ('1y', 12, NULL),
            ('2y', 24, NULL), ('5y', 60, NULL), ('10y', 120, NULL), ('ytd', NULL, NULL), ('max', NULL, NULL)
 ),
-aged AS (SELECT *, max(date) OVER () AS today, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS age FROM bars)
+aged AS (
+    SELECT *, max(date) OVER () AS today, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS age FROM bars
+)
 SELECT ticker, period, count(*) AS bars, min(date) AS first_date, max(date) AS last_date,
        first(close ORDER BY date) AS first_close, last(close ORDER BY date) AS last_close
 FROM aged JOIN periods
-  ON period = 'max' OR (period = 'ytd' AND year(date) = year(today)) OR age <= newest OR date >= today - to_months(months)
+  ON period = 'max' OR (period = 'ytd' AND year(date) = year(today)) OR age <= newest
+       OR date >= today - to_months(months)
 GROUP BY ticker, period
 """
 
@@ -32,7 +36,8 @@ WITH {MENTIONS}, {LAST_YEAR_BARS}, {SERIES} SELECT * FROM series WHERE ticker IN
 
 BARS_SPLIT_EVENTS = """
 WITH closes AS (
-    SELECT ticker, date, close, min(fetched_at) AS since FROM price_bars WHERE close > 0 AND isfinite(close) GROUP BY ALL
+    SELECT ticker, date, close, min(fetched_at) AS since FROM price_bars WHERE close > 0 AND isfinite(close)
+    GROUP BY ALL
 )
 SELECT n.ticker, n.since AS fetched_at, round(o.close / n.close, 2) AS ratio, count(*) AS bars,
        min(n.date) AS first_date, max(n.date) AS last_date
@@ -44,18 +49,21 @@ BARS_QUALITY_REPORT = f"""
 WITH {BARS},
 raw AS (SELECT ticker, date, count(*) AS n, count(DISTINCT fetched_at) AS fetches FROM price_bars GROUP BY ALL)
 SELECT ticker, sum(n)::BIGINT AS raw_rows, sum(n - fetches)::BIGINT AS repeated_rows,
-       count(*) FILTER (fetches > 1) AS refetched_dates, count(*) AS bars, count(*) FILTER (isodow(date) > 5) AS weekend_bars,
+       count(*) FILTER (fetches > 1) AS refetched_dates, count(*) AS bars,
+       count(*) FILTER (isodow(date) > 5) AS weekend_bars,
        count(*) FILTER (list_count([open, high, low, close, volume]) < 5) AS incomplete,
        count(*) FILTER (open <= 0 OR high <= 0 OR low <= 0 OR close <= 0) AS nonpositive,
        count(*) FILTER (high < open OR high < low OR high < close OR low > open OR low > close) AS inconsistent,
        coalesce(max(gap), 0)::INT AS longest_gap_days
-FROM (SELECT *, date - lag(date) OVER (PARTITION BY ticker ORDER BY date) AS gap FROM bars) JOIN raw USING (ticker, date)
+FROM (SELECT *, date - lag(date) OVER (PARTITION BY ticker ORDER BY date) AS gap FROM bars)
+JOIN raw USING (ticker, date)
 GROUP BY ticker
 """
 
 WEEKLY_CANDLES = f"""
 WITH {BARS}
-SELECT ticker, isoyear(date)::INT AS iso_year, week(date)::INT AS iso_week, date_trunc('week', date)::DATE AS week_start,
+SELECT ticker, isoyear(date)::INT AS iso_year, week(date)::INT AS iso_week,
+       date_trunc('week', date)::DATE AS week_start,
        arg_min(b.open, date) AS open, max(b.high) AS high, min(b.low) AS low, arg_max(b.close, date) AS close,
        sum(b.volume) AS volume, max(b.close) AS close_high, min(b.close) AS close_low, count(*) AS bars
 FROM bars b GROUP BY 1, 2, 3, 4
@@ -64,10 +72,13 @@ FROM bars b GROUP BY 1, 2, 3, 4
 ROLLING_52_WEEK_RANGE = f"""
 WITH {BARS}
 SELECT ticker, date, close, max(close) OVER whole AS high_52w, min(close) OVER whole AS low_52w,
-       coalesce(close > max(close) OVER earlier, false) AS new_high, coalesce(close < min(close) OVER earlier, false) AS new_low
+       coalesce(close > max(close) OVER earlier, false) AS new_high,
+       coalesce(close < min(close) OVER earlier, false) AS new_low
 FROM bars WHERE close IS NOT NULL
 WINDOW whole AS (PARTITION BY ticker ORDER BY date RANGE INTERVAL 363 DAY PRECEDING),
-       earlier AS (PARTITION BY ticker ORDER BY date RANGE BETWEEN INTERVAL 363 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+       earlier AS (
+           PARTITION BY ticker ORDER BY date RANGE BETWEEN INTERVAL 363 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+       )
 """
 
 RANGE_PRESETS = f"""

@@ -15,7 +15,9 @@ from tickerloom.sources.tables import FACT_LABELS, TICKER_PROFILES
 
 def profile_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each fetched profile goes: to the stocks, the funds, or the rejects with a reason."""
-    routed = split_profiles(spark, profiles=TICKER_PROFILES.location(data_dir), output=scratch_location(spark, "routes"))
+    routed = split_profiles(
+        spark, profiles=TICKER_PROFILES.location(data_dir), output=scratch_location(spark, "routes")
+    )
     return routed.select("fetch_id", "symbol", "route", "reason")
 
 

@@ -14,7 +14,10 @@ ETF_INFO_UPSERT = f"{_STORED} WHERE kind = 'etf'"
 
 PROFILE_SCHEMA_DRIFT = f"""
 WITH {FIELDS},
-totals AS (SELECT route AS kind, count(*) AS accepted, min(fetched_at) AS earliest, max(fetched_at) AS latest FROM routes GROUP BY 1)
+totals AS (
+    SELECT route AS kind, count(*) AS accepted, min(fetched_at) AS earliest, max(fetched_at) AS latest FROM routes
+    GROUP BY 1
+)
 SELECT kind, field, count(*) AS records, count(num_value) AS numbers, count(text_value) AS texts,
        count(date_value) AS dates, records - numbers - texts - dates AS "nulls", records / accepted AS coverage,
        min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
@@ -38,7 +41,8 @@ marked AS (
     WINDOW w AS (PARTITION BY symbol, field ORDER BY fetched_at, fetch_id)
 ),
 numbered AS (
-    SELECT *, (sum(changed::INT) OVER (PARTITION BY symbol, field ORDER BY fetched_at, fetch_id))::INT AS version FROM marked
+    SELECT *, (sum(changed::INT) OVER (PARTITION BY symbol, field ORDER BY fetched_at, fetch_id))::INT AS version
+    FROM marked
 )
 SELECT symbol, field, version, text_value AS value, min(fetched_at) AS valid_from,
        lead(min(fetched_at)) OVER (PARTITION BY symbol, field ORDER BY version) AS valid_to, count(*) AS records

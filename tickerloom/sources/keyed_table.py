@@ -129,7 +129,7 @@ class KeyedTable:
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _merge_if_due(self, live: Sequence[Commit]) -> None:
-        """The oldest folder is rewritten only once the others outweigh it, so small batches never cost a large table."""
+        """The oldest folder is rewritten only once the others outweigh it, which keeps small batches cheap."""
         if len(live) > 1:
             oldest, *others = [files.size_of(self.spark, self._folder(commit)) for commit in live]
             if len(live) > MAX_FOLDERS or sum(others) >= max(oldest, MIN_MERGE_BYTES):

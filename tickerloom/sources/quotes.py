@@ -87,7 +87,8 @@ def fetch_answers(tickers: DataFrame, service: QuoteService, period: str, connec
 
 
 def _with_bars(answers: DataFrame) -> DataFrame:
-    return answers.selectExpr("*", f"filter(from_json(history, '{_HISTORY_SCHEMA}'), bar -> bar.date IS NOT NULL) AS bars")
+    parsed = f"from_json(history, '{_HISTORY_SCHEMA}')"
+    return answers.selectExpr("*", f"filter({parsed}, bar -> bar.date IS NOT NULL) AS bars")
 
 
 def answered_bars(answers: DataFrame) -> DataFrame:

@@ -48,8 +48,12 @@ class Store:
         self.indicators = self.table("indicators", BAR_KEY, INDICATOR_SCHEMA)
 
         self.profile_fields = self.table("profile_fields", FIELD_KEY, PROFILE_FIELD_SCHEMA, version=RECORD_ORDER)
-        self.wide_profiles = {"stock": self.table("stocks_info", ["symbol"]), "etf": self.table("etfs_info", ["symbol"])}
-        self.rejected_profiles = self.table("rejected_profiles", ["fetch_id"], f"{TICKER_PROFILES.schema}, reason string")
+        self.wide_profiles = {
+            "stock": self.table("stocks_info", ["symbol"]), "etf": self.table("etfs_info", ["symbol"])
+        }
+        self.rejected_profiles = self.table(
+            "rejected_profiles", ["fetch_id"], f"{TICKER_PROFILES.schema}, reason string"
+        )
 
     def table(self, name: str, key: Sequence[str], schema: str | None = None, **options) -> KeyedTable:
         """A table of this store; ``options`` are those of ``KeyedTable``."""

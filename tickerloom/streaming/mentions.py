@@ -46,8 +46,8 @@ def stream_mention_counts(
 
 def mood_windows(store: Store) -> KeyedTable:
     """Headline counts and mood per ticker and sliding window."""
-    schema = "ticker string, window_start timestamp, headlines bigint, positive bigint, negative bigint, net_sentiment double"
-    return store.table("mood_windows", ["ticker", "window_start"], schema)
+    mood = "headlines bigint, positive bigint, negative bigint, net_sentiment double"
+    return store.table("mood_windows", ["ticker", "window_start"], f"ticker string, window_start timestamp, {mood}")
 
 
 def stream_mood(

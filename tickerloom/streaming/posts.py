@@ -51,7 +51,13 @@ def late_fetches(store: Store) -> KeyedTable:
 
 
 def stream_first_states(
-    spark: SparkSession, *, posts: str, store: str, checkpoint: str, batch_size: int | None = None, interval: str | None = None
+    spark: SparkSession,
+    *,
+    posts: str,
+    store: str,
+    checkpoint: str,
+    batch_size: int | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each post's earliest fetch from its first day, whenever it arrives, and set later fetches aside."""
     tables = Store(spark, store)
@@ -83,7 +89,13 @@ def read_bursts(store: Store, min_posts: int = 2) -> DataFrame:
 
 
 def stream_bursts(
-    spark: SparkSession, *, posts: str, store: str, checkpoint: str, batch_size: int | None = None, interval: str | None = None
+    spark: SparkSession,
+    *,
+    posts: str,
+    store: str,
+    checkpoint: str,
+    batch_size: int | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of runs of posts by one author that are at most 30 minutes apart.
 
@@ -95,7 +107,11 @@ def stream_bursts(
     slots = (
         first_deliveries(signed.select("author", "id", "created_utc"))
         .groupBy("author", F.expr(f"floor(unix_micros(created_utc) / {BURST_GAP_MICROS}) AS slot"))
-        .agg(F.min("created_utc").alias("first_post"), F.max("created_utc").alias("last_post"), F.count("*").alias("posts"))
+        .agg(
+            F.min("created_utc").alias("first_post"),
+            F.max("created_utc").alias("last_post"),
+            F.count("*").alias("posts"),
+        )
     )
 
     def handle(batch: DataFrame) -> None:
