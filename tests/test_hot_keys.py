@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tickerloom.operators.keyed import in_slices, with_max_before, with_sum_before
+from tickerloom.operators.keyed import in_slices, with_max_before, with_sums_before
 from tickerloom.operators.versions import Versioning
 from tickerloom.sources.tables import FORUM_POSTS
 
@@ -28,8 +28,8 @@ def test_a_crowded_key_is_spread_over_even_slices(crowded):
 @pytest.mark.parametrize("key", [["name"], []])
 def test_running_sum_and_maximum(crowded, key):
     listed, rows = crowded
-    summed = with_sum_before(rows, key, ["place"], F.col("value"), "total")
-    result = with_max_before(summed, key, ["place"], F.col("value"), "peak").orderBy("place").collect()
+    summed = with_sums_before(rows, key, ["place"], total=F.col("value"))
+    result = with_max_before(summed, key, ["place"], peak=F.col("value")).orderBy("place").collect()
     for name in {row[0] if key else None for row in listed}:
         values = [row[2] for row in listed if name in (None, row[0])]
         assert [row.total for row in result if name in (None, row.name)] == [0, *accumulate(values[:-1])]

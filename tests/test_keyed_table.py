@@ -30,6 +30,12 @@ def test_the_greatest_version_wins_in_any_order_and_nulls_replace_values(spark,
     assert _content(table, only=_rows(spark, ("b", 0, "")).select("name")) == [("b", 2, None)]
 
 
+def test_inserting_writes_only_new_keys(spark, table):
+    table.insert(_rows(spark, ("a", 1, "first")))
+    assert table.insert(_rows(spark, ("a", 2, "again"), ("b", 1, "new"))).count() == 1
+    assert _content(table) == [("a", 1, "first"), ("b", 1, "new")]
+
+
 def test_creating_records_the_key_and_spares_existing_rows(spark, store, table):
     assert not table.exists() and _content(table) == []
     table.create()

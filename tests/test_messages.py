@@ -94,13 +94,20 @@ def _produce(spark, folder, fetches, registry=REGISTRY, **options):
 
 
 def _sent(spark, folder):
-    return [row.id for row in FileTopic(spark, str(folder / "topic")).read_with_posts().orderBy("msg_offset").collect()]
+    return {row.id: row.msg_offset for row in FileTopic(spark, str(folder / "topic")).read_with_posts().collect()}
 
 
-def test_producing_again_appends_only_new_fetches_above_all_offsets(spark, tmp_path):
+def test_producing_again_appends_only_new_fetches_and_leaves_no_gaps(spark, tmp_path):
     assert _produce(spark, tmp_path, [fetch("a"), fetch("b")]) == (2, 0)
-    assert _produce(spark, tmp_path, [fetch("c", author="someone else")], registry=[]) == (1, 0)
-    assert _sent(spark, tmp_path) == ["a", "b", "c"]
+    assert _produce(spark, tmp_path, [fetch("c")], registry=[]) == (1, 0)
+    assert _sent(spark, tmp_path) == {"a": 0, "b": 1, "c": 2}
+
+
+def test_new_messages_come_after_the_restored_ones_of_every_partition(spark, tmp_path):
+    restored = [message(partition, 40 + partition, "2024-03-01 12:00", post_bytes(id="a")) for partition in range(6)]
+    FileTopic(spark, str(tmp_path / "topic")).restore(frame_of(spark, POST_LOG, restored))
+    _produce(spark, tmp_path, [fetch("a")])
+    assert _sent(spark, tmp_path)["a"] == 46
 
 
 def test_forums_time_filter_limit_and_size_bound(spark, tmp_path):
@@ -113,12 +120,12 @@ def test_forums_time_filter_limit_and_size_bound(spark, tmp_path):
     ]
     options = {"forums": ["tavern"], "time_filter": "week", "limit": 2, "max_message_bytes": 400}
     assert _produce(spark, tmp_path, fetches * 2, **options) == (1, 1)
-    assert _sent(spark, tmp_path) == ["best"]
+    assert _sent(spark, tmp_path) == {"best": 0}
 
 
 def test_nothing_is_sent_without_a_registered_schema(spark, tmp_path):
     assert _produce(spark, tmp_path, [fetch("a")], registry=[]) == (0, 1)
-    assert _sent(spark, tmp_path) == []
+    assert _sent(spark, tmp_path) == {}
 
 
 def test_kafka_locations_and_columns(spark):

@@ -16,6 +16,7 @@ from tickerloom.models.pretrained import onnx_scorer
 from tickerloom.models.sentiment import SentimentModel, train_sentiment_model
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.plans import daily, dashboard, export, incremental, listing, posts, prices, produce, profiles, quotes
+from tickerloom.plans.merges import run_bars_merge, run_posts_merge
 from tickerloom.plans.reach import update_author_reach
 from tickerloom.plans.setup import set_up_store
 from tickerloom.plans.stocks import run_stocks_job, run_ticker_info_job
@@ -42,6 +43,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "posts": posts.run_posts_job,
     "posts-increment": incremental.run_posts_increment,
     "posts-backfill": posts.backfill_posts,
+    "score-posts": posts.score_posts,
+    "merge-posts": run_posts_merge,
+    "merge-bars": run_bars_merge,
     "quarantine": posts.quarantine_messages,
     "fetch-quotes": quotes.fetch_quotes,
     "profiles": profiles.load_profiles,
@@ -77,6 +81,7 @@ def _instant(text: str) -> datetime:
 # How an option is read, by the first type in its parameter's annotation.
 _OPTION_KINDS = {
     "str": {},
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat},
@@ -92,6 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print; 0 reads none")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(
@@ -118,8 +124,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     if "sentiment" in options:
         options["sentiment"] = _scorer(options["sentiment"])
-    result = COMMANDS[options.pop("command")](spark, **options)
+    job, rows_to_show = COMMANDS[options.pop("command")], options.pop("show")
+    result = job(spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif isinstance(result, DataFrame):
-        result.show()
+    elif isinstance(result, DataFrame) and rows_to_show:
+        result.show(rows_to_show)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import utc_day, utc_month
 from tickerloom.operators.bars import BAR_KEY, by_date
 from tickerloom.operators.indicators import OVERBOUGHT, OVERSOLD, indicator_table, newest_rows
-from tickerloom.operators.keyed import with_max_before
+from tickerloom.operators.keyed import with_max_before, with_sums_before
 from tickerloom.operators.profile_reports import UNKNOWN_SECTOR
 from tickerloom.operators.profiles import only_fields
 from tickerloom.runtime import materialize
@@ -95,10 +95,9 @@ def screener(indicators: DataFrame, mentions: DataFrame, today: Column) -> DataF
             "nvl(posts_30d, 0) AS posts_30d",
         )
     )
-    # Ranks come from the histogram of counts: n mentions make fewer than sqrt(2n) + 1 different counts.
-    busier = "OVER (ORDER BY posts_30d DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    ranks = screen.groupBy("posts_30d").count().selectExpr("posts_30d", f"1 + nvl(sum(count) {busier}, 0) AS buzz_rank")
-    return screen.join(ranks, "posts_30d").select(*screen.columns, "buzz_rank")
+    # Most tickers tie on a few small counts, so ranks come from the histogram of counts.
+    ranks = with_sums_before(screen.groupBy("posts_30d").count(), [], [F.desc("posts_30d")], busier=F.col("count"))
+    return screen.join(ranks, "posts_30d").selectExpr(*screen.columns, "busier + 1 AS buzz_rank")
 
 
 def with_sector_at_post_time(mentions: DataFrame, fields: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def with_sector_at_post_time(mentions: DataFrame, fields: DataFrame) -> DataFram
     timeline = mentions.select("ticker", "id", "created_utc").unionByName(reports, allowMissingColumns=True)
     # Reports have no id, so they sort before the posts of the same instant.
     return (
-        with_max_before(timeline, ["ticker"], ["created_utc", "id", "report"], F.col("report"), "known")
+        with_max_before(timeline, ["ticker"], ["created_utc", "id", "report"], known=F.col("report"))
         .where("id IS NOT NULL")
         .selectExpr("ticker", "id", "created_utc", f"nvl(known.text_value, '{UNKNOWN_SECTOR}') AS sector")
     )

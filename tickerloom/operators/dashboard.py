@@ -13,7 +13,7 @@ from tickerloom.functions.literals import sql_in
 from tickerloom.functions.numbers import grouped_digits, nearest_thousandth, percent_text
 from tickerloom.operators.bars import BAR_VALUES
 from tickerloom.operators.indicators import INDICATOR_COLUMNS
-from tickerloom.operators.keyed import first_per_key, with_sum_before
+from tickerloom.operators.keyed import first_per_key, with_sums_before
 from tickerloom.operators.mentions import mention_counts
 from tickerloom.operators.messages import MISSING
 from tickerloom.operators.profiles import FIELD_KEY, as_records, field_value
@@ -41,16 +41,9 @@ def ticker_list(mentions: DataFrame) -> DataFrame:
 
     ``first_entry`` is the ticker's first place in a list that repeats each ticker once per post.
     """
-    # Each ticker counts once on one tally and once per post on the other, so one pass gives both places.
-    tallies = mention_counts(mentions).selectExpr("*", "stack(2, 'tickers', 1L, 'posts', posts) AS (tally, step)")
-    return (
-        with_sum_before(tallies, ["tally"], ["ticker"], F.col("step"), "before")
-        .groupBy("ticker", "posts")
-        .agg(
-            F.expr("1 + max(before) FILTER (WHERE tally = 'tickers') AS position"),
-            F.expr("1 + max(before) FILTER (WHERE tally = 'posts') AS first_entry"),
-        )
-        .selectExpr("*", "position = 1 AS is_default")
+    places = with_sums_before(mention_counts(mentions), [], ["ticker"], tickers=F.lit(1), entries=F.col("posts"))
+    return places.selectExpr(
+        "ticker", "posts", "tickers + 1 AS position", "entries + 1 AS first_entry", "tickers = 0 AS is_default"
     )
 
 

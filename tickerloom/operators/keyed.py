@@ -31,35 +31,40 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return first_per_key(rows, key, [F.desc(column) for column in version])
 
 
-def with_sum_before(rows: DataFrame, key: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the key's earlier rows, 0 for its first. ``key`` may be empty."""
-    return _with_running(rows.withColumn(name, value), key, order, name, F.sum).fillna(0, [name])
+def with_sums_before(rows: DataFrame, key: Sequence[str], order: Order, **values: Column) -> DataFrame:
+    """Add, under each name, the value's sum over the key's earlier rows: 0 for its first. ``key`` may be empty."""
+    return _with_running(rows, key, order, values, F.sum).fillna(0, list(values))
 
 
-def with_max_before(rows: DataFrame, key: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add the greatest ``value`` among the key's earlier rows, null if they have none."""
-    return _with_running(rows.withColumn(name, value), key, order, name, F.max)
+def with_max_before(rows: DataFrame, key: Sequence[str], order: Order, **values: Column) -> DataFrame:
+    """Add, under each name, the value's maximum over the key's earlier rows: null if they have none."""
+    return _with_running(rows, key, order, values, F.max)
 
 
 def _with_running(
-    rows: DataFrame, key: Sequence[str], order: Order, name: str, aggregate: Callable[[str], Column]
+    rows: DataFrame, key: Sequence[str], order: Order, values: dict[str, Column], aggregate: Callable[[str], Column]
 ) -> DataFrame:
-    """Replace column ``name`` by its aggregate over the key's earlier rows, without one task reading a whole key.
+    """Aggregate over each key's earlier rows, without one task reading a whole key.
 
     The rows are cut into even, ordered slices. Each key's part of a slice is then led by an extra row that
-    carries what its earlier slices come to, so a window within the slice gives the whole answer.
+    carries what its earlier slices come to, so a window within the slice gives the whole answer. The only
+    window over a whole key sees one row per slice.
     """
 
-    def before(group: Sequence[str], *by: str | Column) -> Column:
-        return aggregate(name).over(Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1))
+    def before(group: Sequence[str], *by: str | Column) -> dict[str, Column]:
+        earlier = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate(name).over(earlier) for name in values}
 
-    sliced, part = in_slices(rows, [*key, *order]), [*key, "_slice"]
-    carried = sliced.groupBy(*part).agg(aggregate(name).alias(name)).withColumn(name, before(key, "_slice"))
+    if not key:
+        rows, key = rows.withColumn("_all", F.lit(0)), ["_all"]
+    sliced, part = in_slices(rows.withColumns(values), [*key, *order]), [*key, "_slice"]
+    totals = sliced.groupBy(*part).agg(*(aggregate(name).alias(name) for name in values))
+    carried = totals.withColumns(before(key, "_slice"))
     return (
         task_per_slice(sliced.withColumn("_real", F.lit(True)).unionByName(carried, allowMissingColumns=True))
-        .withColumn(name, before(part, F.asc_nulls_first("_real"), *order))
+        .withColumns(before(part, F.asc_nulls_first("_real"), *order))
         .where("_real")
-        .drop("_slice", "_real")
+        .drop("_all", "_slice", "_real")
     )
 
 

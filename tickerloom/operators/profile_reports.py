@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import DAY_MICROS
-from tickerloom.operators.keyed import with_sum_before
+from tickerloom.operators.keyed import with_sums_before
 from tickerloom.operators.profiles import HAS_VALUE, RECORD_ORDER, field_value, only_fields
 from tickerloom.operators.versions import Versioning
 from tickerloom.runtime import materialize
@@ -77,7 +77,7 @@ def compare_sectors(stored: DataFrame) -> DataFrame:
     # Spark's own exact median would gather all values of a sector in one task.
     valued = stocks.where("pe IS NOT NULL").select("sector", "pe", "symbol")
     medians = (
-        with_sum_before(valued, ["sector"], ["pe", "symbol"], F.lit(1), "place")
+        with_sums_before(valued, ["sector"], ["pe", "symbol"], place=F.lit(1))
         .join(totals.select("sector", "valued"), "sector")
         .where("place IN ((valued - 1) DIV 2, valued DIV 2)")
         .groupBy("sector")

@@ -24,7 +24,7 @@ DROPPED_KEYS = {"stock": ("companyOfficers", "address2", "fax"), "etf": ("phone"
 SENT_NAME, STORED_NAME = "52WeekChange", "WeekChange52"
 DATE_FIELD = "exDividendDate"
 
-FIELD_KEY = ("kind", "symbol", "field")
+FIELD_KEY = ("symbol", "kind", "field")
 FIELD_VALUES = ("num_value", "text_value", "date_value")
 # A symbol's records apply in this order.
 RECORD_ORDER = ("fetched_at", "fetch_id")
@@ -39,9 +39,9 @@ def _with_record(profiles: DataFrame) -> DataFrame:
     """Add ``record``, the answer as a map, or null unless it is one JSON object without repeated keys."""
     # Spark's parser ignores whatever follows the first value. Parsing the answer as the first item of an
     # array that ends with the answer's own hash proves that nothing followed it.
-    sealed = "try_cast(try_parse_json(concat('[', info, ',', xxhash64(info), ']')) AS array<variant>)"
-    whole = "size(_sealed) = 2 AND try_cast(get(_sealed, 1) AS bigint) = xxhash64(info)"
-    record = f"IF({whole}, try_cast(get(_sealed, 0) AS map<string, variant>), NULL)"
+    sealed = "try_parse_json(concat('[', info, ',', xxhash64(info), ']'))"
+    whole = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(info)"
+    record = f"IF({whole}, try_variant_get(_sealed, '$[0]', 'map<string, variant>'), NULL)"
     # Filters stay above a generator. Pushed below it, each would parse the answer again.
     return profiles.selectExpr("*", f"{sealed} AS _sealed").selectExpr(
         "* EXCEPT (_sealed)", f"explode(array({record})) AS record"
@@ -88,7 +88,7 @@ def profile_fields(routed: DataFrame) -> DataFrame:
         .selectExpr("*", "schema_of_variant(value) AS type")
         .selectExpr(
             "*",
-            # Going through a decimal rounds the digits as they were written, not their nearest double.
+            # The decimal makes the rounding apply to the digits as written, not to their nearest double.
             """CASE WHEN type NOT IN ('STRING', 'VOID')
                     THEN nvl(double(try_cast(value AS decimal(38, 3))), try_cast(value AS double)) END AS number""",
             f"key = '{DATE_FIELD}' AND type != 'BOOLEAN' AND {is_whole} AS is_epoch",
@@ -131,7 +131,7 @@ def field_value(name: str, value: str) -> Column:
 def as_records(stored: DataFrame) -> DataFrame:
     """One row per kind and symbol, with ``cells``: a map from each of its current fields to the three values."""
     cell = f"struct(field, struct({', '.join(FIELD_VALUES)}))"
-    return stored.groupBy("kind", "symbol").agg(F.expr(f"map_from_entries(collect_list({cell})) AS cells"))
+    return stored.groupBy("symbol", "kind").agg(F.expr(f"map_from_entries(collect_list({cell})) AS cells"))
 
 
 def stored_kinds(stored: DataFrame) -> DataFrame:

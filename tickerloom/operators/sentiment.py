@@ -60,7 +60,7 @@ class WordListScorer:
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:
         counted = self._count_by_join(rows, text) if self._inline is None else self._count_in_place(rows, text)
         label = "CASE WHEN _up > _down THEN 'Positive' WHEN _down > _up THEN 'Negative' ELSE 'Neutral' END"
-        # Whole-number arithmetic rounds halves up exactly.
+        # In whole-number arithmetic, halves are rounded up exactly.
         hundredths = "(20000L * greatest(_up, _down) + _up + _down) DIV (2L * (_up + _down))"
         return counted.selectExpr(
             *rows.columns,

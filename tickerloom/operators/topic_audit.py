@@ -50,7 +50,7 @@ def delivery_summary(log: DataFrame) -> DataFrame:
     )
     times = log.select("msg_partition", "msg_offset", "msg_time")
     disorder = (
-        with_max_before(times, ["msg_partition"], ["msg_offset"], F.col("msg_time"), "newest_before")
+        with_max_before(times, ["msg_partition"], ["msg_offset"], newest_before=F.col("msg_time"))
         .groupBy("msg_partition")
         .agg(F.expr("count_if(msg_time < newest_before) AS out_of_order"))
     )

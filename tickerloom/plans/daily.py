@@ -14,6 +14,7 @@ from tickerloom.operators.attention import title_counts
 from tickerloom.operators.indicators import newest_rows
 from tickerloom.operators.mentions import stored_mentions
 from tickerloom.operators.profiles import stored_kinds
+from tickerloom.plans.incremental import run_posts_increment
 from tickerloom.plans.posts import run_posts_job
 from tickerloom.plans.produce import produce_posts
 from tickerloom.plans.setup import create_tables
@@ -32,6 +33,7 @@ def run_daily(
     topic: str,
     store: str,
     run_id: str | None = None,
+    incremental: bool = False,
     retries: int = 5,
     retry_seconds: float = 10.0,
 ) -> DataFrame:
@@ -39,6 +41,7 @@ def run_daily(
 
     A finished stage leaves a marker under ``run_id`` (by default today's UTC date), so starting the same
     run again resumes it. Every stage can be repeated without harm, which also makes retries safe.
+    The whole topic is read, so that a changed listing reaches old posts, unless the run is ``incremental``.
     """
     stored = Store(spark, store)
     at = {table.name: table.location(data_dir) for table in tables.INPUT_TABLES}
@@ -47,10 +50,11 @@ def run_daily(
         open_topic(spark, topic).create()
         create_tables(stored, tables.TICKER_PROFILES.load(spark, data_dir))
 
+    posts_job = run_posts_increment if incremental else run_posts_job
     stages = {
         "setup": set_up,
         "produce": lambda: produce_posts(spark, posts=at["forum_posts"], registry=at["schema_versions"], topic=topic),
-        "posts": lambda: run_posts_job(
+        "posts": lambda: posts_job(
             spark, topic=topic, listing=at["listed_symbols"], sentiment=at["sentiment_words"], store=store
         ),
         "stocks": lambda: run_stocks_job(spark, bars=at["price_bars"], profiles=at["ticker_profiles"], store=store),

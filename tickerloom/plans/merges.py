@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators.bars import BAR_VALUES, current_bars
 from tickerloom.operators.posts import current_posts
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.store import Store
+from tickerloom.sources.tables import FORUM_POSTS, PRICE_BARS
+
+
+def run_posts_merge(spark: SparkSession, *, posts: str, store: str) -> DataFrame:
+    """Merge a batch of polled posts into the table ``fetched_posts``, and count the posts by what happened to them."""
+    return merge_fetched_posts(FORUM_POSTS.read(spark, posts), Store(spark, store)).groupBy("action").count()
+
+
+def run_bars_merge(spark: SparkSession, *, bars: str, store: str) -> DataFrame:
+    """Merge a batch of fetched bars into the table ``bars``, and count the bars by what happened to them."""
+    return merge_bars(PRICE_BARS.read(spark, bars), Store(spark, store)).groupBy("action").count()
 
 
 def merge_fetched_posts(fetches: DataFrame, store: Store) -> DataFrame:

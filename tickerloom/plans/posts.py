@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.operators.keyed import latest_per_key
 from tickerloom.operators.mentions import with_cashtags
 from tickerloom.operators.messages import MESSAGE_ORDER, decode_messages, rejected_messages, type_posts
-from tickerloom.operators.posts import current_posts
+from tickerloom.operators.posts import current_posts, sentiment_by_post
 from tickerloom.operators.sentiment import Scorer, WordListScorer, score_texts
 from tickerloom.operators.symbols import SymbolDictionary
 from tickerloom.runtime import run_together
@@ -19,6 +19,10 @@ from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS, SENTIMENT_WOR
 from tickerloom.sources.topic import open_topic
 
 
+def _scorer(spark: SparkSession, sentiment: str | Scorer) -> Scorer:
+    return WordListScorer(SENTIMENT_WORDS.read(spark, sentiment)) if isinstance(sentiment, str) else sentiment
+
+
 @dataclass(frozen=True)
 class PostEnricher:
     """Adds sorted cashtags and the sentiment of title and body to posts with unique ids."""
@@ -29,8 +33,7 @@ class PostEnricher:
     @classmethod
     def load(cls, spark: SparkSession, listing: str, sentiment: str | Scorer) -> PostEnricher:
         """``sentiment`` is the location of a word list, or any other scorer."""
-        scorer = WordListScorer(SENTIMENT_WORDS.read(spark, sentiment)) if isinstance(sentiment, str) else sentiment
-        return cls(SymbolDictionary.from_listing(LISTED_SYMBOLS.read(spark, listing)), scorer)
+        return cls(SymbolDictionary.from_listing(LISTED_SYMBOLS.read(spark, listing)), _scorer(spark, sentiment))
 
     def __call__(self, posts: DataFrame) -> DataFrame:
         tagged = with_cashtags(posts, self.dictionary).withColumn("cashtags", F.sort_array("cashtags"))
@@ -65,10 +68,16 @@ def run_posts_job(spark: SparkSession, *, topic: str, listing: str, sentiment: s
 def quarantine_messages(spark: SparkSession, *, topic: str, store: str) -> DataFrame:
     """Store the topic's undecodable messages with their original bytes, and return all that are stored."""
     table = Store(spark, store).rejected_messages
-    table.upsert(rejected_messages(open_topic(spark, topic).read()))
+    table.insert(rejected_messages(open_topic(spark, topic).read()))
     return table.read()
 
 
+def score_posts(spark: SparkSession, *, posts: str, sentiment: str | Scorer, store: str) -> DataFrame:
+    """Replace the table ``post_scores`` with every polled post's sentiment, for instance to try out a model."""
+    scores = sentiment_by_post(FORUM_POSTS.read(spark, posts), _scorer(spark, sentiment))
+    return Store(spark, store).table("post_scores", ["id"]).replace(scores)
+
+
 def backfill_posts(spark: SparkSession, *, posts: str, listing: str, sentiment: str | Scorer, store: str) -> DataFrame:
     """Load polled posts straight into the posts table, for history that never went through the topic."""
     tables = Store(spark, store)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,10 @@ def load_profiles(spark: SparkSession, *, profiles: str, store: str) -> DataFram
     return tables.profile_fields.read()
 
 
-def merge_profiles(profiles: DataFrame, store: Store) -> None:
+def merge_profiles(profiles: DataFrame, store: Store, kinds: Sequence[str] = KINDS) -> None:
     """Upsert a batch of answers field by field and set the rejects aside. Order and repeats of batches don't matter."""
     with cached(route_profiles(profiles)) as routed:
-        _merge_routed(routed, store)
+        _merge_routed(routed, store, kinds)
 
 
 def load_ticker_profiles(tickers: DataFrame, profiles: DataFrame, store: Store) -> DataFrame:
@@ -47,16 +48,17 @@ def profiles_of(tickers: DataFrame, profiles: DataFrame) -> DataFrame:
     return profiles.join(tickers.selectExpr("ticker AS symbol"), "symbol", "left_semi")
 
 
-def _merge_routed(routed: DataFrame, store: Store) -> None:
+def _merge_routed(routed: DataFrame, store: Store, kinds: Sequence[str] = KINDS) -> None:
     first_load = not store.profile_fields.has_data()
+    fields = profile_fields(routed).where(F.col("kind").isin(*kinds))
     batch, _ = run_together(
         store.spark,
-        lambda: store.profile_fields.upsert(current_fields(profile_fields(routed))),
+        lambda: store.profile_fields.upsert(current_fields(fields)),
         lambda: store.rejected_profiles.upsert(rejected_profiles(routed)),
     )
     touched = batch if first_load else store.profile_fields.read(only=batch.select("kind", "symbol").distinct())
     widths = field_widths(touched)
-    run_together(store.spark, *(partial(_refresh_wide, store, kind, touched, widths[kind]) for kind in KINDS))
+    run_together(store.spark, *(partial(_refresh_wide, store, kind, touched, widths[kind]) for kind in kinds))
 
 
 def _refresh_wide(store: Store, kind: str, touched: DataFrame, widths: Widths) -> None:

@@ -245,7 +245,7 @@ stored AS (
 # Needs stored.
 FACTS = """
 facts AS (
-    SELECT kind, symbol, field, ordinal, label, if(grouped, NULL, rounded::VARCHAR::DOUBLE) AS num_value,
+    SELECT symbol, kind, field, ordinal, label, if(grouped, NULL, rounded::VARCHAR::DOUBLE) AS num_value,
            CASE WHEN text_value IS NOT NULL THEN text_value
                 WHEN date_value IS NOT NULL THEN strftime(date_value, '%d/%m/%Y')
                 WHEN grouped THEN coalesce(format('{:,}', trunc(rounded)::HUGEINT), '') END AS shown

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.models.clusters import behavior_features, cluster_tickers
 from tickerloom.models.forecasts import train_direction_model, train_range_model
 from tickerloom.models.sentiment import SentimentModel, train_sentiment_model
-from tickerloom.operators.posts import sentiment_by_post
+from tickerloom.plans.posts import score_posts
 from tickerloom.queries import inputs
 from tickerloom.runtime import scratch_location
 from tickerloom.sources.tables import FORUM_POSTS, LABELED_SENTENCES, LISTED_SYMBOLS, PRICE_BARS, SENTIMENT_WORDS
@@ -26,10 +26,9 @@ def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_model_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's sentiment by a model that is trained, saved and loaded again, as stored by post id."""
-    saved = scratch_location(spark, "sentiment")
+    saved, store = scratch_location(spark, "sentiment"), scratch_location(spark, "store")
     SentimentModel.fit(LABELED_SENTENCES.load(spark, data_dir)).save(saved)
-    scores = sentiment_by_post(FORUM_POSTS.load(spark, data_dir), SentimentModel.load(saved))
-    return inputs.fresh_store(spark).table("post_scores", ["id"]).replace(scores)
+    return score_posts(spark, posts=FORUM_POSTS.location(data_dir), sentiment=SentimentModel.load(saved), store=store)
 
 
 def ticker_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

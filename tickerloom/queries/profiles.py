@@ -29,8 +29,8 @@ def profile_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def _after_two_loads(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     store = inputs.fresh_store(spark)
     for load in inputs.split_loads(TICKER_PROFILES.load(spark, data_dir), inputs.SECOND_LOAD):
-        merge_profiles(load, store)
-    return store.profile_fields.read().where(F.col("kind") == kind).drop("kind", "fetched_at")
+        merge_profiles(load, store, [kind])
+    return store.profile_fields.read().drop("kind", "fetched_at")
 
 
 def stock_info_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

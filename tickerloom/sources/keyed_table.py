@@ -87,6 +87,10 @@ class KeyedTable:
         self._merge_if_due(self._live())
         return written
 
+    def insert(self, batch: DataFrame) -> DataFrame:
+        """Like ``upsert``, but only for keys that the table lacks. Costs a scan of the stored keys."""
+        return self.upsert(batch.join(self.read(), list(self.key), "left_anti") if self.has_data() else batch)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, in one step, and return them as stored."""
         return self._commit(rows, first=1)

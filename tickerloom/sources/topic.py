@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.keyed import with_sum_before
+from tickerloom.operators.keyed import with_sums_before
 from tickerloom.sources import files
 from tickerloom.sources.tables import POST_LOG
 
@@ -46,18 +46,14 @@ class FileTopic:
         self._add_segment(messages)
 
     def send(self, messages: DataFrame) -> DataFrame:
-        """Append the messages (``id`` and all log columns but the offset) that the topic lacks, and return them.
-
-        Offsets follow ``msg_time`` and start above all that the topic has, in whichever partition. That
-        way a later delivery wins a tie in time even when the post has moved to another partition.
-        """
-        log = self.read_with_posts()
-        highest = log.agg(F.max("msg_offset")).first()[0] if log.inputFiles() else None
-        if highest is not None:
+        """Append the messages (``id`` and all log columns but the offset) that the topic lacks, and return them."""
+        log, first_offsets = self.read_with_posts(), [0] * PARTITIONS
+        if log.inputFiles():
             messages = messages.join(log.where("id IS NOT NULL"), ["id", "msg_time"], "left_anti")
-        start = 0 if highest is None else highest + 1
-        numbered = with_sum_before(messages, ["msg_partition"], ["msg_time", "id"], F.lit(1), "earlier")
-        return self._add_segment(numbered.selectExpr("* EXCEPT (earlier)", f"earlier + {start}L AS msg_offset"))
+            first_offsets = _next_offsets(log)
+        numbered = with_sums_before(messages, ["msg_partition"], ["msg_time", "id"], earlier=F.lit(1))
+        first = f"array({', '.join(f'{offset}L' for offset in first_offsets)})[msg_partition]"
+        return self._add_segment(numbered.selectExpr("* EXCEPT (earlier)", f"{first} + earlier AS msg_offset"))
 
     def _add_segment(self, messages: DataFrame) -> DataFrame:
         # Readers skip names that start with an underscore, so they see all of a segment or none of it.
@@ -67,6 +63,16 @@ class FileTopic:
         return self.spark.read.schema(messages.schema).parquet(f"{self.location}/{name}")
 
 
+def _next_offsets(log: DataFrame) -> list[int]:
+    """Where each partition goes on: after its own messages, and after the restored ones of every partition.
+
+    The latter lets a new message win a tie in time against a restored one about the same post, even if
+    that lies in another partition.
+    """
+    highest = (f"max(msg_offset) FILTER (WHERE msg_partition = {n} OR id IS NULL)" for n in range(PARTITIONS))
+    return [0 if offset is None else offset + 1 for offset in log.selectExpr(*highest).first()]
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka cluster. Needs the ``spark-sql-kafka`` package."""
