@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # One ticker can hold a large share of all mentions: split its join partition even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Scoring text and parsing JSON cost much per byte, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The streams never drop late rows, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
