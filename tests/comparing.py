@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -32,7 +33,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
 
 
 def _type_name(kind: pa.DataType) -> str:
-    return "list" if pa.types.is_list(kind) else "timestamp" if pa.types.is_timestamp(kind) else str(kind)
+    """The type without what only Arrow tells apart: offset width, time zone and the name of list items."""
+    return re.match(r"(?:large_)?(\w+)", str(kind))[1]
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:
