@@ -35,14 +35,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
-    before = {name: spark.conf.get(name) for name in CLUSTER_LIKE}
+@pytest.fixture(scope="session")
+def cluster_like(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
     for name, value in CLUSTER_LIKE.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        spark.conf.set(name, value)
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ import pytest
 
 from tests.building import at
 from tickerloom.cli import COMMANDS, build_parser, main
-from tickerloom.sources.tables import FORUM_POSTS, LABELED_SENTENCES, LISTED_SYMBOLS
+from tickerloom.sources.tables import FORUM_POSTS, LABELED_SENTENCES, LISTED_SYMBOLS, PRICE_BARS
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -27,6 +27,14 @@ def test_a_report_is_written(spark, odd_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
+def test_merges_print_what_they_did(odd_dir, store, capsys):
+    main(["merge-posts", "--posts", FORUM_POSTS.location(odd_dir), "--store", store.location])
+    assert "inserted" in capsys.readouterr().out
+    for show, printed in (("0", False), ("5", True)):
+        main(["merge-bars", "--bars", PRICE_BARS.location(odd_dir), "--store", store.location, "--show", show])
+        assert ("confirmed" in capsys.readouterr().out) == printed
+
+
 def test_a_trained_model_can_score_a_job(odd_dir, store, tmp_path):
     main(["train-sentiment", "--sentences", LABELED_SENTENCES.location(odd_dir), "--output", str(tmp_path)])
     inputs = ["--posts", FORUM_POSTS.location(odd_dir), "--listing", LISTED_SYMBOLS.location(odd_dir)]

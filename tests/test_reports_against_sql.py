@@ -1,5 +1,6 @@
 """Every report that has a SQL statement returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -20,36 +21,35 @@ STATED = [name for name in reports() if _statement(name)]
 TOLERANCES = {"indicator_chart_series": 0.001001}
 
 
-def _check(spark, name, data_dir):
-    expected = run_sql(_statement(name), data_dir)
-    assert_same_rows(reports()[name](spark, data_dir).toArrow(), expected, TOLERANCES.get(name, 1e-9))
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def settings(spark, cluster_like, sample_dir, odd_dir, tmp_path_factory):
+    """The session and input folder for each kind of tables."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": (spark, sample_dir), "odd": (cluster_like, odd_dir), "empty": (spark, empty_dir)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    _check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, settings):
+    """The selected reports, run side by side, since one small job leaves most cores idle."""
 
+    def run(name, tables):
+        return reports()[name](*settings[tables]).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(cluster_like, odd_dir, name):
-    assert _check(cluster_like, name, odd_dir) > 0
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "daily_run_job",
-        "posts_incremental_job",
-        "sentiment_scorer_evaluation",
-        "ticker_communities",
-        "stream_indicators",
-    ],
-)
-def test_on_empty_tables(spark, tmp_path, name):
-    _check(spark, name, write_tables(tmp_path))
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_report_equals_its_sql(settings, results, name, tables):
+    expected = run_sql(_statement(name), settings[tables][1])
+    assert_same_rows(results[name, tables].result(), expected, TOLERANCES.get(name, 1e-9))
+    assert tables != "odd" or expected.num_rows > 0
 
 
 @pytest.mark.parametrize("name", sorted(reports().keys() - STATED))
-def test_other_reports_are_empty_on_empty_tables(spark, tmp_path, name):
-    assert reports()[name](spark, write_tables(tmp_path)).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_other_reports_give_no_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == 0

@@ -19,6 +19,7 @@ from tickerloom.sources.tables import (
     TICKER_PROFILES,
 )
 from tickerloom.streaming import market, mentions, posts
+from tickerloom.streaming.feeds import replay_feed, state_sized_for
 
 INPUTS = {
     "topic": POST_LOG,
@@ -118,6 +119,19 @@ def test_late_fetches_go_to_the_side_table_once(store, tmp_path):
     assert [row["fetched_at"] for row in rows_of(posts.late_fetches(store).read())] == [at("2024-03-02 09:00:01")]
 
 
+def test_a_replay_has_several_batches_and_leaves_the_session_as_it_was(spark, sample_dir, store):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    feed, batch_size = replay_feed(session, FORUM_POSTS, FORUM_POSTS.location(sample_dir), batches=3)
+    locations = {"posts": feed, "store": store.location, "checkpoint": f"{store.location}-checkpoint"}
+    with state_sized_for(session, feed):
+        query = posts.stream_bursts(session, **locations, batch_size=batch_size)
+    query.awaitTermination()
+    partitions = [progress.stateOperators[0].numShufflePartitions for progress in query.recentProgress]
+    assert partitions == [spark.sparkContext.defaultParallelism] * 3
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_with_an_interval_the_stream_picks_up_new_files(spark, store, tmp_path):
     feed = write_rows(FORUM_POSTS, [fetch("a")], tmp_path / "feed")
     locations = {"posts": feed, "store": store.location, "checkpoint": str(tmp_path / "checkpoint")}

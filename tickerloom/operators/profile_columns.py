@@ -20,6 +20,8 @@ MAX_FIELDS = 10_000
 # For every field, the place of its type in COLUMN_TYPES.
 Widths = Mapping[str, int]
 
+# No name, the key, and the helper columns that reading a keyed table adds.
+_RESERVED_NAMES = ("", "symbol", "_commit", "_rank")
 _AS_TYPE = {
     "int": "try_cast({cell}.num_value AS int)",
     "float": "float({cell}.num_value)",
@@ -49,7 +51,7 @@ def wide_schema(widths: Widths, existing: StructType | None = None) -> StructTyp
     it. The column's metadata always has the field's real name.
     """
     columns = {column.metadata["field"]: column for column in existing or [] if "field" in column.metadata}
-    taken = {"", "symbol", "_commit", "_rank", *(column.name.lower() for column in columns.values())}
+    taken = {*_RESERVED_NAMES, *(column.name.lower() for column in columns.values())}
     schema = StructType([StructField("symbol", StringType(), metadata={"key": True})])
     for field in [*columns, *sorted(widths.keys() - columns.keys())]:
         width = widths.get(field, 0)

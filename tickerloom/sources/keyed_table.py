@@ -25,7 +25,10 @@ from tickerloom.sources import files
 # the oldest and at least this many bytes.
 MAX_FOLDERS = 16
 MIN_MERGE_BYTES = 1 << 30
+
 _FOLDER_NAME = re.compile(r"commit-(\d+)-from-(\d+)")
+# Commits count from 1. This ``first`` marks the empty one that only records a new table's columns and key.
+_DEFINITION = 0
 
 
 class Commit(NamedTuple):
@@ -35,10 +38,6 @@ class Commit(NamedTuple):
     first: int
 
 
-# The empty folder that records a new table's columns and key.
-_DEFINITION = 0
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per ``key``.
@@ -50,7 +49,7 @@ class KeyedTable:
     spark: SparkSession
     location: str
     key: Sequence[str]
-    schema: str | StructType | None = None
+    schema: str | None = None
     version: Sequence[str] = ()
     keep_earliest: bool = False
 
@@ -70,7 +69,7 @@ class KeyedTable:
     def create(self, schema: StructType | None = None) -> None:
         """Create the empty table, with its key marked in the column metadata, unless it exists."""
         if not self.exists():
-            self._commit(self._empty(schema or self.schema), first=_DEFINITION)
+            self._commit(self._empty(schema), first=_DEFINITION)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The rows as of now; later writes don't affect the returned frame.
@@ -78,7 +77,7 @@ class KeyedTable:
         ``only`` holds values of some key columns and narrows the read before any shuffle.
         """
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        parts = [reader.parquet(self._folder(commit)) for commit in self._live()] or [self._empty(self.schema)]
+        parts = [reader.parquet(self._folder(commit)) for commit in self._live()] or [self._empty()]
         return self._winners(parts, only)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ class KeyedTable:
         number = max((commit.number for commit in self._folders()), default=0) + 1
         folder = self._folder(Commit(number, number if first is None else first))
         if self.schema:
-            rows = rows.select(*self._struct(self.schema).names)
+            rows = rows.select(*StructType.fromDDL(self.schema).names)
         # Sorted files let Parquet statistics skip most of the data in a lookup by key.
         writer = rows.sortWithinPartitions(*self.key).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
@@ -152,17 +151,13 @@ class KeyedTable:
             rows = first_per_key(rows, self.key, [*map(direction, self.version), F.desc("_commit")])
         return rows.drop("_commit")
 
-    def _empty(self, schema: str | StructType | None) -> DataFrame:
-        if schema is None:
+    def _empty(self, schema: StructType | None = None) -> DataFrame:
+        if schema is None and self.schema is None:
             raise FileNotFoundError(f"No table at {self.location}")
         columns = [
             F.expr(f"cast(NULL AS {field.dataType.simpleString()})").alias(
                 field.name, metadata={**field.metadata, "key": field.name in self.key}
             )
-            for field in self._struct(schema)
+            for field in schema or StructType.fromDDL(self.schema)
         ]
         return self.spark.range(0).select(*columns).where("false")
-
-    @staticmethod
-    def _struct(schema: str | StructType) -> StructType:
-        return StructType.fromDDL(schema) if isinstance(schema, str) else schema

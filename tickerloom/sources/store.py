@@ -49,7 +49,8 @@ class Store:
 
         self.profile_fields = self.table("profile_fields", FIELD_KEY, PROFILE_FIELD_SCHEMA, version=RECORD_ORDER)
         self.wide_profiles = {
-            "stock": self.table("stocks_info", ["symbol"]), "etf": self.table("etfs_info", ["symbol"])
+            "stock": self.table("stocks_info", ["symbol"]),
+            "etf": self.table("etfs_info", ["symbol"]),
         }
         self.rejected_profiles = self.table(
             "rejected_profiles", ["fetch_id"], f"{TICKER_PROFILES.schema}, reason string"
