@@ -38,7 +38,7 @@ def _dictionary(spark, symbols, **options):
 
 def _cashtags(spark, texts, dictionary):
     fetches = frame_of(spark, FORUM_POSTS, [fetch(str(number), title=text) for number, text in enumerate(texts)])
-    return {row.title: row.cashtags for row in current_cashtags(fetches, dictionary).collect()}
+    return {row.title: row.cashtags for row in current_cashtags(fetches, dictionary, ["title"]).collect()}
 
 
 def test_boundaries_of_a_mention(spark):

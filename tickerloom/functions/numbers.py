@@ -39,7 +39,7 @@ def grouped_digits(number: str) -> Column:
 
 def percent_text(number: str) -> Column:
     """A percentage with two decimals, or one if the second is zero: ``66.67``, ``62.5``, ``100.0``."""
-    return F.expr(f"regexp_replace(string(cast({number} AS decimal(5, 2))), '0$', '')")
+    return F.expr(f"string(rint({number} * 100) / 100)")
 
 
 def correlation(left: str, right: str) -> Column:

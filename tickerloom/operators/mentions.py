@@ -60,36 +60,35 @@ def mentions_in(rows: DataFrame, dictionary: SymbolDictionary, *texts: str) -> D
 
 def with_cashtags(posts: DataFrame, dictionary: SymbolDictionary) -> DataFrame:
     """Add ``cashtags`` (distinct, in order of appearance) and ``occurrences`` to posts with unique ids."""
-    return _resolve_candidates(_with_candidates(posts, dictionary), dictionary)
+    return _resolve_candidates(_with_candidates(posts, dictionary), dictionary, posts.columns)
 
 
-def current_cashtags(fetches: DataFrame, dictionary: SymbolDictionary) -> DataFrame:
-    """``with_cashtags`` for each post's latest fetch, without shuffling text that the caller doesn't use."""
-    return _resolve_candidates(current_posts(_with_candidates(fetches, dictionary)), dictionary)
+def current_cashtags(fetches: DataFrame, dictionary: SymbolDictionary, keep: Sequence[str] = ("id",)) -> DataFrame:
+    """``with_cashtags`` for each post's latest fetch. Only the columns to ``keep`` are shuffled and returned."""
+    return _resolve_candidates(current_posts(_with_candidates(fetches, dictionary)), dictionary, keep)
 
 
-def _resolve_candidates(posts: DataFrame, dictionary: SymbolDictionary) -> DataFrame:
+def _resolve_candidates(posts: DataFrame, dictionary: SymbolDictionary, keep: Sequence[str]) -> DataFrame:
     """Look up each post's candidates and fold the listed ones back into its row.
 
     The post's own columns ride on its first candidate, so the input is read once and needs no join with
     itself. With a broadcast dictionary, rows that are partitioned by id stay where they are.
     """
-    others = [column for column in posts.columns if column not in ("id", "_title", "_body")]
-    exploded = posts.selectExpr("*", "posexplode_outer(concat(_title, _body)) AS (_place, _piece)").selectExpr(
+    exploded = posts.selectExpr("*", "posexplode_outer(concat(_title, _body)) AS (_place, _piece)").select(
         "id",
         "_place",
         # Posts without candidates would all share the null key. No symbol contains a space.
-        "nvl(_piece, ' ' || id) AS ticker",
-        *(f"IF(nvl(_place, 0) = 0, {column}, NULL) AS {column}" for column in others),
+        F.expr("nvl(_piece, ' ' || id) AS ticker"),
+        F.when(F.expr("nvl(_place, 0) = 0"), F.struct(*keep)).alias("_post"),
     )
     return (
         dictionary.flag_listed(exploded)
         .groupBy("id")
         .agg(
-            *(F.expr(f"any_value({column}, true) AS {column}") for column in others),
+            F.expr("any_value(_post, true) AS _post"),
             F.expr("sort_array(collect_list(IF(listed, struct(_place, ticker), NULL))).ticker AS _found"),
         )
-        .selectExpr("* EXCEPT (_found)", "array_distinct(_found) AS cashtags", "size(_found) AS occurrences")
+        .selectExpr("_post.*", "array_distinct(_found) AS cashtags", "size(_found) AS occurrences")
     )
 
 
@@ -99,7 +98,7 @@ def posts_mentioning(fetches: DataFrame, dictionary: SymbolDictionary, ticker: s
     newest = fetches.groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
     likely = fetches.where(F.col("title").contains(ticker) | F.col("selftext").contains(ticker))
     return (
-        current_cashtags(likely, dictionary)
+        current_cashtags(likely, dictionary, fetches.columns)
         .where(F.array_contains("cashtags", F.lit(ticker)))
         .join(newest, ["id", "fetched_at"], "left_semi")
         .withColumn("cashtags", F.sort_array("cashtags"))

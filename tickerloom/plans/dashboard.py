@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +32,23 @@ def publish_dashboard(spark: SparkSession, *, store: str, labels: str, output: s
     indicators = tables.indicators.read(only=tickers.select("ticker"))
     _, descriptions, facts, charts = run_together(
         spark,
-        lambda: _publish(target, "cards", cards(mentions)),
+        lambda: _publish(target, "cards", mentions, cards),
         lambda: _publish(target, "summaries", summaries(fields)),
         lambda: _publish(target, "facts", shown_facts(fields, FACT_LABELS.read(spark, labels))),
-        lambda: _publish(target, "charts", chart_series(indicators.withColumn("exact_close", F.col("close")))),
+        lambda: _publish(target, "charts", indicators.withColumn("exact_close", F.col("close")), chart_series),
     )
     return page_index(tickers, descriptions, facts, charts)
 
 
-def _publish(target: Store, view: str, rows: DataFrame) -> DataFrame:
-    # Ranges of the whole key keep a ticker's rows together, yet spread a crowded ticker over several files.
+def _publish(
+    target: Store, view: str, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Write in ranges of the whole key, which keep a ticker together yet spread a crowded one over several files.
+
+    Finding the ranges reads ``rows`` an extra time, so costly formatting is left to ``finish``.
+    """
     ranged = rows.withColumnRenamed("symbol", "ticker").repartitionByRange(*VIEW_KEYS[view])
-    return target.table(view, VIEW_KEYS[view]).replace(ranged)
+    return target.table(view, VIEW_KEYS[view]).replace(finish(ranged))
 
 
 def look_up(spark: SparkSession, *, output: str, view: str, ticker: str) -> DataFrame:

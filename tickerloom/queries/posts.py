@@ -31,8 +31,7 @@ def post_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_cashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's tickers in order of first appearance."""
-    tagged = mentions.current_cashtags(FORUM_POSTS.load(spark, data_dir), inputs.dictionary(spark, data_dir))
-    return tagged.select("id", "cashtags", "occurrences")
+    return mentions.current_cashtags(FORUM_POSTS.load(spark, data_dir), inputs.dictionary(spark, data_dir))
 
 
 def ticker_dropdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +41,8 @@ def ticker_dropdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_of_ticker(spark: SparkSession, data_dir: str, ticker: str = "ZORQ") -> DataFrame:
     """All posts that mention one ticker."""
-    found = mentions.posts_mentioning(FORUM_POSTS.load(spark, data_dir), inputs.dictionary(spark, data_dir), ticker)
-    return found.drop("fetched_at", "url", "permalink")
+    fetches = FORUM_POSTS.load(spark, data_dir).drop("url", "permalink")
+    return mentions.posts_mentioning(fetches, inputs.dictionary(spark, data_dir), ticker).drop("fetched_at")
 
 
 def post_sentiment(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
