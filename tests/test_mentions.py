@@ -57,6 +57,12 @@ def test_random_texts_match_a_search_for_every_symbol(cluster_like, max_broadcas
     }
 
 
+def test_a_huge_text_is_searched_whole(spark):
+    fetches = frame_of(spark, FORUM_POSTS, [fetch("a", selftext="QV word " * 300_000 + "ZZ")])
+    (post,) = current_cashtags(fetches, _dictionary(spark, ["QV", "ZZ"]), ["selftext"]).collect()
+    assert (post.cashtags, post.occurrences, len(post.selftext)) == (["QV", "ZZ"], 300_001, 2_400_002)
+
+
 def test_an_empty_listing_finds_nothing(spark):
     assert _cashtags(spark, ["A B"], _dictionary(spark, [None, "", "A B"])) == {"A B": []}
 

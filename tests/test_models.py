@@ -116,6 +116,12 @@ def test_there_are_as_many_clusters_as_different_points(spark, different):
     assert all(row.cluster == int(row.ticker) % different for row in clusters)
 
 
+def test_an_overflowed_feature_does_not_stop_the_clustering(spark):
+    rows = [(str(number), value, float(number), 0.0) for number, value in enumerate([0.1, 0.2, 0.9, np.nan, np.inf])]
+    clusters = cluster_tickers(spark.createDataFrame(rows, ["ticker", *FEATURES])).collect()
+    assert len(clusters) == 5 and {row.cluster for row in clusters} == {0, 1, 2, 3}
+
+
 def test_the_range_model_beats_the_median(spark, sample_dir, store):
     bars = PRICE_BARS.location(sample_dir)
     forecasts = train_range_model(spark, bars=bars, test_from=reports.TEST_FROM, output=store.location)

@@ -30,7 +30,7 @@ from tickerloom.streaming.posts import stream_bursts, stream_first_states, strea
 def run_report(spark: SparkSession, *, name: str, data_dir: str, output: str | None = None) -> DataFrame | None:
     """Run a report over a folder of input tables. Shows its first rows, or writes all to a new Parquet folder."""
     if name not in reports():
-        raise SystemExit(f"Unknown report {name!r}. Choose from: {', '.join(sorted(reports()))}")
+        raise SystemExit(f"Unknown report {name!r}. See: tickerloom report --help")
     rows = reports()[name](spark, data_dir)
     return rows.write.parquet(output) if output else rows
 
@@ -106,6 +106,9 @@ def build_parser() -> argparse.ArgumentParser:
                     default=argparse.SUPPRESS,
                     **_OPTION_KINDS[parameter.annotation.split(" | ")[0]],
                 )
+    report = commands.choices["report"]
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "reports:\n" + "\n".join(f"  {name:30}{function.__doc__}" for name, function in reports().items())
     return parser
 
 

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import finite
 from tickerloom.operators.mentions import mention_counts
 from tickerloom.operators.returns import VOLATILITY, daily_returns
 from tickerloom.runtime import cached, materialize, run_together
@@ -63,11 +64,12 @@ def cluster_tickers(features: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _standardized(features: DataFrame) -> tuple[int, DataFrame]:
-    """The number of rows, and the rows with their ``point``. A constant feature becomes 0."""
-    scales = (f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0))" for name in FEATURES)
-    tickers, *found = features.selectExpr("count(*)", *scales).first()
-    point = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, found)]
-    return tickers, features.withColumn("point", F.array(*point))
+    """The number of rows, and the rows with their ``point``. A constant feature, or a value that overflowed, is 0."""
+    values = [finite(name) for name in FEATURES]
+    scales = (F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value))) for value in values)
+    tickers, *found = features.select(F.count("*"), *scales).first()
+    point = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(values, found)]
+    return tickers, features.withColumn("point", F.array(*map(F.zeroifnull, point)))
 
 
 def _fault(model: KMeansModel) -> tuple[int, float]:

@@ -85,7 +85,8 @@ def _resolve_candidates(posts: DataFrame, dictionary: SymbolDictionary, keep: Se
         dictionary.flag_listed(exploded)
         .groupBy("id")
         .agg(
-            F.expr("any_value(_post, true) AS _post"),
+            # Unlike first(), this doesn't copy the post's text again for every further candidate.
+            F.expr("collect_list(_post)[0] AS _post"),
             F.expr("sort_array(collect_list(IF(listed, struct(_place, ticker), NULL))).ticker AS _found"),
         )
         .selectExpr("_post.*", "array_distinct(_found) AS cashtags", "size(_found) AS occurrences")
