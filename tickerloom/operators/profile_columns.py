@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,12 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, St
 from tickerloom.functions.literals import sql_string
 from tickerloom.operators.profiles import KINDS, as_records
 
+log = logging.getLogger(__name__)
+
 # Column types from narrow to wide; a field gets the widest that any of its values needs. The first entry
 # is for a field that has had no value yet.
 COLUMN_TYPES = (StringType(), IntegerType(), FloatType(), DoubleType(), TimestampType(), StringType())
-# More fields than this are not a schema any more, and would not fit in a query plan.
+# More columns would not fit in a query plan. Further fields, the rarest, are kept in the long table only.
 MAX_FIELDS = 10_000
 
 # For every field, the place of its type in COLUMN_TYPES.
@@ -38,9 +41,10 @@ def field_widths(fields: DataFrame) -> dict[str, Widths]:
                     WHEN num_value NOT BETWEEN -2147483648 AND 2147483647 THEN 3
                     WHEN num_value % 1 != 0 THEN 2
                     WHEN num_value IS NOT NULL THEN 1 ELSE 0 END"""
-    found = fields.groupBy("kind", "field").agg(F.expr(f"max({width}) AS width")).limit(MAX_FIELDS + 1).collect()
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The profiles have more than {MAX_FIELDS} different fields, too many for columns.")
+    usage = fields.groupBy("kind", "field").agg(F.expr(f"max({width}) AS width"), F.count("*").alias("uses"))
+    found = usage.orderBy(F.desc("uses"), "kind", "field").limit(MAX_FIELDS).collect()
+    if len(found) == MAX_FIELDS:
+        log.warning("The profiles have at least %d different fields; only the commonest become columns", MAX_FIELDS)
     return {kind: {row.field: row.width for row in found if row.kind == kind} for kind in KINDS}
 
 
@@ -53,7 +57,7 @@ def wide_schema(widths: Widths, existing: StructType | None = None) -> StructTyp
     columns = {column.metadata["field"]: column for column in existing or [] if "field" in column.metadata}
     taken = {*_RESERVED_NAMES, *(column.name.lower() for column in columns.values())}
     schema = StructType([StructField("symbol", StringType(), metadata={"key": True})])
-    for field in [*columns, *sorted(widths.keys() - columns.keys())]:
+    for field in [*columns, *sorted(widths.keys() - columns.keys())][:MAX_FIELDS]:
         width = widths.get(field, 0)
         if field in columns:
             name, width = columns[field].name, max(width, columns[field].metadata["width"])
