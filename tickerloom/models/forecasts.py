@@ -129,7 +129,7 @@ def train_direction_model(
     always answering as most training days did. Without both rises and falls to learn from, the chance is constant.
     """
     tools = PostEnricher.load(spark, listing, sentiment)
-    mentions = current_mentions(FORUM_POSTS.read(spark, posts), tools.dictionary, tools.scorer)
+    mentions = current_mentions(FORUM_POSTS.read_spread(spark, posts), tools.dictionary, tools.scorer)
     cases = materialize(direction_cases(mentions, current_bars(PRICE_BARS.read(spark, bars))))
     training = _examples(cases.where(F.col("next_date") < test_from), "double(rose)")
     test = cases.where(F.col("date") >= test_from)

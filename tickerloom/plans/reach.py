@@ -20,5 +20,5 @@ def update_author_reach(spark: SparkSession, *, posts: str, listing: str, store:
     """
     dictionary = SymbolDictionary.from_listing(LISTED_SYMBOLS.read(spark, listing))
     sketches = Store(spark, store).table("author_sketches", ["ticker", "month"], SKETCH_SCHEMA)
-    sketches.upsert(monthly_author_sketches(current_mentions(FORUM_POSTS.read(spark, posts), dictionary)))
+    sketches.upsert(monthly_author_sketches(current_mentions(FORUM_POSTS.read_spread(spark, posts), dictionary)))
     return author_reach(sketches.read())

@@ -55,5 +55,5 @@ def tickers_to_load(store: Store, posts: str | None, listing: str | None) -> Dat
         mentions = stored_mentions(store.read_posts())
     else:
         dictionary = SymbolDictionary.from_listing(LISTED_SYMBOLS.read(store.spark, listing))
-        mentions = current_mentions(FORUM_POSTS.read(store.spark, posts), dictionary)
+        mentions = current_mentions(FORUM_POSTS.read_spread(store.spark, posts), dictionary)
     return save_lookup(mentioned_tickers(mentions))

@@ -42,14 +42,19 @@ def word_scorer(spark: SparkSession, data_dir: str) -> WordListScorer:
     return WordListScorer(SENTIMENT_WORDS.load(spark, data_dir))
 
 
+def posts_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fetches of all posts, ready for a search of their text."""
+    return FORUM_POSTS.read_spread(spark, FORUM_POSTS.location(data_dir))
+
+
 def mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ticker and current post."""
-    return current_mentions(FORUM_POSTS.load(spark, data_dir), dictionary(spark, data_dir))
+    return current_mentions(posts_to_search(spark, data_dir), dictionary(spark, data_dir))
 
 
 def scored_mentions(spark: SparkSession, data_dir: str, *texts: str) -> DataFrame:
     """The mentions with the sentiment of these text columns."""
-    fetches = FORUM_POSTS.load(spark, data_dir)
+    fetches = posts_to_search(spark, data_dir)
     return current_mentions(fetches, dictionary(spark, data_dir), word_scorer(spark, data_dir), texts)
 
 

@@ -31,7 +31,7 @@ def post_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_cashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's tickers in order of first appearance."""
-    return mentions.current_cashtags(FORUM_POSTS.load(spark, data_dir), inputs.dictionary(spark, data_dir))
+    return mentions.current_cashtags(inputs.posts_to_search(spark, data_dir), inputs.dictionary(spark, data_dir))
 
 
 def ticker_dropdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def post_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cashtag_dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags that aren't listed, and listed symbols that mostly match as plain words."""
-    return mentions.dictionary_audit(FORUM_POSTS.load(spark, data_dir), inputs.dictionary(spark, data_dir))
+    return mentions.dictionary_audit(inputs.posts_to_search(spark, data_dir), inputs.dictionary(spark, data_dir))
 
 
 def sentiment_scorer_evaluation(spark: SparkSession, data_dir: str, scorer: Scorer | None = None) -> DataFrame:
