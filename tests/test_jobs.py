@@ -98,6 +98,20 @@ def test_the_daily_run_retries_then_stops_then_resumes(spark, odd_dir, store, tm
     assert sent.count() == sent.select("id", "msg_time").distinct().count()
 
 
+def test_an_incremental_daily_run_reads_only_the_new_day(spark, store, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        listed_symbols=[{"symbol": "QV"}],
+        schema_versions=[{"subject": "post_log-value", "version": 1, "schema_id": 1, "schema_text": "{}"}],
+    )
+    for day in ("2024-03-01", "2024-03-02"):
+        write_tables(tmp_path / "data", forum_posts=[fetch(day, day, day, title="QV")])
+        locations = {"data_dir": data_dir, "topic": str(tmp_path / "topic"), "store": store.location}
+        report = daily.run_daily(spark, **locations, run_id=day, incremental=True, retries=0)
+    assert [(row.ticker, row.posts) for row in report.collect()] == [("QV", 2)]
+    assert [run.messages for run in store.consumer_runs.read().collect()] == [1, 1]
+
+
 def test_published_views_can_be_looked_up_and_are_replaced(spark, store, tmp_path):
     days = weekdays(date(2024, 1, 1), 40)
     data_dir = write_tables(

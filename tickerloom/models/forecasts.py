@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.attention import daily_panel
 from tickerloom.operators.bars import BAR_KEY, current_bars
+from tickerloom.operators.indicators import atr, bollinger, ema, macd, rsi
 from tickerloom.operators.mentions import current_mentions
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.plans.posts import PostEnricher
@@ -111,7 +112,8 @@ def train_range_model(spark: SparkSession, *, bars: str, test_from: date, output
 
 def direction_cases(scored_mentions: DataFrame, bars: DataFrame) -> DataFrame:
     """Every trading day of the mentioned tickers, with whether the next one ``rose``. Filled days are no cases."""
-    traded = daily_panel(scored_mentions, bars).where("close > 0").join(bars, list(BAR_KEY), "left_semi")
+    panel = daily_panel(scored_mentions, bars, rsi(), macd(), ema(21, 50), atr(), bollinger())
+    traded = panel.where("close > 0").join(bars, list(BAR_KEY), "left_semi")
     return traded.select(
         *BAR_KEY,
         F.expr(f"lead(date) OVER ({_BY_DATE}) AS next_date"),

@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_day, utc_month
 from tickerloom.operators.bars import BAR_KEY, by_date
-from tickerloom.operators.indicators import OVERBOUGHT, OVERSOLD, indicator_table, newest_rows
+from tickerloom.operators.indicators import (
+    OVERBOUGHT,
+    OVERSOLD,
+    Indicator,
+    atr,
+    eligible_series,
+    ema,
+    newest_rows,
+    rsi,
+    with_indicators,
+)
 from tickerloom.operators.keyed import with_max_before, with_sums_before
 from tickerloom.operators.profile_reports import UNKNOWN_SECTOR
 from tickerloom.operators.profiles import only_fields
@@ -56,28 +66,30 @@ def spikes(mentions: DataFrame, min_posts: int = 5, min_lift: int = 3, baseline_
     )
 
 
-def daily_panel(scored_mentions: DataFrame, bars: DataFrame) -> DataFrame:
-    """The indicator rows of every mentioned ticker with that day's posts. Weekend posts count on Monday."""
+def daily_panel(scored_mentions: DataFrame, bars: DataFrame, *indicators: Indicator) -> DataFrame:
+    """Every mentioned ticker's series with these indicators and each day's posts. Weekend posts count on Monday."""
     talk = materialize(
         scored_mentions.withColumn("day", utc_day("created_utc"))
         .groupBy("ticker", F.expr("IF(weekday(day) < 5, day, next_day(day, 'Monday')) AS date"))
         .agg(F.count("*").alias("posts"), *title_counts("Positive", "Negative"))
     )
+    series = eligible_series(bars.join(talk.select("ticker").distinct(), "ticker", "left_semi"))
     return (
-        indicator_table(bars.join(talk.select("ticker").distinct(), "ticker", "left_semi"))
+        with_indicators(series, *indicators)
         .join(talk, list(BAR_KEY), "left")
         .fillna(0, ["posts", "positive", "negative"])
         .withColumn("posts_5d", F.sum("posts").over(by_date().rowsBetween(-4, 0)))
     )
 
 
-def screener(indicators: DataFrame, mentions: DataFrame, today: Column) -> DataFrame:
+def screener(bars: DataFrame, mentions: DataFrame, today: Column) -> DataFrame:
     """Every ticker's latest indicators beside its posts of the last 30 days, ranked by those."""
     buzz = (
         mentions.where(F.datediff(today, utc_day("created_utc")).between(0, 29))
         .groupBy("ticker")
         .agg(F.count("*").alias("posts_30d"))
     )
+    indicators = with_indicators(eligible_series(bars), rsi(), atr(), ema(200))
     screen = materialize(
         newest_rows(indicators.where("close IS NOT NULL"))
         .withColumn("stale", F.datediff(today, "date") > STALE_DAYS)

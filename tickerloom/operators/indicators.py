@@ -137,25 +137,26 @@ def with_indicators(series: DataFrame, *indicators: Indicator) -> DataFrame:
     return rows.selectExpr(*series.columns, *outputs)
 
 
-def indicator_table(bars: DataFrame) -> DataFrame:
-    """Filled bars with the nine standard indicators, for every ticker with enough history."""
-    series = (
+def eligible_series(bars: DataFrame) -> DataFrame:
+    """The filled bars of every ticker with enough history."""
+    return (
         fill_business_days(bars)
         .withColumn("series_rows", F.count("*").over(Window.partitionBy("ticker")))
         .where(f"series_rows >= {MIN_SERIES_ROWS}")
         .select(*BAR_KEY, *BAR_VALUES)
     )
-    table = with_indicators(series, rsi(), macd(), ema(21, 50, 200), atr(), bollinger())
+
+
+def indicator_table(bars: DataFrame) -> DataFrame:
+    """The eligible series with the nine standard indicators."""
+    table = with_indicators(eligible_series(bars), rsi(), macd(), ema(21, 50, 200), atr(), bollinger())
     return table.select(*BAR_KEY, *BAR_VALUES, *INDICATOR_COLUMNS)
 
 
-def newest_rows(indicators: DataFrame) -> DataFrame:
-    """Each ticker's last indicator row, with its number of ``series_rows``."""
-    return indicators.groupBy("ticker").agg(
-        F.max("date").alias("date"),
-        *(F.expr(f"max_by({column}, date) AS {column}") for column in (*BAR_VALUES, *INDICATOR_COLUMNS)),
-        F.count("*").alias("series_rows"),
-    )
+def newest_rows(series: DataFrame) -> DataFrame:
+    """Each ticker's last row, with its number of ``series_rows``."""
+    newest = (F.max_by(column, "date").alias(column) for column in series.columns if column != "ticker")
+    return series.groupBy("ticker").agg(*newest, F.count("*").alias("series_rows"))
 
 
 def eligibility(fetches: DataFrame, period: str = "1y") -> DataFrame:

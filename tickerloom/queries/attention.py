@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import attention, returns, sketches
 from tickerloom.operators.bars import run_date
+from tickerloom.operators.indicators import macd, rsi
 from tickerloom.operators.mentions import coverage_gaps
 from tickerloom.operators.profiles import accepted_profiles, route_profiles
 from tickerloom.plans.reach import update_author_reach
@@ -27,7 +28,8 @@ def daily_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices, indicators, attention and mood per mentioned ticker and weekday."""
-    panel = attention.daily_panel(inputs.scored_mentions(spark, data_dir, "title"), inputs.bars(spark, data_dir))
+    mentions = inputs.scored_mentions(spark, data_dir, "title")
+    panel = attention.daily_panel(mentions, inputs.bars(spark, data_dir), rsi(), macd())
     return panel.select(
         "ticker", "date", "close", "volume", "rsi", "macd_hist", "posts", "positive", "negative", "posts_5d"
     )
@@ -41,7 +43,7 @@ def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tickers by their latest indicators and recent attention."""
     today = run_date(PRICE_BARS.load(spark, data_dir))
-    return attention.screener(inputs.indicators(spark, data_dir), inputs.mentions(spark, data_dir), today)
+    return attention.screener(inputs.bars(spark, data_dir), inputs.mentions(spark, data_dir), today)
 
 
 def mention_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
