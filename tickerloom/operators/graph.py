@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.skew import join_evenly
 from tickerloom.runtime import materialize
 
 # Far more than convergence takes; reaching it is an error, never a result.
@@ -30,10 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (2014). Its steps grow with the logarithm of the longest chain, and no hub gathers its neighbors.
     """
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
+    links = materialize(links.distinct())
     for _ in range(MAX_STEPS):
-        links = materialize(_small_star(_large_star(links)))
         if _is_star_forest(links):
             return links.union(links.select("lower", "lower").distinct()).toDF("node", "component")
+        links = materialize(_small_star(materialize(_large_star(links))))
     raise RuntimeError(f"Components did not settle in {MAX_STEPS} steps.")
 
 
@@ -44,13 +46,13 @@ def _least_neighbors(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the least neighbor of its lower end."""
     least = _least_neighbors(links).withColumnRenamed("node", "lower")
-    return links.join(least, "lower", "left").selectExpr("node", "nvl(least, lower) AS lower")
+    return join_evenly(links, least, ["lower"], ["node"], "left").selectExpr("node", "nvl(least, lower) AS lower")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbors to the least of them."""
     return (
-        links.join(_least_neighbors(links), "node")
+        join_evenly(links, _least_neighbors(links), ["node"], ["lower"])
         .selectExpr("IF(lower = least, node, lower) AS node", "least AS lower")
         .distinct()
     )
