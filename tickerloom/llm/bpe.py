@@ -113,7 +113,6 @@ class Encoder:
         self._inner = [ids[letter] for letter in byte_alphabet()]
         self._final = [ids[letter + vocabulary.word_end] for letter in byte_alphabet()]
         self._specials = {token: array("i", [number]).tobytes() for token, number in vocabulary.special_ids.items()}
-        self._special_pattern = regex.compile(r"(\L<tokens>)", tokens=self._specials or [" "])
         pattern = vocabulary.parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._piece_pattern = regex.compile(pattern)
         self._normalizer = tokenizers.normalizers.Sequence(
@@ -132,15 +131,13 @@ class Encoder:
         return lists_of(ids, np.diff(bounds_of(sizes[used])[words.bounds]))
 
     def _encode_word(self, word: str) -> bytes:
-        """The ids as packed 32-bit integers. A word that equals a known piece needs no splitting."""
-        if word.isascii() and word.isalpha() and (known := self._known.get(word)):
+        """The ids as packed 32-bit integers. A word of letters that is a known piece needs no splitting."""
+        if word.isalpha() and (known := self._known.get(word)) and max(word) < _FIRST_UNSETTLED:
             return known
-        return b"".join(
-            [
-                self._specials.get(part) or b"".join(map(self._encode_piece, self._pieces(part)))
-                for part in self._special_pattern.split(word)
-            ]
-        )
+        for special, packed in self._specials.items():
+            if special in word:
+                return packed.join(map(self._encode_word, word.split(special)))
+        return b"".join(map(self._encode_piece, self._pieces(word)))
 
     def _pieces(self, word: str) -> list[str]:
         """Normalize and split. Newer characters go by the Unicode tables that the file format's own library has."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,22 @@ from tickerloom.llm.words import PUNCTUATION_APART, Words
 from tickerloom.runtime import broadcast_if_few, materialize
 
 NGRAM_LENGTHS = (1, 2)
+# N-grams that end in their own first word share one feature per length, so stuttering is learned for any word.
+ECHO_LENGTHS = (2, 3)
 
 
 def word_ngram_features(texts: pa.Array) -> SparseRows:
     """Words and pairs of words. Case is kept and a run of punctuation is a word, since junk shows in both."""
     words = Words.split(texts, PUNCTUATION_APART)
-    hashes, runs = words.hashes(), {length: words.runs(length) for length in NGRAM_LENGTHS}
-    return SparseRows.of(len(texts), *((text, run_hashes(hashes, n)[first]) for n, (text, first) in runs.items()))
+    hashes, found = words.hashes(), []
+    for length in NGRAM_LENGTHS:
+        text, first = words.runs(length)
+        found.append((text, run_hashes(hashes, length)[first]))
+    for length in ECHO_LENGTHS:
+        text, first = words.runs(length)
+        echoing = text[hashes[first] == hashes[first + length - 1]]
+        found.append((echoing, np.full(len(echoing), length)))
+    return SparseRows.of(len(texts), *found)
 
 
 def train_quality_model(
