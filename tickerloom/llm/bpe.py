@@ -2,38 +2,47 @@
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import unicodedata
 from array import array
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tickerloom.llm.arrays import bounds_of, lists_of, ranges
 from tickerloom.llm.batches import Columns, with_text_results
 from tickerloom.llm.words import Words
 
 DEFAULT_FILE = "word_bpe_49k.json"
-# Encoded pieces that a task remembers, about 70 MB.
-REMEMBERED_PIECES = 500_000
+# A worker remembers so many encoded pieces (about 150 MB), each up to so many bytes long.
+REMEMBERED_PIECES, REMEMBERED_PIECE_BYTES = 1_000_000, 48
 
-# Latin, Greek and Cyrillic lie below this character, and all Unicode versions in use treat them alike.
-_FIRST_UNSETTLED = "\u0530"
+_SLICE_BYTES = 4 << 20
+# Anything beyond Latin, Greek and Cyrillic, on which all Unicode versions in use agree.
+_UNSETTLED_CHARACTER = r"[^\x00-\x{52f}]"
 _NORMALIZERS = [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
 ]
 
 
+def _pack(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+_WORD_BREAK = _pack([-1])
+
+
 def byte_alphabet() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if visible, else the next from U+0100."""
     spare = iter(range(256, 512))
@@ -76,98 +85,114 @@ class Vocabulary:
         return [by_id.get(number, "") for number in range(max(by_id) + 1)]
 
 
-def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges``, which maps a pair to its rank and its result: lowest rank first, then leftmost.
+def merge_symbols(symbols: list[int], merges: Sequence[Mapping[int, int]], results: Sequence[int]) -> list[int]:
+    """Merge neighbors, lowest rank first and then leftmost. ``merges[a][b]`` is a rank, ``results[rank]`` its symbol.
 
     The symbols form a doubly linked list and the possible merges wait in a priority queue. A merge leaves the
     entries of its neighbors behind; they are skipped when they come up. So n symbols take O(n log n).
+    The symbol -1 marks an empty place, so the last of ``merges`` must be empty.
     """
-    queue = [(merge, left) for left, pair in enumerate(pairwise(symbols)) if (merge := merges.get(pair))]
-    heapq.heapify(queue)
+    size = len(symbols)
     # One empty place closes the list at both ends: as the index after the last symbol, and as index -1.
-    linked = [*symbols, None]
-    following, preceding = list(range(1, len(linked) + 1)), list(range(-1, len(symbols)))
+    linked, following, preceding = [*symbols, -1], [*range(1, size + 2)], [*range(-1, size)]
+    queue = [
+        rank * size + left for left in range(size) if (rank := merges[linked[left]].get(linked[left + 1])) is not None
+    ]
+    heapify(queue)
     while queue:
-        merge, left = heapq.heappop(queue)
+        rank, left = divmod(heappop(queue), size)
         right = following[left]
-        if merges.get((linked[left], linked[right])) is not merge:
+        if merges[linked[left]].get(linked[right]) != rank:
             continue
-        linked[left], linked[right] = merge[1], None
+        linked[left] = merged = results[rank]
+        linked[right] = -1
         before, after = preceding[left], following[right]
         following[left], preceding[after] = after, left
-        if found := merges.get((linked[before], merge[1])):
-            heapq.heappush(queue, (found, before))
-        if found := merges.get((merge[1], linked[after])):
-            heapq.heappush(queue, (found, left))
-    return [symbol for symbol in linked if symbol is not None]
+        if (rank := merges[linked[before]].get(merged)) is not None:
+            heappush(queue, rank * size + before)
+        if (rank := merges[merged].get(linked[after])) is not None:
+            heappush(queue, rank * size + left)
+    return [symbol for symbol in linked if symbol >= 0]
 
 
 class Encoder:
-    """Encodes the texts of one task. No token spans a blank, so each distinct word of a batch is encoded once."""
+    """Encodes batches of texts. No token spans a blank, so each distinct word of a batch is encoded once."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         model = vocabulary.parts["model"]
         ids = model["vocab"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        self._merges, self._results = [{} for _ in range(max(ids.values()) + 2)], []
+        for rank, merge in enumerate(model["merges"]):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            self._merges[ids[left]][ids[right]] = rank
+            self._results.append(ids[left + right])
         self._inner = [ids[letter] for letter in byte_alphabet()]
         self._final = [ids[letter + vocabulary.word_end] for letter in byte_alphabet()]
-        self._specials = {token: array("i", [number]).tobytes() for token, number in vocabulary.special_ids.items()}
+        self._specials = vocabulary.special_ids
+        self._known = {" ": _WORD_BREAK}
+
         pattern = vocabulary.parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._piece_pattern = regex.compile(pattern)
-        self._normalizer = tokenizers.normalizers.Sequence(
-            [tokenizers.normalizers.NFC(), tokenizers.normalizers.Lowercase()]
-        )
-        self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
-        self._known: dict[str, bytes] = {}
+        self._piece_or_space = regex.compile(f" |{pattern}")
+        self._unusual = "|".join([_UNSETTLED_CHARACTER, *(rf"\Q{token}\E" for token in self._specials)])
+        self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of every text."""
         words = Words.split(texts)
         distinct = words.strings().dictionary_encode()
-        encoded = [self._encode_word(word) for word in distinct.dictionary.to_pylist()]
-        sizes, used = np.fromiter(map(len, encoded), np.int64) // 4, distinct.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.int32)[ranges(bounds_of(sizes)[used], sizes[used])]
-        return lists_of(ids, np.diff(bounds_of(sizes[used])[words.bounds]))
+        unusual = pc.match_substring_regex(distinct.dictionary, self._unusual).to_numpy(zero_copy_only=False)
+        packed = self._encode_plain(distinct.dictionary.filter(~unusual).to_pylist())
+        others = [self._encode_word(word) + _WORD_BREAK for word in distinct.dictionary.filter(unusual).to_pylist()]
+        ids = np.frombuffer(b"".join([packed, *others]), np.int32)
+
+        places = np.argsort(np.argsort(unusual, kind="stable"))[distinct.indices.to_numpy()]
+        breaks = np.flatnonzero(ids < 0)
+        sizes = (np.diff(breaks, prepend=-1) - 1)[places]
+        return lists_of(ids[ranges(breaks[places] - sizes, sizes)], np.diff(bounds_of(sizes)[words.bounds]))
+
+    def _encode_plain(self, words: list[str]) -> bytes:
+        """The packed ids of many ordinary words, with a break after each."""
+        # The format lowers each character on its own, so it never makes a final sigma.
+        normalized = unicodedata.normalize("NFC", " ".join([*words, ""])).replace("Σ", "σ").lower()
+        return self._encode_pieces(self._piece_or_space.findall(normalized))
 
     def _encode_word(self, word: str) -> bytes:
-        """The ids as packed 32-bit integers. A word of letters that is a known piece needs no splitting."""
-        if word.isalpha() and (known := self._known.get(word)) and max(word) < _FIRST_UNSETTLED:
-            return known
-        for special, packed in self._specials.items():
+        """The packed ids of any word. It is normalized and split by the Unicode tables of the format's library."""
+        for special, number in self._specials.items():
             if special in word:
-                return packed.join(map(self._encode_word, word.split(special)))
-        return b"".join(map(self._encode_piece, self._pieces(word)))
+                return _pack([number]).join(map(self._encode_word, word.split(special)))
+        pieces = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(word))
+        return self._encode_pieces([piece for piece, _ in pieces])
 
-    def _pieces(self, word: str) -> list[str]:
-        """Normalize and split. Newer characters go by the Unicode tables that the file format's own library has."""
-        if word and max(word) >= _FIRST_UNSETTLED:
-            return [piece for piece, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(word))]
-        # The format lowers each character on its own, so it never makes a final sigma.
-        return self._piece_pattern.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
+    def _encode_pieces(self, pieces: list[str]) -> bytes:
+        if len(self._known) > REMEMBERED_PIECES:
+            self._known = {" ": _WORD_BREAK}
+        recall = self._known.get
+        return b"".join([recall(piece) or self._merge(piece) for piece in pieces])
 
-    def _encode_piece(self, piece: str) -> bytes:
-        if (ids := self._known.get(piece)) is None:
-            if len(self._known) >= REMEMBERED_PIECES:
-                self._known.clear()
-            *head, last = piece.encode()
-            symbols = [*map(self._inner.__getitem__, head), self._final[last]]
-            ids = self._known[piece] = array("i", merge_symbols(symbols, self._merges)).tobytes()
-        return ids
+    def _merge(self, piece: str) -> bytes:
+        data = piece.encode()
+        symbols = [*map(self._inner.__getitem__, data[:-1]), self._final[data[-1]]]
+        packed = _pack(merge_symbols(symbols, self._merges, self._results))
+        if len(data) <= REMEMBERED_PIECE_BYTES:
+            self._known[piece] = packed
+        return packed
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``. A null or blank text has no tokens; none are added or cut off."""
-    definition = documents.sparkSession.sparkContext.broadcast(vocabulary.definition)
-    encoder = None
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
 
     def apply(texts: pa.Array) -> Columns:
-        nonlocal encoder
-        encoder = encoder or Encoder(Vocabulary(definition.value))
-        ids = encoder.encode(texts)
+        # A Python worker keeps its copy of a broadcast from task to task, and with it the pieces it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Vocabulary(shared.value["definition"]))
+        ids = shared.value["encoder"].encode(texts)
         return ids, ids.value_lengths()
 
-    return with_text_results(documents, apply, "token_ids array<int>, n_tokens long", text_column)
+    results = "token_ids array<int>, n_tokens long"
+    return with_text_results(documents, apply, results, text_column, slice_bytes=_SLICE_BYTES)
 
 
 def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
