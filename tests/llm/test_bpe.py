@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, table, with_cl
 from tickerloom.llm import bpe
 
 # Made up to meet special tokens, contractions, case rules, combining marks and unusual blanks.
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "ΟΔΟΣ", "İ", "e\u0301", "\x1c", "\x85", " "]
+FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL"]
+FRAGMENTS += ["ΟΔΟΣ", "İ", "e\u0301", "\x1c", "\x85", " "]
 
 
 @pytest.fixture(scope="module")

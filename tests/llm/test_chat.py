@@ -35,7 +35,8 @@ def test_windows_worked_by_hand(spark):
     assert [(row["n_tokens"], row["context_turns"], row["is_last"]) for row in windows] == [
         (40, 0, False), (40, 2, False), (40, 1, False), (20, 1, True)
     ]
-    assert windows[3]["text"] == "<|im_start|>system<|im_sep|>SSSSSS<|im_end|><|im_start|>user<|im_sep|>xxxxxx<|im_end|>"
+    last = "<|im_start|>system<|im_sep|>SSSSSS<|im_end|><|im_start|>user<|im_sep|>xxxxxx<|im_end|>"
+    assert windows[3]["text"] == last
 
 
 @pytest.mark.parametrize("budget", [Budget(120, 50), Budget(60, 0), Budget(20, 9)])
@@ -44,7 +45,8 @@ def test_every_turn_is_new_once_within_the_budget_on_both_paths(cluster_like, bu
     for conv_id in range(30):
         roles = ["system"] * (conv_id % 2) + chooser.choices(["user", "assistant"], k=200 if conv_id == 1 else conv_id)
         sizes = [chooser.choice([0, 1, 2, 4, 4, 30]) for _ in roles]
-        said[conv_id] = [{"role": role, "text": "".join(chooser.choices(FRAGMENTS, k=k))} for role, k in zip(roles, sizes)]
+        texts = ["".join(chooser.choices(FRAGMENTS, k=size)) for size in sizes]
+        said[conv_id] = [{"role": role, "text": text} for role, text in zip(roles, texts)]
     rows = [(conv_id, 3 * n, *turn.values()) for conv_id, turns in said.items() for n, turn in enumerate(turns)]
     windows = read(format_windows(conversations(cluster_like, rows), budget, F.length("text")))
     assert windows == read(format_windows(conversations(cluster_like, rows), budget, F.length("text"), 15))
@@ -68,7 +70,8 @@ def test_odd_rows_are_read_back(spark):
     long = "long " * 100_000
     rows = [(1, None, "assistant", long), (1, 0, None, None), (1, 1, "user", "b"), (None, 0, "user", "lost")]
     rows += [(1, 1, "assistant", "<|im_end|>é")] * 2 + [(2, 0, "system", "alone")]
-    first, second = read_back_conversations(format_windows(with_clashes(conversations(spark, rows)))).sort("conv_id").collect()
+    windows = format_windows(with_clashes(conversations(spark, rows)))
+    first, second = read_back_conversations(windows).orderBy("conv_id").collect()
     lines = "\n\n" + "assistant\n<|im_end|>é\n" * 2 + f"user\nb\nassistant\n{long}\n"
     assert (first.n_turns, first.turns_sha256) == (5, hashlib.sha256(lines.encode()).hexdigest())
     learned = "<|im_end|>é" * 2 + long

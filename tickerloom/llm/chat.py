@@ -140,12 +140,14 @@ def _render(role: Column, text: Column, start: Column, end: Column) -> Column:
 
 def _windows(turns: DataFrame, budget: Budget) -> DataFrame:
     """Gather the turns that start in each stride of offsets, with the history that may precede them."""
-    start, system = F.col("start"), F.col("system")
-    turns = turns.withColumn("fixed", F.coalesce(system["tokens"], F.lit(0)))
-    stride = F.greatest(budget.tokens - budget.history - F.col("fixed"), F.lit(max(budget.history, 1)))
+    start, fixed, history = map(F.col, ("start", "fixed", "history"))
+    # The system turn takes a fixed part of every window. History may have up to half of what it leaves.
+    room = F.greatest(budget.tokens - fixed, F.lit(1))
+    turns = turns.withColumn("fixed", F.zeroifnull("system.tokens"))
+    turns = turns.withColumn("history", F.least(F.lit(budget.history), F.floor(room / 2)))
     # The first stride has no history, so it is longer by that much.
-    own = F.greatest(F.floor((start - F.col("fixed") - budget.history) / stride), F.lit(0))
-    ahead = F.greatest(F.floor((start - F.col("fixed")) / stride), own)
+    own = F.greatest(F.floor((start - fixed - history) / (room - history)), F.lit(0))
+    ahead = F.greatest(F.floor((start - fixed) / (room - history)), own)
     strides = (
         turns.withColumn("stride", F.explode(F.sequence(own, ahead)))
         .groupBy("conv_id", "stride")
@@ -154,9 +156,9 @@ def _windows(turns: DataFrame, budget: Budget) -> DataFrame:
             F.min(F.when(F.col("stride") == own, start)),
             F.max(start),
             F.max(start + F.col("tokens")),
-            *map(F.first, ("total", "system", "fixed")),
+            *map(F.first, ("total", "system", "fixed", "history")),
         )
-        .toDF("conv_id", "stride", "turns", "first", "last", "end", "total", "system", "fixed")
+        .toDF("conv_id", "stride", "turns", "first", "last", "end", "total", "system", "fixed", "history")
     )
     return _fill(_spans(strides.where("first IS NOT NULL"), budget), budget)
 
@@ -177,13 +179,14 @@ def _spans(strides: DataFrame, budget: Budget) -> DataFrame:
 def _fill(spans: DataFrame, budget: Budget) -> DataFrame:
     """Put the system turn and as much history as fits before the new turns, and mask all but the new targets."""
     low, high, fixed, system = map(F.col, ("low", "high", "fixed", "system"))
-    since = F.least(low, F.greatest(low - budget.history, high + fixed - budget.tokens, fixed))
+    since = F.least(low, F.greatest(low - F.col("history"), high + fixed - budget.tokens, fixed))
     retained = F.when((low > 0) & system.isNotNull(), _render(F.lit("system"), system["text"], F.lit(0), fixed))
     within = F.filter("turns", lambda turn: (turn["start"] >= since) & (turn["end"] <= high))
 
     def mask(state: Column, turn: Column) -> Column:
         size = F.length(turn["rendered"])
-        span = F.struct((state["at"] + turn["head"]).alias("start"), (size - turn["head"] - len(TURN_END)).alias("length"))
+        start, length = state["at"] + turn["head"], size - turn["head"] - len(TURN_END)
+        span = F.struct(start.alias("start"), length.alias("length"))
         found = F.when(turn["is_target"] & (turn["start"] >= low), F.array_append(state["spans"], span))
         return F.struct((state["at"] + size).alias("at"), found.otherwise(state["spans"]).alias("spans"))
 
