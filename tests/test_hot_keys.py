@@ -1,15 +1,19 @@
 """Operators that split a crowded key give what a plain pass over the whole key gives."""
 
+from datetime import date
 from itertools import accumulate
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import bar, frame_of
 from tests.comparing import assert_same_rows
 from tickerloom.operators.keyed import in_slices, with_max_before, with_sums_before
+from tickerloom.operators.returns import with_forward_returns
+from tickerloom.operators.skew import join_evenly
 from tickerloom.operators.versions import Versioning
-from tickerloom.sources.tables import FORUM_POSTS
+from tickerloom.sources.tables import FORUM_POSTS, PRICE_BARS
 
 
 @pytest.fixture
@@ -42,3 +46,23 @@ def test_versions_stitched_from_slices_equal_whole_ones(cluster_like, odd_dir, m
     columns = {"key": ["id"], "order": ["fetched_at"], "tracked": ["title", "author"], "last": ["score"]}
     stitched = Versioning(**columns, max_rows_per_task=max_rows_per_task)(fetches)
     assert_same_rows(stitched.toArrow(), Versioning(**columns)(fetches).toArrow())
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_an_even_join_equals_a_plain_one(cluster_like, crowded, how):
+    rows = crowded[1].union(cluster_like.createDataFrame([(None, 0, 0)], crowded[1].schema))
+    matches = cluster_like.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "name string, mark int")
+    even = join_evenly(rows, matches, ["name"], ["place"], how)
+    assert_same_rows(even.toArrow(), rows.join(matches, "name", how).toArrow())
+
+
+def test_half_of_all_mentions_on_one_ticker_and_day_are_spread_evenly(cluster_like):
+    session = cluster_like.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    mentions = session.range(8000).selectExpr(
+        "IF(id % 2 = 0, 'QV', string(id)) AS ticker", "id", "TIMESTAMP '2024-03-05 12:00:00Z' AS created_utc"
+    )
+    joined = with_forward_returns(mentions, frame_of(session, PRICE_BARS, [bar("QV", date(2024, 3, 4), 5.0)]))
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("entry_close")).collect()
+    assert sum(row[2] for row in sizes) == 4000 and max(row[1] for row in sizes) < 1700

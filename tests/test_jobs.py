@@ -1,24 +1,28 @@
 """Reruns, failures and side outputs of the batch jobs. All inputs and failures are made up."""
 
+import json
 from datetime import date
 
 import pytest
 
 from tests.building import at, bar, fetch, frame_of, message, post_bytes, rows_of, weekdays, write_rows, write_tables
 from tests.comparing import assert_same_rows, run_sql
-from tickerloom.plans import daily
-from tickerloom.plans.dashboard import VIEW_KEYS, look_up, publish_dashboard
+from tickerloom.functions import frames
+from tickerloom.plans import daily, produce
+from tickerloom.plans.dashboard import VIEW_KEYS, look_up, publish_dashboard, serve_page
 from tickerloom.plans.export import export_table
 from tickerloom.plans.incremental import run_posts_increment
-from tickerloom.plans.listing import load_listing
+from tickerloom.plans.listing import load_listing, refresh_listing
 from tickerloom.plans.merges import merge_bars
-from tickerloom.plans.posts import backfill_posts, run_posts_job
+from tickerloom.plans.posts import backfill_posts, quarantine_messages, run_posts_job
 from tickerloom.plans.prices import check_bars, run_statistics_job
+from tickerloom.plans.profiles import split_profiles
 from tickerloom.plans.stocks import run_stocks_job
 from tickerloom.queries import jobs_sql
+from tickerloom.sources import topic as topics
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.tables import FACT_LABELS, FORUM_POSTS, LISTED_SYMBOLS, POST_LOG, PRICE_BARS, SENTIMENT_WORDS
-from tickerloom.sources.topic import FileTopic
+from tickerloom.sources.topic import FileTopic, open_topic
 
 
 def _lookups(data_dir):
@@ -54,12 +58,13 @@ def test_a_stop_before_the_offsets_are_saved_loses_and_doubles_nothing(spark, od
             raise OSError("made-up failure")
         return upsert(table, batch)
 
-    run(until=at("2024-07-01"))
-    with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(KeyedTable, "upsert", upsert_all_but_offsets)
-        run()
-    reports = run().collect()
-    assert sorted(report.run_no for report in reports) == [1, 2]
+    for until in (at("2024-07-01"), at("2025-01-01"), None):
+        with monkeypatch.context() as patched, pytest.raises(OSError):
+            patched.setattr(KeyedTable, "upsert", upsert_all_but_offsets)
+            run(until=until)
+        resumed = run(until=until).drop("next_offsets", "posts_commit")
+    assert_same_rows(resumed.toArrow(), run_sql(jobs_sql.POSTS_INCREMENTAL_JOB, odd_dir))
+    reports = resumed.collect()
     assert sum(report.messages for report in reports) == POST_LOG.load(spark, odd_dir).count()
     assert sum(report.rejected for report in reports) == store.rejected_messages.read().count()
     assert_same_rows(store.read_posts().toArrow(), run_sql(jobs_sql.POSTS_JOB, odd_dir))
@@ -98,21 +103,30 @@ def test_the_daily_run_retries_then_stops_then_resumes(spark, odd_dir, store, tm
     assert sent.count() == sent.select("id", "msg_time").distinct().count()
 
 
-def test_an_incremental_daily_run_reads_only_the_new_day(spark, store, tmp_path):
+def test_an_incremental_daily_run_reads_only_new_input(spark, store, tmp_path, monkeypatch):
     data_dir = write_tables(
         tmp_path / "data",
         listed_symbols=[{"symbol": "QV"}],
         schema_versions=[{"subject": "post_log-value", "version": 1, "schema_id": 1, "schema_text": "{}"}],
     )
-    for day in ("2024-03-01", "2024-03-02"):
+    read, polled_posts = [], produce.polled_posts
+
+    def watch_input(fetches, *options):
+        read.append([row.id for row in fetches.collect()])
+        return polled_posts(fetches, *options)
+
+    monkeypatch.setattr(produce, "polled_posts", watch_input)
+    # The second file comes late.
+    for day in ("2024-03-02", "2024-03-01"):
         write_tables(tmp_path / "data", forum_posts=[fetch(day, day, day, title="QV")])
         locations = {"data_dir": data_dir, "topic": str(tmp_path / "topic"), "store": store.location}
-        report = daily.run_daily(spark, **locations, run_id=day, incremental=True, retries=0)
+        report = daily.run_daily(spark, **locations, incremental=True, retries=0)
+    assert read == [["2024-03-02"], ["2024-03-01"]]
     assert [(row.ticker, row.posts) for row in report.collect()] == [("QV", 2)]
     assert [run.messages for run in store.consumer_runs.read().collect()] == [1, 1]
 
 
-def test_published_views_can_be_looked_up_and_are_replaced(spark, store, tmp_path):
+def test_published_views_can_be_looked_up_and_are_replaced(spark, store, tmp_path, capsys):
     days = weekdays(date(2024, 1, 1), 40)
     data_dir = write_tables(
         tmp_path / "data",
@@ -130,12 +144,17 @@ def test_published_views_can_be_looked_up_and_are_replaced(spark, store, tmp_pat
         backfill_posts(spark, posts=posts, store=store.location, **_lookups(data_dir))
         profiles = f"{data_dir}/ticker_profiles.parquet"
         run_stocks_job(spark, bars=PRICE_BARS.location(data_dir), profiles=profiles, store=store.location)
-        publish_dashboard(spark, store=store.location, labels=FACT_LABELS.location(data_dir), output=output)
+        labels, hidden = FACT_LABELS.location(data_dir), ["01-01", "2024-01-02", "2023-01-03"]
+        publish_dashboard(spark, store=store.location, labels=labels, output=output, hidden_dates=hidden)
         return {view: look_up(spark, output=output, view=view, ticker="QV").collect() for view in VIEW_KEYS}
 
     page = publish(fetch("a", title="QV ZZ"))
-    assert [row.date for row in page.pop("charts")] == days
+    assert [row.date for row in page.pop("charts")] == days[2:]
     assert all(len(rows) == 1 for rows in page.values())
+    served = serve_page(spark, output=output, ticker="QV")
+    assert dict(served.groupBy("section").count().collect()) == {"summary": 1, "fact": 1, "post": 1, "chart": 38}
+    served.explain("formatted")
+    assert capsys.readouterr().out.count("EqualTo(ticker,QV)") == 4
     assert not any(publish(fetch("a", "2024-03-02", title="only ZZ")).values())
 
 
@@ -177,3 +196,68 @@ def test_a_downloaded_listing_keeps_na_and_sets_blank_symbols_aside(spark, store
         ("NA", 1, 'Nano "A", Inc', False, True, date(2020, 1, 2), None)
     ]
     assert [row.name for row in store.table("rejected_listings", ["name"]).read().collect()] == ["Nameless"]
+
+
+def test_a_failed_or_repeated_listing_refresh_changes_no_post(spark, odd_dir, store, tmp_path, monkeypatch):
+    def listing(*symbols):
+        (path := tmp_path / f"{symbols[0]}.csv").write_text("\n".join(["symbol", *symbols]))
+        return {"csv": str(path), "store": store.location}
+
+    def fail(table, batch):
+        raise OSError("made-up failure")
+
+    topic = write_rows(POST_LOG, [message(0, 0, "2024-01-01", post_bytes(id="a", title="OLD NA QV"))], tmp_path / "log")
+    load_listing(spark, **listing("OLD", "QV"))
+    (post,) = rows_of(run_posts_job(spark, topic=topic, sentiment=_lookups(odd_dir)["sentiment"], store=store.location))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(KeyedTable, "upsert", fail)
+        refresh_listing(spark, **listing("NA", "QV"))
+    assert rows_of(store.read_posts()) == [post]
+    assert tuple(refresh_listing(spark, **listing("NA", "QV")).first()) == ("a", ["NA", "QV"], ["NA"], ["OLD"])
+    assert tuple(refresh_listing(spark, **listing("NA", "QV")).first()) == ("a", ["NA", "QV"], [], [])
+    assert rows_of(store.read_posts()) == [post | {"cashtags": ["NA", "QV"]}]
+
+
+def test_the_posts_job_decodes_each_message_once(spark, odd_dir, store, monkeypatch):
+    decoded, string_spans = spark.sparkContext.accumulator(0), frames._string_spans
+    monkeypatch.setattr(frames, "_string_spans", lambda values, n: decoded.add(len(values)) or string_spans(values, n))
+    run_posts_job(spark, topic=POST_LOG.location(odd_dir), store=store.location, **_lookups(odd_dir))
+    assert decoded.value == POST_LOG.load(spark, odd_dir).count()
+
+
+def test_offsets_are_worked_out_without_the_payloads(spark, odd_dir, tmp_path, monkeypatch):
+    numbered, with_sums_before = [], topics.with_sums_before
+
+    def watch(rows, *key_and_order, **values):
+        numbered.append(rows.columns)
+        return with_sums_before(rows, *key_and_order, **values)
+
+    monkeypatch.setattr(topics, "with_sums_before", watch)
+    registry = f"{odd_dir}/schema_versions.parquet"
+    produce.produce_posts(spark, posts=FORUM_POSTS.location(odd_dir), registry=registry, topic=str(tmp_path / "log"))
+    assert numbered == [["id", "msg_time", "msg_partition"]]
+
+
+def test_kafka_is_asked_for_the_saved_offsets(spark):
+    topic = open_topic(spark, "kafka://broker.invalid:9092/posts")
+    assert topic.read_options({})["startingOffsets"] == "earliest"
+    start = json.loads(topic.read_options({1: 70, 6: 2**40})["startingOffsets"])
+    assert start == {"posts": {"0": -2, "1": 70, "2": -2, "3": -2, "4": -2, "6": 2**40}}
+
+
+def test_quarantining_again_adds_no_second_copy(spark, store, tmp_path):
+    broken = message(0, 1, "2024-01-01", None)
+    topic = write_rows(POST_LOG, [message(0, 0, "2024-01-01", post_bytes(id="a")), broken], tmp_path / "log")
+    for _ in range(2):
+        stored = quarantine_messages(spark, topic=topic, store=store.location)
+        assert rows_of(stored) == [broken | {"reason": "tombstone"}]
+
+
+def test_routed_profiles_are_written_to_three_tables(spark, store, tmp_path):
+    answers = {"stock": '{"quoteType": "EQUITY"}', "etf": '{"quoteType": "ETF"}', "rejected": "{"}
+    request = {"symbol": "QV", "fetched_at": at("2024-01-01")}
+    rows = [request | {"fetch_id": number, "info": info} for number, info in enumerate(answers.values())]
+    data_dir = write_tables(tmp_path / "data", ticker_profiles=rows * 2)
+    split_profiles(spark, profiles=f"{data_dir}/ticker_profiles.parquet", output=store.location)
+    for route, info in answers.items():
+        assert [row.info for row in store.table(f"{route}_records", ["fetch_id"]).read().collect()] == [info]

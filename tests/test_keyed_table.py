@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from tickerloom.sources import keyed_table
+from tickerloom.sources.keyed_table import by_bucket
 
 SCHEMA = "name string, seen int, value string"
 
@@ -96,3 +97,27 @@ def test_many_upserts_stay_in_few_folders(spark, table, monkeypatch, first_load)
     table.compact()
     assert _content(table) == sorted(expected.values())
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
+def test_a_read_of_one_key_opens_only_its_partition(spark, store):
+    table = store.table("parted", ["id"], "id bigint", partition=by_bucket("id"))
+    table.upsert(spark.range(0))
+    table.upsert(spark.range(500))
+    table.upsert(spark.range(250, 750))
+    assert table.read().count() == 750
+    own = spark.range(300, 301).selectExpr(by_bucket("id")).first()[0]
+    others = [path for path in Path(table.location).glob("*/*/*.parquet") if path.parent.name != f"_part={own}"]
+    for path in others:
+        path.write_bytes(b"made-up damage")
+    assert len(others) == 30
+    assert [row.id for row in table.read(only=spark.range(300, 301)).collect()] == [300]
+
+
+def test_an_earlier_state_can_be_read_after_a_merge(spark, store):
+    table = store.table("numbers", ["id"], "id bigint")
+    states = [table.last_commit()]
+    for count in (2, 5):
+        table.upsert(spark.range(count))
+        states.append(table.last_commit())
+    table.compact()
+    assert [table.read(as_of=state).count() for state in states] == [0, 2, 5]

@@ -1,6 +1,7 @@
 """Held-out quality, repeatability and freedom from leaks of the models. Hand-made texts are made up."""
 
 from datetime import date
+from itertools import islice, product
 from random import Random
 from types import SimpleNamespace
 
@@ -56,6 +57,18 @@ def test_held_out_labels_and_case_play_no_part(spark):
     assert [label for label, _ in answers] == ["Positive", "Positive", "Negative", "Empty Text"]
 
 
+def test_a_rare_word_and_a_word_far_into_a_sentence_both_count(spark):
+    common = " ".join(map("".join, islice(product("abcdefghijklmnopqrstuvw", repeat=4), 270_000)))
+    rows = [(common, "neutral"), (common, "neutral"), ("rarest", "positive"), *[("grimmest", "negative")] * 2]
+    rated = [{"sentence": sentence, "label": label, "held_out": False} for sentence, label in rows]
+    model = SentimentModel.fit(frame_of(spark, LABELED_SENTENCES, rated))
+    texts = spark.createDataFrame([("unknown",), ("rarest",), ("unknown " * 512 + "rarest",)], "text string")
+    unknown, rare, far = (row[1:] for row in model.predict(texts, "text").collect())
+    assert unknown != rare == far
+    as_posts = [row[1:] for row in model(texts, "text").collect()]
+    assert as_posts[0] == as_posts[2] != as_posts[1]
+
+
 def test_the_trained_model_mostly_agrees_with_the_word_list(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     by_model = reports.sentiment_model_score_posts(spark, data_dir).toArrow().to_pandas().set_index("id")

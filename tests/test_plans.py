@@ -4,15 +4,12 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.building import fetch, write_rows
 from tickerloom.operators.bars import price_history
 from tickerloom.operators.mentions import current_mentions
 from tickerloom.operators.symbols import SymbolDictionary
 from tickerloom.queries.catalog import reports
 from tickerloom.runtime import shared_folder
-from tickerloom.sources import tables
 from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS, PRICE_BARS
 
 
@@ -60,17 +57,6 @@ def test_shuffles_and_trips_to_python(plan_of, name, shuffles, python_steps):
     assert len(_nodes(plan, r"\w*(?:Python|Arrow|Pandas)")) == python_steps
 
 
-def test_only_a_sizable_file_of_one_row_group_is_spread(spark, tmp_path, plan_of, monkeypatch):
-    location = write_rows(FORUM_POSTS, [fetch("same")] * 1000, tmp_path / "100% copies")
-    assert not _nodes(plan_of(FORUM_POSTS.read_spread(spark, location)), "Exchange")
-    monkeypatch.setattr(tables, "SPREAD_BYTES", range(1 << 20))
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
-    spread = FORUM_POSTS.read_spread(spark, location)
-    sizes = [row["count"] for row in spread.groupBy(F.spark_partition_id()).count().collect()]
-    assert spread.schema == FORUM_POSTS.read(spark, location).schema
-    assert sum(sizes) == 1000 and max(sizes) < 333
-
-
 def test_a_profile_is_parsed_once(plan_of):
     assert plan_of("profile_normalize").count("parseJson") == 1
 

@@ -108,6 +108,17 @@ def test_a_split_is_told_from_a_single_correction(spark):
     assert [(row.ticker, row.ratio, row.bars) for row in found.collect()] == [("SPLIT", 2.0, 6)]
 
 
+@pytest.mark.parametrize(("divisors", "ratios"), [([2, 1], [2.0, 0.5]), ([20], [20.0]), ([1, 0.004], [0.004])])
+def test_splits_of_prices_in_cents_are_found_with_their_true_ratio(spark, divisors, ratios):
+    rows = [
+        bar("QV", day, round((30 + 0.37 * n) / divisor, 2), f"2024-11-0{fetch}")
+        for fetch, divisor in enumerate([1, *divisors], 1)
+        for n, day in enumerate(weekdays(date(2024, 1, 1), 60))
+    ]
+    found = rescalings(frame_of(spark, PRICE_BARS, rows * 2)).orderBy("fetched_at")
+    assert [(row.ratio, row.bars) for row in found.collect()] == [(ratio, 60) for ratio in ratios]
+
+
 def test_chart_colors_follow_the_rounded_values(spark):
     rows = [
         {"date": date(2024, 1, 1), "open": 1.0004, "close": 1.0001, "macd_hist": -0.0004},

@@ -1,13 +1,17 @@
 """Late rows, restarts and replayed batches in the streaming jobs. All inputs and failures are made up."""
 
-from datetime import date
-from itertools import count
+import math
+from datetime import date, timedelta
+from itertools import count, islice, product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import at, bar, fetch, rows_of, write_rows
+from tests.building import at, bar, fetch, rows_of, write_rows, write_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.odd_tables import odd_tables
+from tickerloom.operators import indicator_state
+from tickerloom.operators.sentiment import MAX_INLINE_WORDS
 from tickerloom.queries import streams_sql
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.tables import (
@@ -19,7 +23,7 @@ from tickerloom.sources.tables import (
     TICKER_PROFILES,
 )
 from tickerloom.streaming import market, mentions, posts
-from tickerloom.streaming.feeds import replay_feed, state_sized_for
+from tickerloom.streaming.feeds import replay_feed, replay_session
 
 INPUTS = {
     "topic": POST_LOG,
@@ -39,14 +43,8 @@ JOBS = {
         "posts listing",
         lambda store: mentions.daily_mentions(store).read(),
     ),
-    "STREAM_SLIDING_SENTIMENT": (
-        mentions.stream_mood,
-        "posts listing sentiment",
-        lambda store: mentions.mood_windows(store).read(),
-    ),
-    "STREAM_INDICATORS": (
-        market.stream_latest_indicators, "bars", lambda store: market.latest_indicators(store).read()
-    ),
+    "STREAM_SLIDING_SENTIMENT": (mentions.stream_mood, "posts listing sentiment", mentions.read_mood),
+    "STREAM_INDICATORS": (market.stream_latest_indicators, "bars", market.read_latest_indicators),
     "STREAM_MENTION_BAR_JOIN": (
         market.stream_priced_mentions,
         "posts bars listing",
@@ -124,8 +122,7 @@ def test_a_replay_has_several_batches_and_leaves_the_session_as_it_was(spark, sa
     session.conf.set("spark.sql.shuffle.partitions", "2000")
     feed, batch_size = replay_feed(session, FORUM_POSTS, FORUM_POSTS.location(sample_dir), batches=3)
     locations = {"posts": feed, "store": store.location, "checkpoint": f"{store.location}-checkpoint"}
-    with state_sized_for(session, feed):
-        query = posts.stream_bursts(session, **locations, batch_size=batch_size)
+    query = posts.stream_bursts(replay_session(session, feed), **locations, batch_size=batch_size)
     query.awaitTermination()
     partitions = [progress.stateOperators[0].numShufflePartitions for progress in query.recentProgress]
     assert partitions == [spark.sparkContext.defaultParallelism] * 3
@@ -144,3 +141,32 @@ def test_with_an_interval_the_stream_picks_up_new_files(spark, store, tmp_path):
     finally:
         query.stop()
     assert sorted(row.id for row in posts.first_states(store).read().collect()) == ["a", "b"]
+
+
+def test_the_mood_stream_takes_a_word_list_too_long_to_inline(store, tmp_path):
+    tables = odd_tables()
+    invented = islice(product("qxzjv", repeat=7), MAX_INLINE_WORDS + 1)
+    tables["sentiment_words"] += [{"word": "".join(letters), "polarity": 1} for letters in invented]
+    data_dir = write_tables(tmp_path / "data", files=2, **tables)
+    locations = {name: INPUTS[name].location(data_dir) for name in ("posts", "listing", "sentiment")}
+    _drain(mentions.stream_mood, store, **locations)
+    assert_same_rows(mentions.read_mood(store).toArrow(), run_sql(streams_sql.STREAM_SLIDING_SENTIMENT, data_dir))
+
+
+def test_bars_on_time_advance_the_carried_state_and_late_ones_replay_the_history(store, tmp_path, monkeypatch):
+    replayed, replay = [], indicator_state.replay
+    monkeypatch.setattr(indicator_state, "replay", lambda bars: replayed.append(bars.count()) or replay(bars))
+
+    def deliver(days, fetched="2024-11-01"):
+        closes = {day: None if day % 50 == 25 else 50 + 9 * math.sin(day * len(fetched)) for day in days}
+        rows = [bar("QV", date(2024, 1, 1) + timedelta(day), close, fetched) for day, close in closes.items()]
+        data_dir = write_tables(tmp_path / "data", price_bars=rows)
+        _drain(market.stream_latest_indicators, store, bars=PRICE_BARS.location(data_dir))
+        expected = run_sql(streams_sql.STREAM_INDICATORS, data_dir)
+        assert_same_rows(market.read_latest_indicators(store).toArrow(), expected)
+
+    # Day 306 is a Saturday, and day 325 has no close.
+    for days in (range(307), [307], [310, 325], [329]):
+        deliver(days)
+    deliver([320], fetched="2024-12-01 12:00")
+    assert replayed == [307, 0, 0, 0, 312]

@@ -16,6 +16,8 @@ from tickerloom.models.pretrained import onnx_scorer
 from tickerloom.models.sentiment import SentimentModel, train_sentiment_model
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.plans import daily, dashboard, export, incremental, listing, posts, prices, produce, profiles, quotes
+from tickerloom.plans.backtest import run_sentiment_backtest
+from tickerloom.plans.decode import decode_by_registry
 from tickerloom.plans.merges import run_bars_merge, run_posts_merge
 from tickerloom.plans.reach import update_author_reach
 from tickerloom.plans.setup import set_up_store
@@ -39,6 +41,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "daily": daily.run_daily,
     "setup": set_up_store,
     "listing": listing.load_listing,
+    "refresh-listing": listing.refresh_listing,
     "produce": produce.produce_posts,
     "posts": posts.run_posts_job,
     "posts-increment": incremental.run_posts_increment,
@@ -47,6 +50,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "merge-posts": run_posts_merge,
     "merge-bars": run_bars_merge,
     "quarantine": posts.quarantine_messages,
+    "decode": decode_by_registry,
     "fetch-quotes": quotes.fetch_quotes,
     "profiles": profiles.load_profiles,
     "split-profiles": profiles.split_profiles,
@@ -57,6 +61,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "author-reach": update_author_reach,
     "publish": dashboard.publish_dashboard,
     "look-up": dashboard.look_up,
+    "page": dashboard.serve_page,
+    "backtest": run_sentiment_backtest,
     "export": export.export_table,
     "stream-posts": stream_posts,
     "stream-first-states": stream_first_states,
@@ -78,6 +84,10 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _offsets(text: str) -> dict[int, int]:
+    return {int(partition): int(offset) for partition, offset in (pair.split("=") for pair in text.split(","))}
+
+
 # How an option is read, by the first type in its parameter's annotation.
 _OPTION_KINDS = {
     "str": {},
@@ -86,6 +96,7 @@ _OPTION_KINDS = {
     "float": {"type": float},
     "date": {"type": date.fromisoformat},
     "datetime": {"type": _instant},
+    "Offsets": {"type": _offsets},
     "Sequence[str]": {"nargs": "+"},
 }
 

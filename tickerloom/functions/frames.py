@@ -55,7 +55,7 @@ def with_strings(messages: DataFrame, value: str, names: Sequence[str]) -> DataF
 
     @F.arrow_udf("array<int>")
     def string_spans(values: pa.Array) -> pa.Array:
-        return _string_spans(values, len(names))
+        return _string_spans(values, np.full(len(values), len(names)))
 
     strings = [
         f"string(substring({value}, _spans[{2 * index}], _spans[{2 * index + 1}])) AS {name}"
@@ -71,21 +71,38 @@ def with_strings(messages: DataFrame, value: str, names: Sequence[str]) -> DataF
     )
 
 
-def _string_spans(values: pa.Array, strings: int) -> pa.Array:
-    """Per message the start (from 1) and length of each string; null unless they fill the body exactly."""
+def with_string_list(messages: DataFrame, value: str, count: Column) -> DataFrame:
+    """Like ``with_strings`` for messages whose ``count`` of strings differs. They are added as an array ``strings``."""
+
+    @F.arrow_udf("array<int>")
+    def string_spans(values: pa.Array, counts: pa.Array) -> pa.Array:
+        return _string_spans(values, counts.to_numpy())
+
+    starts = "filter(_spans, (_, index) -> index % 2 = 0)"
+    strings = f"transform({starts}, (start, index) -> string(substring({value}, start, _spans[2 * index + 1])))"
+    return (
+        messages.withColumn("_spans", string_spans(value, count))
+        .selectExpr(*messages.columns, f"explode(array({strings})) AS strings")
+        .withColumn("well_formed", F.expr("forall(strings, text -> is_valid_utf8(text)) IS TRUE"))
+    )
+
+
+def _string_spans(values: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Per message the start (from 1) and length of each of its strings; null unless they fill the body exactly."""
     values = values.cast(pa.large_binary()).fill_null(b"")
     _, offsets, content = values.buffers()
     edges = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     data = np.frombuffer(content or b"", np.uint8)
     begin, end = edges[:-1], edges[1:]
     cursor = begin + HEADER_BYTES
-    spans = np.empty((len(values), strings, 2), np.int32)
-    for index in range(strings):
-        cursor, length = _read_lengths(data, cursor, end)
-        spans[:, index, 0], spans[:, index, 1] = cursor - begin + 1, length
-        cursor = cursor + length
-    row_starts = np.arange(len(values) + 1, dtype=np.int32) * 2 * strings
-    return pa.ListArray.from_arrays(row_starts, spans.ravel(), mask=pa.array(cursor != end))
+    firsts = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+    spans = np.empty((firsts[-1], 2), np.int32)
+    for index in range(counts.max(initial=0)):
+        rows = np.flatnonzero(counts > index)
+        start, length = _read_lengths(data, cursor[rows], end[rows])
+        spans[firsts[rows] + index] = np.column_stack((start - begin[rows] + 1, length))
+        cursor[rows] = start + length
+    return pa.ListArray.from_arrays(2 * firsts, spans.ravel(), mask=pa.array(cursor != end))
 
 
 def _read_lengths(data: np.ndarray, cursor: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.literals import sql_string
@@ -24,11 +24,15 @@ from tickerloom.sources.tables import LABELED_SENTENCES
 
 log = logging.getLogger(__name__)
 
-# The model knows this many of the most frequent words, which bounds what is sent to the executors.
-VOCABULARY_SIZE = 1 << 18
+# Words are hashed to so many features. That bounds the model's size, and still every word counts.
+HASHED_FEATURES = 1 << 20
 _RATINGS = f"array({', '.join(map(sql_string, RATINGS))})"
 
 
+def _hashed_words(text: str, limit: int | None = None) -> Column:
+    return F.transform(words(text, limit), lambda word: F.pmod(F.hash(word), F.lit(HASHED_FEATURES)).cast("string"))
+
+
 @dataclass(frozen=True)
 class SentimentModel:
     """A trained model. It is a ``Scorer``, so it can take the word list's place in any job."""
@@ -42,9 +46,10 @@ class SentimentModel:
         # Each rating's own name is an example of it, so the model has all three classes whatever the data holds.
         names = sentences.sparkSession.sql(f"SELECT col AS sentence, col AS label FROM explode({_RATINGS})")
         examples = rated.union(names).select(
-            words("sentence").alias("_words"), F.expr(f"array_position({_RATINGS}, label) - 1 AS label")
+            _hashed_words("sentence").alias("_words"), F.expr(f"array_position({_RATINGS}, label) - 1 AS label")
         )
-        features = CountVectorizer(inputCol="_words", outputCol="_features", binary=True, vocabSize=VOCABULARY_SIZE)
+        # The vocabulary has room for all hashes. It leaves out the unseen ones, which would weigh on the smoothing.
+        features = CountVectorizer(inputCol="_words", outputCol="_features", binary=True, vocabSize=HASHED_FEATURES)
         bayes = NaiveBayes(featuresCol="_features", probabilityCol="_odds", rawPredictionCol="", predictionCol="")
         return cls(Pipeline(stages=[features, bayes]).fit(examples))
 
@@ -57,9 +62,9 @@ class SentimentModel:
         """Write the model to a location that must not exist yet."""
         self.pipeline.save(location)
 
-    def predict(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add the ``predicted`` rating of a text column and its probability, ``confidence``."""
-        worded = rows.withColumn("_words", words(f"nvl({text}, '')", MAX_WORDS))
+    def predict(self, rows: DataFrame, text: str, max_words: int | None = None) -> DataFrame:
+        """Add the ``predicted`` rating of a text, or of its first ``max_words``, and its probability ``confidence``."""
+        worded = rows.withColumn("_words", _hashed_words(f"nvl({text}, '')", max_words))
         return (
             self.pipeline.transform(worded)
             # Rounding hides the last bits, which depend on the order of equally frequent words.
@@ -72,7 +77,7 @@ class SentimentModel:
         )
 
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:
-        return self.predict(rows, text).selectExpr(
+        return self.predict(rows, text, MAX_WORDS).selectExpr(
             *rows.columns, f"initcap(predicted) AS {text}_label", f"round(100 * confidence, 2) AS {text}_score"
         )
 

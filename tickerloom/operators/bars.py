@@ -99,21 +99,23 @@ def fill_business_days(bars: DataFrame) -> DataFrame:
     )
 
 
-def rescalings(fetches: DataFrame, min_bars: int = 5, min_change: float = 0.1) -> DataFrame:
+def rescalings(fetches: DataFrame, min_bars: int = 5, min_change: float = 0.1, tolerance: float = 0.02) -> DataFrame:
     """Fetches that restated at least ``min_bars`` earlier closes by one common ``ratio``, as a stock split does.
 
+    Each close is compared with that of the date's fetch before. The ratio is the median over the closes that
+    moved by ``min_change``, to three digits; ``tolerance`` around it allows for prices rounded to cents.
     Indicator rows stored before such a fetch are on the old scale unless their period is computed again.
     """
     earlier = F.lag("close").over(Window.partitionBy(*BAR_KEY).orderBy("fetched_at"))
     return (
         fetches.select(*BAR_KEY, "fetched_at", finite("close").alias("close"))
         .where("close > 0")
-        # Each distinct close counts from its first fetch, so refetching a bar adds nothing to the window.
-        .groupBy(*BAR_KEY, "close")
-        .agg(F.min("fetched_at").alias("fetched_at"))
-        .withColumn("ratio", F.round(earlier / F.col("close"), 2))
-        .where(f"abs(ratio - 1) >= {min_change}D")
-        .groupBy("ticker", "fetched_at", "ratio")
+        .distinct()
+        .withColumn("factor", earlier / F.col("close"))
+        .where(f"abs(factor - 1) >= {min_change}D")
+        .withColumn("median", F.median("factor").over(Window.partitionBy("ticker", "fetched_at")))
+        .where(f"abs(factor - median) <= {tolerance}D * median")
+        .groupBy("ticker", "fetched_at", F.expr("double(format_string('%.2e', median)) AS ratio"))
         .agg(F.count("*").alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
         .where(f"bars >= {min_bars:d}")
     )

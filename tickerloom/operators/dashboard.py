@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tickerloom.operators.keyed import first_per_key, with_sums_before
 from tickerloom.operators.mentions import mention_counts
 from tickerloom.operators.messages import MISSING
 from tickerloom.operators.profiles import FIELD_KEY, as_records, field_value
+from tickerloom.runtime import broadcast_if_few
 
 # The counts and amounts that are shown as whole numbers with thousands separators.
 GROUPED_FIELDS = {
@@ -86,7 +88,7 @@ def _format_facts(records: DataFrame, labels: DataFrame) -> DataFrame:
     grouped = " OR ".join(f"(kind = '{kind}' AND {sql_in('field', names)})" for kind, names in GROUPED_FIELDS.items())
     as_digits = F.when(F.col("is_grouped"), F.nvl(grouped_digits("rounded"), F.lit("")))
     return (
-        records.join(labels, "kind")
+        records.join(broadcast_if_few(labels, labels.count()), "kind")
         .selectExpr("* EXCEPT (cells)", "cells[field] AS cell", f"{grouped} AS is_grouped")
         .selectExpr("*", "round(cell.num_value, 2) AS rounded")
         .select(
@@ -115,13 +117,14 @@ def summaries(stored: DataFrame) -> DataFrame:
     return _stock_first(per_kind)
 
 
-def chart_series(indicators: DataFrame, hidden_dates: Sequence[date] = ()) -> DataFrame:
+def chart_series(indicators: DataFrame, hidden_dates: Sequence[date | str] = ()) -> DataFrame:
     """Indicator rows rounded for drawing, with the colors of their volume and MACD bars.
 
-    ``hidden_dates`` are market holidays to leave off the axis; the series has no weekends to begin with.
+    ``hidden_dates`` are market holidays to leave off the axis: single dates, or ``MM-dd`` for every year. The
+    series has no weekends to begin with.
     """
-    if hidden_dates:
-        indicators = indicators.where(~F.col("date").isin(list(hidden_dates)))
+    for pattern in ("yyyy-MM-dd", "MM-dd") if hidden_dates else ():
+        indicators = indicators.where(~F.date_format("date", pattern).isin(list(map(str, hidden_dates))))
     rounded = {column: nearest_thousandth(column) for column in (*BAR_VALUES, *INDICATOR_COLUMNS)}
     return indicators.withColumns(rounded).selectExpr(
         "*", "IF(open <= close, 'green', 'red') AS volume_color", "IF(macd_hist >= 0, 'green', 'red') AS macd_color"
@@ -143,3 +146,15 @@ def page_index(tickers: DataFrame, descriptions: DataFrame, facts: DataFrame, ch
         .join(drawn, "ticker", "left")
         .fillna(0, ["facts", "chart_rows"])
     )
+
+
+def page_items(description: DataFrame, facts: DataFrame, post_cards: DataFrame, chart: DataFrame) -> DataFrame:
+    """One ticker's rows of the views as one list: a row per ``section`` and ``item`` of its page."""
+    sections = {
+        "fact": facts.selectExpr("field AS item", "label", "shown", "num_value"),
+        "summary": description.unpivot([], ["kind", *SUMMARY_FIELDS], "item", "shown").dropna(),
+        "post": post_cards.selectExpr("id AS item", "title AS label", "title_line AS shown"),
+        "chart": chart.selectExpr("string(date) AS item", "macd_color AS shown", "close AS num_value"),
+    }
+    named = (rows.select(F.lit(section).alias("section"), "*") for section, rows in sections.items())
+    return reduce(lambda page, rows: page.unionByName(rows, allowMissingColumns=True), named)

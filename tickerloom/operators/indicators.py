@@ -175,14 +175,13 @@ def eligibility(fetches: DataFrame, period: str = "1y") -> DataFrame:
     )
 
 
-def signals(indicators: DataFrame) -> DataFrame:
-    """One row per ticker, date and signal that fired."""
+def with_fired_signals(indicators: DataFrame) -> DataFrame:
+    """The rows that have a close, with the signals that ``fired`` on them."""
     states = {name: F.expr(f"{gap} > {SIGNAL_THRESHOLD}") for name, gap in SIGNAL_GAPS.items()}
     fired = F.array(*(F.when(F.col(name) & ~F.lag(name).over(by_date()), name) for name in SIGNAL_GAPS))
-    return (
-        indicators.where("close IS NOT NULL")
-        .withColumns(states)
-        .withColumn("fired", fired)
-        .selectExpr("ticker", "date", "explode(fired) AS signal", "close")
-        .where("signal IS NOT NULL")
-    )
+    return indicators.where("close IS NOT NULL").withColumns(states).withColumn("fired", F.array_compact(fired))
+
+
+def signals(indicators: DataFrame) -> DataFrame:
+    """One row per ticker, date and signal that fired."""
+    return with_fired_signals(indicators).selectExpr("ticker", "date", "explode(fired) AS signal", "close")

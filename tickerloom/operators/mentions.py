@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import pieces
-from tickerloom.operators.keyed import top_per_key
+from tickerloom.operators.keyed import first_per_key, top_per_key
 from tickerloom.operators.posts import current_posts
 from tickerloom.operators.sentiment import Scorer, score_texts
 from tickerloom.operators.symbols import SymbolDictionary
@@ -35,7 +35,19 @@ def current_mentions(
     the sentiment of the ``scored`` texts. The text is searched during the scan, so the shuffle that finds
     the latest fetch carries only candidates and the columns that the caller goes on to use.
     """
-    posts = current_posts(_with_candidates(fetches, dictionary)).where("size(_title) + size(_body) > 0")
+    return _mentions(current_posts(_with_candidates(fetches, dictionary)), dictionary, scorer, scored)
+
+
+def first_mentions(fetches: DataFrame, dictionary: SymbolDictionary, scorer: Scorer) -> DataFrame:
+    """Like ``current_mentions`` with scored titles, but by each post's first fetch."""
+    first = first_per_key(_with_candidates(fetches, dictionary), ["id"], ["fetched_at"])
+    return _mentions(first, dictionary, scorer, ["title"])
+
+
+def _mentions(
+    posts: DataFrame, dictionary: SymbolDictionary, scorer: Scorer | None, scored: Sequence[str]
+) -> DataFrame:
+    posts = posts.where("size(_title) + size(_body) > 0")
     if scorer is not None:
         posts = score_texts(posts, scorer, *scored)
     # Marking the title's tickers by their place avoids searching a long watch list once per ticker.
@@ -58,9 +70,12 @@ def mentions_in(rows: DataFrame, dictionary: SymbolDictionary, *texts: str) -> D
     return dictionary.keep_listed(rows.withColumn("ticker", F.explode(candidates)))
 
 
-def with_cashtags(posts: DataFrame, dictionary: SymbolDictionary) -> DataFrame:
-    """Add ``cashtags`` (distinct, in order of appearance) and ``occurrences`` to posts with unique ids."""
-    return _resolve_candidates(_with_candidates(posts, dictionary), dictionary, posts.columns)
+def with_cashtags(posts: DataFrame, dictionary: SymbolDictionary, keep: Sequence[str] | None = None) -> DataFrame:
+    """Add ``cashtags`` (distinct, in order of appearance) and ``occurrences`` to posts with unique ids.
+
+    If columns to ``keep`` are given, only those are shuffled and returned.
+    """
+    return _resolve_candidates(_with_candidates(posts, dictionary), dictionary, keep or posts.columns)
 
 
 def current_cashtags(fetches: DataFrame, dictionary: SymbolDictionary, keep: Sequence[str] = ("id",)) -> DataFrame:

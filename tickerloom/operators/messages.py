@@ -15,6 +15,11 @@ MISSING = "None"
 MESSAGE_KEY = ("msg_partition", "msg_offset")
 # Of several messages about one post, the greatest in this order is its current state.
 MESSAGE_ORDER = ("msg_time", "msg_offset", "msg_partition")
+# The cases of a SQL CASE that name what is wrong with a message, whatever its schema.
+FRAME_FAULTS = f"""WHEN msg_value IS NULL THEN 'tombstone'
+                   WHEN length(msg_value) < {frames.HEADER_BYTES} THEN 'short_frame'
+                   WHEN substring(msg_value, 1, 1) != X'00' THEN 'bad_magic'
+                   WHEN NOT well_formed THEN 'bad_body' """
 
 
 def encode_posts(fetches: DataFrame, schema_id: int, partitions: int) -> DataFrame:
@@ -35,12 +40,7 @@ def encode_posts(fetches: DataFrame, schema_id: int, partitions: int) -> DataFra
 def inspect_messages(log: DataFrame) -> DataFrame:
     """Add the nine texts to every message, and ``reason``: why it is unusable, or null if it is valid."""
     return frames.with_strings(log, "msg_value", POST_FIELDS).selectExpr(
-        "* EXCEPT (well_formed)",
-        f"""CASE WHEN msg_value IS NULL THEN 'tombstone'
-                 WHEN length(msg_value) < {frames.HEADER_BYTES} THEN 'short_frame'
-                 WHEN substring(msg_value, 1, 1) != X'00' THEN 'bad_magic'
-                 WHEN NOT well_formed THEN 'bad_body'
-                 WHEN id = '' THEN 'no_id' END AS reason""",
+        "* EXCEPT (well_formed)", f"CASE {FRAME_FAULTS} WHEN id = '' THEN 'no_id' END AS reason"
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.graph import connected_components, solve_symmetric
 from tickerloom.operators.keyed import top_per_key
-from tickerloom.runtime import broadcast_if_few, materialize, shuffle_partitions
+from tickerloom.runtime import broadcast_if_few, cached, materialize, shuffle_partitions
 
 # Baskets are cut into blocks of this many tickers, so that no row yields more than its square in pairs.
 BLOCK_SIZE = 64
@@ -149,16 +149,15 @@ def centrality(sets: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     # A ticker without neighbors shares its rank with all, so all start from the same base: an isolated one's rank.
     base = (1 - damping) / (tickers - damping * isolated) if tickers else 0.0
 
-    def received(flows: DataFrame) -> DataFrame:
-        return (
-            members.where("others > 0")
-            .join(broadcast_if_few(flows, tickers), "node")
-            .selectExpr("node", f"{-damping}D * posts * (sum(value) OVER (PARTITION BY basket) - value) AS value")
+    share = f"{-damping}D * posts * (sum(value) OVER (PARTITION BY basket) - value) AS value"
+    # The members stay partitioned and sorted by basket, so a step with broadcast flows doesn't move them.
+    with cached(members.where("others > 0").repartition("basket").sortWithinPartitions("basket")) as linked:
+        linked.count()
+        flows = solve_symmetric(
+            strengths.where("strength > 0").selectExpr("node", "strength AS diagonal"),
+            lambda flows: linked.join(broadcast_if_few(flows, tickers), "node").selectExpr("node", share),
+            tolerance,
         )
-
-    flows = solve_symmetric(
-        strengths.where("strength > 0").selectExpr("node", "strength AS diagonal"), received, tolerance
-    )
     return strengths.join(flows, "node", "left").select(
         F.col("node").alias("ticker"), "strength", (F.expr("nvl(strength * value, 1)") * base).alias("centrality")
     )

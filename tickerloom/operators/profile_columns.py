@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,25 +11,23 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, St
 from tickerloom.functions.literals import sql_string
 from tickerloom.operators.profiles import KINDS, as_records
 
-log = logging.getLogger(__name__)
-
 # Column types from narrow to wide; a field gets the widest that any of its values needs. The first entry
 # is for a field that has had no value yet.
 COLUMN_TYPES = (StringType(), IntegerType(), FloatType(), DoubleType(), TimestampType(), StringType())
-# More columns would not fit in a query plan. Further fields, the rarest, are kept in the long table only.
-MAX_FIELDS = 10_000
+# A table with more columns would not fit in a query plan. Asking for one is an error; no field is left out.
+MAX_COLUMNS = 100_000
 
 # For every field, the place of its type in COLUMN_TYPES.
 Widths = Mapping[str, int]
 
 # No name, the key, and the helper columns that reading a keyed table adds.
-_RESERVED_NAMES = ("", "symbol", "_commit", "_rank")
+_RESERVED_NAMES = ("", "symbol", "_commit", "_rank", "_part")
 _AS_TYPE = {
     "int": "try_cast({cell}.num_value AS int)",
     "float": "float({cell}.num_value)",
     "double": "{cell}.num_value",
     "timestamp": "timestamp_seconds(86400L * unix_date({cell}.date_value))",
-    "string": "coalesce({cell}.text_value, string({cell}.num_value), string({cell}.date_value))",
+    "string": "coalesce({cell}.text_value, format_number({cell}.num_value, '0.###'), string({cell}.date_value))",
 }
 
 
@@ -41,33 +38,42 @@ def field_widths(fields: DataFrame) -> dict[str, Widths]:
                     WHEN num_value NOT BETWEEN -2147483648 AND 2147483647 THEN 3
                     WHEN num_value % 1 != 0 THEN 2
                     WHEN num_value IS NOT NULL THEN 1 ELSE 0 END"""
-    usage = fields.groupBy("kind", "field").agg(F.expr(f"max({width}) AS width"), F.count("*").alias("uses"))
-    found = usage.orderBy(F.desc("uses"), "kind", "field").limit(MAX_FIELDS).collect()
-    if len(found) == MAX_FIELDS:
-        log.warning("The profiles have at least %d different fields; only the commonest become columns", MAX_FIELDS)
+    found = fields.groupBy("kind", "field").agg(F.expr(f"max({width}) AS width")).take(MAX_COLUMNS + 1)
+    _require_room_for(len(found))
     return {kind: {row.field: row.width for row in found if row.kind == kind} for kind in KINDS}
 
 
 def wide_schema(widths: Widths, existing: StructType | None = None) -> StructType:
-    """The key ``symbol`` and a column per field. Existing columns keep their names and places, and never narrow.
+    """The key ``symbol`` and a column for each of these and the existing fields, wide enough for both.
 
-    Spark doesn't tell column names apart by case, so a field whose name is taken gets underscores after
-    it. The column's metadata always has the field's real name.
+    The result doesn't depend on the order in which fields turn up. Spark doesn't tell column names apart by
+    case, so a field whose name is taken gets underscores after it. The column's metadata has the real name.
     """
-    columns = {column.metadata["field"]: column for column in existing or [] if "field" in column.metadata}
-    taken = {*_RESERVED_NAMES, *(column.name.lower() for column in columns.values())}
-    schema = StructType([StructField("symbol", StringType(), metadata={"key": True})])
-    for field in [*columns, *sorted(widths.keys() - columns.keys())][:MAX_FIELDS]:
-        width = widths.get(field, 0)
-        if field in columns:
-            name, width = columns[field].name, max(width, columns[field].metadata["width"])
-        else:
-            name = field
-            while name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
-        schema.add(name, COLUMN_TYPES[width], metadata={"field": field, "width": width, "key": False})
-    return schema
+    held = {column.metadata["field"]: column.metadata["width"] for column in existing or [] if column.name != "symbol"}
+    fields, taken = sorted({*held, *widths}), set(_RESERVED_NAMES)
+    _require_room_for(len(fields))
+    columns = [StructField("symbol", StringType(), metadata={"key": True})]
+    for field in fields:
+        name, width = field, max(widths.get(field, 0), held.get(field, 0))
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(StructField(name, COLUMN_TYPES[width], metadata={"field": field, "width": width, "key": False}))
+    return StructType(columns)
+
+
+def only_adds_columns(schema: StructType, existing: StructType) -> bool:
+    """Whether rows written with the ``existing`` schema can be read with the new one."""
+
+    def described(columns: StructType) -> set[tuple]:
+        return {(column.name, column.dataType, column.metadata.get("field")) for column in columns}
+
+    return described(existing) <= described(schema)
+
+
+def _require_room_for(fields: int) -> None:
+    if fields > MAX_COLUMNS:
+        raise ValueError(f"The profiles have over {MAX_COLUMNS} different fields, too many to give each a column.")
 
 
 def to_wide(stored: DataFrame, schema: StructType) -> DataFrame:

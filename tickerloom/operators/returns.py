@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import utc_day
 from tickerloom.functions.numbers import correlation
 from tickerloom.operators.bars import by_date
+from tickerloom.operators.skew import join_evenly
+from tickerloom.runtime import materialize
 
 # Aggregate over daily returns: their spread, scaled to a year of 252 trading days.
 VOLATILITY = "stddev_samp(change) * sqrt(252)"
@@ -32,8 +34,7 @@ def return_risk(bars: DataFrame) -> DataFrame:
     market = returns.groupBy("date").agg(F.avg("change").alias("market"))
     return (
         returns.withColumn("drawdown", 1 - F.col("close") / F.max("close").over(by_date()))
-        # The market has one row per calendar day, however many tickers there are.
-        .join(F.broadcast(market), "date", "left")
+        .join(market, "date", "left")
         .selectExpr("*", "IF(change IS NULL, NULL, market) AS paired")
         .groupBy("ticker")
         .agg(
@@ -52,7 +53,7 @@ def with_forward_returns(mentions: DataFrame, bars: DataFrame, horizons: Sequenc
     """Add the last close before each post's day, and the return over each horizon (in bars) from there.
 
     Every bar is listed under the few days it is the entry for, which turns the as-of lookup into an
-    equi-join that Spark can split when one ticker and day is crowded.
+    equi-join. A crowded ticker and day is spread over several tasks by the posts' ``id``.
     """
     ahead = [
         (F.lead("close", horizon).over(by_date()) / F.col("close") - 1).alias(f"return_{horizon}")
@@ -64,14 +65,16 @@ def with_forward_returns(mentions: DataFrame, bars: DataFrame, horizons: Sequenc
         .select("ticker", F.expr("date AS entry_date"), F.expr("close AS entry_close"), *ahead, last_day.alias("_last"))
         .selectExpr("* EXCEPT (_last)", "explode(sequence(date_add(entry_date, 1), _last)) AS _day")
     )
-    return mentions.withColumn("_day", utc_day("created_utc")).join(entries, ["ticker", "_day"], "left").drop("_day")
+    dated = materialize(mentions.withColumn("_day", utc_day("created_utc")))
+    return join_evenly(dated, entries, ["ticker", "_day"], ["id"], "left").drop("_day")
 
 
 def author_records(scored_mentions: DataFrame, bars: DataFrame, horizon: int = 5, min_calls: int = 5) -> DataFrame:
     """How often the mood of each author's titles matched the ticker's move over the next ``horizon`` bars."""
     direction = "CASE title_label WHEN 'Positive' THEN 1 WHEN 'Negative' THEN -1 END"
+    calls = scored_mentions.where("author IS NOT NULL").select("author", "ticker", "id", "created_utc", "title_label")
     return (
-        with_forward_returns(scored_mentions.where("author IS NOT NULL"), bars, [horizon])
+        with_forward_returns(calls, bars, [horizon])
         .selectExpr("author", "ticker", f"{direction} * return_{horizon} AS gain")
         .groupBy("author", "ticker")
         .agg(F.count("gain").alias("calls"), F.expr("count_if(gain > 0) AS hits"), F.sum("gain").alias("gain"))
@@ -112,7 +115,7 @@ def pair_return_correlation(pairs: DataFrame, bars: DataFrame, min_days: int = 3
     """The correlation of daily returns for the given pairs of tickers, over the dates that both have.
 
     Returns travel as one array per ticker and year, indexed by the day of the year, so the joins move
-    one row per pair and year instead of one per pair and day.
+    one row per pair and year instead of one per pair and day. The pairs of a hub are spread over several tasks.
     """
     skipped = F.least(F.datediff("date", F.lag("date").over(by_date())), F.dayofyear("date")) - 1
     years = (
@@ -122,9 +125,10 @@ def pair_return_correlation(pairs: DataFrame, bars: DataFrame, min_days: int = 3
         .groupBy("ticker", F.year("date").alias("year"))
         .agg(F.expr("flatten(sort_array(collect_list(struct(date, days))).days) AS changes"))
     )
+    pairs, years = materialize(pairs), materialize(years)
+    with_first = join_evenly(pairs, years.toDF("ticker_a", "year", "a"), ["ticker_a"], ["ticker_b"])
     return (
-        pairs.join(years.toDF("ticker_a", "year", "a"), "ticker_a")
-        .join(years.toDF("ticker_b", "year", "b"), ["ticker_b", "year"])
+        join_evenly(with_first, years.toDF("ticker_b", "year", "b"), ["ticker_b", "year"], ["ticker_a"])
         .selectExpr("ticker_a", "ticker_b", "together", "b", "posexplode(a) AS (day, change_a)")
         .withColumn("change_b", F.expr("get(b, day)"))
         .where("change_a IS NOT NULL AND change_b IS NOT NULL")

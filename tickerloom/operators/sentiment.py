@@ -15,7 +15,7 @@ from tickerloom.runtime import materialize
 EMPTY_TEXT = "Empty Text"
 # The input length of the language models that the word list stands in for.
 MAX_WORDS = 512
-# A longer word list is joined instead of being written into the plan, which works on batches only.
+# A longer word list is joined instead of being written into the plan. The scores are the same.
 MAX_INLINE_WORDS = 20_000
 RATINGS = ("negative", "neutral", "positive")
 

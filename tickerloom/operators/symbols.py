@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +83,12 @@ def symbol_table(listing: DataFrame) -> DataFrame:
     )
 
 
+def listed_on(listing: DataFrame, day: date) -> DataFrame:
+    """The listing without the rows that had not begun, or had ended, on a day. Only real dates remove a row."""
+    absent = (_strict_date("ipo_date") > day) | (_strict_date("delisting_date") <= day)
+    return listing.where(~absent.eqNullSafe(True))
+
+
 def rows_without_symbol(listing: DataFrame) -> DataFrame:
     """The listing rows that ``symbol_table`` cannot use, each once, with its number of ``copies``."""
     return listing.where("nvl(symbol, '') = ''").groupBy(*listing.columns).agg(F.count("*").alias("copies"))

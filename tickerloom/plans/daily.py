@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +38,9 @@ def run_daily(
 ) -> DataFrame:
     """Run all stages in order over a folder of input tables, and return a report per ticker.
 
-    A finished stage leaves a marker under ``run_id`` (by default today's UTC date), so starting the same
-    run again resumes it. Every stage can be repeated without harm, which also makes retries safe.
+    A finished stage leaves a marker under ``run_id``, so starting the same run again resumes it. Without an
+    id, the last run is resumed if it is unfinished, and otherwise a new one starts. Every stage can be
+    repeated without harm, which also makes retries safe. Only new input files are sent to the topic.
     The whole topic is read, so that a changed listing reaches old posts, unless the run is ``incremental``.
     """
     stored = Store(spark, store)
@@ -53,13 +53,15 @@ def run_daily(
     posts_job = run_posts_increment if incremental else run_posts_job
     stages = {
         "setup": set_up,
-        "produce": lambda: produce_posts(spark, posts=at["forum_posts"], registry=at["schema_versions"], topic=topic),
+        "produce": lambda: produce_posts(
+            spark, posts=at["forum_posts"], registry=at["schema_versions"], topic=topic, store=store
+        ),
         "posts": lambda: posts_job(
             spark, topic=topic, listing=at["listed_symbols"], sentiment=at["sentiment_words"], store=store
         ),
         "stocks": lambda: run_stocks_job(spark, bars=at["price_bars"], profiles=at["ticker_profiles"], store=store),
     }
-    markers = f"{store}/runs/{run_id or datetime.now(UTC).date()}"
+    markers = f"{store}/runs/{run_id}" if run_id else _open_run(spark, f"{store}/numbered_runs", set(stages))
     for name, stage in stages.items():
         if files.exists(spark, f"{markers}/{name}"):
             log.info("Stage %s is already done", name)
@@ -69,6 +71,13 @@ def run_daily(
     return ticker_report(stored)
 
 
+def _open_run(spark: SparkSession, runs: str, stages: set[str]) -> str:
+    """The markers' folder of the last run if that is unfinished, else of the next."""
+    last = max(map(int, files.names_in(spark, runs)), default=1)
+    finished = stages <= set(files.names_in(spark, f"{runs}/{last}"))
+    return f"{runs}/{last + finished}"
+
+
 def _attempt(name: str, stage: Callable[[], object], retries: int, retry_seconds: float) -> None:
     for retries_left in range(retries, -1, -1):
         try:

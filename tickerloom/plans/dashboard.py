@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.dashboard import cards, chart_series, page_index, shown_facts, summaries, ticker_list
+from tickerloom.operators.dashboard import (
+    cards,
+    chart_series,
+    page_index,
+    page_items,
+    shown_facts,
+    summaries,
+    ticker_list,
+)
 from tickerloom.operators.mentions import stored_mentions
 from tickerloom.runtime import run_together
 from tickerloom.sources.store import Store
@@ -21,21 +30,28 @@ VIEW_KEYS = {
     "facts": ("ticker", "ordinal", "field"),
     "charts": ("ticker", "date"),
 }
+HOLIDAYS = ("12-25", "01-01")
 
 
-def publish_dashboard(spark: SparkSession, *, store: str, labels: str, output: str) -> DataFrame:
-    """Replace the views of every mentioned ticker from the store's tables, and return an index of the pages."""
+def publish_dashboard(
+    spark: SparkSession, *, store: str, labels: str, output: str, hidden_dates: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the views of every mentioned ticker from the store's tables, and return an index of the pages.
+
+    The charts leave out the ``hidden_dates``, each written yyyy-MM-dd, or MM-dd for every year.
+    """
     tables, target = Store(spark, store), Store(spark, output)
     mentions = stored_mentions(tables.read_posts())
     tickers = _publish(target, "tickers", ticker_list(mentions))
     fields = tables.profile_fields.read(only=tickers.selectExpr("ticker AS symbol"))
     indicators = tables.indicators.read(only=tickers.select("ticker"))
+    draw = partial(chart_series, hidden_dates=hidden_dates)
     _, descriptions, facts, charts = run_together(
         spark,
         lambda: _publish(target, "cards", mentions, cards),
         lambda: _publish(target, "summaries", summaries(fields)),
         lambda: _publish(target, "facts", shown_facts(fields, FACT_LABELS.read(spark, labels))),
-        lambda: _publish(target, "charts", indicators.withColumn("exact_close", F.col("close")), chart_series),
+        lambda: _publish(target, "charts", indicators.withColumn("exact_close", F.col("close")), draw),
     )
     return page_index(tickers, descriptions, facts, charts)
 
@@ -55,5 +71,14 @@ def look_up(spark: SparkSession, *, output: str, view: str, ticker: str) -> Data
     """One ticker's rows of a published view (tickers, cards, summaries, facts or charts), in display order."""
     if view not in VIEW_KEYS:
         raise ValueError(f"view must be one of {tuple(VIEW_KEYS)}, not {view!r}")
-    rows = Store(spark, output).table(view, VIEW_KEYS[view]).read()
-    return rows.where(F.col("ticker") == ticker).orderBy(*VIEW_KEYS[view])
+    return _rows_of(Store(spark, output), view, ticker).orderBy(*VIEW_KEYS[view])
+
+
+def serve_page(spark: SparkSession, *, output: str, ticker: str) -> DataFrame:
+    """One ticker's whole page from the published views: its summary, facts, post cards and chart."""
+    views = Store(spark, output)
+    return page_items(*(_rows_of(views, view, ticker) for view in ("summaries", "facts", "cards", "charts")))
+
+
+def _rows_of(views: Store, view: str, ticker: str) -> DataFrame:
+    return views.table(view, VIEW_KEYS[view]).read().where(F.col("ticker") == ticker)

@@ -2,84 +2,88 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.messages import inspect_messages
 from tickerloom.operators.sentiment import Scorer
-from tickerloom.plans.posts import PostEnricher, winning_posts
-from tickerloom.runtime import cached, run_together
+from tickerloom.plans.posts import PostEnricher, sift_messages, store_sifted
+from tickerloom.runtime import cached
+from tickerloom.sources import files
 from tickerloom.sources.store import POSITION, Store
-from tickerloom.sources.topic import open_topic
+from tickerloom.sources.topic import FileTopic, KafkaTopic, Offsets, at_or_after, open_topic
 
-# For each partition of the topic, the offset to read next.
-Offsets = Mapping[int, int]
+OUTCOMES = ("rejected", "inserted", "updated", "stale")
 
 
 def run_posts_increment(
-    spark: SparkSession, *, topic: str, listing: str, sentiment: str | Scorer, store: str, until: datetime | None = None
+    spark: SparkSession,
+    *,
+    topic: str,
+    sentiment: str | Scorer,
+    store: str,
+    listing: str | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Ingest the messages after the saved offsets, and return the reports of all runs so far.
 
-    With ``until``, each partition stops before its first message from that time on.
+    With ``until``, each partition stops before its first message from that time on. Without a ``listing``,
+    the symbols are those that were loaded into the store.
     """
     tables = Store(spark, store)
-    consume(open_topic(spark, topic).read(), tables, PostEnricher.load(spark, listing, sentiment), until)
+    consume(open_topic(spark, topic), tables, PostEnricher.load(spark, listing or tables, sentiment), until)
     return tables.consumer_runs.read()
 
 
-def consume(log: DataFrame, store: Store, enrich: PostEnricher, until: datetime | None = None) -> None:
+def consume(topic: FileTopic | KafkaTopic, store: Store, enrich: PostEnricher, until: datetime | None = None) -> None:
     """One run. Offsets are saved last, together with the report, so a run that stops earlier is just repeated."""
     last_run = store.consumer_runs.read().orderBy(F.desc("run_no")).first()
     run_no, start = (last_run.run_no + 1, last_run.next_offsets) if last_run else (1, {})
-    unread = log.where(_at_or_after(start))
+    unread = topic.read(start)
     end = {**start, **_end_offsets(unread, until)}
-
-    posts_before = store.posts.read()
-    with cached(inspect_messages(unread.where(~_at_or_after(end)))) as messages:
-        rejected, winners = messages.where("reason IS NOT NULL"), winning_posts(messages.where("reason IS NULL"))
-        run_together(
-            store.spark, lambda: store.posts.upsert(enrich(winners)), lambda: store.rejected_messages.upsert(rejected)
-        )
+    messages = unread.where(~at_or_after(end))
+
+    before = _commit_at_first_attempt(store, run_no)
+    # The stored posts need counting only if another job has written to them since the last run.
+    undisturbed = last_run and last_run.posts_commit == before
+    stored_before = last_run.stored_posts if undisturbed else store.posts.read(as_of=before).count()
+    with cached(sift_messages(messages)) as sifted:
+        store_sifted(sifted, store, enrich)
+        held = store.posts.read(only=sifted.where("rejected IS NULL").select("id"), as_of=before)
         offsets = ", ".join(f"{partition}, {offset}L" for partition, offset in end.items())
         store.consumer_runs.upsert(
-            _run_report(messages, winners, posts_before).selectExpr(
-                "*", f"{run_no} AS run_no", f"cast(map({offsets}) AS map<int, bigint>) AS next_offsets"
+            _outcomes(sifted, held).selectExpr(
+                "*",
+                f"{run_no} AS run_no",
+                f"{messages.count()}L AS messages",
+                f"{stored_before}L + inserted AS stored_posts",
+                f"cast(map({offsets}) AS map<int, bigint>) AS next_offsets",
+                f"{store.posts.last_commit()} AS posts_commit",
             )
         )
 
 
-def _at_or_after(offsets: Offsets) -> Column:
-    """A filter of plain comparisons, so that the scan skips read segments. It keeps all of an unknown partition."""
-    bounds = [f"(msg_partition != {partition} OR msg_offset >= {offset}L)" for partition, offset in offsets.items()]
-    return F.expr(" AND ".join(bounds) or "true")
-
-
 def _end_offsets(unread: DataFrame, until: datetime | None) -> Offsets:
     """Where this run stops. Fixing that first keeps messages that arrive meanwhile for the next run."""
     too_new = F.when(F.col("msg_time") >= F.lit(until), F.col("msg_offset"))
     return dict(unread.groupBy("msg_partition").agg(F.coalesce(F.min(too_new), F.max("msg_offset") + 1)).collect())
 
 
-def _run_report(messages: DataFrame, winners: DataFrame, posts_before: DataFrame) -> DataFrame:
-    outcomes = (
-        winners.selectExpr("id", f"{POSITION} AS offered")
-        .join(posts_before.selectExpr("id", f"{POSITION} AS held"), "id", "full")
-        .selectExpr(
-            """CASE WHEN offered IS NULL THEN 'kept' WHEN held IS NULL THEN 'inserted'
-                    WHEN offered >= held THEN 'updated' ELSE 'stale' END AS outcome"""
-        )
-    )
+def _commit_at_first_attempt(store: Store, run_no: int) -> int:
+    """The state of the posts table that the run is measured against, which excludes its own failed attempts."""
+    markers = f"{store.location}/consumer_starts/{run_no}"
+    files.touch(store.spark, f"{markers}/{store.posts.last_commit()}")
+    return min(map(int, files.names_in(store.spark, markers)))
+
+
+def _outcomes(sifted: DataFrame, held: DataFrame) -> DataFrame:
+    outcome = "CASE WHEN held IS NULL THEN 'inserted' WHEN offered >= held THEN 'updated' ELSE 'stale' END"
     return (
-        messages.selectExpr("reason IS NOT NULL AS is_rejected")
-        .unionByName(outcomes, allowMissingColumns=True)
-        .selectExpr(
-            "count(is_rejected) AS messages",
-            "count_if(is_rejected) AS rejected",
-            *(f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in ("inserted", "updated", "stale")),
-            "count(outcome) AS stored_posts",
-        )
+        sifted.where("rejected IS NULL")
+        .selectExpr("id", f"{POSITION} AS offered")
+        .join(held.selectExpr("id", f"{POSITION} AS held"), "id", "left")
+        .selectExpr(f"{outcome} AS outcome")
+        .union(sifted.where("rejected IS NOT NULL").selectExpr("'rejected'"))
+        .selectExpr(*(f"count_if(outcome = '{name}') AS {name}" for name in OUTCOMES))
     )

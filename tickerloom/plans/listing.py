@@ -2,20 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.operators.symbols import rows_without_symbol, symbol_table
-from tickerloom.runtime import run_together
+from tickerloom.operators.mentions import with_cashtags
+from tickerloom.operators.symbols import SymbolDictionary, listed_on, rows_without_symbol, symbol_table
+from tickerloom.runtime import materialize, run_together
 from tickerloom.sources.listing import read_listing_csv
 from tickerloom.sources.store import Store
 
 
-def load_listing(spark: SparkSession, *, csv: str, store: str) -> DataFrame:
-    """Replace the symbol table from the listing's CSV files, setting rows without a symbol aside, and return it."""
+def load_listing(spark: SparkSession, *, csv: str, store: str, as_of: date | None = None) -> DataFrame:
+    """Replace the symbol table from the listing's CSV files, setting rows without a symbol aside, and return it.
+
+    With ``as_of``, only what was listed on that day is loaded.
+    """
     tables, listing = Store(spark, store), read_listing_csv(spark, csv)
     symbols, _ = run_together(
         spark,
-        lambda: tables.table("symbols", ["symbol"]).replace(symbol_table(listing)),
+        lambda: tables.symbols.replace(symbol_table(listed_on(listing, as_of) if as_of else listing)),
         lambda: tables.table("rejected_listings", listing.columns).replace(rows_without_symbol(listing)),
     )
     return symbols
+
+
+def refresh_listing(spark: SparkSession, *, csv: str, store: str, as_of: date | None = None) -> DataFrame:
+    """Load a new listing and retag the stored posts by it. Returns each post's cashtags, and those added and removed.
+
+    Only posts whose cashtags change are written, all in one step, so a failed refresh can simply be repeated.
+    """
+    posts = Store(spark, store).posts
+    dictionary = SymbolDictionary.from_listing(load_listing(spark, csv=csv, store=store, as_of=as_of))
+    stored = posts.read().withColumnRenamed("cashtags", "before")
+    changes = materialize(
+        with_cashtags(stored, dictionary, keep=["id", "before"])
+        .withColumn("cashtags", F.sort_array("cashtags"))
+        .selectExpr(
+            "id", "cashtags", "array_except(cashtags, before) AS added", "array_except(before, cashtags) AS removed"
+        )
+    )
+    posts.upsert(stored.join(changes.where("size(added) + size(removed) > 0"), "id"))
+    return changes

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.keyed import latest_per_key
 from tickerloom.operators.mentions import with_cashtags
-from tickerloom.operators.messages import MESSAGE_ORDER, decode_messages, rejected_messages, type_posts
+from tickerloom.operators.messages import MESSAGE_ORDER, POST_FIELDS, inspect_messages, rejected_messages, type_posts
 from tickerloom.operators.posts import current_posts, sentiment_by_post
 from tickerloom.operators.sentiment import Scorer, WordListScorer, score_texts
 from tickerloom.operators.symbols import SymbolDictionary
-from tickerloom.runtime import run_together
+from tickerloom.runtime import cached, run_together
 from tickerloom.sources.store import POSITION, Store
 from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS, SENTIMENT_WORDS
 from tickerloom.sources.topic import open_topic
@@ -31,37 +31,57 @@ class PostEnricher:
     scorer: Scorer
 
     @classmethod
-    def load(cls, spark: SparkSession, listing: str, sentiment: str | Scorer) -> PostEnricher:
-        """``sentiment`` is the location of a word list, or any other scorer."""
-        return cls(SymbolDictionary.from_listing(LISTED_SYMBOLS.read(spark, listing)), _scorer(spark, sentiment))
+    def load(cls, spark: SparkSession, listing: str | Store, sentiment: str | Scorer) -> PostEnricher:
+        """``listing`` is a location or a store with loaded symbols; ``sentiment`` a word list or any other scorer."""
+        symbols = listing.symbols.read() if isinstance(listing, Store) else LISTED_SYMBOLS.read(spark, listing)
+        return cls(SymbolDictionary.from_listing(symbols), _scorer(spark, sentiment))
 
     def __call__(self, posts: DataFrame) -> DataFrame:
         tagged = with_cashtags(posts, self.dictionary).withColumn("cashtags", F.sort_array("cashtags"))
         return score_texts(tagged, self.scorer, "title", "selftext")
 
 
-def winning_posts(decoded: DataFrame) -> DataFrame:
-    """Each post's newest message, typed. Choosing first means that every post is searched and scored once."""
-    positioned = decoded.withColumn(POSITION, F.struct(*MESSAGE_ORDER))
-    return type_posts(latest_per_key(positioned, ["id"], [POSITION]))
+def sift_messages(messages: DataFrame) -> DataFrame:
+    """Each post's newest message, and every invalid message with its ``reason``, from one decoding pass.
 
+    Invalid messages go through the same shuffle under their log position, and only they keep their bytes.
+    Choosing first means that every post is searched and scored once.
+    """
+    invalid, position = F.col("reason").isNotNull(), F.struct(*MESSAGE_ORDER)
+    narrowed = inspect_messages(messages).select(
+        *(F.when(~invalid, F.col(field)).alias(field) for field in POST_FIELDS),
+        F.when(invalid, F.struct(*messages.columns, "reason")).alias("rejected"),
+        F.when(invalid, position).alias("rejected_at"),
+        position.alias(POSITION),
+    )
+    return latest_per_key(narrowed, ["id", "rejected_at"], [POSITION]).drop("rejected_at")
 
-def ingest_messages(messages: DataFrame, store: Store, enrich: PostEnricher) -> None:
-    """Upsert the posts in the valid messages and set the others aside. Repeating it changes nothing."""
+
+def store_sifted(sifted: DataFrame, store: Store, enrich: PostEnricher) -> None:
+    """Upsert the posts among the cached ``sift_messages`` and set the rest aside. Repeating it changes nothing."""
     run_together(
         store.spark,
-        lambda: store.posts.upsert(enrich(winning_posts(decode_messages(messages)))),
-        lambda: store.rejected_messages.upsert(rejected_messages(messages)),
+        lambda: store.posts.upsert(enrich(type_posts(sifted.where("rejected IS NULL").drop("rejected")))),
+        lambda: store.rejected_messages.upsert(sifted.where("rejected IS NOT NULL").select("rejected.*")),
     )
 
 
-def run_posts_job(spark: SparkSession, *, topic: str, listing: str, sentiment: str | Scorer, store: str) -> DataFrame:
+def ingest_messages(messages: DataFrame, store: Store, enrich: PostEnricher) -> None:
+    """Upsert the posts in the valid messages and set the others aside."""
+    with cached(sift_messages(messages)) as sifted:
+        store_sifted(sifted, store, enrich)
+
+
+def run_posts_job(
+    spark: SparkSession, *, topic: str, sentiment: str | Scorer, store: str, listing: str | None = None
+) -> DataFrame:
     """Read the whole topic into the posts table, and return that table.
 
     Stored posts that the topic no longer holds stay, and an older message never replaces a newer one.
+    Without a ``listing``, the symbols are those that were loaded into the store.
     """
     tables = Store(spark, store)
-    ingest_messages(open_topic(spark, topic).read(), tables, PostEnricher.load(spark, listing, sentiment))
+    ingest_messages(open_topic(spark, topic).read(), tables, PostEnricher.load(spark, listing or tables, sentiment))
     return tables.read_posts()
 
 

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from tickerloom.operators.messages import encode_posts
 from tickerloom.operators.posts import polled_posts
 from tickerloom.operators.topic_audit import POST_SUBJECT
+from tickerloom.runtime import materialize
+from tickerloom.sources.store import Store
 from tickerloom.sources.tables import FORUM_POSTS, SCHEMA_VERSIONS
 from tickerloom.sources.topic import PARTITIONS, open_topic
 
 log = logging.getLogger(__name__)
 
+_FILE_IDENTITY = ("file_path", "file_size", "file_modification_time")
+_FILE_SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp"
+
 
 def produce_posts(
     spark: SparkSession,
@@ -28,23 +33,35 @@ def produce_posts(
     limit: int | None = None,
     subject: str = POST_SUBJECT,
     max_message_bytes: int | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Send each poll's recent posts to the topic, and report delivered and failed messages per partition.
 
     Messages carry the id of the subject's newest schema. All fail if the subject isn't registered, and
     single ones if they exceed ``max_message_bytes``. A file topic never gets the same fetch twice.
+    A ``store`` remembers which input files were sent. Only new and changed files are then read, however old
+    their rows are, and ``limit`` applies among those.
     """
     target = open_topic(spark, topic)
     target.create()
     versions = SCHEMA_VERSIONS.read(spark, registry).where(F.col("subject") == subject)
     schema = versions.orderBy(F.desc("version")).first()
 
-    polled = polled_posts(FORUM_POSTS.read(spark, posts), forums, time_filter, limit)
+    fetches = FORUM_POSTS.read(spark, posts)
+    if store:
+        sent_files = Store(spark, store).table("sent_files", _FILE_IDENTITY, _FILE_SCHEMA)
+        present = fetches.select(*(F.col("_metadata")[name].alias(name) for name in _FILE_IDENTITY)).distinct()
+        new_files = materialize(present.subtract(sent_files.read()))
+        fetches = fetches.where(F.col("_metadata.file_path").isin([file.file_path for file in new_files.collect()]))
+
+    polled = polled_posts(fetches, forums, time_filter, limit)
     messages = encode_posts(polled, schema.schema_id if schema else 0, PARTITIONS)
     sendable = F.lit(schema is not None)
     if max_message_bytes is not None:
         sendable &= F.length("msg_value") <= max_message_bytes
     delivered = target.send(messages.where(sendable))
+    if store and schema:
+        sent_files.upsert(new_files)
 
     report = (
         delivered.selectExpr("msg_partition", "true AS sent")

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.operators.profile_columns import Widths, field_widths, to_wide, wide_schema
+from tickerloom.operators.profile_columns import Widths, field_widths, only_adds_columns, to_wide, wide_schema
 from tickerloom.operators.profiles import (
     KINDS,
     current_fields,
@@ -51,22 +51,23 @@ def profiles_of(tickers: DataFrame, profiles: DataFrame) -> DataFrame:
 def _merge_routed(routed: DataFrame, store: Store, kinds: Sequence[str] = KINDS) -> None:
     first_load = not store.profile_fields.has_data()
     fields = profile_fields(routed).where(F.col("kind").isin(*kinds))
-    batch, _ = run_together(
+    batch, _, widths = run_together(
         store.spark,
         lambda: store.profile_fields.upsert(current_fields(fields)),
         lambda: store.rejected_profiles.upsert(rejected_profiles(routed)),
+        # Values that lose to newer ones count too. Otherwise the types would depend on the order of the batches.
+        lambda: field_widths(fields),
     )
     touched = batch if first_load else store.profile_fields.read(only=batch.select("kind", "symbol").distinct())
-    widths = field_widths(touched)
     run_together(store.spark, *(partial(_refresh_wide, store, kind, touched, widths[kind]) for kind in kinds))
 
 
 def _refresh_wide(store: Store, kind: str, touched: DataFrame, widths: Widths) -> None:
-    """Upsert the touched symbols' rows. Only a new or widened column makes the whole table be written again."""
+    """Upsert the touched symbols' rows. Only a column that changes its type makes the table be written again."""
     table, of_kind = store.wide_profiles[kind], F.col("kind") == kind
     existing = table.read().schema if table.exists() else None
     schema = wide_schema(widths, existing)
-    if schema == existing:
+    if existing and only_adds_columns(schema, existing):
         table.upsert(to_wide(touched.where(of_kind), schema))
     else:
         table.replace(to_wide(store.profile_fields.read().where(of_kind), schema))

@@ -9,10 +9,11 @@ from tickerloom.operators.bars import run_date
 from tickerloom.operators.indicators import macd, rsi
 from tickerloom.operators.mentions import coverage_gaps
 from tickerloom.operators.profiles import accepted_profiles, route_profiles
+from tickerloom.plans.backtest import run_sentiment_backtest
 from tickerloom.plans.reach import update_author_reach
 from tickerloom.queries import inputs
 from tickerloom.runtime import scratch_location
-from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS, PRICE_BARS, TICKER_PROFILES
+from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS, PRICE_BARS, SENTIMENT_WORDS, TICKER_PROFILES
 
 
 def mentions_without_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,15 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers with at least 1% of a month's mentions."""
     return sketches.heavy_tickers(inputs.mentions(spark, data_dir))
+
+
+def sentiment_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily results of going long or short on each ticker by the last week's mood."""
+    return run_sentiment_backtest(
+        spark,
+        posts=FORUM_POSTS.location(data_dir),
+        listing=LISTED_SYMBOLS.location(data_dir),
+        sentiment=SENTIMENT_WORDS.location(data_dir),
+        bars=PRICE_BARS.location(data_dir),
+        output=scratch_location(spark, "backtest"),
+    )

@@ -1,6 +1,16 @@
 """The attention reports in DuckDB SQL."""
 
-from tickerloom.queries.inputs_sql import BARS, FIELDS, INDICATORS, MENTIONS, RETURNS, ROUTES, SCORED_MENTIONS
+from tickerloom.queries.inputs_sql import (
+    BARS,
+    FIELDS,
+    INDICATORS,
+    MENTIONS,
+    MENTIONS_OF_POSTS,
+    MOODS,
+    RETURNS,
+    ROUTES,
+    SCORED_MENTIONS,
+)
 
 MENTIONS_WITHOUT_DATA = f"""
 WITH {MENTIONS}, {ROUTES}
@@ -114,3 +124,22 @@ FROM (SELECT author, ticker, if(title_label = 'Positive', return_5, -return_5) A
       WHERE author IS NOT NULL AND return_5 IS NOT NULL AND title_label IN ('Positive', 'Negative'))
 GROUP BY author HAVING count(*) >= 5
 """
+
+SENTIMENT_BACKTEST_JOB = f"""
+WITH posts AS (FROM forum_posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1),
+{MENTIONS_OF_POSTS}, {MOODS}, {RETURNS},
+positions AS (
+    SELECT r.ticker, e.date, e.change,
+           sign(sum((title_label = 'Positive')::INT - (title_label = 'Negative')::INT)) AS side
+    FROM returns r JOIN returns e ON e.ticker = r.ticker AND e.n = r.n + 1
+    JOIN (FROM mentions JOIN moods USING (id, fetched_at)) m
+      ON m.ticker = r.ticker AND m.fetched_at::DATE BETWEEN r.date - 7 AND r.date - 1
+    GROUP BY ALL HAVING side <> 0
+),
+days AS (
+    SELECT date, count(*) FILTER (side > 0) AS longs, count(*) FILTER (side < 0) AS shorts,
+           avg(side * change) AS day_return, product(greatest(0, 1 + day_return)) OVER (ORDER BY date) AS equity
+    FROM positions GROUP BY date
+)
+SELECT *, 1 - equity / greatest(1, max(equity) OVER (ORDER BY date)) AS drawdown FROM days
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import indicators
+from tickerloom.operators.backtests import indicator_trades
 from tickerloom.operators.bars import BAR_KEY, price_history
 from tickerloom.operators.dashboard import chart_series
 from tickerloom.queries import inputs
@@ -73,3 +74,8 @@ def indicator_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an indicator crosses a level, an average or a band."""
     return indicators.signals(inputs.indicators(spark, data_dir))
+
+
+def indicator_backtest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of four buy-and-sell rules on the indicators, with their gains and worst interim losses."""
+    return indicator_trades(inputs.indicators(spark, data_dir))

@@ -60,3 +60,27 @@ FROM (SELECT ticker, date, close,
       FROM indicators WHERE close IS NOT NULL)
 QUALIFY gap > 1e-6 AND lag(gap) OVER (PARTITION BY ticker, signal ORDER BY date) <= 1e-6
 """
+
+INDICATOR_BACKTEST_TRADES = f"""{_WITH_INDICATORS},
+prices AS (SELECT ticker, date, close FROM indicators WHERE close > 0),
+orders AS (
+    SELECT s.ticker, strategy, s.date AS signalled, signal = buy AS buys, p.date, p.close
+    FROM ({INDICATOR_SIGNALS}) s
+    JOIN (VALUES ('rsi', 'oversold', 'overbought'), ('macd', 'macd_up', 'macd_down'),
+                 ('cross', 'golden_cross', 'death_cross'), ('bands', 'below_band', 'above_band'))
+         rules(strategy, buy, sell) ON signal IN (buy, sell)
+    ASOF JOIN prices p ON s.ticker = p.ticker AND s.date < p.date
+    QUALIFY buys <> lag(buys, 1, false) OVER (PARTITION BY s.ticker, strategy ORDER BY s.date)
+),
+trades AS (
+    SELECT ticker, strategy, ((row_number() OVER w + 1) // 2)::INT AS trade_no, date AS entry_date,
+           close AS entry_close, lead(date, 1, last_date) OVER w AS exit_date,
+           lead(close, 1, last_close) OVER w AS exit_close, lead(date) OVER w IS NULL AS is_open
+    FROM orders
+    JOIN (SELECT ticker, max(date) AS last_date, arg_max(close, date) AS last_close FROM prices GROUP BY 1)
+    USING (ticker)
+    WINDOW w AS (PARTITION BY ticker, strategy ORDER BY signalled) QUALIFY buys
+)
+SELECT t.*, exit_close / entry_close - 1 AS gain, 1 - min(close / entry_close) AS worst_loss
+FROM trades t JOIN prices p ON t.ticker = p.ticker AND date BETWEEN entry_date AND exit_date GROUP BY ALL
+"""

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.plans.daily import run_daily
-from tickerloom.plans.dashboard import publish_dashboard
+from tickerloom.plans.dashboard import HOLIDAYS, publish_dashboard, serve_page
 from tickerloom.plans.incremental import consume
+from tickerloom.plans.listing import load_listing, refresh_listing
 from tickerloom.plans.posts import PostEnricher, backfill_posts, run_posts_job
 from tickerloom.plans.prices import run_statistics_job
 from tickerloom.plans.produce import produce_posts
@@ -17,6 +18,7 @@ from tickerloom.plans.setup import set_up_store
 from tickerloom.plans.stocks import run_stocks_job, run_ticker_info_job
 from tickerloom.queries import inputs
 from tickerloom.runtime import scratch_location
+from tickerloom.sources.listing import write_listing_csv
 from tickerloom.sources.tables import (
     FACT_LABELS,
     FORUM_POSTS,
@@ -30,6 +32,7 @@ from tickerloom.sources.tables import (
 from tickerloom.sources.topic import FileTopic
 
 INCREMENT_ENDS = (datetime(2024, 7, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC))
+LISTING_DAYS = (date(2020, 1, 1), date(2025, 1, 1))
 
 
 def store_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +67,8 @@ def posts_incremental_job(spark: SparkSession, data_dir: str, ends: Sequence[dat
     store = inputs.fresh_store(spark)
     enrich = PostEnricher(inputs.dictionary(spark, data_dir), inputs.word_scorer(spark, data_dir))
     for until in (*ends, None):
-        consume(POST_LOG.load(spark, data_dir), store, enrich, until)
-    return store.consumer_runs.read().drop("next_offsets")
+        consume(FileTopic(spark, POST_LOG.location(data_dir)), store, enrich, until)
+    return store.consumer_runs.read().drop("next_offsets", "posts_commit")
 
 
 def ticker_info_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +99,7 @@ def price_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_statistics_job(spark, bars=PRICE_BARS.location(data_dir), output=scratch_location(spark, "statistics"))
 
 
-def dashboard_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of the dashboard's pages, published from a store that is filled from the polled posts."""
+def _publish_from_polls(spark: SparkSession, data_dir: str, output: str, hidden_dates: Sequence[str] = ()) -> DataFrame:
     store = scratch_location(spark, "store")
     backfill_posts(
         spark,
@@ -107,9 +109,30 @@ def dashboard_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
         store=store,
     )
     run_stocks_job(spark, bars=PRICE_BARS.location(data_dir), profiles=TICKER_PROFILES.location(data_dir), store=store)
-    return publish_dashboard(
-        spark, store=store, labels=FACT_LABELS.location(data_dir), output=scratch_location(spark, "dashboard")
-    )
+    labels = FACT_LABELS.location(data_dir)
+    return publish_dashboard(spark, store=store, labels=labels, output=output, hidden_dates=hidden_dates)
+
+
+def dashboard_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index of the dashboard's pages, published from a store that is filled from the polled posts."""
+    return _publish_from_polls(spark, data_dir, scratch_location(spark, "dashboard"))
+
+
+def ticker_page(
+    spark: SparkSession, data_dir: str, ticker: str = "ZORQ", hidden_dates: Sequence[str] = HOLIDAYS
+) -> DataFrame:
+    """One ticker's page, looked up in newly published views whose charts leave out the holidays."""
+    _publish_from_polls(spark, data_dir, output := scratch_location(spark, "dashboard"), hidden_dates)
+    return serve_page(spark, output=output, ticker=ticker)
+
+
+def listing_refresh_job(spark: SparkSession, data_dir: str, days: tuple[date, date] = LISTING_DAYS) -> DataFrame:
+    """How the stored posts' cashtags change when the listing of one day is replaced by that of a later one."""
+    csv, store = scratch_location(spark, "listing"), scratch_location(spark, "store")
+    write_listing_csv(LISTED_SYMBOLS.load(spark, data_dir), csv)
+    load_listing(spark, csv=csv, store=store, as_of=days[0])
+    run_posts_job(spark, topic=POST_LOG.location(data_dir), sentiment=SENTIMENT_WORDS.location(data_dir), store=store)
+    return refresh_listing(spark, csv=csv, store=store, as_of=days[1])
 
 
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tickerloom.queries.inputs_sql import (
     POSTS_OF_MESSAGES,
     SUMMARIES,
 )
+from tickerloom.queries.posts_sql import POST_CARDS
 from tickerloom.queries.prices_sql import BUSINESS_DAY_FILL
 
 STORE_SETUP_JOB = f"""
@@ -123,3 +124,38 @@ newest AS (
 SELECT talk.*, kind, coalesce(n, 0) AS indicator_rows, date AS last_date, close, rsi, macd_hist
 FROM talk LEFT JOIN newest USING (ticker) LEFT JOIN summaries ON symbol = talk.ticker
 """
+
+TICKER_PAGE = f"""
+WITH {MENTIONS}, {LAST_YEAR_BARS}, {INDICATORS}, {FIELDS}, {FACTS}, {SUMMARIES},
+pages AS (
+    SELECT symbol AS ticker, 'fact' AS section, field AS item, label, shown, num_value
+    FROM facts SEMI JOIN summaries USING (symbol, kind)
+    UNION ALL
+    SELECT symbol, 'summary', item, NULL, shown, NULL
+    FROM (UNPIVOT summaries ON COLUMNS(* EXCLUDE (symbol)) INTO NAME item VALUE shown)
+    UNION ALL
+    SELECT ticker, 'post', id, title, title_line, NULL FROM ({POST_CARDS})
+    UNION ALL
+    SELECT ticker, 'chart', date::VARCHAR, NULL, if(round(macd_hist, 3) >= 0, 'green', 'red'), round(close, 3)
+    FROM indicators WHERE strftime(date, '%m-%d') NOT IN ('12-25', '01-01')
+)
+SELECT * EXCLUDE (ticker) FROM pages WHERE ticker = 'ZORQ' AND ticker IN (SELECT ticker FROM mentions)
+"""
+
+
+def _posts_with_listing_of(day: str) -> str:
+    ipo, delisting = (
+        f"if(regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {text} >= '0001', "
+        f"try_cast({text} AS DATE), NULL)"
+        for text in ("ipo_date", "delisting_date")
+    )
+    listed = f"FROM whole_listing WHERE ({ipo} > '{day}' OR {delisting} <= '{day}') IS NOT TRUE"
+    return f"WITH listed_symbols AS ({listed}) SELECT id, cashtags FROM ({POSTS_JOB})"
+
+
+LISTING_REFRESH_JOB = f"""
+WITH whole_listing AS (FROM listed_symbols)
+SELECT id, n.cashtags, [tag FOR tag IN n.cashtags IF NOT list_contains(o.cashtags, tag)] AS added,
+       [tag FOR tag IN o.cashtags IF NOT list_contains(n.cashtags, tag)] AS removed
+FROM ({_posts_with_listing_of("2020-01-01")}) o JOIN ({_posts_with_listing_of("2025-01-01")}) n USING (id)
+"""

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators.bars import fill_business_days, period_summaries, price_history, rescalings
 from tickerloom.operators.mentions import mentioned_tickers
 from tickerloom.operators.price_statistics import iso_week_candles, preset_ranges, trailing_range
+from tickerloom.operators.quote_replies import replied_bars, reply_outcomes
 from tickerloom.operators.returns import return_risk
 from tickerloom.plans.merges import merge_bars
 from tickerloom.plans.prices import check_bars
 from tickerloom.queries import inputs
 from tickerloom.runtime import scratch_location
-from tickerloom.sources.tables import PRICE_BARS
+from tickerloom.sources.tables import PRICE_BARS, QUOTE_REPLIES
 
 
 def bars_upsert(spark: SparkSession, data_dir: str, second_load: datetime = inputs.SECOND_LOAD) -> DataFrame:
@@ -69,3 +70,13 @@ def range_presets(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_return_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, volatility, drawdown and beta per ticker."""
     return return_risk(inputs.bars(spark, data_dir))
+
+
+def quote_reply_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current daily bars that the quote service's raw replies hold."""
+    return replied_bars(QUOTE_REPLIES.load(spark, data_dir))
+
+
+def quote_reply_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: how its history requests went, and what is wrong with the last one."""
+    return reply_outcomes(QUOTE_REPLIES.load(spark, data_dir))

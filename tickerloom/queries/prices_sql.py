@@ -35,14 +35,16 @@ WITH {MENTIONS}, {LAST_YEAR_BARS}, {SERIES} SELECT * FROM series WHERE ticker IN
 """
 
 BARS_SPLIT_EVENTS = """
-WITH closes AS (
-    SELECT ticker, date, close, min(fetched_at) AS since FROM price_bars WHERE close > 0 AND isfinite(close)
-    GROUP BY ALL
+WITH closes AS (SELECT DISTINCT ticker, date, close, fetched_at FROM price_bars WHERE close > 0 AND isfinite(close)),
+moved AS (
+    SELECT n.ticker, n.date, n.fetched_at, o.close / n.close AS factor
+    FROM closes n ASOF JOIN closes o ON n.ticker = o.ticker AND n.date = o.date AND n.fetched_at > o.fetched_at
+    WHERE abs(factor - 1) >= 0.1
 )
-SELECT n.ticker, n.since AS fetched_at, round(o.close / n.close, 2) AS ratio, count(*) AS bars,
-       min(n.date) AS first_date, max(n.date) AS last_date
-FROM closes n ASOF JOIN closes o ON n.ticker = o.ticker AND n.date = o.date AND n.since > o.since
-WHERE abs(ratio - 1) >= 0.1 GROUP BY 1, 2, 3 HAVING count(*) >= 5
+SELECT ticker, fetched_at, round(middle, 2 - floor(log10(middle))::INT) AS ratio, count(*) AS bars,
+       min(date) AS first_date, max(date) AS last_date
+FROM moved JOIN (SELECT ticker, fetched_at, median(factor) AS middle FROM moved GROUP BY ALL) USING (ticker, fetched_at)
+WHERE factor BETWEEN 0.98 * middle AND 1.02 * middle GROUP BY 1, 2, 3 HAVING count(*) >= 5
 """
 
 BARS_QUALITY_REPORT = f"""

@@ -49,8 +49,11 @@ def profile_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    stored = inputs.stored_fields(spark, data_dir).where(F.col("kind") == kind)
-    return fact_table(stored, FACT_LABELS.load(spark, data_dir)).drop("kind")
+    labels = FACT_LABELS.load(spark, data_dir).where(F.col("kind") == kind)
+    # Only labeled fields are merged. Every record has a quoteType, which keeps the symbols that have none of them.
+    labeled = F.array_contains(labels.select(F.collect_set("field")).scalar(), F.col("field"))
+    sent = inputs.sent_fields(spark, data_dir).where(F.col("kind") == kind)
+    return fact_table(current_fields(sent.where(labeled | (F.col("field") == "quoteType"))), labels).drop("kind")
 
 
 def stock_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

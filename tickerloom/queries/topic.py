@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import topic_audit
 from tickerloom.operators.messages import MESSAGE_KEY, decode_messages, type_posts
+from tickerloom.plans.decode import decode_by_registry
 from tickerloom.plans.posts import quarantine_messages
 from tickerloom.runtime import scratch_location
 from tickerloom.sources.tables import POST_LOG, SCHEMA_VERSIONS
@@ -54,3 +55,13 @@ def schema_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema ids that messages carry, checked against the registry."""
     return topic_audit.schema_usage(POST_LOG.load(spark, data_dir), SCHEMA_VERSIONS.load(spark, data_dir))
+
+
+def topic_registry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid message's value for each field of the newest registered schema."""
+    return decode_by_registry(
+        spark,
+        topic=POST_LOG.location(data_dir),
+        registry=SCHEMA_VERSIONS.location(data_dir),
+        store=scratch_location(spark, "store"),
+    )

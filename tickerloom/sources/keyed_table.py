@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickerloom.operators.keyed import first_per_key
 from tickerloom.sources import files
@@ -29,6 +29,17 @@ MIN_MERGE_BYTES = 1 << 30
 _FOLDER_NAME = re.compile(r"commit-(\d+)-from-(\d+)")
 # Commits count from 1. This ``first`` marks the empty one that only records a new table's columns and key.
 _DEFINITION = 0
+_PART = "_part"
+
+
+def by_bucket(column: str, buckets: int = 16) -> str:
+    """A ``partition`` by the hash of a key column."""
+    return f"pmod(hash({column}), {buckets:d})"
+
+
+def by_month(column: str) -> str:
+    """A ``partition`` by the month of a date, so that the cost of a recent batch doesn't grow with the history."""
+    return f"100 * year({column}) + month({column})"
 
 
 class Commit(NamedTuple):
@@ -43,7 +54,9 @@ class KeyedTable:
     """A table with one row per ``key``.
 
     The row with the greatest ``version`` wins, or the least with ``keep_earliest``; on ties, and without
-    version columns, the one written last. Without a ``schema`` the stored one applies.
+    version columns, the one written last. Without a ``schema`` that of the last write applies, so a write
+    may add columns. ``partition`` is an integer SQL expression over key columns that never changes for a
+    table. Each of its values gets a subfolder, and a read of some keys opens only theirs.
     """
 
     spark: SparkSession
@@ -52,6 +65,7 @@ class KeyedTable:
     schema: str | None = None
     version: Sequence[str] = ()
     keep_earliest: bool = False
+    partition: str | None = None
 
     @property
     def name(self) -> str:
@@ -71,14 +85,17 @@ class KeyedTable:
         if not self.exists():
             self._commit(self._empty(schema), first=_DEFINITION)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The rows as of now; later writes don't affect the returned frame.
+    def last_commit(self) -> int:
+        """The number of the newest finished write; 0 if there is none."""
+        return max((commit.number for commit in self._live()), default=0)
 
-        ``only`` holds values of some key columns and narrows the read before any shuffle.
+    def read(self, only: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+        """The rows as of now, or of an earlier ``last_commit``. Later writes don't affect the returned frame.
+
+        ``only`` holds values of some key columns and narrows the read before any shuffle. It must have those
+        that ``partition`` uses.
         """
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        parts = [reader.parquet(self._folder(commit)) for commit in self._live()] or [self._empty()]
-        return self._winners(parts, only)
+        return self._winners(self._live(as_of), only)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Merge in a batch with at most one row per key, and return it as written. Creates a missing table."""
@@ -112,10 +129,10 @@ class KeyedTable:
         names = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.location))
         return sorted(Commit(int(name[1]), int(name[2])) for name in names if name)
 
-    def _live(self) -> list[Commit]:
+    def _live(self, as_of: int | None = None) -> list[Commit]:
         """The finished commits that no later one stands for, oldest first."""
         live: list[Commit] = []
-        for commit in reversed(self._folders()):
+        for commit in reversed([commit for commit in self._folders() if as_of is None or commit.number <= as_of]):
             needed = not live or (commit.number < live[-1].first and commit.first != _DEFINITION)
             if needed and files.exists(self.spark, f"{self._folder(commit)}/_SUCCESS"):
                 live.append(commit)
@@ -127,9 +144,17 @@ class KeyedTable:
         if self.schema:
             rows = rows.select(*StructType.fromDDL(self.schema).names)
         # Sorted files let Parquet statistics skip most of the data in a lookup by key.
-        writer = rows.sortWithinPartitions(*self.key).write
+        if self.partition:
+            parted = rows.withColumn(_PART, F.expr(self.partition)).hint("rebalance", _PART)
+            writer = parted.sortWithinPartitions(_PART, *self.key).write.partitionBy(_PART)
+        else:
+            writer = rows.sortWithinPartitions(*self.key).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self._open(folder, rows.schema).drop(_PART)
+
+    def _open(self, folder: str, schema: StructType) -> DataFrame:
+        stored = StructType([*schema, StructField(_PART, IntegerType())]) if self.partition else schema
+        return self.spark.read.schema(stored).parquet(folder)
 
     def _merge_if_due(self, live: Sequence[Commit]) -> None:
         """The oldest folder is rewritten only once the others outweigh it, which keeps small batches cheap."""
@@ -139,17 +164,23 @@ class KeyedTable:
                 self._merge(live if sum(others) >= oldest else live[1:])
 
     def _merge(self, commits: Sequence[Commit]) -> None:
-        parts = [self.spark.read.parquet(self._folder(commit)) for commit in commits]
-        self._commit(self._winners(parts), first=commits[0].first)
-
-    def _winners(self, parts: Sequence[DataFrame], only: DataFrame | None = None) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, (part.withColumn("_commit", F.lit(n)) for n, part in enumerate(parts)))
+        self._commit(self._winners(commits), first=commits[0].first)
+
+    def _winners(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+        if not commits:
+            return self._empty()
+        folders = [self._folder(commit) for commit in commits]
+        schema = StructType.fromDDL(self.schema) if self.schema else self.spark.read.parquet(folders[-1]).schema
+        parts = (self._open(folder, schema).withColumn("_commit", F.lit(n)) for n, folder in enumerate(folders))
+        rows = reduce(DataFrame.union, parts)
         if only is not None:
+            if self.partition:
+                rows = rows.where(F.col(_PART).isin(only.select(F.collect_set(F.expr(self.partition))).first()[0]))
             rows = rows.join(only, only.columns, "left_semi")
-        if len(parts) > 1:
+        if len(commits) > 1:
             direction = F.asc_nulls_last if self.keep_earliest else F.desc
             rows = first_per_key(rows, self.key, [*map(direction, self.version), F.desc("_commit")])
-        return rows.drop("_commit")
+        return rows.drop("_commit", _PART)
 
     def _empty(self, schema: StructType | None = None) -> DataFrame:
         if schema is None and self.schema is None:

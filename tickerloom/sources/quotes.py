@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import time
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -20,6 +22,9 @@ from tickerloom.operators.bars import BAR_VALUES, PERIODS
 # Tasks receive this module with the plan, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Requests mostly wait, so one task keeps several of them open.
+REQUESTS_PER_TASK = 8
+
 _ANSWER_COLUMNS = ("ticker", "history", "history_error", "info", "profile_error")
 _HISTORY_SCHEMA = f"array<struct<date: date, {', '.join(f'{value}: double' for value in BAR_VALUES)}>>"
 
@@ -76,13 +81,16 @@ def fetch_answers(tickers: DataFrame, service: QuoteService, period: str, connec
     if period not in PERIODS:
         raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
 
+    tasks = math.ceil(connections / REQUESTS_PER_TASK)
+
     def ask_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for ticker in batch["ticker"]:
-                yield pd.DataFrame([(ticker, *service.ask(ticker, period))], columns=_ANSWER_COLUMNS)
+        with ThreadPoolExecutor(connections // tasks) as pool:
+            for batch in batches:
+                answers = pool.map(lambda ticker: (ticker, *service.ask(ticker, period)), batch["ticker"])
+                yield pd.DataFrame(answers, columns=_ANSWER_COLUMNS)
 
     schema = ", ".join(f"{column} string" for column in _ANSWER_COLUMNS)
-    answers = tickers.select("ticker").repartition(connections, "ticker").mapInPandas(ask_each, schema)
+    answers = tickers.select("ticker").repartition(tasks, "ticker").mapInPandas(ask_each, schema)
     return answers.selectExpr("*", "current_timestamp() AS fetched_at")
 
 

@@ -10,7 +10,7 @@ from tickerloom.operators.bars import BAR_KEY, BAR_VALUES
 from tickerloom.operators.indicators import INDICATOR_COLUMNS
 from tickerloom.operators.messages import MESSAGE_KEY
 from tickerloom.operators.profiles import FIELD_KEY, RECORD_ORDER
-from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.sources.keyed_table import KeyedTable, by_bucket
 from tickerloom.sources.tables import FORUM_POSTS, POST_LOG, PRICE_BARS, TICKER_PROFILES
 
 POST_SCHEMA = (
@@ -29,7 +29,7 @@ PROFILE_FIELD_SCHEMA = (
 )
 CONSUMER_RUN_SCHEMA = (
     "run_no int, messages bigint, rejected bigint, inserted bigint, updated bigint, stale bigint, "
-    "stored_posts bigint, next_offsets map<int, bigint>"
+    "stored_posts bigint, next_offsets map<int, bigint>, posts_commit int"
 )
 
 
@@ -42,12 +42,15 @@ class Store:
         self.posts = self.table("posts", ["id"], f"{POST_SCHEMA}, {_POSITION_SCHEMA}", version=[POSITION])
         self.rejected_messages = self.table("rejected_messages", MESSAGE_KEY, f"{POST_LOG.schema}, reason string")
         self.consumer_runs = self.table("consumer_runs", ["run_no"], CONSUMER_RUN_SCHEMA)
+        self.symbols = self.table("symbols", ["symbol"])
         self.fetched_posts = self.table("fetched_posts", ["id"], FORUM_POSTS.schema, version=["fetched_at"])
 
         self.bars = self.table("bars", BAR_KEY, PRICE_BARS.schema, version=["fetched_at"])
         self.indicators = self.table("indicators", BAR_KEY, INDICATOR_SCHEMA)
 
-        self.profile_fields = self.table("profile_fields", FIELD_KEY, PROFILE_FIELD_SCHEMA, version=RECORD_ORDER)
+        self.profile_fields = self.table(
+            "profile_fields", FIELD_KEY, PROFILE_FIELD_SCHEMA, version=RECORD_ORDER, partition=by_bucket("symbol")
+        )
         self.wide_profiles = {
             "stock": self.table("stocks_info", ["symbol"]),
             "etf": self.table("etfs_info", ["symbol"]),

@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.sources import files
-
 # Keeps a stream from taking a whole backlog as its first batch.
 DEFAULT_BATCH_BYTES = 64 << 30
-# Table sizes at which an extra shuffle can pay for itself by putting idle cores to work.
-SPREAD_BYTES = range(16 << 20, 256 << 20)
 
 
 @dataclass(frozen=True)
@@ -34,19 +29,6 @@ class InputTable:
         """Read the table from a folder of input tables."""
         return self.read(spark, self.location(data_dir))
 
-    def read_spread(self, spark: SparkSession, location: str) -> DataFrame:
-        """Like ``read``, for work that costs much per row before its first shuffle.
-
-        A scan task reads whole row groups, and a file exported from pandas or Arrow often has just one. If
-        a modest table would leave most cores idle that way, its rows are dealt out evenly first.
-        """
-        rows, cores = self.read(spark, location), spark.sparkContext.defaultParallelism
-        paths = rows.inputFiles()
-        if 4 * len(paths) > cores or sum(files.size_of(spark, unquote(path)) for path in paths) not in SPREAD_BYTES:
-            return rows
-        busy_tasks = rows.select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
-        return rows if 4 * busy_tasks > cores else rows.repartition(cores, "_metadata.row_index")
-
     def stream(self, spark: SparkSession, folder: str, batch_size: int | None = None) -> DataFrame:
         """The files that arrive under a folder as a stream, at most ``batch_size`` files at a time."""
         limit = {"maxFilesPerTrigger": batch_size} if batch_size else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
@@ -73,6 +55,9 @@ PRICE_BARS = InputTable(
     "fetched_at timestamp",
 )
 TICKER_PROFILES = InputTable("ticker_profiles", "fetch_id bigint, symbol string, fetched_at timestamp, info string")
+QUOTE_REPLIES = InputTable(
+    "quote_replies", "request_id bigint, ticker string, requested_at timestamp, status int, body string"
+)
 FACT_LABELS = InputTable("fact_labels", "kind string, ordinal int, field string, label string")
 SENTIMENT_WORDS = InputTable("sentiment_words", "word string, polarity int")
 LABELED_SENTENCES = InputTable(
@@ -86,6 +71,7 @@ INPUT_TABLES = (
     LISTED_SYMBOLS,
     PRICE_BARS,
     TICKER_PROFILES,
+    QUOTE_REPLIES,
     FACT_LABELS,
     SENTIMENT_WORDS,
     LABELED_SENTENCES,

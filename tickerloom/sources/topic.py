@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.keyed import with_sums_before
+from tickerloom.runtime import materialize
 from tickerloom.sources import files
 from tickerloom.sources.tables import POST_LOG
 
 PARTITIONS = 5
 KAFKA_SCHEME = "kafka://"
+# How Spark's Kafka source spells a partition's earliest offset.
+_EARLIEST = -2
+
+# For each partition of the topic, the offset to read next.
+Offsets = Mapping[int, int]
+
+
+def at_or_after(offsets: Offsets) -> Column:
+    """A filter of plain comparisons, so that the scan skips read segments. It keeps all of an unknown partition."""
+    bounds = [f"(msg_partition != {partition} OR msg_offset >= {offset}L)" for partition, offset in offsets.items()]
+    return F.expr(" AND ".join(bounds) or "true")
 
 
 @dataclass(frozen=True)
@@ -28,9 +42,9 @@ class FileTopic:
         if not files.exists(self.spark, self.location):
             files.make_folder(self.spark, self.location)
 
-    def read(self) -> DataFrame:
-        """All messages, from the earliest offsets."""
-        return self.read_with_posts().drop("id")
+    def read(self, start: Offsets | None = None) -> DataFrame:
+        """The messages from these offsets on; from the earliest where none is given."""
+        return self.read_with_posts().where(at_or_after(start or {})).drop("id")
 
     def read_with_posts(self) -> DataFrame:
         """All messages, with the post's ``id`` for those that ``send`` wrote."""
@@ -46,14 +60,20 @@ class FileTopic:
         self._add_segment(messages)
 
     def send(self, messages: DataFrame) -> DataFrame:
-        """Append the messages (``id`` and all log columns but the offset) that the topic lacks, and return them."""
-        log, first_offsets = self.read_with_posts(), [0] * PARTITIONS
+        """Append the messages (``id`` and all log columns but the offset) that the topic lacks, and return them.
+
+        Offsets are worked out on ids and times alone. The payloads join them once, at the end.
+        """
+        log, first_offsets, identity = self.read_with_posts(), [0] * PARTITIONS, ["id", "msg_time"]
+        heads = materialize(messages.select(*identity, "msg_partition"))
         if log.inputFiles():
-            messages = messages.join(log.where("id IS NOT NULL"), ["id", "msg_time"], "left_anti")
+            oldest = F.timestamp_micros(F.lit(heads.select(F.unix_micros(F.min("msg_time"))).first()[0] or 0))
+            heads = heads.join(log.where("id IS NOT NULL").where(F.col("msg_time") >= oldest), identity, "left_anti")
             first_offsets = _next_offsets(log)
-        numbered = with_sums_before(messages, ["msg_partition"], ["msg_time", "id"], earlier=F.lit(1))
+        numbered = with_sums_before(heads, ["msg_partition"], ["msg_time", "id"], earlier=F.lit(1))
         first = f"array({', '.join(f'{offset}L' for offset in first_offsets)})[msg_partition]"
-        return self._add_segment(numbered.selectExpr("* EXCEPT (earlier)", f"{first} + earlier AS msg_offset"))
+        offsets = numbered.selectExpr(*identity, f"{first} + earlier AS msg_offset")
+        return self._add_segment(messages.join(offsets, identity))
 
     def _add_segment(self, messages: DataFrame) -> DataFrame:
         # Readers skip names that start with an underscore, so they see all of a segment or none of it.
@@ -84,13 +104,13 @@ class KafkaTopic:
     def create(self) -> None:
         """Nothing to do: topics are created on the broker."""
 
-    def read(self) -> DataFrame:
-        """All messages, from the earliest offsets."""
-        return from_kafka(self.spark.read.format("kafka").options(**self._subscription()).load())
+    def read(self, start: Offsets | None = None) -> DataFrame:
+        """The messages from these offsets on; from the earliest where none is given."""
+        return from_kafka(self.spark.read.format("kafka").options(**self.read_options(start)).load())
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The messages as a stream, at most ``batch_size`` at a time."""
-        reader = self.spark.readStream.format("kafka").options(**self._subscription())
+        reader = self.spark.readStream.format("kafka").options(**self.read_options())
         return from_kafka((reader.option("maxOffsetsPerTrigger", batch_size) if batch_size else reader).load())
 
     def send(self, messages: DataFrame) -> DataFrame:
@@ -99,8 +119,11 @@ class KafkaTopic:
         to_kafka(messages).write.format("kafka").options(**options).save()
         return messages
 
-    def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+    def read_options(self, start: Offsets | None = None) -> dict[str, str]:
+        """The options of Spark's Kafka source, which wants a start for every partition or for none."""
+        offsets = json.dumps({self.name: {**dict.fromkeys(range(PARTITIONS), _EARLIEST), **start}}) if start else None
+        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return subscription | {"startingOffsets": offsets or "earliest"}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

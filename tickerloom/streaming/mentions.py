@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,10 +12,14 @@ from tickerloom.operators.mentions import mentions_in
 from tickerloom.operators.sentiment import Scorer, score_texts
 from tickerloom.operators.symbols import SymbolDictionary
 from tickerloom.plans.posts import PostEnricher
-from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.runtime import cached
+from tickerloom.sources.keyed_table import KeyedTable, by_month
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS
-from tickerloom.streaming.feeds import first_deliveries, start_batches
+from tickerloom.streaming.feeds import first_deliveries, start_batches, start_numbered_batches
+
+_MOOD_KEY = ("ticker", "window_start")
+_MOOD_COUNTS = ("headlines", "positive", "negative")
 
 
 def daily_mentions(store: Store) -> KeyedTable:
@@ -44,10 +48,17 @@ def stream_mention_counts(
     return start_batches(counts, daily_mentions(Store(spark, store)).upsert, checkpoint, interval)
 
 
-def mood_windows(store: Store) -> KeyedTable:
+def _mood_windows(store: Store) -> KeyedTable:
+    """Running counts per ticker and window, with the last batch that was added to them."""
+    counts = ", ".join(f"{name} bigint" for name in (*_MOOD_COUNTS, "batch_no"))
+    schema = f"ticker string, window_start timestamp, {counts}, net_sentiment double"
+    month = by_month("date_from_unix_date(int(unix_seconds(window_start) DIV 86400))")
+    return store.table("mood_windows", _MOOD_KEY, schema, partition=month)
+
+
+def read_mood(store: Store) -> DataFrame:
     """Headline counts and mood per ticker and sliding window."""
-    mood = "headlines bigint, positive bigint, negative bigint, net_sentiment double"
-    return store.table("mood_windows", ["ticker", "window_start"], f"ticker string, window_start timestamp, {mood}")
+    return _mood_windows(store).read().drop("batch_no")
 
 
 def stream_mood(
@@ -61,17 +72,35 @@ def stream_mood(
     batch_size: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each ticker's mood over 24-hour windows that start every six hours. An edited title is a new headline."""
-    tools = PostEnricher.load(spark, listing, sentiment)
+    """Keep each ticker's mood over 24-hour windows that start every six hours. An edited title is a new headline.
+
+    New headlines are scored batch by batch, so any scorer works, and added to the stored counts. The table
+    belongs to its checkpoint: a new checkpoint needs a new store.
+    """
+    tools, windows = PostEnricher.load(spark, listing, sentiment), _mood_windows(Store(spark, store))
+
+    def handle(headlines: DataFrame, batch_no: int) -> None:
+        with cached(headlines) as batch, cached(_count_by_window(score_texts(batch, tools.scorer, "title"))) as added:
+            stored = windows.read(only=added.select(*_MOOD_KEY))
+            windows.upsert(
+                added.unionByName(stored, allowMissingColumns=True)
+                .groupBy(*_MOOD_KEY)
+                .agg(*(F.sum(name).alias(name) for name in _MOOD_COUNTS), F.max("batch_no").alias("last_added"))
+                # A batch that is replayed after its write must not count twice.
+                .where(f"last_added IS DISTINCT FROM {batch_no:d}")
+                .selectExpr("*", f"{batch_no:d}L AS batch_no", "(positive - negative) / headlines AS net_sentiment")
+            )
+
     mentions = mentions_in(FORUM_POSTS.stream(spark, posts, batch_size), tools.dictionary, "title")
     # The state keeps a digest of each title, not its text.
-    headlines = score_texts(mentions, tools.scorer, "title").selectExpr(
-        "ticker", "id", "created_utc", "unhex(sha2(title, 256)) AS headline", "title_label"
-    )
-    windows = (
-        first_deliveries(headlines)
-        .groupBy("ticker", F.window("created_utc", "24 hours", "6 hours"))
+    key = ["ticker", "id", "created_utc", "digest"]
+    headlines = mentions.withColumn("digest", F.unhex(F.sha2("title", 256))).select(*key, "title")
+    return start_numbered_batches(first_deliveries(headlines, key), handle, checkpoint, interval)
+
+
+def _count_by_window(headlines: DataFrame) -> DataFrame:
+    return (
+        headlines.groupBy("ticker", F.window("created_utc", "24 hours", "6 hours"))
         .agg(F.count("*").alias("headlines"), *title_counts("Positive", "Negative"))
-        .selectExpr("*", "window.start AS window_start", "(positive - negative) / headlines AS net_sentiment")
+        .selectExpr("ticker", "window.start AS window_start", *_MOOD_COUNTS)
     )
-    return start_batches(windows, mood_windows(Store(spark, store)).upsert, checkpoint, interval)

@@ -12,7 +12,7 @@ from tickerloom.operators.posts import distinct_fetches
 from tickerloom.operators.sentiment import Scorer
 from tickerloom.plans.posts import PostEnricher, ingest_messages
 from tickerloom.runtime import cached, run_together
-from tickerloom.sources.keyed_table import KeyedTable
+from tickerloom.sources.keyed_table import KeyedTable, by_bucket
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import FORUM_POSTS
 from tickerloom.sources.topic import open_topic
@@ -80,7 +80,8 @@ def _author_activity(store: Store) -> KeyedTable:
     A late post can join two bursts or move a start, but it never removes a slot, so upserts are enough.
     """
     span = "first_post timestamp, last_post timestamp, posts bigint"
-    return store.table("author_bursts", ["author", "slot"], f"author string, slot bigint, {span}, burst struct<{span}>")
+    schema = f"author string, slot bigint, {span}, burst struct<{span}>"
+    return store.table("author_bursts", ["author", "slot"], schema, partition=by_bucket("author"))
 
 
 def read_bursts(store: Store, min_posts: int = 2) -> DataFrame:
