@@ -39,19 +39,21 @@ def test_edited_copies_get_the_scores_of_a_full_alignment(cluster_like):
         lambda item: [*item[:9], "an", "added", "clause", *item[9:]],
         lambda item: item[: (len(item) + 1) // 2],
         lambda item: item[: len(item) // 2 - 1],
+        lambda item: item[3:16],
+        lambda item: item[3:15],
         lambda item: item[::-1],
     ]
     copies = [edit(item) for item in items for edit in edits]
     texts = [[*words(50, 100 + seed), *copy, *words(seed, 200 + seed)] for seed, copy in enumerate(copies)]
     expected = {
-        (doc_id, item_id): score
+        (doc_id, item_id): points / (2 * len(item))
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (score := plain_alignment(item, text) / (2 * len(item))) >= 0.5
+        if (points := plain_alignment(item, text)) >= min(len(item), 26)
     }
     corpus = documents(cluster_like, enumerate(map(" ".join, texts)))
     found = find_contamination(corpus, benchmark(cluster_like, enumerate(map(" ".join, items))))
-    assert len(expected) == 30
+    assert len(expected) == 41
     assert {(row.doc_id, row.item_id): row.score for row in found.collect()} == pytest.approx(expected)
 
 

@@ -30,8 +30,8 @@ class Matching:
     """What counts as a copy of an item.
 
     A copy's alignment has at least the share ``min_score`` of a verbatim copy's points, and at least those of
-    ``min_words`` verbatim words. A shorter item must occur verbatim; one with fewer than ``seed_words`` words
-    can't be told from chance and is ignored.
+    ``min_words`` verbatim words. The points of ``enough_words`` suffice however long the item is. An item below
+    ``min_words`` must occur verbatim; one below ``seed_words`` can't be told from chance and is ignored.
 
     An n-gram of ``seed_words`` words is rare if the corpus has it at most ``rare_count`` times, or no more often
     than the share ``rare_share`` of its item's n-grams. So an item keeps its seeds however often it has leaked.
@@ -42,6 +42,7 @@ class Matching:
     rare_share: float = 0.75
     min_score: float = 0.5
     min_words: int = 8
+    enough_words: int = 13
 
 
 def find_contamination(
@@ -69,7 +70,8 @@ def find_contamination(
     aligned = with_text_results(
         passages.join(with_items, "id"), _align, "points long, full long", "text", "item", "positions"
     )
-    needed = F.greatest(matching.min_score * F.col("full"), F.least(F.lit(MATCH * matching.min_words), "full"))
+    share = F.least(matching.min_score * F.col("full"), F.lit(MATCH * matching.enough_words))
+    needed = F.greatest(share, F.least(F.lit(MATCH * matching.min_words), "full"))
     return (
         aligned.where((F.col("full") >= MATCH * matching.seed_words) & (F.col("points") >= needed))
         .groupBy(F.col("id").alias(id_column), "item_id")
