@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators.dashboard import fact_table, shown_facts, summaries
 from tickerloom.operators.profile_reports import change_history, compare_sectors, schema_drift
+from tickerloom.operators.profiles import current_fields
 from tickerloom.plans.profiles import merge_profiles, split_profiles
 from tickerloom.queries import inputs
 from tickerloom.runtime import scratch_location
