@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import rows_of
 from tests.llm.corpus import documents, keeps_clashes, table, with_clashes
-from tickerloom.llm.crf import forward_backward
+from tickerloom.llm import crf
 from tickerloom.llm.language import identify_languages, keep_identified, train_language_model
 
 SYLLABLES = {"aa": ["ka", "ki", "to", "mu"], "bb": ["sch", "ung", "ei", "ö"], "cc": ["да", "но", "ри", "ж"]}
@@ -30,7 +30,9 @@ def model(spark):
     return train_language_model(with_clashes(labelled(spark, rows + odd)))
 
 
-def test_forward_backward_equals_summing_over_all_paths():
+@pytest.mark.parametrize("segment", [1, 3, crf.SEGMENT])
+def test_forward_backward_equals_summing_over_all_paths(monkeypatch, segment):
+    monkeypatch.setattr(crf, "SEGMENT", segment)
     generator, lengths = np.random.default_rng(1), np.array([2, 0, 5, 1, 5, 3])
     emissions, transitions = generator.normal(size=(lengths.sum(), 3)), generator.normal(size=(3, 3))
     posteriors, moves = np.zeros_like(emissions), np.zeros_like(transitions)
@@ -41,8 +43,8 @@ def test_forward_backward_equals_summing_over_all_paths():
             posteriors[positions, path] += chance
             for move in pairwise(path):
                 moves[move] += chance
-    computed = forward_backward(emissions, lengths, transitions)
-    assert np.allclose(computed[0], posteriors) and np.allclose(computed[1], moves)
+    lattice = crf.Lattice.of(emissions.T, np.concatenate([np.arange(length) == 0 for length in lengths]), transitions)
+    assert np.allclose(lattice.posteriors().T, posteriors) and np.allclose(lattice.expected_moves(), moves)
 
 
 def test_staying_in_a_language_is_learned_to_be_likelier_than_switching(model):

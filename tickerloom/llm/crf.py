@@ -2,46 +2,66 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from dataclasses import dataclass
 
 import numpy as np
 
-from tickerloom.llm.arrays import bounds_of, ranges
+# The sequences are laid end to end and cut into segments of this length, which advance side by side.
+SEGMENT = 192
 
 
-def forward_backward(
-    emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Every position's posterior over the labels, and the expected count of every transition.
+@dataclass(frozen=True)
+class Lattice:
+    """The potentials of consecutive sequences and the messages that reach them, each as labels by positions."""
 
-    ``emissions`` has a row of label scores for each position of consecutive sequences of these ``lengths``.
-    ``transitions[a, b]`` is the score of label b after label a. The positions are laid out step by step, longest
-    sequence first, so that each step advances all running sequences with one matrix product.
+    potentials: np.ndarray
+    moves: np.ndarray
+    opens: np.ndarray
+    forward: np.ndarray
+    backward: np.ndarray
+
+    @classmethod
+    def of(cls, emissions: np.ndarray, opens: np.ndarray, transitions: np.ndarray) -> Lattice:
+        """Run forward-backward.
+
+        ``emissions[a, i]`` is the score of label a at position i, and ``transitions[a, b]`` that of label b after
+        label a. ``opens`` marks the first position of every sequence.
+        """
+        potentials, moves = np.exp(emissions - emissions.max(axis=0)), np.exp(transitions - transitions.max())
+        backward = _messages(potentials[:, ::-1], np.roll(opens, -1)[::-1], moves)[:, ::-1]
+        return cls(potentials, moves, opens, _messages(potentials, opens, moves.T), backward)
+
+    def posteriors(self) -> np.ndarray:
+        """The probability of every label at every position."""
+        joint = self.forward * self.potentials * self.backward
+        return joint / joint.sum(axis=0)
+
+    def expected_moves(self) -> np.ndarray:
+        """The expected count of every transition."""
+        before, after = self.forward * self.potentials, self.potentials * self.backward
+        after *= ~self.opens / (self.forward * after).sum(axis=0)
+        return self.moves * ((before / before.sum(axis=0))[:, :-1] @ after[:, 1:].T)
+
+
+def _messages(potentials: np.ndarray, opens: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """The message that reaches each position from those before it.
+
+    A segment's first message comes from the segment before. So it is guessed, and the sweep is repeated with the
+    handed-over messages until they no longer change. A chain forgets quickly, and two sweeps are usually enough.
     """
-    steps = ranges(0, lengths)
-    edges = bounds_of(np.bincount(steps))
-    places = edges[steps] + np.repeat(np.argsort(np.argsort(-lengths, kind="stable")), lengths)
-    potentials = np.empty(emissions.shape)
-    potentials[places] = np.exp(emissions - emissions.max(axis=1, keepdims=True))
-    moves = np.exp(transitions - transitions.max())
-    # For each step after the first: its positions, and the positions just before them.
-    ranks = [slice(low, high) for low, high in pairwise(edges.tolist())]
-    links = [(slice(before.start, before.start + now.stop - now.start), now) for before, now in pairwise(ranks)]
-
-    forward, backward, totals = potentials.copy(), potentials.copy(), np.ones_like(moves)
-    for before, now in links:
-        reached = forward[before].dot(moves) * potentials[now]
-        forward[now] = reached / reached.dot(totals)
-    for before, now in reversed(links):
-        reached = backward[now].dot(moves.T) * potentials[before]
-        backward[before] = reached / reached.dot(totals)
-
-    # Both messages include a position's own emission, so the posterior joins the backward one to the forward
-    # message of the position before.
-    later = steps > 0
-    previous = forward[places[np.flatnonzero(later) - 1]]
-    posteriors = backward[places]
-    arriving = posteriors[later]
-    posteriors[later] *= previous @ moves
-    norms = posteriors @ totals
-    return posteriors / norms, moves * (previous.T @ (arriving / norms[later]))
+    labels, count = potentials.shape
+    padding = -count % SEGMENT
+    steps = np.pad(potentials, ((0, 0), (0, padding)), constant_values=1).reshape(labels, -1, SEGMENT)
+    steps = np.ascontiguousarray(steps.transpose(2, 0, 1))
+    restarts = np.pad(opens, (0, padding), constant_values=True).reshape(-1, SEGMENT).T
+    arrived, entering = np.empty_like(steps), np.ones_like(steps[0])
+    for _ in range(entering.shape[1]):
+        message = entering
+        for step in range(SEGMENT):
+            arrived[step] = np.where(restarts[step], 1.0, message)
+            belief = arrived[step] * steps[step]
+            message = moves @ (belief / belief.sum(axis=0))
+        entering, guessed = np.roll(message, 1, axis=1), entering
+        if np.allclose(entering, guessed, rtol=1e-12, atol=0):
+            break
+    return arrived.transpose(1, 2, 0).reshape(labels, -1)[:, :count]

@@ -15,20 +15,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import bounds_of, is_among, lists_of, mix, opens_run, owners_of, ranges
+from tickerloom.llm.arrays import lists_of, opens_run, owners_of, ranges
 from tickerloom.llm.batches import Columns, with_text_results
 from tickerloom.llm.characters import Characters
-from tickerloom.llm.crf import forward_backward
+from tickerloom.llm.crf import Lattice
 from tickerloom.llm.words import Words
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
-AFFIX_LENGTHS = (1, 2, 3)
+AFFIX_LENGTHS, NGRAM_LENGTHS = (1, 2, 3), (1, 3)
 # The commonest words of a language make its lexicon.
 LEXICON_WORDS = 200
 MAX_LANGUAGES = 500
-# Longer slices share the steps of forward-backward among more texts.
-_SLICE_BYTES = 2 << 20
+# A slice's bytes of text times the number of languages, which sizes the arrays of forward-backward.
+_SLICE_CELLS = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -76,30 +76,30 @@ class _Tokens:
         hashes[words.counts > 0] = words.hashes()
         return hashes
 
-    def features(self, lexicons: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The kind and the feature number of every feature that a kind has."""
+    def features(self, lexicons: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each group of features: the kind and the feature number of every occurrence."""
         characters, hashes = Characters.of(self.kinds), self.hashes()
         groups = [(np.arange(len(hashes)), hashes)]
         for length in AFFIX_LENGTHS:
             kind, grams = characters.ngrams(length)
-            prefixes = opens_run(kind)
-            suffixes = np.roll(prefixes, -1)
-            groups += [(kind, grams), (kind[prefixes], grams[prefixes]), (kind[suffixes], grams[suffixes])]
+            prefixes = np.flatnonzero(opens_run(kind))
+            groups += [(kind[affixes], grams[affixes]) for affixes in (prefixes, prefixes - 1)]
+            if length in NGRAM_LENGTHS:
+                groups.append((kind, grams))
         for lexicon in lexicons:
-            listed = np.flatnonzero(is_among(hashes, lexicon))
+            listed = np.flatnonzero(pc.is_in(hashes, pa.array(lexicon)))
             groups.append((listed, np.zeros(len(listed), np.uint64)))
-        numbers = [mix(values + np.uint64(group)) % FEATURES for group, (_, values) in enumerate(groups)]
-        return np.concatenate([kind for kind, _ in groups]), np.concatenate(numbers).view(np.int64)
+        return [(kind, (values.view(np.int64) + group) & (FEATURES - 1)) for group, (kind, values) in enumerate(groups)]
 
 
-def _sum_rows(values: np.ndarray, taken: np.ndarray, into: np.ndarray, count: int) -> np.ndarray:
-    """``count`` rows, to which row ``taken[i]`` of the values is added at ``into[i]``."""
-    return np.column_stack([np.bincount(into, column[taken], count) for column in np.ascontiguousarray(values.T)])
+def _sum_columns(values: np.ndarray, taken: np.ndarray | slice, into: np.ndarray, count: int) -> np.ndarray:
+    """``count`` columns, to which column ``taken[i]`` of the values is added at ``into[i]``."""
+    return np.array([np.bincount(into, row[taken], count) for row in values], np.float64)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The field's weights. Their size depends only on the number of languages."""
+    """The field's weights, as languages by features, and its transitions. No corpus changes their size."""
 
     languages: list[str]
     lexicons: list[np.ndarray]
@@ -109,20 +109,20 @@ class LanguageModel:
     def label(self, texts: pa.Array) -> Columns:
         """The columns of ``identify_languages`` for a batch."""
         tokens, names = _Tokens.of(texts), pa.array([*self.languages, UNDETERMINED])
-        kind, feature = tokens.features(self.lexicons)
-        emissions = _sum_rows(self.weights, feature, kind, len(tokens.kinds))
-        posteriors, _ = forward_backward(emissions[tokens.kind], tokens.counts, self.transitions)
-        shares = _sum_rows(posteriors, slice(None), tokens.text, len(texts)) / np.maximum(tokens.counts, 1)[:, None]
-        winners = np.where(tokens.counts > 0, shares.argmax(axis=1), len(self.languages))
+        groups = tokens.features(self.lexicons)
+        emissions = sum(_sum_columns(self.weights, feature, kind, len(tokens.kinds)) for kind, feature in groups)
+        posteriors = Lattice.of(emissions.take(tokens.kind, 1), opens_run(tokens.text), self.transitions).posteriors()
+        shares = _sum_columns(posteriors, slice(None), tokens.text, len(texts)) / np.maximum(tokens.counts, 1)
+        winners = np.where(tokens.counts > 0, shares.argmax(axis=0), len(self.languages))
 
-        labels = posteriors.argmax(axis=1)
+        labels = posteriors.argmax(axis=0)
         opens = opens_run(tokens.text, labels)
         spans = pa.StructArray.from_arrays(
             [tokens.position[opens], tokens.position[np.roll(opens, -1)] + 1, names.take(labels[opens])],
             ["start", "end", "lang"],
         )
         by_text = lists_of(spans, np.bincount(tokens.text[opens], None, len(texts)))
-        return names.take(winners), np.minimum(shares.max(axis=1), 1), by_text
+        return names.take(winners), np.minimum(shares.max(axis=0), 1), by_text
 
 
 def train_language_model(
@@ -132,7 +132,7 @@ def train_language_model(
     sample = _excerpts(documents.select(text_column, lang_column).toDF("text", "lang").dropna(), training)
     tokens, names = _Tokens.of(sample["text"].combine_chunks()), np.array(sample["lang"].to_pylist(), object)
     if not len(tokens.kind):
-        return LanguageModel([UNDETERMINED], [], np.zeros((FEATURES, 1)), np.zeros((1, 1)))
+        return LanguageModel([UNDETERMINED], [], np.zeros((1, FEATURES)), np.zeros((1, 1)))
     languages = np.unique(names[tokens.counts > 0])
     labels, hashes = np.searchsorted(languages, names)[tokens.text], tokens.hashes()
     lexicons = []
@@ -140,7 +140,7 @@ def train_language_model(
         words, counts = np.unique(hashes[tokens.kind[labels == label]], return_counts=True)
         lexicons.append(np.sort(words[np.argsort(-counts, kind="stable")[:LEXICON_WORDS]]))
     size = len(languages)
-    untrained = LanguageModel(languages.tolist(), lexicons, np.zeros((FEATURES, size)), np.zeros((size, size)))
+    untrained = LanguageModel(languages.tolist(), lexicons, np.zeros((size, FEATURES)), np.zeros((size, size)))
     return _fit(untrained, tokens, labels, training)
 
 
@@ -152,7 +152,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
     A null text, or one without letters, is ``und`` with score 0 and no spans.
     """
     results = "lang_pred string, score double, lang_spans array<struct<start: long, end: long, lang: string>>"
-    slice_bytes = _SLICE_BYTES * 4 // max(4, len(model.languages))
+    slice_bytes = _SLICE_CELLS // max(4, len(model.languages))
     return with_text_results(documents, model.label, results, text_column, slice_bytes=slice_bytes)
 
 
@@ -190,21 +190,19 @@ def _excerpts(labelled: DataFrame, training: Training) -> pa.Table:
 def _fit(model: LanguageModel, tokens: _Tokens, labels: np.ndarray, training: Training) -> LanguageModel:
     """The gradient of the log-likelihood is the observed counts less those that the model expects."""
     random, size = np.random.default_rng(0), len(model.languages)
-    kind, feature = tokens.features(model.lexicons)
-    parameters = np.vstack((model.weights, model.transitions))
-    weights, transitions = np.split(parameters, [FEATURES])
+    kind, feature = map(np.concatenate, zip(*tokens.features(model.lexicons)))
+    parameters = np.hstack((model.weights, model.transitions))
+    weights, transitions = np.hsplit(parameters, [FEATURES])
     # Transitions are few and must grow large, while a word sums up dozens of weights.
-    rates = training.learning_rate * np.repeat([1, 10], [FEATURES, size])[:, None]
+    rates = training.learning_rate * np.repeat([1, 10], [FEATURES, size])
     squares = np.ones_like(parameters)
     for _ in range(training.epochs):
-        order, lengths = _splice(tokens.text, training.run_words, random)
+        order, opens = _splice(tokens.text, training.run_words, random)
         words, truth = tokens.kind[order], labels[order]
-        emissions = _sum_rows(weights, feature, kind, len(tokens.kinds))
-        posteriors, expected_moves = forward_backward(emissions[words], lengths, transitions)
-        errors = _sum_rows(np.eye(size)[truth] - posteriors, slice(None), words, len(tokens.kinds))
-        later = np.flatnonzero(ranges(0, lengths))
-        moves = np.bincount(truth[later - 1] * size + truth[later], None, size * size).reshape(size, size)
-        gradient = np.vstack((_sum_rows(errors, kind, feature, FEATURES), moves - expected_moves))
+        lattice = Lattice.of(_sum_columns(weights, feature, kind, len(tokens.kinds)).take(words, 1), opens, transitions)
+        errors = _sum_columns(np.eye(size)[:, truth] - lattice.posteriors(), slice(None), words, len(tokens.kinds))
+        moves = np.bincount((np.roll(truth, 1) * size + truth)[~opens], None, size * size).reshape(size, size)
+        gradient = np.hstack((_sum_columns(errors, kind, feature, FEATURES), moves - lattice.expected_moves()))
         gradient -= training.l2 * parameters
         squares += gradient * gradient
         parameters += rates * gradient / np.sqrt(squares)
@@ -212,8 +210,8 @@ def _fit(model: LanguageModel, tokens: _Tokens, labels: np.ndarray, training: Tr
 
 
 def _splice(text: np.ndarray, run_words: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the words into runs and join these in random pairs. Returns the words' order and each pair's length."""
+    """Cut the words into runs and join these in random pairs. Returns the words' order and where each pair opens."""
     starts = np.flatnonzero(opens_run(text) | (random.random(len(text)) < 1 / run_words))
     shuffled = random.permutation(len(starts))
     sizes = np.diff(starts, append=len(text))[shuffled]
-    return ranges(starts[shuffled], sizes), np.diff(bounds_of(sizes)[:-1:2], append=len(text))
+    return ranges(starts[shuffled], sizes), opens_run(owners_of(sizes) // 2)

@@ -16,6 +16,7 @@ from tickerloom.llm.batches import Columns, text_slices, with_text_results
 FEATURE_BITS = 20
 # The weight after those of the hashed features.
 BIAS = 1 << FEATURE_BITS
+_FEATURE_MASK = BIAS - 1
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,10 @@ class SparseRows:
     @classmethod
     def of(cls, count: int, *occurrences: tuple[np.ndarray, np.ndarray]) -> SparseRows:
         """From the row and the hash of every occurrence: feature counts, scaled to unit length in each row."""
-        keys = np.concatenate([rows << FEATURE_BITS | hashes.view(np.int64) & BIAS - 1 for rows, hashes in occurrences])
-        keys, counts = np.unique(keys, return_counts=True)
+        keys = [(rows << FEATURE_BITS) | (hashes.view(np.int64) & _FEATURE_MASK) for rows, hashes in occurrences]
+        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         rows = keys >> FEATURE_BITS
-        return cls(count, rows, keys & BIAS - 1, counts / np.sqrt(np.bincount(rows, counts * counts))[rows])
+        return cls(count, rows, keys & _FEATURE_MASK, counts / np.sqrt(np.bincount(rows, counts * counts))[rows])
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """Every row's dot product with the weights, plus the bias."""
