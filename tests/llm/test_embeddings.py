@@ -40,7 +40,8 @@ def test_links_and_groups_equal_brute_force(cluster_like):
     centers = unit_rows(random.normal(size=(300, 32)))
     crowd, others = centers[[0] * 300], np.repeat(centers[1:41], 3, axis=0)
     arc = np.outer(np.cos(np.arange(9) * 0.3), np.eye(32)[0]) + np.outer(np.sin(np.arange(9) * 0.3), np.eye(32)[1])
-    noisy = [group + random.normal(size=group.shape) * 0.04 for group in (crowd, others)]
+    spreads = [(crowd, 0.04), (crowd, 0.02), (centers[[50] * 200], 0.01), (others, 0.04)]
+    noisy = [group + random.normal(size=group.shape) * spread for group, spread in spreads]
     vectors = random.permutation(np.vstack((centers, *noisy, arc, centers[[0] * 90], 3 * centers[:5])))
     linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
     least = least_reachable_ids(range(len(vectors)), zip(*np.nonzero(linked)))

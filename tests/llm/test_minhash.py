@@ -60,12 +60,24 @@ def test_the_threshold_is_inclusive(spark):
     assert found(spark, texts, 2) == {0: (10, 0, True), 1: (8, 0, False), 2: (100, 2, True), 3: (79, 3, True)}
 
 
-def test_links_between_strays_of_a_crowded_bucket_are_found(cluster_like, monkeypatch):
+@pytest.mark.parametrize("screened", [False, True])
+def test_links_between_strays_of_a_crowded_bucket_are_found(cluster_like, monkeypatch, screened):
+    strays, stray_tiles = set(), minhash.stray_tiles
+
+    def watch(members):
+        strays.update(row.id for row in members.where("stray").collect())
+        return stray_tiles(members)
+
+    monkeypatch.setattr(minhash, "stray_tiles", watch)
+    monkeypatch.setattr(minhash, "UNSCREENED_STRAY_BLOCKS", 0 if screened else 99)
     monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 4)
     monkeypatch.setattr(MinHash, "signatures", lambda self, sets, _: np.zeros((len(sets), self.bands * self.band_rows)))
     texts = {seed: edited(words(100, 0), 1, seed) for seed in range(20)}
     texts |= {seed: edited(words(100, seed // 2), 1, seed) for seed in range(20, 50)}
-    assert found(cluster_like, texts, 2) == brute_force(texts, 2)
+    texts |= {50: prose(101, -1), 51: prose(81, -1)}
+    templated = {seed: f"{prose(85, -2)} {prose(15, seed)}" for seed in range(60, 80)}
+    assert found(cluster_like, texts | templated, 2) == brute_force(texts | templated, 2)
+    assert strays.isdisjoint(templated) == screened
 
 
 def test_dropping_keeps_one_row_of_each_group_and_all_unlinkable_rows(spark):

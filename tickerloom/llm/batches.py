@@ -39,15 +39,16 @@ def identified_texts(rows: DataFrame, id_column: str, text_column: str) -> DataF
 
 
 def flat_map_texts(
-    texts: DataFrame, function: Callable[[np.ndarray, pa.Array], Columns], ddl: str, slice_bytes: int = SLICE_BYTES
+    texts: DataFrame, function: Callable[..., Columns], ddl: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """The rows that ``function`` makes of the ids and texts of each slice of ``identified_texts``."""
+    """The rows that ``function`` makes of each slice of ``identified_texts``: its ids, texts and further columns."""
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["text"], slice_bytes):
-                yield pa.record_batch(list(function(batch["id"][rows].to_numpy(), batch["text"][rows])), schema=schema)
+                ids, *others = batch[rows].columns
+                yield pa.record_batch(list(function(ids.to_numpy(), *others)), schema=schema)
 
     return texts.mapInArrow(apply, ddl)
 

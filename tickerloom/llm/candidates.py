@@ -28,19 +28,46 @@ def stars(memberships: DataFrame) -> DataFrame:
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("count"))
     sizes = materialize(sizes)
     sized = join_evenly(members, sizes.drop("count"), ["pivot"], ["id"], counts=sizes)
-    return materialize(sized.withColumn("block", block_among(F.col("blocks"))))
+    return materialize(sized.withColumn("block", _block_among(F.col("blocks"))))
 
 
-def block_among(blocks: Column) -> Column:
-    """The block that a row's ``id`` falls into."""
-    return F.pmod(F.xxhash64("id"), blocks)
+def mark_strays(members: DataFrame) -> DataFrame:
+    """The members of stars that span several groups. Rows of one ``group`` are known to need no comparing.
+
+    Adds ``stray``, which is true outside the star's largest group, and the number of ``stray_blocks``.
+    """
+    parts = members.groupBy("pivot", "group").agg(F.sum("load").alias("load"), F.count("*").alias("count"))
+    divided = materialize(
+        parts.groupBy("pivot")
+        .agg(
+            F.max_by("group", "load").alias("main"),
+            F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
+            F.sum("count").alias("count"),
+        )
+        .where("stray_blocks > 0")
+    )
+    marked = join_evenly(members.drop("stray_blocks"), divided.drop("count"), ["pivot"], ["id"], counts=divided)
+    return marked.withColumn("stray", ~F.col("group").eqNullSafe(F.col("main"))).drop("main")
+
 
+def stray_tiles(members: DataFrame) -> DataFrame:
+    """Copy marked members to the tiles (``low``, ``high``) in which every stray meets all others of its star.
 
-def in_tiles(members: DataFrame, partners: Column) -> DataFrame:
-    """Copy each member to the tiles (``low``, ``high``) that pair its ``block`` with the first ``partners`` ones."""
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return paired.withColumns(tile).drop("partner")
+    The strays fill the first blocks, and the largest group's blocks are never paired with each other. So a star
+    of any size costs no more than its members times its blocks of strays.
+    """
+    stray, stray_blocks = F.col("stray"), F.col("stray_blocks")
+    block = F.when(stray, _block_among(stray_blocks)).otherwise(stray_blocks + F.col("block"))
+    partners = stray_blocks + F.when(stray, F.col("blocks")).otherwise(0)
+    return (
+        members.withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    )
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
 
 
 def least_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:

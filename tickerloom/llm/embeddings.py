@@ -1,20 +1,21 @@
 """Near-duplicate embeddings: join on spherical-cap filters, then verify by exact cosine.
 
-Equal vectors are merged first. The others are compared in tiles of bounded size, which return link counts and
-a spanning forest rather than pairs.
+Equal vectors are merged first, and a crowd of very close ones is settled by its distance from one center. The
+others are compared in tiles of bounded size, which return link counts and a spanning forest rather than pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import mix, owners_of
-from tickerloom.llm.candidates import in_tiles, least_reachable, stars
+from tickerloom.llm.candidates import least_reachable, mark_strays, stars, stray_tiles
 from tickerloom.llm.cap_filters import design_codes, unit_rows
 from tickerloom.operators.graph import connected_components
 from tickerloom.operators.keyed import first_per_key
@@ -24,6 +25,7 @@ from tickerloom.runtime import materialize
 BLOCK_VECTORS = 128
 # Vectors that are decoded at a time.
 _STRIDE = 1024
+_ROUNDING = 1e-9
 
 
 def near_duplicate_vectors(
@@ -100,24 +102,61 @@ def _filters(vectors: DataFrame, threshold: float, miss_probability: float, seed
 
 
 def _verify(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Per tile and linked ``id``: the ``links`` that it counts there, and the ``least`` id that it reaches."""
+    """Partial results for the linked ids: a number of ``links`` to add up, and the ``least`` id reached by them."""
+    # A pair is counted only in the first star that it shares, so every member brings its earlier pivots along.
+    earlier = Window.partitionBy("id").orderBy("pivot").rowsBetween(Window.unboundedPreceding, -1)
+    members = members.withColumn("earlier", F.collect_list("pivot").over(earlier)).join(vectors.drop("digest"), "id")
+    members = materialize(members.withColumnRenamed("count", "copies"))
+    small, large = members.where("blocks = 1"), members.where("blocks > 1")
+    found = _compare(small.withColumns({"group": F.col("id"), "low": F.lit(0), "high": F.lit(0)}), threshold)
+    if large.isEmpty():
+        return found
+    cliques = materialize(_cliques(large, threshold))
+    grouped = materialize(large.join(cliques, "id", "left").withColumn("group", F.coalesce("least", "id")))
+    return found.union(cliques).union(_compare(stray_tiles(mark_strays(grouped)), threshold))
+
+
+def _cliques(members: DataFrame, threshold: float) -> DataFrame:
+    """Vectors within half the threshold's angle of one center are all linked, without being compared.
+
+    Every vector tries the center of its first star, which is the mean direction of one block of that.
+    """
+
+    def dot(left: str, right: str) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+
+    def mean_direction(block: pa.Table) -> pa.Table:
+        center = _unit_matrix(block["vector"].combine_chunks()).mean(axis=0)
+        return pa.table({"pivot": block["pivot"][:1], "center": [center]})
+
+    first_blocks = members.where("block = 0").select("pivot", "vector").groupBy("pivot")
+    centers = first_blocks.applyInArrow(mean_direction, "pivot long, center array<double>")
+    cosine = F.try_divide(dot("vector", "center"), F.sqrt(dot("vector", "vector") * dot("center", "center")))
+    close = materialize(
+        join_evenly(first_per_key(members, ["id"], ["pivot"]), materialize(centers), ["pivot"], ["id"])
+        .where(cosine.between(math.sqrt((1 + threshold) / 2) + _ROUNDING, 1 + _ROUNDING))
+        .select("pivot", "id", "copies")
+    )
+    totals = close.groupBy("pivot").agg(F.sum("copies").alias("total"), F.min("id").alias("least"))
+    return join_evenly(close, totals, ["pivot"], ["id"]).selectExpr("id", "total - copies AS links", "least")
+
+
+def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Compute all cosines of a tile, and count the links that no other tile or clique counts."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        ids, blocks, copies = (tile[name].to_numpy() for name in ("id", "block", "count"))
+        ids, blocks, groups, copies = (tile[name].to_numpy() for name in ("id", "block", "group", "copies"))
         units = _unit_matrix(tile["vector"].combine_chunks())
         linked = np.triu(units @ units.T >= threshold, 1)
         linked |= linked.T
-        counted = linked & ~_share_any(tile["earlier"].combine_chunks())
+        counted = linked & (groups != groups[:, None]) & ~_share_any(tile["earlier"].combine_chunks())
         if tile["low"][0] != tile["high"][0]:
             counted &= blocks != blocks[:, None]
         found = pa.table({"id": ids, "links": counted @ copies, "least": least_reachable(linked, ids)})
         return found.filter(linked.any(axis=1))
 
-    # A pair is counted only in the first star that it shares, so every member brings its earlier pivots along.
-    earlier = Window.partitionBy("id").orderBy("pivot").rowsBetween(Window.unboundedPreceding, -1)
-    members = members.withColumn("earlier", F.collect_list("pivot").over(earlier)).join(vectors.drop("digest"), "id")
-    tiles = in_tiles(members, F.col("blocks")).drop("load", "blocks").groupBy("pivot", "low", "high")
-    return tiles.applyInArrow(compare, "id long, links long, least long")
+    needed = tiles.select("pivot", "low", "high", "id", "block", "group", "copies", "earlier", "vector")
+    return needed.groupBy("pivot", "low", "high").applyInArrow(compare, "id long, links long, least long")
 
 
 def _share_any(lists: pa.ListArray) -> np.ndarray:

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import opens_run, owners_of, run_hashes
-from tickerloom.llm.batches import Columns, attach, identified_texts, unused_name, with_text_results
-from tickerloom.llm.candidates import block_among, in_tiles, least_reachable, stars
+from tickerloom.llm.batches import Columns, attach, flat_map_texts, identified_texts, unused_name, with_text_results
+from tickerloom.llm.candidates import least_reachable, mark_strays, stars, stray_tiles
 from tickerloom.llm.words import Words
 from tickerloom.operators.graph import connected_components
 from tickerloom.operators.skew import join_evenly
@@ -35,6 +35,8 @@ UNIVERSE = 1 << 20
 # A block holds about so many documents, or fewer if they have more than so many shingles together.
 BLOCK_DOCUMENTS = 96
 BLOCK_SHINGLES = 200_000
+# With up to so many blocks of strays in a star, comparing them costs less than screening them first.
+UNSCREENED_STRAY_BLOCKS = 16
 # Shingles taken at a time, so that the working arrays stay in the processor's cache.
 _STRIDE = 512
 
@@ -180,31 +182,48 @@ def _components(sets: DataFrame, copies: DataFrame, texts: DataFrame, method: Mi
     components = connected_components(copies.union(_verify(blocks, texts, method))).toDF("id", "component")
 
     large = members.where("blocks > 1 AND id != pivot")
-    if large.isEmpty() or (tiles := materialize(_open_tiles(large, components))).isEmpty():
+    if large.isEmpty():
         return components
+    grouped = large.join(components, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    unsettled = materialize(mark_strays(grouped))
+    if not (stray_blocks := unsettled.agg(F.max("stray_blocks")).first()[0]):
+        return components
+    if stray_blocks > UNSCREENED_STRAY_BLOCKS:
+        unsettled = mark_strays(materialize(_screen(unsettled, texts, method)))
+    tiles = stray_tiles(unsettled).select("id", "pivot", "low", "high")
     return connected_components(components.union(_verify(tiles, texts, method))).toDF("id", "component")
 
 
-def _open_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which every stray meets all members of its star. Strays are outside the star's main component."""
-    members = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = members.groupBy("pivot", "component").agg(F.sum("load").alias("load"), F.count("*").alias("count"))
-    divided = materialize(
-        parts.groupBy("pivot")
-        .agg(
-            F.max_by("component", "load").alias("main"),
-            F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
-            F.sum("count").alias("count"),
-        )
-        .where("stray_blocks > 0")
-    )
-    stray, stray_blocks = F.col("component") != F.col("main"), F.col("stray_blocks")
-    # The strays fill the first blocks, so the main component's blocks are never paired with each other.
-    renumbered = join_evenly(members, divided.drop("count"), ["pivot"], ["id"], counts=divided).withColumn(
-        "block", F.when(stray, block_among(stray_blocks)).otherwise(stray_blocks + F.col("block"))
+def _screen(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """Rule out comparisons that provably find no link, such as those among pages made from one template.
+
+    Only shingles that occur in several groups can link two of them. Their number limits the size of a document's
+    partner, and a document goes if no member of its star is that small. Documents that all need a partner smaller
+    than themselves can't be linked to each other, so they become one group, the null one.
+    """
+
+    def spell_out(ids: np.ndarray, batch: pa.Array, groups: pa.Array) -> Columns:
+        sets = method.shingle_sets(batch)
+        owners = owners_of(sizes := np.array([len(shingles) for shingles in sets]))
+        return ids[owners], groups.take(owners), sizes[owners], np.concatenate(sets).view(np.int64)
+
+    involved = texts.join(members.select("id", "group").distinct(), "id")
+    shingles = flat_map_texts(involved, spell_out, "id long, group long, size long, shingle long")
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("count"), F.expr("min(group) < max(group) AS shared"))
+    shared = materialize(spread.where("shared"))
+    largest_partner = F.col("count") * (1 + 1 / method.threshold) - F.col("size") + 0.5
+    limits = (
+        join_evenly(shingles, shared.select("shingle"), ["shingle"], ["id"], counts=shared)
+        .groupBy("id", "size")
+        .count()
+        .where(largest_partner >= method.threshold * F.col("size"))
+        .groupBy("id")
+        .agg(F.min("size").alias("size"), F.max(largest_partner).alias("largest_partner"))
     )
-    partners = stray_blocks + F.when(stray, F.col("blocks")).otherwise(0)
-    return in_tiles(renumbered, partners).select("id", "pivot", "low", "high")
+    limited = materialize(members.join(limits, "id"))
+    smallest = limited.groupBy("pivot").agg(F.min("size").alias("smallest"))
+    hopeful = join_evenly(limited, smallest, ["pivot"], ["id"]).where("largest_partner >= smallest")
+    return hopeful.withColumn("group", F.expr("IF(largest_partner < size, NULL, group)"))
 
 
 def _verify(groups: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
