@@ -15,11 +15,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 # With so many filters per vector, few unrelated vectors meet in one.
-FILTERS_PER_VECTOR = 200
-MAX_BLOCK_DIRECTIONS = 1024
-# The height is set so that this share of all vectors passes some filter of a code.
-COVERED_SHARE = 0.8
-CALIBRATION_PAIRS = 2000
+FILTERS_PER_VECTOR = 40
+MAX_BLOCK_DIRECTIONS = 2048
+# The height is set so that this share of all vectors passes some filter of a code. The filters of one code are
+# much alike, so many codes with short lists find more pairs per filter than few with long ones.
+COVERED_SHARE = 0.35
+CALIBRATION_PAIRS = 4000
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -39,18 +40,18 @@ class ProductCode:
     def draw(cls, dimensions: int, filters: float, random: np.random.Generator) -> ProductCode:
         """A random code with about so many filters, each of length 1."""
         count = max(1, math.ceil(math.log(filters, MAX_BLOCK_DIRECTIONS)))
-        rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions))).Q
-        size = math.ceil(filters ** (1 / count))
-        return cls(
-            [
-                (basis, unit_rows(random.normal(size=(size, basis.shape[1]))).T / math.sqrt(count))
-                for basis in np.array_split(rotation, count, axis=1)
-            ]
-        )
+        bases, size = np.array_split(_rotation(dimensions, random), count, axis=1), math.ceil(filters ** (1 / count))
+        directions = (unit_rows(random.normal(size=(size, basis.shape[1]))).T / math.sqrt(count) for basis in bases)
+        return cls([(basis, block.astype(np.float32)) for basis, block in zip(bases, directions)])
+
+    def rotated(self, random: np.random.Generator) -> ProductCode:
+        """The same code, turned at random."""
+        rotation = _rotation(len(self.blocks[0][0]), random)
+        return replace(self, blocks=[(rotation @ basis, directions) for basis, directions in self.blocks])
 
     def block_products(self, units: np.ndarray) -> list[np.ndarray]:
         """Per block, each vector's dot product with each direction."""
-        return [units @ basis @ directions for basis, directions in self.blocks]
+        return [np.matmul(units @ basis, directions, dtype=np.float32) for basis, directions in self.blocks]
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the filter number for every filter that a vector passes.
@@ -73,26 +74,29 @@ class ProductCode:
 def design_codes(dimensions: int, vectors: int, cosine: float, miss_probability: float, seed: int) -> list[ProductCode]:
     """Enough independent codes that two vectors at this cosine share no filter only with ``miss_probability``.
 
-    The rotations are uniformly random, so that chance is the same for every pair at the same angle. It is
-    measured on random pairs and holds for any data.
+    They are uniformly random rotations of one code, so that chance is the same for every pair at the same angle.
+    It is estimated on random pairs and holds for any data.
     """
     random = np.random.default_rng([seed, dimensions])
     # In few dimensions, more filters would make the caps narrower than the angle that they must span.
     filters = min(FILTERS_PER_VECTOR * vectors, 2 ** min(dimensions / 2 + 1, 50))
-    codes, missed = [], 1.0
-    while missed > miss_probability:
-        left, right = _random_pairs(dimensions, cosine, random)
+    left, right = _random_pairs(dimensions, cosine, random)
+    while True:
         code = ProductCode.draw(dimensions, filters, random)
         reached = sum(block.max(axis=1) for block in code.block_products(left))
-        code = replace(code, height=np.quantile(reached, 1 - COVERED_SHARE) - 1e-9)
+        code = replace(code, height=float(np.quantile(reached, 1 - COVERED_SHARE)) - 1e-5)
         passed = [set(zip(*(column.tolist() for column in code.decode(side)))) for side in (left, right)]
-        found = len({row for row, _ in passed[0] & passed[1]}) / (CALIBRATION_PAIRS + 1)
-        if found < 0.1 and filters > 4:
-            filters /= 2
-        else:
-            codes.append(code)
-            missed *= 1 - min(found, COVERED_SHARE)
-    return codes
+        found = len({row for row, _ in passed[0] & passed[1]}) / CALIBRATION_PAIRS
+        if found >= COVERED_SHARE / 10 or filters <= 4:
+            count = math.log(miss_probability) / math.log1p(-np.clip(found, 1 / CALIBRATION_PAIRS, COVERED_SHARE))
+            return [code.rotated(random) for _ in range(math.ceil(count))]
+        filters /= 2
+
+
+def _rotation(dimensions: int, random: np.random.Generator) -> np.ndarray:
+    """An orthogonal matrix, drawn uniformly."""
+    orthogonal, triangular = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
+    return orthogonal * np.sign(triangular.diagonal())
 
 
 def _random_pairs(dimensions: int, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from tickerloom.runtime import materialize
 
 BLOCK_VECTORS = 128
 # Vectors that are decoded at a time.
-_STRIDE = 1024
+_STRIDE = 256
 _ROUNDING = 1e-9
 
 
