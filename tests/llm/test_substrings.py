@@ -60,6 +60,6 @@ def test_an_empty_table(spark):
 
 def test_only_the_minimisers_of_a_frequent_passage_are_split(spark):
     rows = [(seed, f"{prose(60, seed)} {prose(30, -1) * (seed % 3 == 0)}") for seed in range(900)]
-    buckets, crowded, _ = _plan_buckets(identified_texts(documents(spark, rows), "doc_id", "text"), 20, 100_000)
+    buckets, crowded = _plan_buckets(identified_texts(documents(spark, rows), "doc_id", "text"), 20, 100_000)
     assert 8 <= buckets <= 16
     assert 1 <= len(crowded) <= 8
