@@ -121,3 +121,13 @@ def test_an_earlier_state_can_be_read_after_a_merge(spark, store):
         states.append(table.last_commit())
     table.compact()
     assert [table.read(as_of=state).count() for state in states] == [0, 2, 5]
+
+
+def test_a_read_of_some_keys_hands_their_range_to_the_scan(spark, store):
+    numbers = store.table("numbers", ["id"], "id bigint")
+    numbers.upsert(spark.range(100))
+    wanted = numbers.read(only=spark.sql("VALUES (40L), (NULL), (43L) AS wanted (id)"))
+    pushed = wanted._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id,40)" in pushed and "LessThanOrEqual(id,43)" in pushed
+    assert sorted(row.id for row in wanted.collect()) == [40, 43]
+    assert numbers.read(only=spark.range(0)).isEmpty()

@@ -12,11 +12,12 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, IntegralType, StringType, StructField, StructType
 
 from tickerloom.operators.keyed import first_per_key
 from tickerloom.sources import files
@@ -30,6 +31,8 @@ _FOLDER_NAME = re.compile(r"commit-(\d+)-from-(\d+)")
 # Commits count from 1. This ``first`` marks the empty one that only records a new table's columns and key.
 _DEFINITION = 0
 _PART = "_part"
+# Values of these types come back from Python as they were, whatever the time zone.
+_RANGE_TYPES = (StringType, IntegralType, DateType)
 
 
 def by_bucket(column: str, buckets: int = 16) -> str:
@@ -174,14 +177,21 @@ class KeyedTable:
         parts = (self._open(folder, schema).withColumn("_commit", F.lit(n)) for n, folder in enumerate(folders))
         rows = reduce(DataFrame.union, parts)
         if only is not None:
-            if self.partition:
-                rows = rows.where(F.col(_PART).isin(only.select(F.collect_set(F.expr(self.partition))).first()[0]))
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = rows.where(self._may_hold(only)).join(only, only.columns, "left_semi")
         if len(commits) > 1:
             direction = F.asc_nulls_last if self.keep_earliest else F.desc
             rows = first_per_key(rows, self.key, [*map(direction, self.version), F.desc("_commit")])
         return rows.drop("_commit", _PART)
 
+    def _may_hold(self, keys: DataFrame) -> Column:
+        """A filter that reaches the scan: the subfolders of the keys, and their range for Parquet's statistics."""
+        ranged = [field.name for field in keys.schema if isinstance(field.dataType, _RANGE_TYPES)]
+        parts, *ranges = keys.select(
+            F.collect_set(F.expr(self.partition or "0")), *(F.array(F.min(name), F.max(name)) for name in ranged)
+        ).first()
+        within = [F.col(name).between(least, greatest) for name, (least, greatest) in zip(ranged, ranges)]
+        return reduce(and_, within, F.col(_PART).isin(parts) if self.partition else F.lit(True))
+
     def _empty(self, schema: StructType | None = None) -> DataFrame:
         if schema is None and self.schema is None:
             raise FileNotFoundError(f"No table at {self.location}")
