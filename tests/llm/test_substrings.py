@@ -1,6 +1,7 @@
 """Removing repeated passages, against a brute-force version."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -48,11 +49,19 @@ def test_nineteen_shared_words_stay_and_twenty_go_whatever_their_blanks(spark):
 def test_odd_rows_and_clashing_columns(spark):
     text = prose(30, 1)
     rows = [(1, text), (1, text), (None, text), (2, text), (2, text), (2, "short"), (3, None)]
-    cut = rows_of(remove_repeated_passages(with_clashes(documents(spark, rows))).orderBy("doc_id"))
-    assert [row["text"] for row in cut] == [text, text, text, "", "", "", None]
+    cut = rows_of(remove_repeated_passages(with_clashes(documents(spark, rows))).orderBy("doc_id", "text"))
+    assert [row["text"] for row in cut] == [text, text, text, "", "", "short", None]
     assert keeps_clashes(cut)
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(cluster_like):
+    passage, clean = prose(25, 1), prose(40, 2)
+    rows = [(5, f"{passage} left"), (5, f"{passage} right"), (5, clean), (5, clean), (5, None), (6, f"{clean} end")]
+    cut = Counter(row["text"] for row in rows_of(remove_repeated_passages(documents(cluster_like, rows))))
+    outcomes = [f"{passage} left", "right"], ["left", f"{passage} right"]
+    assert cut in [Counter([*outcome, clean, clean, None, "end"]) for outcome in outcomes]
+
+
 def test_an_empty_table(spark):
     cut = remove_repeated_passages(documents(spark, []))
     assert (cut.columns, cut.count()) == (["doc_id", "text", "n_words", "n_removed"], 0)

@@ -23,17 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.arrays import bounds_of, is_among, lists_of, mix, opens_run, ranges, run_hashes, run_leaders
-from tickerloom.llm.batches import (
-    Columns,
-    arrow_schema,
-    attach,
-    flat_map_texts,
-    identified_texts,
-    unused_name,
-    with_text_results,
-)
+from tickerloom.llm.batches import Columns, arrow_schema, attach, flat_map_texts, unused_name, with_text_results
 from tickerloom.llm.words import Words, bytes_of, strings_of
-from tickerloom.runtime import materialize
+from tickerloom.runtime import broadcast_if_few, materialize
 
 MINIMISER_WORDS = 4
 # Packed text in a bucket of average size.
@@ -45,10 +37,11 @@ MAX_SPLIT_MINIMISERS = 4_000_000
 # Text that is packed at a time. More makes for larger parcels, which compress better.
 PACKING_BYTES = 3 << 20
 
-_SPANS = "id long, start int, end int"
+_SPANS = "id long, variant long, start int, length int"
 _PARCELS = "bucket long, count int, payload binary"
-# The numbers that travel with a super-k-mer. Its words are ``start`` up to ``end`` of text ``id``.
-_PLACE = {"id": np.int64, "start": np.int32, "end": np.int32}
+# The numbers that travel with a super-k-mer. It has ``length`` words of its document, from word ``start`` on.
+_PLACE = {"id": np.int64, "variant": np.int64, "start": np.int32, "length": np.int32}
+_READING_ORDER = ("id", "variant", "start")
 
 
 def remove_repeated_passages(
@@ -58,41 +51,46 @@ def remove_repeated_passages(
     text_column: str = "text",
     bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
-    """Cut the ``repeated_spans`` out of the texts, and add ``n_words`` (before the cut) and ``n_removed``.
+    """Cut every word that lies in a window which also occurs earlier. Adds ``n_words`` (before) and ``n_removed``.
 
-    A word goes together with the blanks after it, and all else stays byte for byte. A null text stays null
-    and has no words. A row without an id is neither compared nor cut. Repeated rows are one document and
-    get the same result. Different texts should not share an id: each would lose the spans of all of them.
+    Words are split at ASCII blanks and compared unchanged. Earlier means in a document with a smaller id, or from
+    an earlier word of the same one. A word goes together with the blanks after it, and all else stays byte for byte.
+
+    A null text stays null and has no words. A row without an id is neither compared nor cut. Repeated rows are one
+    document and get the same result. Different texts under one id are separate documents, ordered by their hashes.
     """
-    spans = repeated_spans(documents, window, id_column, text_column, bucket_bytes)
-    name = unused_name(documents, "_spans")
-    gathered = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias(name))
-    marked = attach(documents, id_column, materialize(gathered))
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
+    key, spans = unused_name(documents, "_key"), unused_name(documents, "_spans")
+    keyed = _with_keys(documents, key, id_column, text_column)
+    texts = keyed.select(f"{key}.id", F.col(text_column).alias("text"), f"{key}.variant").dropna(subset="id")
+    gathered = materialize(
+        _repeated_spans(texts, window, bucket_bytes)
+        .groupBy("id", "variant")
+        .agg(F.collect_list(F.struct("start", "length")).alias(spans))
+    )
+    marked = attach(keyed, key, gathered.select(F.struct("id", "variant").alias("id"), spans))
     results = f"`{text_column}` string, n_words long, n_removed long"
-    return with_text_results(marked, _cut, results, text_column, name).drop(name)
+    return with_text_results(marked, _cut, results, text_column, spans).drop(key, spans)
 
 
-def repeated_spans(
-    documents: DataFrame,
-    window: int = 20,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    bucket_bytes: int = BUCKET_BYTES,
-) -> DataFrame:
-    """The words ``start`` up to ``end`` of document ``id`` that lie in a window which also occurs earlier.
+def _with_keys(documents: DataFrame, name: str, id_column: str, text_column: str) -> DataFrame:
+    """Add a struct of ``id`` and ``variant``: the text's hash where an id has several rows, else a cheap 0."""
+    own_id = F.col(id_column).cast("long").alias("id")
+    shared = materialize(documents.groupBy(own_id).agg(F.count("*").alias(name)).where(F.col(name) > 1))
+    variant = F.when(F.col(name).isNotNull(), F.xxhash64(text_column)).otherwise(0).alias("variant")
+    counted = attach(documents, id_column, broadcast_if_few(shared, shared.count()))
+    return counted.withColumn(name, F.struct(own_id, variant))
 
-    Words are split at ASCII blanks and compared unchanged. Earlier means in a document with a smaller id, or
-    from an earlier word of the same one. Spans may overlap.
-    """
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
-    texts = identified_texts(documents, id_column, text_column)
-    buckets, crowded = _plan_buckets(texts, window, bucket_bytes)
-    crowded = documents.sparkSession.sparkContext.broadcast(crowded)
+
+def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """For texts with ``id`` and ``variant``, the runs of words that repeated windows cover. They may overlap."""
+    buckets, crowded = _plan_buckets(texts.drop("variant"), window, bucket_bytes)
+    crowded = texts.sparkSession.sparkContext.broadcast(crowded)
     schema = arrow_schema(_SPANS)
 
-    def send(ids: np.ndarray, batch: pa.Array) -> Columns:
-        return _parcels(ids, _SuperKmers.of(batch, window, crowded.value), buckets)
+    def send(ids: np.ndarray, batch: pa.Array, variants: pa.Array) -> Columns:
+        return _parcels(ids, variants.to_numpy(), _SuperKmers.of(batch, window, crowded.value), buckets)
 
     def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for spans in _bucket_spans(parcels, window):
@@ -125,11 +123,11 @@ class _SuperKmers:
         stop = first[opens] + np.diff(opens, append=len(first)) + window - 1
         return cls(words, text[opens], first[opens], stop, minimiser[opens])
 
-    def packed(self, ids: np.ndarray) -> pa.RecordBatch:
+    def packed(self, ids: np.ndarray, variants: np.ndarray) -> pa.RecordBatch:
         """Their places, with their words joined by spaces as ``packed``."""
-        sizes, origin = self.stop - self.first, self.words.bounds[self.text]
+        sizes, starts = self.stop - self.first, self.first - self.words.bounds[self.text]
         packed = pc.binary_join(lists_of(self.words.strings().take(ranges(self.first, sizes)), sizes), " ")
-        return pa.record_batch([ids[self.text], self.first - origin, self.stop - origin, packed], [*_PLACE, "packed"])
+        return pa.record_batch([ids[self.text], variants[self.text], starts, sizes, packed], [*_PLACE, "packed"])
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -158,29 +156,29 @@ def _plan_buckets(texts: DataFrame, window: int, bucket_bytes: int) -> tuple[int
     return total // bucket_bytes + 1, np.sort(crowded.toArrow()["minimiser"].to_numpy())
 
 
-def _comes_later(kinds: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether each row has an earlier one of its kind."""
-    order = np.lexsort((starts, ids, kinds))
+def _comes_later(kinds: np.ndarray, place: list[np.ndarray]) -> np.ndarray:
+    """Whether each row has one of its kind at an earlier place, which is given as the columns of the reading order."""
+    order = np.lexsort((*reversed(place), kinds))
     earliest = np.empty_like(order)
     earliest[order] = order[run_leaders(opens_run(kinds[order]))]
-    return (ids != ids[earliest]) | (starts != starts[earliest])
+    return np.any([column != column[earliest] for column in place], axis=0)
 
 
 def _is_copy(kmers: pa.RecordBatch) -> np.ndarray:
     """Whether each super-k-mer repeats an earlier one whole."""
     kinds = kmers["packed"].dictionary_encode().indices.to_numpy()
     copy = np.bincount(kinds)[kinds] > 1
-    copy[copy] = _comes_later(kinds[copy], kmers["id"].to_numpy()[copy], kmers["start"].to_numpy()[copy])
+    copy[copy] = _comes_later(kinds[copy], [kmers[name].to_numpy()[copy] for name in _READING_ORDER])
     return copy
 
 
-def _parcels(ids: np.ndarray, found: _SuperKmers, buckets: int) -> Columns:
+def _parcels(ids: np.ndarray, variants: np.ndarray, found: _SuperKmers, buckets: int) -> Columns:
     """One compressed parcel for each bucket.
 
     Copies within the batch are settled already. They travel without their words and to any bucket, so a
     frequent passage reaches its own buckets only once per batch.
     """
-    kmers = found.packed(ids)
+    kmers = found.packed(ids, variants)
     copy = _is_copy(kmers)
     bucket = np.where(copy, kmers["id"].to_numpy() + found.first, found.minimiser) % buckets
     order = np.argsort(bucket, kind="stable")
@@ -237,26 +235,23 @@ def _repeated_windows(kmers: pa.RecordBatch, window: int) -> pa.RecordBatch:
     first = words.bounds[kmer] + position
     spelled = zip(words.starts[first].tolist(), words.ends[first + window - 1].tolist())
     kinds = pc.rank(pa.array([words.data[low:high] for low, high in spelled], pa.binary()), tiebreaker="dense")
-    ids, starts = kmers["id"].to_numpy()[kmer], kmers["start"].to_numpy()[kmer] + position
-    later = _comes_later(kinds.to_numpy(), ids, starts)
-    ids, starts = ids[later], starts[later]
+    ids, variants, starts = (kmers[name].to_numpy()[kmer] for name in _READING_ORDER)
+    place = [ids, variants, starts + position]
+    later = _comes_later(kinds.to_numpy(), place)
+    ids, variants, starts = (column[later] for column in place)
 
-    opens = np.flatnonzero(opens_run(ids, starts - np.arange(len(starts))))
-    ends = starts[opens] + np.diff(opens, append=len(starts)) + window - 1
-    return pa.record_batch([ids[opens], starts[opens], ends], list(_PLACE))
+    opens = np.flatnonzero(opens_run(ids, variants, starts - np.arange(len(starts))))
+    lengths = np.diff(opens, append=len(starts)) + window - 1
+    return pa.record_batch([ids[opens], variants[opens], starts[opens], lengths], list(_PLACE))
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> Columns:
     """Each text without the words of its spans, its number of words, and how many of them went."""
     words = Words.split(texts)
     text, flat = pc.list_parent_indices(spans).to_numpy(), spans.flatten()
-    opened, closed = (
-        np.bincount(
-            words.bounds[text] + np.minimum(flat.field(edge).to_numpy(), words.counts[text]),
-            minlength=len(words.starts) + 1,
-        )
-        for edge in ("start", "end")
-    )
+    first = words.bounds[text] + flat.field("start").to_numpy()
+    stop = first + flat.field("length").to_numpy()
+    opened, closed = (np.bincount(edge, minlength=len(words.starts) + 1) for edge in (first, stop))
     removed = np.flatnonzero(np.cumsum(opened - closed))
     owner = np.searchsorted(words.bounds, removed, side="right") - 1
     following = np.append(words.starts, len(words.data))[removed + 1]
