@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from tests.building import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, table, with_clashes, words
+from tickerloom.llm import decontamination
 from tickerloom.llm.decontamination import drop_contaminated, find_contamination, flag_contaminated, smith_waterman
 
 
@@ -65,6 +66,20 @@ def test_an_item_in_a_third_of_all_documents_is_found_and_a_common_phrase_is_not
     assert sorted(row.doc_id for row in found.collect()) == list(range(0, 600, 3))
 
 
+def test_a_page_with_the_whole_benchmark_is_sent_to_the_aligner_only_a_few_times(spark, monkeypatch):
+    items = [prose(15, seed) for seed in range(1200)]
+    sent, flat_map_texts = [], decontamination.flat_map_texts
+
+    def watch(texts, *arguments):
+        sent.append(texts)
+        return flat_map_texts(texts, *arguments)
+
+    monkeypatch.setattr(decontamination, "flat_map_texts", watch)
+    found = find_contamination(documents(spark, [(7, "\n".join(items))]), benchmark(spark, enumerate(items)))
+    assert sorted(map(tuple, found.collect())) == [(7, item_id, 1.0) for item_id in range(1200)]
+    assert sent[-1].count() == 3
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose(12, 1)
     styled = f"{prose(40_000, 2)}\n({item.upper().replace(' ', ', ')})"

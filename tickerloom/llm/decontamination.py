@@ -1,12 +1,14 @@
 """Finding benchmark items in training documents, even if they were edited: seed, then align.
 
-One scan finds every place where a document has a word n-gram of the benchmark. The rare ones among these
-n-grams are the seeds. They join documents to items, and a Smith-Waterman alignment of the item with the
-passages around its seeds decides. Words are compared without ASCII punctuation and with A-Z in lower case.
+One scan counts how often the corpus has each word n-gram of the benchmark. The rare ones are the seeds, and a
+second scan finds their places, so the places of common phrases never leave it. Seeds join documents to items, and
+a Smith-Waterman alignment of the item with the passages around its seeds decides. Words are compared without ASCII
+punctuation and with A-Z in lower case.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import Columns, attach, flat_map_texts, identified_texts, unused_name, with_text_results
+from tickerloom.llm.arrays import owners_of
+from tickerloom.llm.batches import Columns, attach, flat_map_texts, identified_texts, unused_name
 from tickerloom.llm.words import WITHOUT_PUNCTUATION, Words
 from tickerloom.operators.skew import join_evenly
 from tickerloom.runtime import broadcast_if_few, materialize
@@ -23,6 +26,10 @@ from tickerloom.runtime import broadcast_if_few, materialize
 MATCH, MISMATCH, GAP = 2, -1, -1
 # The scan tests n-grams against a Bloom filter of at most so many 64-bit cells (32 MB).
 MAX_FILTER_CELLS = 1 << 22
+# A document is sent to the aligner, and split into words, once for every so many of its candidate items.
+ITEMS_PER_ROW = 512
+
+_ALIGNMENTS = "id long, item_id long, points long, full long"
 
 
 @dataclass(frozen=True)
@@ -59,17 +66,19 @@ def find_contamination(
     """
     texts, items = identified_texts(documents, id_column, text_column), identified_texts(benchmark, "item_id", "text")
     items = materialize(items.distinct())
-    item_grams = materialize(_ngrams(items, matching.seed_words).selectExpr("id AS item_id", "gram").distinct())
-    hits = materialize(_ngrams(texts, matching.seed_words, _bloom_filter(item_grams)))
-    counts = materialize(hits.groupBy("gram").count())
-
-    seeded = join_evenly(hits, _seeds(item_grams, counts, matching), ["gram"], ["id"], counts=counts)
-    candidates = materialize(seeded.groupBy("id", "item_id").agg(F.collect_set("position").alias("positions")))
-    passages = texts.join(broadcast_if_few(candidates.select("id"), candidates.count()), "id", "left_semi")
-    with_items = join_evenly(candidates, items.toDF("item_id", "item"), ["item_id"], ["id"])
-    aligned = with_text_results(
-        passages.join(with_items, "id"), _align, "points long, full long", "text", "item", "positions"
+    item_grams = materialize(_places(items, matching.seed_words).selectExpr("id AS item_id", "gram").distinct())
+    counts = materialize(_counts(texts, matching.seed_words, item_grams))
+    seeds = materialize(_seeds(item_grams, counts, matching))
+
+    seeded = join_evenly(
+        _places(texts, matching.seed_words, seeds),
+        seeds.drop("count"),
+        ["gram"],
+        ["id"],
+        counts=seeds.select("gram", "count").distinct(),
     )
+    candidates = materialize(seeded.groupBy("id", "item_id").agg(F.collect_set("position").alias("positions")))
+    aligned = _alignments(candidates, texts, items)
     share = F.least(matching.min_score * F.col("full"), F.lit(MATCH * matching.enough_words))
     needed = F.greatest(share, F.least(F.lit(MATCH * matching.min_words), "full"))
     return (
@@ -131,19 +140,40 @@ def _words(texts: pa.Array) -> Words:
     return Words.split(texts, WITHOUT_PUNCTUATION, lower=True)
 
 
-def _ngrams(texts: DataFrame, length: int, bloom_filter: np.ndarray | None = None) -> DataFrame:
-    """The ``id``, ``position`` and hash (``gram``) of all n-grams, or of those that pass the filter."""
-    shared = texts.sparkSession.sparkContext.broadcast(bloom_filter)
+def _ngram_finder(length: int, wanted: DataFrame | None) -> Callable[[pa.Array], Columns]:
+    """Finds the text, position and hash of a batch's n-grams: of all, or of those that may be ``wanted``."""
+    shared = None if wanted is None else wanted.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
 
-    def find(ids: np.ndarray, batch: pa.Array) -> Columns:
+    def find(batch: pa.Array) -> Columns:
         text, position, grams = _words(batch).ngrams(length)
         grams, passing = grams.view(np.int64), slice(None)
-        if (cells := shared.value) is not None:
-            cell = cells[(grams >> 24) % len(cells)]
+        if shared is not None:
+            cell = shared.value[(grams >> 24) % len(shared.value)]
             passing = np.flatnonzero(np.bitwise_and.reduce([cell >> ((grams >> at) & 63) for at in (0, 6, 12, 18)]) & 1)
-        return ids[text[passing]], position[passing], grams[passing]
+        return text[passing], position[passing], grams[passing]
+
+    return find
+
+
+def _places(texts: DataFrame, length: int, wanted: DataFrame | None = None) -> DataFrame:
+    """The ``id``, ``position`` and hash (``gram``) of all n-grams, or of those that may be ``wanted``."""
+    find = _ngram_finder(length, wanted)
+
+    def locate(ids: np.ndarray, batch: pa.Array) -> Columns:
+        text, position, grams = find(batch)
+        return ids[text], position, grams
 
-    return flat_map_texts(texts, find, "id long, position int, gram long")
+    return flat_map_texts(texts, locate, "id long, position int, gram long")
+
+
+def _counts(texts: DataFrame, length: int, wanted: DataFrame) -> DataFrame:
+    """The ``count`` of every ``gram`` that occurs and may be ``wanted``. Each slice of texts is summed up first."""
+    find = _ngram_finder(length, wanted)
+
+    def count(ids: np.ndarray, batch: pa.Array) -> Columns:
+        return np.unique(find(batch)[-1], return_counts=True)
+
+    return flat_map_texts(texts, count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 def _bloom_filter(grams: DataFrame) -> np.ndarray:
@@ -157,20 +187,39 @@ def _bloom_filter(grams: DataFrame) -> np.ndarray:
 
 
 def _seeds(item_grams: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame:
-    """The rare n-grams of every item."""
+    """The rare n-grams of every item that the corpus has at all, with their ``count``."""
     counted = join_evenly(item_grams, counts, ["gram"], ["item_id"], "left").fillna(0, ["count"])
     share_rarer = F.percent_rank().over(Window.partitionBy("item_id").orderBy("count"))
     rare = (F.col("count") <= matching.rare_count) | (share_rarer <= matching.rare_share)
-    return counted.withColumn("rare", rare).where("rare").select("item_id", "gram")
+    return counted.withColumn("rare", rare).where("rare AND count > 0").select("item_id", "gram", "count")
+
+
+def _alignments(candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Per candidate ``id`` and ``item_id``: its best ``points`` near a seed, and a verbatim copy's, as ``full``."""
+    part = F.floor(F.row_number().over(Window.partitionBy("id").orderBy("item_id")) / ITEMS_PER_ROW)
+    parts = (
+        join_evenly(candidates, items.toDF("item_id", "item"), ["item_id"], ["id"])
+        .withColumn("part", part)
+        .groupBy("id", "part")
+        .agg(F.collect_list(F.struct("item_id", "item", "positions")).alias("candidates"))
+    )
+    passages = texts.join(broadcast_if_few(candidates.select("id"), candidates.count()), "id", "left_semi")
+    return flat_map_texts(passages.join(parts, "id").drop("part"), _align, _ALIGNMENTS)
 
 
-def _align(texts: pa.Array, items: pa.Array, positions: pa.ListArray) -> Columns:
-    """For each row the points of the item's best alignment near a seed, and those of a verbatim copy."""
+def _align(ids: np.ndarray, texts: pa.Array, candidates: pa.ListArray) -> Columns:
+    owners = owners_of(candidates.value_lengths().to_numpy())
+    item_ids, items, positions = candidates.flatten().flatten()
     text_words, item_words = (np.split(words.hashes(), words.bounds[1:-1]) for words in (_words(texts), _words(items)))
-    points = []
-    for text, item, seeds in zip(text_words, item_words, positions.to_pylist()):
-        # An alignment that stretches further than this has lost all its points to gaps.
-        reach, seeds = len(item) * (1 - MATCH // GAP), np.sort(seeds)
-        clusters = np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1)
-        points.append(max(smith_waterman(item, text[max(0, near[0] - reach) : near[-1] + reach]) for near in clusters))
-    return points, [MATCH * len(item) for item in item_words]
+    points = [
+        _best_near_seeds(item, text_words[owner], np.sort(seeds))
+        for owner, item, seeds in zip(owners, item_words, positions.to_pylist())
+    ]
+    return ids[owners], item_ids, points, [MATCH * len(item) for item in item_words]
+
+
+def _best_near_seeds(item: np.ndarray, text: np.ndarray, seeds: np.ndarray) -> int:
+    # An alignment that stretches further than this has lost all its points to gaps.
+    reach = len(item) * (1 - MATCH // GAP)
+    clusters = np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1)
+    return max(smith_waterman(item, text[max(0, near[0] - reach) : near[-1] + reach]) for near in clusters)
