@@ -1,13 +1,15 @@
 """Near-duplicate vectors, against comparing all pairs."""
 
 import math
+import pickle
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import least_reachable_ids, table, with_clashes
-from tickerloom.llm.cap_filters import ProductCode, design_codes, unit_rows
+from tickerloom.llm.cap_filters import ProductCode, Rotation, design_codes, unit_rows
 from tickerloom.llm.embeddings import near_duplicate_vectors
 
 
@@ -18,9 +20,10 @@ def found(spark, rows):
 
 def test_list_decoding_finds_exactly_the_filters_above_the_height():
     random = np.random.default_rng(1)
-    code = ProductCode(ProductCode.draw(24, 5000, random).blocks, height=0.55)
+    code = replace(ProductCode.draw(24, 5000, random), height=0.55)
     units = unit_rows(random.normal(size=(50, 24)))
-    directions = [(basis @ block).T for basis, block in code.blocks]
+    bases = np.hsplit(code.rotation.apply(np.eye(24)), 2)
+    directions = [(basis @ block).T for basis, block in zip(bases, code.blocks)]
     filters = reduce(lambda first, second: (first[:, None] + second).reshape(-1, 24), directions)
     expected = np.nonzero(units @ filters.T >= code.height)
     assert len(code.blocks) == 2 and len(expected[0]) > 100 and np.allclose(np.linalg.norm(filters, axis=1), 1)
@@ -35,6 +38,20 @@ def test_pairs_at_the_threshold_share_a_filter_as_often_as_promised():
     assert len(met) >= 0.94 * len(left)
 
 
+@pytest.mark.parametrize("dimensions", [1, 64, 65, 389])
+def test_a_rotation_keeps_all_angles_and_lengths(dimensions):
+    turned = Rotation.draw(dimensions, np.random.default_rng(3)).apply(np.eye(dimensions))
+    assert np.allclose(turned @ turned.T, np.eye(dimensions))
+
+
+def test_codes_for_long_vectors_stay_small_and_find_sparse_pairs():
+    codes, axes = design_codes(1024, 10**4, 0.95, 0.02, seed=0), np.eye(1024)
+    left, right = axes[::2], 0.95 * axes[::2] + math.sqrt(1 - 0.95**2) * axes[1::2]
+    met = {row for code in codes for row, _ in set(zip(*code.decode(left))) & set(zip(*code.decode(right)))}
+    assert len(met) >= 0.94 * len(left)
+    assert len(pickle.dumps(codes)) < 16 << 20
+
+
 def test_links_and_groups_equal_brute_force(cluster_like):
     random = np.random.default_rng(2)
     centers = unit_rows(random.normal(size=(300, 32)))

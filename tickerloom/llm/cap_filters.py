@@ -21,6 +21,8 @@ MAX_BLOCK_DIRECTIONS = 2048
 # much alike, so many codes with short lists find more pairs per filter than few with long ones.
 COVERED_SHARE = 0.35
 CALIBRATION_PAIRS = 4000
+# At most so many coordinates are rotated together.
+ROTATION_WIDTH = 64
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -29,29 +31,52 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+@dataclass(frozen=True)
+class Rotation:
+    """A random rotation whose size and cost grow with the dimensions, not with their square.
+
+    Each step shuffles the coordinates, cuts them into short groups and turns these by one small orthogonal matrix.
+    With a single group that is a uniformly random rotation. With more, the steps mix every coordinate into all.
+    """
+
+    steps: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def draw(cls, dimensions: int, random: np.random.Generator) -> Rotation:
+        """Draw the shuffle and the matrix of every step."""
+        groups = math.ceil(dimensions / ROTATION_WIDTH)
+        count = 1 + 2 * math.ceil(math.log(groups, ROTATION_WIDTH))
+        return cls([(random.permutation(dimensions), _orthogonal(dimensions // groups, random)) for _ in range(count)])
+
+    def apply(self, vectors: np.ndarray) -> np.ndarray:
+        """The rotated rows."""
+        for order, turn in self.steps:
+            vectors = vectors.take(order, axis=1)
+            grouped = vectors[:, : len(order) - len(order) % len(turn)]
+            grouped[:] = (grouped.reshape(-1, len(turn)) @ turn).reshape(grouped.shape)
+        return vectors
+
+
 @dataclass(frozen=True)
 class ProductCode:
-    """Per block: the rotated coordinates that it spans, and its directions in them as columns."""
+    """A rotation, and for each block of the rotated coordinates its directions as columns."""
 
-    blocks: list[tuple[np.ndarray, np.ndarray]]
+    rotation: Rotation
+    blocks: list[np.ndarray]
     height: float = 0.0
 
     @classmethod
     def draw(cls, dimensions: int, filters: float, random: np.random.Generator) -> ProductCode:
         """A random code with about so many filters, each of length 1."""
         count = max(1, math.ceil(math.log(filters, MAX_BLOCK_DIRECTIONS)))
-        bases, size = np.array_split(_rotation(dimensions, random), count, axis=1), math.ceil(filters ** (1 / count))
-        directions = (unit_rows(random.normal(size=(size, basis.shape[1]))).T / math.sqrt(count) for basis in bases)
-        return cls([(basis, block.astype(np.float32)) for basis, block in zip(bases, directions)])
-
-    def rotated(self, random: np.random.Generator) -> ProductCode:
-        """The same code, turned at random."""
-        rotation = _rotation(len(self.blocks[0][0]), random)
-        return replace(self, blocks=[(rotation @ basis, directions) for basis, directions in self.blocks])
+        drawn = random.normal(size=(math.ceil(filters ** (1 / count)), dimensions))
+        blocks = [unit_rows(block).T / math.sqrt(count) for block in np.array_split(drawn, count, axis=1)]
+        return cls(Rotation.draw(dimensions, random), [block.astype(np.float32) for block in blocks])
 
     def block_products(self, units: np.ndarray) -> list[np.ndarray]:
         """Per block, each vector's dot product with each direction."""
-        return [np.matmul(units @ basis, directions, dtype=np.float32) for basis, directions in self.blocks]
+        parts = np.array_split(self.rotation.apply(units), len(self.blocks), axis=1)
+        return [np.matmul(part, directions, dtype=np.float32) for part, directions in zip(parts, self.blocks)]
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the filter number for every filter that a vector passes.
@@ -74,8 +99,8 @@ class ProductCode:
 def design_codes(dimensions: int, vectors: int, cosine: float, miss_probability: float, seed: int) -> list[ProductCode]:
     """Enough independent codes that two vectors at this cosine share no filter only with ``miss_probability``.
 
-    They are uniformly random rotations of one code, so that chance is the same for every pair at the same angle.
-    It is estimated on random pairs and holds for any data.
+    They are random rotations of one code, so that chance depends on a pair's angle and not on where it lies.
+    It is estimated on random pairs, without a look at the data.
     """
     random = np.random.default_rng([seed, dimensions])
     # In few dimensions, more filters would make the caps narrower than the angle that they must span.
@@ -89,11 +114,11 @@ def design_codes(dimensions: int, vectors: int, cosine: float, miss_probability:
         found = len({row for row, _ in passed[0] & passed[1]}) / CALIBRATION_PAIRS
         if found >= COVERED_SHARE / 10 or filters <= 4:
             count = math.log(miss_probability) / math.log1p(-np.clip(found, 1 / CALIBRATION_PAIRS, COVERED_SHARE))
-            return [code.rotated(random) for _ in range(math.ceil(count))]
+            return [replace(code, rotation=Rotation.draw(dimensions, random)) for _ in range(math.ceil(count))]
         filters /= 2
 
 
-def _rotation(dimensions: int, random: np.random.Generator) -> np.ndarray:
+def _orthogonal(dimensions: int, random: np.random.Generator) -> np.ndarray:
     """An orthogonal matrix, drawn uniformly."""
     orthogonal, triangular = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
     return orthogonal * np.sign(triangular.diagonal())
