@@ -3,12 +3,14 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.building import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, with_clashes
 from tickerloom.llm.batches import identified_texts
-from tickerloom.llm.substrings import _plan_buckets, remove_repeated_passages
+from tickerloom.llm.substrings import _plan_buckets, _SuperKmers, remove_repeated_passages
 
 
 def split(text):
@@ -67,6 +69,12 @@ def test_an_empty_table(spark):
     assert (cut.columns, cut.count()) == (["doc_id", "text", "n_words", "n_removed"], 0)
 
 
+def test_super_kmers_hold_every_window_once_and_move_a_word_under_three_times():
+    found = _SuperKmers.of(pa.array([prose(50_000, 1)]), 20, np.empty(0, np.int64))
+    assert (found.first[0], found.stop[-1]) == (0, 50_000) and np.array_equal(found.first[1:], found.stop[:-1] - 19)
+    assert (found.stop - found.first).sum() < 2.95 * 50_000
+
+
 def test_only_the_minimisers_of_a_frequent_passage_are_split(spark):
     rows = [(seed, f"{prose(60, seed)} {prose(30, -1) * (seed % 3 == 0)}") for seed in range(900)]
     buckets, crowded = _plan_buckets(identified_texts(documents(spark, rows), "doc_id", "text"), 20, 100_000)

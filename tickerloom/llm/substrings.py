@@ -1,9 +1,9 @@
 """Exact removal of repeated passages by super-k-mer partitioning.
 
-A window is a fixed number of consecutive words, and its minimiser is the least hash among its short word
+A window is a fixed number of consecutive words, and its minimiser is the least rank among its short word
 n-grams. Equal windows have equal minimisers, and so do most neighboring ones. Consecutive windows that share
 a minimiser form a super-k-mer, which travels to the minimiser's bucket as one string. That moves each word
-about three times, instead of once for every window that covers it. A bucket unpacks and sorts its windows.
+under three times, instead of once for every window that covers it. A bucket unpacks and sorts its windows.
 Hashes only place and order them: two windows count as equal only if their words are.
 
 See Li et al., "Memory Efficient Minimum Substring Partitioning" (2013).
@@ -115,7 +115,7 @@ class _SuperKmers:
         words, gram = Words.split(texts), min(MINIMISER_WORDS, window)
         hashes = words.hashes()
         text, first = words.runs(window)
-        minimiser = _sliding_min(run_hashes(hashes, gram), window - gram + 1)[first].view(np.int64)
+        minimiser = _sliding_min(_gram_ranks(hashes, gram), window - gram + 1)[first].view(np.int64)
         if (split := is_among(minimiser, crowded)).any():
             minimiser[split] = run_hashes(hashes, window)[first[split]].view(np.int64)
         # Periodic text keeps one minimiser without end. Cutting such a run gives pieces that are copies.
@@ -130,6 +130,19 @@ class _SuperKmers:
         return pa.record_batch([ids[self.text], variants[self.text], starts, sizes, packed], [*_PLACE, "packed"])
 
 
+def _gram_ranks(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Rank the n-grams by hash, but first all those whose opening word is their only marked one.
+
+    One word in ``MINIMISER_WORDS`` is marked, by its hash. Two such n-grams can't overlap, so minimisers lie
+    further apart than by chance, and fewer words travel twice.
+    """
+    ranks, marked = run_hashes(hashes, length) >> 1, hashes < 2**64 // MINIMISER_WORDS
+    late = ~marked[: len(ranks)]
+    for shift in range(1, length):
+        late |= marked[shift : shift + len(ranks)]
+    return ranks | late.astype(np.uint64) << 63
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
