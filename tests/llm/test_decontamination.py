@@ -31,6 +31,12 @@ def test_alignment_equals_the_plain_table(item, passage):
     assert smith_waterman(np.array(item), np.array(passage)) == plain_alignment(item, passage)
 
 
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 7), max_size=15)] * 2)
+def test_no_alignment_exceeds_the_bound_that_rules_passages_out(item, passage):
+    assert decontamination._most_points(np.array(item), np.array(passage)) >= plain_alignment(item, passage)
+
+
 def test_edited_copies_get_the_scores_of_a_full_alignment(cluster_like):
     items = [words(20 + 5 * seed, seed) for seed in range(6)]
     edits = [
@@ -66,6 +72,28 @@ def test_an_item_in_a_third_of_all_documents_is_found_and_a_common_phrase_is_not
     assert sorted(row.doc_id for row in found.collect()) == list(range(0, 600, 3))
 
 
+@pytest.mark.parametrize("repeats", [11, 2000])
+def test_excerpts_are_found_however_often_they_are_repeated(spark, repeats):
+    items = [words(59, -seed) for seed in range(1, 7)]
+    # Made-up leaks. The first is a word too short, and the last has just one run of three words left.
+    excerpts = [
+        items[0][20:32],
+        items[1][:13],
+        items[2][20:36],
+        items[3][-14:],
+        [*items[4][20:27], "other", *items[4][28:35]],
+        ["other" if index and index % 3 == 0 else word for index, word in enumerate(items[5][:27])],
+    ]
+    # Lone phrases give the edited stretches rarer n-grams than any that their copies hold.
+    passages = [*excerpts * repeats, items[4][26:29], *(items[5][at : at + 3] for at in range(1, 27))]
+    rows = [(seed, " ".join(["before", *passage, "after"])) for seed, passage in enumerate(passages)]
+    scores = [plain_alignment(item, excerpt) / (2 * len(item)) for item, excerpt in zip(items, excerpts)]
+    expected = [(doc_id, doc_id % 6, scores[doc_id % 6]) for doc_id in range(6 * repeats) if doc_id % 6]
+    found = find_contamination(documents(spark, rows), benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    assert len(found) == len(expected)
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_a_page_with_the_whole_benchmark_is_sent_to_the_aligner_only_a_few_times(spark, monkeypatch):
     items = [prose(15, seed) for seed in range(1200)]
     sent, flat_map_texts = [], decontamination.flat_map_texts

@@ -1,23 +1,24 @@
 """Finding benchmark items in training documents, even if they were edited: seed, then align.
 
-One scan counts how often the corpus has each word n-gram of the benchmark. The rare ones are the seeds, and a
-second scan finds their places, so the places of common phrases never leave it. Seeds join documents to items, and
-a Smith-Waterman alignment of the item with the passages around its seeds decides. Words are compared without ASCII
-punctuation and with A-Z in lower case.
+Every word n-gram of the benchmark is a seed, however common: a passage that has leaked often has no rare ones.
+One scan finds the seeds' places, which join documents to items. A Smith-Waterman alignment of the item with the
+passages around its seeds decides, unless too few of a passage's words are the item's for it to be a copy. Words are
+compared without ASCII punctuation and with A-Z in lower case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.llm.arrays import owners_of
-from tickerloom.llm.batches import Columns, attach, flat_map_texts, identified_texts, unused_name
+from tickerloom.llm.arrays import bounds_of, is_among, owners_of
+from tickerloom.llm.batches import Columns, attach, flat_map_texts, identified_texts, text_slices, unused_name
 from tickerloom.llm.words import WITHOUT_PUNCTUATION, Words
 from tickerloom.operators.skew import join_evenly
 from tickerloom.runtime import broadcast_if_few, materialize
@@ -29,7 +30,7 @@ MAX_FILTER_CELLS = 1 << 22
 # A document is sent to the aligner, and split into words, once for every so many of its candidate items.
 ITEMS_PER_ROW = 512
 
-_ALIGNMENTS = "id long, item_id long, points long, full long"
+_ALIGNMENTS = "id long, item_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -40,17 +41,18 @@ class Matching:
     ``min_words`` verbatim words. The points of ``enough_words`` suffice however long the item is. An item below
     ``min_words`` must occur verbatim; one below ``seed_words`` can't be told from chance and is ignored.
 
-    An n-gram of ``seed_words`` words is rare if the corpus has it at most ``rare_count`` times, or no more often
-    than the share ``rare_share`` of its item's n-grams. So an item keeps its seeds however often it has leaked.
+    A copy is found if it shares ``seed_words`` consecutive words with its item, however often the corpus has them.
     """
 
     seed_words: int = 3
-    rare_count: int = 10
-    rare_share: float = 0.75
     min_score: float = 0.5
     min_words: int = 8
     enough_words: int = 13
 
+    def needed_points(self, words: int) -> float:
+        """The least points of a copy of an item with so many words."""
+        return MATCH * max(min(self.min_score * words, self.enough_words), min(self.min_words, words))
+
 
 def find_contamination(
     documents: DataFrame,
@@ -66,26 +68,12 @@ def find_contamination(
     """
     texts, items = identified_texts(documents, id_column, text_column), identified_texts(benchmark, "item_id", "text")
     items = materialize(items.distinct())
-    item_grams = materialize(_places(items, matching.seed_words).selectExpr("id AS item_id", "gram").distinct())
-    counts = materialize(_counts(texts, matching.seed_words, item_grams))
-    seeds = materialize(_seeds(item_grams, counts, matching))
-
-    seeded = join_evenly(
-        _places(texts, matching.seed_words, seeds),
-        seeds.drop("count"),
-        ["gram"],
-        ["id"],
-        counts=seeds.select("gram", "count").distinct(),
-    )
+    seeds = materialize(_places(items, matching.seed_words).selectExpr("id AS item_id", "gram").distinct())
+    places = materialize(_places(texts, matching.seed_words, seeds))
+    seeded = join_evenly(places, seeds, ["gram"], ["id"])
     candidates = materialize(seeded.groupBy("id", "item_id").agg(F.collect_set("position").alias("positions")))
-    aligned = _alignments(candidates, texts, items)
-    share = F.least(matching.min_score * F.col("full"), F.lit(MATCH * matching.enough_words))
-    needed = F.greatest(share, F.least(F.lit(MATCH * matching.min_words), "full"))
-    return (
-        aligned.where((F.col("full") >= MATCH * matching.seed_words) & (F.col("points") >= needed))
-        .groupBy(F.col("id").alias(id_column), "item_id")
-        .agg(F.max(F.col("points") / F.col("full")).alias("score"))
-    )
+    copies = _alignments(candidates, texts, items, matching)
+    return copies.groupBy(F.col("id").alias(id_column), "item_id").agg(F.max("score").alias("score"))
 
 
 def flag_contaminated(
@@ -140,42 +128,28 @@ def _words(texts: pa.Array) -> Words:
     return Words.split(texts, WITHOUT_PUNCTUATION, lower=True)
 
 
-def _ngram_finder(length: int, wanted: DataFrame | None) -> Callable[[pa.Array], Columns]:
-    """Finds the text, position and hash of a batch's n-grams: of all, or of those that may be ``wanted``."""
+def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of each text's words. Only a slice of the texts is split at a time."""
+    for rows in text_slices(texts):
+        words = _words(texts[rows])
+        yield from np.split(words.hashes(), words.bounds[1:-1])
+
+
+def _places(texts: DataFrame, length: int, wanted: DataFrame | None = None) -> DataFrame:
+    """The ``id``, ``position`` and hash (``gram``) of all n-grams, or of those that may be ``wanted``."""
     shared = None if wanted is None else wanted.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
 
-    def find(batch: pa.Array) -> Columns:
+    def locate(ids: np.ndarray, batch: pa.Array) -> Columns:
         text, position, grams = _words(batch).ngrams(length)
         grams, passing = grams.view(np.int64), slice(None)
         if shared is not None:
             cell = shared.value[(grams >> 24) % len(shared.value)]
             passing = np.flatnonzero(np.bitwise_and.reduce([cell >> ((grams >> at) & 63) for at in (0, 6, 12, 18)]) & 1)
-        return text[passing], position[passing], grams[passing]
-
-    return find
-
-
-def _places(texts: DataFrame, length: int, wanted: DataFrame | None = None) -> DataFrame:
-    """The ``id``, ``position`` and hash (``gram``) of all n-grams, or of those that may be ``wanted``."""
-    find = _ngram_finder(length, wanted)
-
-    def locate(ids: np.ndarray, batch: pa.Array) -> Columns:
-        text, position, grams = find(batch)
-        return ids[text], position, grams
+        return ids[text[passing]], position[passing], grams[passing]
 
     return flat_map_texts(texts, locate, "id long, position int, gram long")
 
 
-def _counts(texts: DataFrame, length: int, wanted: DataFrame) -> DataFrame:
-    """The ``count`` of every ``gram`` that occurs and may be ``wanted``. Each slice of texts is summed up first."""
-    find = _ngram_finder(length, wanted)
-
-    def count(ids: np.ndarray, batch: pa.Array) -> Columns:
-        return np.unique(find(batch)[-1], return_counts=True)
-
-    return flat_map_texts(texts, count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-
-
 def _bloom_filter(grams: DataFrame) -> np.ndarray:
     """Each n-gram sets four bits of one cell. A fuller filter only lets more through to the exact join."""
     cells = np.zeros(min(8 * grams.count() + 1, MAX_FILTER_CELLS), np.int64)
@@ -186,16 +160,8 @@ def _bloom_filter(grams: DataFrame) -> np.ndarray:
     return cells
 
 
-def _seeds(item_grams: DataFrame, counts: DataFrame, matching: Matching) -> DataFrame:
-    """The rare n-grams of every item that the corpus has at all, with their ``count``."""
-    counted = join_evenly(item_grams, counts, ["gram"], ["item_id"], "left").fillna(0, ["count"])
-    share_rarer = F.percent_rank().over(Window.partitionBy("item_id").orderBy("count"))
-    rare = (F.col("count") <= matching.rare_count) | (share_rarer <= matching.rare_share)
-    return counted.withColumn("rare", rare).where("rare AND count > 0").select("item_id", "gram", "count")
-
-
-def _alignments(candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Per candidate ``id`` and ``item_id``: its best ``points`` near a seed, and a verbatim copy's, as ``full``."""
+def _alignments(candidates: DataFrame, texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The ``id``, ``item_id`` and ``score`` of the candidates that hold a copy near a seed."""
     part = F.floor(F.row_number().over(Window.partitionBy("id").orderBy("item_id")) / ITEMS_PER_ROW)
     parts = (
         join_evenly(candidates, items.toDF("item_id", "item"), ["item_id"], ["id"])
@@ -204,22 +170,37 @@ def _alignments(candidates: DataFrame, texts: DataFrame, items: DataFrame) -> Da
         .agg(F.collect_list(F.struct("item_id", "item", "positions")).alias("candidates"))
     )
     passages = texts.join(broadcast_if_few(candidates.select("id"), candidates.count()), "id", "left_semi")
-    return flat_map_texts(passages.join(parts, "id").drop("part"), _align, _ALIGNMENTS)
+    return flat_map_texts(passages.join(parts, "id").drop("part"), partial(_align, matching), _ALIGNMENTS)
 
 
-def _align(ids: np.ndarray, texts: pa.Array, candidates: pa.ListArray) -> Columns:
+def _align(matching: Matching, ids: np.ndarray, texts: pa.Array, candidates: pa.ListArray) -> Columns:
     owners = owners_of(candidates.value_lengths().to_numpy())
     item_ids, items, positions = candidates.flatten().flatten()
-    text_words, item_words = (np.split(words.hashes(), words.bounds[1:-1]) for words in (_words(texts), _words(items)))
-    points = [
-        _best_near_seeds(item, text_words[owner], np.sort(seeds))
-        for owner, item, seeds in zip(owners, item_words, positions.to_pylist())
-    ]
-    return ids[owners], item_ids, points, [MATCH * len(item) for item in item_words]
+    text_words = list(_word_hashes(texts))
+    scores = np.array(
+        [
+            _score_near_seeds(item, text_words[owner], np.sort(seeds), matching)
+            for owner, item, seeds in zip(owners, _word_hashes(items), positions.to_pylist())
+        ]
+    )
+    copies = np.flatnonzero(scores)
+    return ids[owners[copies]], item_ids.take(copies), scores[copies]
 
 
-def _best_near_seeds(item: np.ndarray, text: np.ndarray, seeds: np.ndarray) -> int:
+def _score_near_seeds(item: np.ndarray, text: np.ndarray, seeds: np.ndarray, matching: Matching) -> float:
+    """The best copy's share of a verbatim one's points, or 0 without a copy."""
+    if len(item) < matching.seed_words:
+        return 0.0
     # An alignment that stretches further than this has lost all its points to gaps.
     reach = len(item) * (1 - MATCH // GAP)
     clusters = np.split(seeds, np.flatnonzero(np.diff(seeds) > 2 * reach) + 1)
-    return max(smith_waterman(item, text[max(0, near[0] - reach) : near[-1] + reach]) for near in clusters)
+    passages = (text[max(0, near[0] - reach) : near[-1] + reach] for near in clusters)
+    needed = matching.needed_points(len(item))
+    points = max((smith_waterman(item, near) for near in passages if _most_points(item, near) >= needed), default=0)
+    return points / (MATCH * len(item)) if points >= needed else 0.0
+
+
+def _most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """No alignment has more points than the passage's best stretch if every word that the item has were a match."""
+    totals = bounds_of(np.where(is_among(passage, np.sort(item)), MATCH, max(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(totals)).max())
