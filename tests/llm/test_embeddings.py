@@ -66,6 +66,17 @@ def test_links_and_groups_equal_brute_force(cluster_like):
     assert found(cluster_like, enumerate(vectors.tolist())) == expected
 
 
+def test_links_in_a_tight_crowd_count_once_when_unrelated_vectors_come_first(spark):
+    random = np.random.default_rng(4)
+    crowd = unit_rows(random.normal(size=(1, 32))) + random.normal(size=(300, 32)) * 0.018
+    vectors = np.vstack((random.normal(size=(3000, 32)), crowd, crowd[:20]))
+    linked = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
+    least = least_reachable_ids(range(len(vectors)), zip(*np.nonzero(linked)))
+    expected = [(node, linked[node].sum() - 1, least[node], node == least[node]) for node in least]
+    rows = found(spark, enumerate(vectors.tolist()))
+    assert [(row, right) for row, right in zip(rows, expected, strict=True) if row != right] == []
+
+
 def test_odd_vectors_link_with_nothing_and_lengths_are_kept_apart(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1.0, 0.0], [1e300, 3.28e299], [1.0, -0.33], [1.0, 0.0, 0.0], [2.0], [5.0], [-1.0]]

@@ -20,7 +20,7 @@ from tickerloom.llm.cap_filters import design_codes, unit_rows
 from tickerloom.operators.graph import connected_components
 from tickerloom.operators.keyed import first_per_key
 from tickerloom.operators.skew import join_evenly
-from tickerloom.runtime import materialize
+from tickerloom.runtime import broadcast_if_few, materialize
 
 BLOCK_VECTORS = 128
 # Vectors that are decoded at a time.
@@ -107,13 +107,19 @@ def _verify(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
     earlier = Window.partitionBy("id").orderBy("pivot").rowsBetween(Window.unboundedPreceding, -1)
     members = members.withColumn("earlier", F.collect_list("pivot").over(earlier)).join(vectors.drop("digest"), "id")
     members = materialize(members.withColumnRenamed("count", "copies"))
-    small, large = members.where("blocks = 1"), members.where("blocks > 1")
-    found = _compare(small.withColumns({"group": F.col("id"), "low": F.lit(0), "high": F.lit(0)}), threshold)
+    small = members.where("blocks = 1").withColumns({"low": F.lit(0), "high": F.lit(0)})
+    large = members.where("blocks > 1")
     if large.isEmpty():
-        return found
+        return _compare(small.withColumn("group", F.col("id")), threshold)
     cliques = materialize(_cliques(large, threshold))
-    grouped = materialize(large.join(cliques, "id", "left").withColumn("group", F.coalesce("least", "id")))
-    return found.union(cliques).union(_compare(stray_tiles(mark_strays(grouped)), threshold))
+    groups = broadcast_if_few(cliques.select("id", "least"), cliques.count())
+
+    # A clique counts all of its own pairs, so no star may count them again, whatever its size.
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(groups, "id", "left").withColumn("group", F.coalesce("least", "id"))
+
+    tiles = stray_tiles(mark_strays(materialize(grouped(large))))
+    return _compare(grouped(small), threshold).union(cliques).union(_compare(tiles, threshold))
 
 
 def _cliques(members: DataFrame, threshold: float) -> DataFrame:
