@@ -94,6 +94,19 @@ def test_a_python_classifier_is_loaded_once_per_task_and_sees_no_empty_text(clus
     assert loads.value == 2
 
 
+def test_a_python_classifier_sees_each_text_once_across_batches_and_tasks(cluster_like):
+    seen = cluster_like.sparkContext.accumulator(0)
+
+    def classify(texts):
+        seen.add(len(texts))
+        return [("positive", len(text) / 100) for text in texts]
+
+    texts = cluster_like.range(1000, numPartitions=4).selectExpr("id", "repeat('a', id % 20 + 1) AS text")
+    scored = score_texts(texts, ClassifierScorer(lambda: classify), "text").collect()
+    assert sorted(map(tuple, scored)) == [(at, "a" * (at % 20 + 1), "Positive", at % 20 + 1) for at in range(1000)]
+    assert seen.value == 20
+
+
 def test_an_exported_model_gets_the_inputs_it_names():
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "up": 1}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()

@@ -6,7 +6,7 @@ import json
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.runtime import materialize
+
 # Tasks receive this module with the plan, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,18 +30,28 @@ Classifier = Callable[[Sequence[str]], Sequence[tuple[str, float]]]
 
 @dataclass(frozen=True)
 class ClassifierScorer:
-    """A ``Scorer`` around any classifier. ``load`` runs once per task, on the executor."""
+    """A ``Scorer`` around any classifier, which sees each distinct text of a column once.
+
+    ``load`` runs on the executor, once per task that has texts.
+    """
 
     load: Callable[[], Classifier]
 
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:
+        # Tasks get only the loader: the scorer itself refers to modules that executors may lack.
+        load = self.load
+
         @F.pandas_udf("label string, probability double")
         def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            classifier = self.load()
+            loaded = cache(load)
             for texts in batches:
-                yield _classify_batch(classifier, texts)
+                yield _classify_batch(loaded(), texts)
 
-        return rows.withColumn("_answer", classify(text)).selectExpr(
+        digest = F.sha2(text, 256).alias("_digest")
+        distinct = rows.select(text).where(F.col(text) != "").distinct()
+        answers = materialize(distinct.select(digest, classify(text).alias("_answer")))
+        answered = rows.select("*", digest).join(answers, "_digest", "left")
+        return answered.selectExpr(
             *rows.columns,
             f"initcap(_answer.label) AS {text}_label",
             f"round(100 * _answer.probability, 2) AS {text}_score",
@@ -47,11 +59,11 @@ class ClassifierScorer:
 
 
 def _classify_batch(classifier: Classifier, texts: pd.Series) -> pd.DataFrame:
-    """Classify each distinct text once. Texts of similar length share a call, so little of it is padding."""
-    distinct = sorted(filter(None, set(texts)), key=lambda text: (len(text), text))
-    calls = (distinct[start : start + TEXTS_PER_CALL] for start in range(0, len(distinct), TEXTS_PER_CALL))
+    """Classify the texts. Those of similar length share a call, so little of it is padding."""
+    ordered = sorted(texts, key=lambda text: (len(text), text))
+    calls = (ordered[start : start + TEXTS_PER_CALL] for start in range(0, len(ordered), TEXTS_PER_CALL))
     answers = {text: answer for call in calls for text, answer in zip(call, classifier(call), strict=True)}
-    return pd.DataFrame([answers.get(text, (None, np.nan)) for text in texts], columns=["label", "probability"])
+    return pd.DataFrame([answers[text] for text in texts], columns=["label", "probability"])
 
 
 @dataclass(frozen=True)
