@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tickerloom.plans.posts import run_posts_job
 from tickerloom.plans.produce import produce_posts
 from tickerloom.plans.setup import create_tables
 from tickerloom.plans.stocks import run_stocks_job
+from tickerloom.runtime import save_lookup
 from tickerloom.sources import files, tables
 from tickerloom.sources.store import Store
 from tickerloom.sources.topic import open_topic
@@ -50,6 +52,11 @@ def run_daily(
         open_topic(spark, topic).create()
         create_tables(stored, tables.TICKER_PROFILES.load(spark, data_dir))
 
+    @cache
+    def talk() -> DataFrame:
+        """One pass over the finished posts table serves both the stocks job and the report."""
+        return save_lookup(_ticker_talk(stored))
+
     posts_job = run_posts_increment if incremental else run_posts_job
     stages = {
         "setup": set_up,
@@ -59,7 +66,9 @@ def run_daily(
         "posts": lambda: posts_job(
             spark, topic=topic, listing=at["listed_symbols"], sentiment=at["sentiment_words"], store=store
         ),
-        "stocks": lambda: run_stocks_job(spark, bars=at["price_bars"], profiles=at["ticker_profiles"], store=store),
+        "stocks": lambda: run_stocks_job(
+            spark, mentioned=talk(), bars=at["price_bars"], profiles=at["ticker_profiles"], store=store
+        ),
     }
     markers = f"{store}/runs/{run_id}" if run_id else _open_run(spark, f"{store}/numbered_runs", set(stages))
     for name, stage in stages.items():
@@ -68,7 +77,7 @@ def run_daily(
         else:
             _attempt(name, stage, retries, retry_seconds)
             files.touch(spark, f"{markers}/{name}")
-    return ticker_report(stored)
+    return ticker_report(stored, talk())
 
 
 def _open_run(spark: SparkSession, runs: str, stages: set[str]) -> str:
@@ -90,13 +99,20 @@ def _attempt(name: str, stage: Callable[[], object], retries: int, retry_seconds
             time.sleep(retry_seconds)
 
 
-def ticker_report(store: Store) -> DataFrame:
-    """Per mentioned ticker: its posts and their mood, its kind of profile, and its newest indicators."""
-    talk = (
+def _ticker_talk(store: Store) -> DataFrame:
+    return (
         stored_mentions(store.read_posts())
         .groupBy("ticker")
         .agg(F.count("*").alias("posts"), *title_counts("Positive", "Negative"))
     )
+
+
+def ticker_report(store: Store, talk: DataFrame | None = None) -> DataFrame:
+    """Per mentioned ticker: its posts and their mood, its kind of profile, and its newest indicators.
+
+    The stored posts are counted unless ``talk`` already has each ticker's posts and mood.
+    """
+    talk = _ticker_talk(store) if talk is None else talk
     newest = newest_rows(store.indicators.read()).selectExpr(
         "ticker", "series_rows AS indicator_rows", "date AS last_date", "close", "rsi", "macd_hist"
     )

@@ -47,10 +47,11 @@ def produce_posts(
     versions = SCHEMA_VERSIONS.read(spark, registry).where(F.col("subject") == subject)
     schema = versions.orderBy(F.desc("version")).first()
 
+    # Listed before the table is opened, so that a file which arrives in between doesn't count as sent.
+    present = _present_files(spark, posts) if store else None
     fetches = FORUM_POSTS.read(spark, posts)
     if store:
         sent_files = Store(spark, store).table("sent_files", _FILE_IDENTITY, _FILE_SCHEMA)
-        present = fetches.select(*(F.col("_metadata")[name].alias(name) for name in _FILE_IDENTITY)).distinct()
         new_files = materialize(present.subtract(sent_files.read()))
         fetches = fetches.where(F.col("_metadata.file_path").isin([file.file_path for file in new_files.collect()]))
 
@@ -72,3 +73,9 @@ def produce_posts(
     for partition in sorted(report.collect()):
         log.info("Partition %d: %d messages delivered, %d failed", *partition)
     return report
+
+
+def _present_files(spark: SparkSession, location: str) -> DataFrame:
+    """The identity of every data file at the location. No file is opened, as its content isn't selected."""
+    listed = spark.read.format("binaryFile").load(location)
+    return listed.select(*(F.col("_metadata")[name].alias(name) for name in _FILE_IDENTITY))

@@ -68,8 +68,10 @@ class FileTopic:
         heads = materialize(messages.select(*identity, "msg_partition"))
         if log.inputFiles():
             oldest = F.timestamp_micros(F.lit(heads.select(F.unix_micros(F.min("msg_time"))).first()[0] or 0))
-            heads = heads.join(log.where("id IS NOT NULL").where(F.col("msg_time") >= oldest), identity, "left_anti")
-            first_offsets = _next_offsets(log)
+            sent_since = F.col("id").isNotNull() & (F.col("msg_time") >= oldest)
+            first_offsets, may_repeat = log.select(_next_offsets(), F.bool_or(sent_since)).first()
+            if may_repeat:
+                heads = heads.join(log.where(sent_since), identity, "left_anti")
         numbered = with_sums_before(heads, ["msg_partition"], ["msg_time", "id"], earlier=F.lit(1))
         first = f"array({', '.join(f'{offset}L' for offset in first_offsets)})[msg_partition]"
         offsets = numbered.selectExpr(*identity, f"{first} + earlier AS msg_offset")
@@ -83,14 +85,14 @@ class FileTopic:
         return self.spark.read.schema(messages.schema).parquet(f"{self.location}/{name}")
 
 
-def _next_offsets(log: DataFrame) -> list[int]:
-    """Where each partition goes on: after its own messages, and after the restored ones of every partition.
+def _next_offsets() -> Column:
+    """Aggregate: where each partition goes on, after its own messages and the restored ones of every partition.
 
     The latter lets a new message win a tie in time against a restored one about the same post, even if
     that lies in another partition.
     """
     highest = (f"max(msg_offset) FILTER (WHERE msg_partition = {n} OR id IS NULL)" for n in range(PARTITIONS))
-    return [0 if offset is None else offset + 1 for offset in log.selectExpr(*highest).first()]
+    return F.array(*(F.expr(f"nvl({offset} + 1, 0)") for offset in highest))
 
 
 @dataclass(frozen=True)
