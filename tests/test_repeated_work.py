@@ -1,16 +1,19 @@
 """The jobs read, parse and shuffle their data no more often than they must. All inputs are made up."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import fetch, write_rows, write_tables
+from tests.building import fetch, frame_of, message, post_bytes, rows_of, write_rows, write_tables
 from tickerloom.plans.daily import run_daily, ticker_report
+from tickerloom.plans.posts import run_posts_job, sift_messages
 from tickerloom.plans.produce import produce_posts
 from tickerloom.sources import topic as topics
+from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.store import Store
-from tickerloom.sources.tables import FORUM_POSTS, SCHEMA_VERSIONS
+from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS, POST_LOG, SCHEMA_VERSIONS, SENTIMENT_WORDS
 from tickerloom.sources.topic import FileTopic
 
 REGISTRY = [{"subject": "post_log-value", "version": 1, "schema_id": 1, "schema_text": "{}"}]
@@ -57,8 +60,20 @@ def produce(cluster_like, tmp_path):
     return send
 
 
-def _plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+def _steps(rows):
+    """One line for each step of the plan, without those that fill a cache."""
+
+    def walk(step):
+        yield re.sub(r"#\d+L?", "", step.simpleString(25))
+        for place in range(step.children().size()):
+            yield from walk(step.children().apply(place))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return "\n".join(walk(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+
+
+def _shuffle_keys(rows):
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", _steps(rows))
 
 
 def test_files_that_were_sent_are_not_opened_again(produce, store, tmp_path):
@@ -77,7 +92,7 @@ def test_the_topic_is_searched_for_repeats_only_if_the_times_overlap(produce, ca
     for fetches in ([fetch("a")], [fetch("b", later)], [fetch("b", later), fetch("c", later)]):
         sent = produce(fetches, store=store.location)
     assert sent == [(0, "a"), (1, "b"), (2, "c")]
-    assert ["LeftAnti" in _plan(heads) for heads, *_ in numbered] == [False, False, True]
+    assert ["LeftAnti" in _steps(heads) for heads, *_ in numbered] == [False, False, True]
 
 
 def test_the_daily_run_reads_the_stored_posts_once(spark, store, tmp_path, count_rows):
@@ -92,3 +107,41 @@ def test_the_daily_run_reads_the_stored_posts_once(spark, store, tmp_path, count
     assert [(row.ticker, row.posts) for row in report] == [("QV", 2), ("ZZ", 1)]
     assert read.value == 3
     assert run() == report == sorted(ticker_report(store).collect())
+
+
+def test_payloads_join_their_offsets_without_another_shuffle(produce, calls_of):
+    segments = calls_of(FileTopic, "_add_segment")
+    assert produce([fetch("b"), fetch("a"), fetch("b")]) == [(0, "a"), (1, "b")]
+    ((_, written),) = segments
+    # One shuffle drops the repeated fetches, and one brings their offsets.
+    assert [key for key in _shuffle_keys(written) if key.startswith("id")] == ["id, fetched_at", "id, msg_time"]
+
+
+def test_a_fetch_without_an_id_is_sent_once(produce):
+    assert produce(ODD_FETCHES) == produce(ODD_FETCHES) == [(0, "None"), (1, "a"), (2, "blank")]
+
+
+def test_sifted_posts_are_tagged_without_another_shuffle(cluster_like, odd_dir, store, monkeypatch):
+    shuffles, upsert = {}, KeyedTable.upsert
+
+    def watch(table, batch):
+        shuffles[table.name] = _shuffle_keys(batch)
+        return upsert(table, batch)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watch)
+    lookups = {"listing": LISTED_SYMBOLS.location(odd_dir), "sentiment": SENTIMENT_WORDS.location(odd_dir)}
+    run_posts_job(cluster_like, topic=POST_LOG.location(odd_dir), store=store.location, **lookups)
+    assert shuffles["posts"] == ["ticker"]
+
+
+def test_invalid_messages_are_kept_apart_from_each_other_and_from_posts(spark):
+    time, lookalike = "1970-01-01", "{0, 1, 0}"
+    # The damaged messages are made up for the test.
+    invalid = [message(0, 1, time, None), message(1, 0, time, b"x"), message(None, 1, time, post_bytes(id=""))]
+    invalid += [message(1, None, time, None), message(0, 9, time, post_bytes(id="a") + b"x")]
+    valid = [message(0, offset, time, post_bytes(id=post)) for offset, post in enumerate(["a", "a", lookalike], 2)]
+    sifted = sift_messages(frame_of(spark, POST_LOG, 2 * (invalid + valid)))
+    rejected = rows_of(sifted.where("rejected IS NOT NULL").select("rejected.*").drop("reason"))
+    assert len(rejected) == len(invalid) and all(row in rejected for row in invalid)
+    posts = sifted.where("rejected IS NULL").select("id", "_position.msg_offset")
+    assert dict(posts.collect()) == {"a": 3, lookalike: 4}

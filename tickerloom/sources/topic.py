@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators.keyed import with_sums_before
+from tickerloom.operators.messages import MISSING
 from tickerloom.runtime import materialize
 from tickerloom.sources import files
 from tickerloom.sources.tables import POST_LOG
@@ -62,13 +63,17 @@ class FileTopic:
     def send(self, messages: DataFrame) -> DataFrame:
         """Append the messages (``id`` and all log columns but the offset) that the topic lacks, and return them.
 
-        Offsets are worked out on ids and times alone. The payloads join them once, at the end.
+        Offsets are worked out on ids and times alone. The payloads join them once, at the end, and aren't
+        shuffled for it if they are partitioned by id and time. A missing id is stored as its message spells it.
         """
         log, first_offsets, identity = self.read_with_posts(), [0] * PARTITIONS, ["id", "msg_time"]
         heads = materialize(messages.select(*identity, "msg_partition"))
+        oldest, lacks_id = heads.selectExpr("nvl(unix_micros(min(msg_time)), 0)", "bool_or(id IS NULL)").first()
+        # Only where needed, as a filled id is a new join key and so costs the payloads another shuffle.
+        if lacks_id:
+            messages, heads = messages.fillna(MISSING, "id"), heads.fillna(MISSING, "id")
         if log.inputFiles():
-            oldest = F.timestamp_micros(F.lit(heads.select(F.unix_micros(F.min("msg_time"))).first()[0] or 0))
-            sent_since = F.col("id").isNotNull() & (F.col("msg_time") >= oldest)
+            sent_since = F.col("id").isNotNull() & (F.col("msg_time") >= F.timestamp_micros(F.lit(oldest)))
             first_offsets, may_repeat = log.select(_next_offsets(), F.bool_or(sent_since)).first()
             if may_repeat:
                 heads = heads.join(log.where(sent_since), identity, "left_anti")
