@@ -2,18 +2,31 @@
 
 import os
 import re
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import fetch, frame_of, message, post_bytes, rows_of, write_rows, write_tables
+from tests.building import bar, fetch, frame_of, message, post_bytes, rows_of, weekdays, write_rows, write_tables
 from tickerloom.plans.daily import run_daily, ticker_report
-from tickerloom.plans.posts import run_posts_job, sift_messages
+from tickerloom.plans.dashboard import publish_dashboard, serve_page
+from tickerloom.plans.posts import backfill_posts, run_posts_job, sift_messages
 from tickerloom.plans.produce import produce_posts
+from tickerloom.plans.stocks import run_stocks_job
 from tickerloom.sources import topic as topics
 from tickerloom.sources.keyed_table import KeyedTable
 from tickerloom.sources.store import Store
-from tickerloom.sources.tables import FORUM_POSTS, LISTED_SYMBOLS, POST_LOG, SCHEMA_VERSIONS, SENTIMENT_WORDS
+from tickerloom.sources.tables import (
+    FACT_LABELS,
+    FORUM_POSTS,
+    LISTED_SYMBOLS,
+    POST_LOG,
+    PRICE_BARS,
+    SCHEMA_VERSIONS,
+    SENTIMENT_WORDS,
+    TICKER_PROFILES,
+)
 from tickerloom.sources.topic import FileTopic
 
 REGISTRY = [{"subject": "post_log-value", "version": 1, "schema_id": 1, "schema_text": "{}"}]
@@ -22,14 +35,18 @@ ODD_FETCHES = [fetch("a", title="QV ZZ"), fetch("a", title="QV ZZ"), fetch(None,
 
 
 @pytest.fixture
-def count_rows(spark, monkeypatch):
-    """Counts how many rows Spark computes of the frames that a function returns."""
+def count_reads(spark, monkeypatch):
+    """Counts the rows that Spark reads of a keyed table from now on."""
 
-    def watch(owner, name):
-        computed, function = spark.sparkContext.accumulator(0), getattr(owner, name)
-        tally = F.udf(lambda: computed.add(1) or True, "boolean").asNondeterministic()
-        monkeypatch.setattr(owner, name, lambda *arguments: function(*arguments).where(tally()))
-        return computed
+    def watch(name):
+        counted, read = spark.sparkContext.accumulator(0), KeyedTable.read
+        tally = F.udf(lambda: counted.add(1) or True, "boolean").asNondeterministic()
+
+        def counting_read(table, **options):
+            return read(table, **options).where(tally() if table.name == name else "true")
+
+        monkeypatch.setattr(KeyedTable, "read", counting_read)
+        return counted
 
     return watch
 
@@ -60,6 +77,19 @@ def produce(cluster_like, tmp_path):
     return send
 
 
+def _lookups(data_dir):
+    return {"listing": LISTED_SYMBOLS.location(data_dir), "sentiment": SENTIMENT_WORDS.location(data_dir)}
+
+
+def _fill_store(store, folder, **rows):
+    """Loads the rows into the store, and returns the locations for publishing it."""
+    spark, data_dir = store.spark, write_tables(folder / "data", files=4, listed_symbols=LISTING, **rows)
+    backfill_posts(spark, posts=FORUM_POSTS.location(data_dir), store=store.location, **_lookups(data_dir))
+    profiles = TICKER_PROFILES.location(data_dir)
+    run_stocks_job(spark, bars=PRICE_BARS.location(data_dir), profiles=profiles, store=store.location)
+    return {"store": store.location, "labels": FACT_LABELS.location(data_dir), "output": str(folder / "views")}
+
+
 def _steps(rows):
     """One line for each step of the plan, without those that fill a cache."""
 
@@ -95,9 +125,9 @@ def test_the_topic_is_searched_for_repeats_only_if_the_times_overlap(produce, ca
     assert ["LeftAnti" in _steps(heads) for heads, *_ in numbered] == [False, False, True]
 
 
-def test_the_daily_run_reads_the_stored_posts_once(spark, store, tmp_path, count_rows):
+def test_the_daily_run_reads_the_stored_posts_once(spark, store, tmp_path, count_reads):
     data_dir = write_tables(tmp_path, forum_posts=ODD_FETCHES, listed_symbols=LISTING, schema_versions=REGISTRY)
-    read = count_rows(Store, "read_posts")
+    read = count_reads("posts")
 
     def run():
         locations = {"data_dir": data_dir, "topic": str(tmp_path / "topic"), "store": store.location}
@@ -129,8 +159,7 @@ def test_sifted_posts_are_tagged_without_another_shuffle(cluster_like, odd_dir,
         return upsert(table, batch)
 
     monkeypatch.setattr(KeyedTable, "upsert", watch)
-    lookups = {"listing": LISTED_SYMBOLS.location(odd_dir), "sentiment": SENTIMENT_WORDS.location(odd_dir)}
-    run_posts_job(cluster_like, topic=POST_LOG.location(odd_dir), store=store.location, **lookups)
+    run_posts_job(cluster_like, topic=POST_LOG.location(odd_dir), store=store.location, **_lookups(odd_dir))
     assert shuffles["posts"] == ["ticker"]
 
 
@@ -145,3 +174,33 @@ def test_invalid_messages_are_kept_apart_from_each_other_and_from_posts(spark):
     assert len(rejected) == len(invalid) and all(row in rejected for row in invalid)
     posts = sifted.where("rejected IS NULL").select("id", "_position.msg_offset")
     assert dict(posts.collect()) == {"a": 3, lookalike: 4}
+
+
+def test_publishing_reads_posts_and_indicators_once(cluster_like, store, tmp_path, count_reads):
+    days = weekdays(date(2024, 1, 1), 40)
+    bars = [bar("QV", day, None if day == days[5] else 5.0) for day in reversed(days)]
+    locations = _fill_store(store, tmp_path, forum_posts=ODD_FETCHES, price_bars=2 * bars + [bar(None, days[0], 1.0)])
+    posts, indicators = count_reads("posts"), count_reads("indicators")
+    index = publish_dashboard(cluster_like, **locations).select("ticker", "position", "posts", "chart_rows")
+    assert sorted(index.collect()) == [("QV", 1, 2, 40), ("ZZ", 2, 1, 0)]
+    assert (posts.value, indicators.value) == (3, 40)
+    charts = [pq.read_table(file)["date"].to_pylist() for file in (tmp_path / "views/charts").rglob("*.parquet")]
+    assert list(filter(None, charts)) == [days]
+
+
+def test_a_store_without_mentions_has_empty_pages(spark, store, tmp_path):
+    locations = _fill_store(store, tmp_path, forum_posts=[fetch("blank")])
+    assert publish_dashboard(spark, **locations).isEmpty()
+    assert serve_page(spark, output=locations["output"], ticker="QV").isEmpty()
+
+
+def test_the_cards_of_a_crowded_ticker_are_spread_over_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    fetches = [fetch(str(number), title="QV") for number in range(2000)]
+    locations = _fill_store(Store(session, str(tmp_path / "store")), tmp_path, forum_posts=fetches)
+    publish_dashboard(session, **locations)
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "views/cards").rglob("*.parquet")]
+    assert sum(sizes) == 2000 and max(sizes) < 700

Publish ticker_page's views without sampling the stored tables

Symptom: Publishing read the stored posts three times and the indicators twice, and rebuilt the ticker list and the facts.
Evidence: Range partitioning sampled each view in an extra pass, over 651,434 posts for the cards and 475,663 indicator rows for the charts. The ticker list scanned the posts once more.
Fix: Partition cards, facts and charts by ticker, still splitting a crowded ticker's cards, and count the ticker list from the written cards. Every file stays in key order and a chart stays in one file.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1313 -> 1255 s, shuffle 3.81 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 4.44 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 4666 -> 4361 s, shuffle 22.92 -> 22.76 GB, spill 0.00 -> 0.00 GB, read 38.65 -> 26.78 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1467 -> 1236 s, shuffle 3.80 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.43 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 440 -> 440 MB.

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from tickerloom.runtime import run_together
 from tickerloom.sources.store import Store
 from tickerloom.sources.tables import FACT_LABELS
 
-# The views and their keys. Each is written in key order, so a lookup by ticker reads few row groups.
+# The views and their keys. A ticker's rows lie in few files, each in key order, so a lookup reads few row groups.
 VIEW_KEYS = {
     "tickers": ("ticker",),
     "cards": ("ticker", "id"),
@@ -41,30 +40,28 @@ def publish_dashboard(
     The charts leave out the ``hidden_dates``, each written yyyy-MM-dd, or MM-dd for every year.
     """
     tables, target = Store(spark, store), Store(spark, output)
-    mentions = stored_mentions(tables.read_posts())
-    tickers = _publish(target, "tickers", ticker_list(mentions))
+    # Rebalancing spreads a crowded ticker over several files. Unlike ranges, it needs no extra pass for a sample.
+    mentions = stored_mentions(tables.read_posts()).hint("rebalance", "ticker")
+    post_cards = _publish(target, "cards", cards(mentions))
+    # There is one card per mention, and the list comes out in ordered slices.
+    tickers = _publish(target, "tickers", ticker_list(post_cards))
     fields = tables.profile_fields.read(only=tickers.selectExpr("ticker AS symbol"))
-    indicators = tables.indicators.read(only=tickers.select("ticker"))
-    draw = partial(chart_series, hidden_dates=hidden_dates)
-    _, descriptions, facts, charts = run_together(
+    # A ticker has at most one row per day, so its whole series can go into one file.
+    indicators = tables.indicators.read(only=tickers.select("ticker")).repartition("ticker")
+    series, fact_labels = indicators.withColumn("exact_close", F.col("close")), FACT_LABELS.read(spark, labels)
+    descriptions, facts, charts = run_together(
         spark,
-        lambda: _publish(target, "cards", mentions, cards),
-        lambda: _publish(target, "summaries", summaries(fields)),
-        lambda: _publish(target, "facts", shown_facts(fields, FACT_LABELS.read(spark, labels))),
-        lambda: _publish(target, "charts", indicators.withColumn("exact_close", F.col("close")), draw),
+        # Parquet keeps no dictionary of values that never repeat, so only ranges let a lookup skip these files.
+        lambda: _publish(target, "summaries", summaries(fields).repartitionByRange("symbol")),
+        lambda: _publish(target, "facts", shown_facts(fields, fact_labels).hint("rebalance", "symbol")),
+        lambda: _publish(target, "charts", chart_series(series, hidden_dates)),
     )
     return page_index(tickers, descriptions, facts, charts)
 
 
-def _publish(
-    target: Store, view: str, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataFrame:
-    """Write in ranges of the whole key, which keep a ticker together yet spread a crowded one over several files.
-
-    Finding the ranges reads ``rows`` an extra time, so costly formatting is left to ``finish``.
-    """
-    ranged = rows.withColumnRenamed("symbol", "ticker").repartitionByRange(*VIEW_KEYS[view])
-    return target.table(view, VIEW_KEYS[view]).replace(finish(ranged))
+def _publish(target: Store, view: str, rows: DataFrame) -> DataFrame:
+    """Replace a view. Each partition of ``rows`` becomes a file in key order."""
+    return target.table(view, VIEW_KEYS[view]).replace(rows.withColumnRenamed("symbol", "ticker"))
 
 
 def look_up(spark: SparkSession, *, output: str, view: str, ticker: str) -> DataFrame:
