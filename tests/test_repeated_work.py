@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import bar, fetch, frame_of, message, post_bytes, rows_of, weekdays, write_rows, write_tables
+from tests.building import at, bar, fetch, frame_of, message, post_bytes, rows_of, weekdays, write_rows, write_tables
+from tickerloom.plans import profiles as profile_plans
 from tickerloom.plans.daily import run_daily, ticker_report
 from tickerloom.plans.dashboard import publish_dashboard, serve_page
 from tickerloom.plans.posts import backfill_posts, run_posts_job, sift_messages
@@ -34,16 +35,21 @@ LISTING = [{"symbol": "QV"}, {"symbol": "ZZ"}]
 ODD_FETCHES = [fetch("a", title="QV ZZ"), fetch("a", title="QV ZZ"), fetch(None, selftext="QV"), fetch("blank")]
 
 
+def _counting(rows, counted):
+    """The same rows, each of which adds to the accumulator whenever Spark computes it."""
+    return rows.where(F.udf(lambda: counted.add(1) or True, "boolean").asNondeterministic()())
+
+
 @pytest.fixture
 def count_reads(spark, monkeypatch):
     """Counts the rows that Spark reads of a keyed table from now on."""
 
     def watch(name):
         counted, read = spark.sparkContext.accumulator(0), KeyedTable.read
-        tally = F.udf(lambda: counted.add(1) or True, "boolean").asNondeterministic()
 
         def counting_read(table, **options):
-            return read(table, **options).where(tally() if table.name == name else "true")
+            rows = read(table, **options)
+            return _counting(rows, counted) if table.name == name else rows
 
         monkeypatch.setattr(KeyedTable, "read", counting_read)
         return counted
@@ -204,3 +210,28 @@ def test_the_cards_of_a_crowded_ticker_are_spread_over_files(spark, tmp_path):
     publish_dashboard(session, **locations)
     sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "views/cards").rglob("*.parquet")]
     assert sum(sizes) == 2000 and max(sizes) < 700
+
+
+def test_profiles_are_parsed_before_their_readers_run_side_by_side(spark, store, monkeypatch):
+    parsed, parsed_at_start = spark.sparkContext.accumulator(0), []
+    route_profiles, run_together = profile_plans.route_profiles, profile_plans.run_together
+
+    def watch(*actions):
+        parsed_at_start.append(parsed.value)
+        return run_together(*actions)
+
+    monkeypatch.setattr(profile_plans, "route_profiles", lambda answers: _counting(route_profiles(answers), parsed))
+    monkeypatch.setattr(profile_plans, "run_together", watch)
+    # The cut-off answer is made up for the test.
+    answers = [("QV", '{"quoteType": "ETF"}'), (None, '{"quoteType": "EQUITY"}'), ("QV", None), ("ZZ", "{"), ("", "")]
+    rows = [
+        {"fetch_id": number, "symbol": symbol, "fetched_at": at("2024-01-01"), "info": info}
+        for number, (symbol, info) in enumerate(answers)
+    ]
+    profile_plans.merge_profiles(frame_of(spark, TICKER_PROFILES, 2 * rows), store)
+    assert parsed_at_start[0] == parsed.value == len(rows)
+    assert {(row.symbol, row.text_value) for row in store.profile_fields.read().collect()} == {
+        ("QV", "ETF"), (None, "EQUITY")
+    }
+    rejected = sorted(store.rejected_profiles.read().select("fetch_id", "reason").collect())
+    assert rejected == [(2, "no_answer"), (3, "malformed"), (4, "malformed")]
